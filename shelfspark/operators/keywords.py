@@ -24,7 +24,8 @@ MAX_INLINE_RULES = 64
 MAX_BROADCAST_RULES = 100_000
 _MAX_RULE_BYTES = 500
 
-_MATCH_TYPE = "STRUCT<value: STRING, manufacturer: STRING>"
+_MATCH_FIELDS = ["keyword", "value", "manufacturer"]
+_MATCH_TYPE = "STRUCT<keyword: STRING, value: STRING, manufacturer: STRING>"
 
 
 def ruleset(rules: DataFrame, name: str) -> DataFrame:
@@ -92,7 +93,7 @@ def first_match(
     max_inline_rules: int = MAX_INLINE_RULES,
     max_broadcast_rules: int = MAX_BROADCAST_RULES,
 ) -> DataFrame:
-    """Add ``value`` and ``manufacturer`` of the first rule matching any of ``texts``, as a struct.
+    """Add the first rule that matches any of ``texts``: keyword, value and manufacturer.
 
     The struct is null if no rule matches. The size of the rule set picks the method, never the
     result: a CASE expression for a few rules, a broadcast Aho-Corasick automaton, whose cost does
@@ -151,10 +152,9 @@ def _match_by_case(texts: Sequence[str], rules: Sequence[Row]) -> Column:
         for rank, rule in enumerate(rules)
     )
     results = ", ".join(
-        f"struct({_sql_text(rule.value)} AS value, {_sql_text(rule.manufacturer)} AS manufacturer)"
-        for rule in rules
+        f"struct({', '.join(_sql_text(rule[name]) for name in _MATCH_FIELDS)})" for rule in rules
     )
-    return F.expr(f"get(array({results}), CASE {branches} END)")
+    return F.expr(f"get(CAST(array({results}) AS ARRAY<{_MATCH_TYPE}>), CASE {branches} END)")
 
 
 def _sql_text(text: str | None) -> str:
@@ -173,8 +173,8 @@ def _match_by_automaton(spark: SparkSession, texts: Sequence[str], rules: Sequen
         automaton.add_word(keyword, rank)
     automaton.make_automaton()
     results = pa.array(
-        [*((rule.value, rule.manufacturer) for rule in rules), None],
-        pa.struct([("value", pa.string()), ("manufacturer", pa.string())]),
+        [*(rule.asDict() for rule in rules), None],
+        pa.struct([(name, pa.string()) for name in _MATCH_FIELDS]),
     )
     shared = spark.sparkContext.broadcast((automaton, results))
 
@@ -197,7 +197,7 @@ def _match_by_automaton(spark: SparkSession, texts: Sequence[str], rules: Sequen
 def _match_by_join(df: DataFrame, texts: Sequence[str], rules: DataFrame, output: str) -> DataFrame:
     rows = df.withColumn("_subject", F.array(*texts))
     hits = join_on_substring(rows.select("_subject").distinct(), F.col("_subject"), rules)
-    first = F.expr("min_by(struct(value, manufacturer), priority)").alias(output)
+    first = F.min_by(F.struct(*_MATCH_FIELDS), "priority").alias(output)
     # Read back from a checkpoint the winners get a shuffle of their own, which adaptive execution
     # needs before it will split the rows of a very common text over several tasks.
     winners = checkpoint(hits.groupBy("_subject").agg(first))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import remove_marker, remove_whitespace
 from shelfspark.operators.keywords import classify_two_level, ruleset
+from shelfspark.operators.ordered import ordered_groups
 from shelfspark.operators.shape import conform_schema, union_catalogs
 from shelfspark.plans import layouts
 from shelfspark.plans.brands import api_brands, indexed_brands, tabbed_brands
@@ -83,6 +84,37 @@ def combined_catalog(
     )
 
 
+def catalog_changes(entries: DataFrame) -> DataFrame:
+    """The products ``added`` or ``removed`` by each export after a company's first.
+
+    ``entries`` are catalog rows with ``exported_at``. A product is its brand, name and spec.
+    """
+    export, product = ["company", "exported_at"], ["brand", "product", "spec"]
+    successions = (
+        ordered_groups(entries.select(*export).distinct(), ["company"], ["exported_at"])
+        .with_previous("previous", F.col("exported_at"))
+        .rows()
+        .where("previous IS NOT NULL")
+    )
+    sides = successions.selectExpr(
+        "company",
+        "exported_at AS changed_at",
+        "stack(2, exported_at, true, previous, false) AS (exported_at, is_later)",
+    )
+    return (
+        entries.join(sides, export)
+        .groupBy("company", "changed_at", *product)
+        .agg(F.expr("some(is_later) AS is_in"), F.expr("some(NOT is_later) AS was_in"))
+        .where("is_in != was_in")
+        .selectExpr(
+            "company",
+            "changed_at AS exported_at",
+            *product,
+            "if(is_in, 'added', 'removed') AS change",
+        )
+    )
+
+
 def _catalog(products: DataFrame, **constants: object) -> DataFrame:
     numbered = products.withColumn("entry_no", F.expr("bigint(entry_no)"))
     return conform_schema(numbered, CATALOG, constants, keep=CATALOG_ORDER)

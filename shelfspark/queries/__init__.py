@@ -1,7 +1,26 @@
-"""Ready-made queries. Each takes a session and the folder of input tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and the folder of input tables and gives a DataFrame.
 
 A query that writes something also takes ``output_dir``. Without it, it writes to a scratch folder
 that is removed when the application ends.
 
 A ``*_SQL`` constant states the result of the query below it in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+from shelfspark.queries import cards, crawling, extraction, jobs, offers, rules, stored
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (jobs, crawling, extraction, rules, cards, stored, offers)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

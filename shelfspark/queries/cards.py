@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import text
 from shelfspark.functions.urls import fill_template
-from shelfspark.operators import keyed, keywords, learning, shape
+from shelfspark.operators import keyed, keywords, shape
 from shelfspark.plans import layouts, listings
+from shelfspark.queries.inputs import CARD_ORDER, read_cards, read_ruleset, rules_learned_from_cards
 from shelfspark.schemas import BRAND_RULES, CATEGORY_RULES
 from shelfspark.sources.tables import read_table
 
-CARD_ORDER = ["seen_at", "card_id"]
-
 _CARDS_SQL = "(SELECT DISTINCT * FROM product_cards) AS cards"
 
 TITLES_WITHOUT_WHITESPACE_SQL = rf"""
@@ -203,30 +202,6 @@ def exclude_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.exclude_known(_sightings(spark, data_dir), stored, ["request_url"]).distinct()
 
 
-def read_cards(
-    spark: SparkSession, data_dir: str, *columns: str, layout: layouts.Layout | None = None
-) -> DataFrame:
-    """``card_id`` and ``columns`` of each card once, of all layouts or of one."""
-    cards = read_table(spark, data_dir, "product_cards")
-    if layout:
-        cards = cards.where(F.col("layout") == layout.name)
-    return cards.select("card_id", *columns).distinct()
-
-
-def read_ruleset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the rule sets now in force."""
-    return keywords.ruleset(read_table(spark, data_dir, "keyword_rules"), name)
-
-
-def rules_learned_from_cards(spark: SparkSession, data_dir: str, scope: list[str]) -> DataFrame:
-    """The brand rules that the categorised grid cards teach within ``scope``."""
-    columns = ["site", "seen_at", "title", "site_brand"]
-    rules = read_table(spark, data_dir, "keyword_rules")
-    cards = read_cards(spark, data_dir, *columns, layout=layouts.GRID)
-    tracked, known = listings.tracked_grid_cards(cards, rules), keywords.ruleset(rules, BRAND_RULES)
-    return learning.learn_brand_rules(tracked, "title", "site_brand", known, scope, CARD_ORDER)
-
-
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketplace cards: the only ones whose URL identifies a product and not a page."""
     cards = read_table(spark, data_dir, "product_cards").where("request_url != ''")

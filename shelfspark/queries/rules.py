@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.plans import dictionaries
-from shelfspark.queries.cards import rules_learned_from_cards
+from shelfspark.plans import dictionaries, rule_audit
+from shelfspark.queries.inputs import read_cards, rules_learned_from_cards
 from shelfspark.sources import rule_files
 from shelfspark.sources.tables import read_table
 from shelfspark.storage import checkpoint, scratch_folder
@@ -50,5 +50,54 @@ def save_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return rule_files.load_saved_rules(spark, folder)
 
 
+RULE_COVERAGE_SQL = """
+    WITH hits AS (
+        SELECT ruleset, priority, priority = min(priority) OVER (PARTITION BY card_id, ruleset) AS wins
+        FROM (SELECT DISTINCT card_id, title FROM product_cards)
+        JOIN keyword_rules ON title <> '' AND contains(title, keyword)
+    )
+    SELECT ruleset, priority, keyword, value, count(wins) AS matched, count(*) FILTER (wins) AS won,
+           (SELECT arg_min(earlier.keyword, earlier.priority) FROM keyword_rules AS earlier
+            WHERE earlier.ruleset = own.ruleset AND earlier.priority < own.priority
+              AND own.keyword <> '' AND contains(own.keyword, earlier.keyword)) AS hidden_by
+    FROM keyword_rules AS own LEFT JOIN hits USING (ruleset, priority)
+    GROUP BY own.ruleset, own.priority, own.keyword, own.value
+"""
+
+
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cards each rule matches and wins, and which rules an earlier keyword hides."""
+    rules = read_table(spark, data_dir, "keyword_rules")
+    return rule_audit.rule_coverage(read_cards(spark, data_dir, "title"), "title", rules)
+
+
+STALE_LABELS_SQL = """
+    WITH ruled AS (
+        SELECT *,
+               (SELECT arg_min(value, priority) FROM keyword_rules
+                WHERE ruleset = 'product2category' AND contains(product_name, keyword)) AS label,
+               (SELECT arg_min(rules, priority) FROM keyword_rules AS rules
+                WHERE ruleset = 'product2brand2manufacturer'
+                  AND contains(product_name, keyword)) AS maker
+        FROM stored_products WHERE product_name <> ''
+    )
+    SELECT id, product_name,
+           category AS old_category, brand AS old_brand, manufacturer AS old_manufacturer,
+           coalesce(label, '') AS new_category,
+           if(maker IS NULL, brand, maker.value) AS new_brand,
+           if(maker IS NULL, manufacturer, maker.manufacturer) AS new_manufacturer
+    FROM ruled
+    WHERE old_category IS DISTINCT FROM new_category OR old_brand IS DISTINCT FROM new_brand
+       OR old_manufacturer IS DISTINCT FROM new_manufacturer
+"""
+
+
+def relabel_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products that the rules now in force would label differently."""
+    return rule_audit.relabel_stored_products(
+        read_table(spark, data_dir, "stored_products"), read_table(spark, data_dir, "keyword_rules")
+    )
+
+
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(rule_files.parse_rule_files(read_table(spark, data_dir, "rule_files")))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import keywords, shape
-from shelfspark.queries.cards import PROMO_LOAD_ROWS_SQL, read_ruleset, to_load_rows
+from shelfspark.plans import catalogs
+from shelfspark.queries.cards import PROMO_LOAD_ROWS_SQL, to_load_rows
+from shelfspark.queries.inputs import read_ruleset
 from shelfspark.schemas import (
     CATALOG,
     CATALOG_HEADERS,
@@ -119,3 +121,27 @@ def classify_two_level(spark: SparkSession, data_dir: str) -> DataFrame:
         read_ruleset(spark, data_dir, SUBCATEGORY_RULES),
         read_ruleset(spark, data_dir, PARENT_CATEGORY_RULES),
     )
+
+
+CATALOG_CHANGES_SQL = """
+    WITH exports AS (
+        SELECT *, lag(exported_at) OVER (PARTITION BY company ORDER BY exported_at) AS previous
+        FROM (SELECT DISTINCT company, exported_at FROM catalog_entries)
+        QUALIFY previous IS NOT NULL
+    ), later AS (
+        SELECT company, exported_at, brand, product, spec
+        FROM exports JOIN catalog_entries USING (company, exported_at)
+    ), earlier AS (
+        SELECT exports.company, exports.exported_at, brand, product, spec
+        FROM exports JOIN catalog_entries AS entries
+          ON entries.company = exports.company AND entries.exported_at = exports.previous
+    )
+    SELECT *, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL
+    SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
+"""
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that each manufacturer added or dropped between consecutive exports."""
+    return catalogs.catalog_changes(read_table(spark, data_dir, "catalog_entries"))

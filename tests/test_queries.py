@@ -2,8 +2,8 @@
 
 import pytest
 
-from shelfspark.queries import cards, crawling, extraction, jobs, rules, stored
-from tests.brute_force import crawl_results, rule_results
+from shelfspark.queries import all_queries, cards, crawling, extraction, offers, rules, stored
+from tests.brute_force import crawl_results, price_results, rule_results
 from tests.compare import assert_matches_sql, assert_rows
 
 STATED_IN_SQL = {
@@ -24,8 +24,14 @@ STATED_IN_SQL = {
     crawling.seed_requests: crawling.SEED_REQUESTS_SQL,
     extraction.drop_empty_pages: extraction.PAGES_WITH_RESULTS_SQL,
     extraction.explode_json_records: extraction.JSON_PRODUCT_RECORDS_SQL,
+    offers.last_wins_by_key: offers.OFFERS_AS_LAST_STORED_SQL,
+    offers.price_history: offers.PRICE_PERIODS_SQL,
+    offers.price_outliers: offers.PRICE_OUTLIERS_SQL,
     rules.list_keywords: rules.KEYWORDS_IN_FORCE_SQL,
+    rules.relabel_stored_products: rules.STALE_LABELS_SQL,
+    rules.rule_coverage: rules.RULE_COVERAGE_SQL,
     stored.append_table: stored.APPENDED_PROMO_CARDS_SQL,
+    stored.catalog_changes: stored.CATALOG_CHANGES_SQL,
     stored.classify_two_level: stored.CATALOG_CATEGORIES_SQL,
     stored.conform_schema: stored.CATALOG_AS_LISTINGS_SQL,
     stored.keep_classified: stored.CLASSIFIED_PRODUCTS_SQL,
@@ -34,13 +40,8 @@ STATED_IN_SQL = {
     stored.write_csv: stored.CATALOG_CSV_SQL,
 }
 
-BRUTE_FORCE = {**vars(crawl_results), **vars(rule_results)}
-OTHERS = [
-    query
-    for module in (cards, crawling, extraction, jobs, rules, stored)
-    for name, query in vars(module).items()
-    if name in BRUTE_FORCE and getattr(query, "__module__", None) == module.__name__ and name[0] != "_"
-]
+BRUTE_FORCE = {**vars(crawl_results), **vars(rule_results), **vars(price_results)}
+OTHERS = [query for query in all_queries().values() if query not in STATED_IN_SQL]
 
 
 def query_name(query):
