@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
@@ -17,17 +18,14 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON value.
+    """Whether ``text`` is one complete JSON value."""
+    return using(_parse_enclosed(text, []), _is_whole)
 
-    ``from_json`` stops reading at the end of the first value. Nesting the text in an object that
-    has a further member makes it notice trailing rubbish too.
-    """
-    parsed = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}')),
-        "closed BOOLEAN, unreadable STRING",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
-    )
-    return parsed.eqNullSafe(F.expr("struct(true AS closed, string(null) AS unreadable)"))
+
+def from_json_strictly(text: Column, schema: DataType) -> Column:
+    """Like ``from_json``, but null instead of a partial result if anything is amiss."""
+    parsed = _parse_enclosed(text, [f"document {schema.simpleString()}"])
+    return using(parsed, lambda found: F.when(_is_whole(found), found.document))
 
 
 def json_member(text: Column, member: str, data_type: str = "STRING") -> Column:
@@ -76,6 +74,19 @@ def object_members(text: Column) -> Column:
     return using(F.from_json(text, "MAP<STRING, STRING>"), resolve)
 
 
+def _parse_enclosed(text: Column, fields: list[str]) -> Column:
+    """Parse ``text`` as the first of two members, because ``from_json`` ignores trailing rubbish."""
+    return F.from_json(
+        F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}')),
+        ", ".join([*fields, "closed BOOLEAN", "unreadable STRING"]),
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
+    )
+
+
+def _is_whole(parsed: Column) -> Column:
+    return parsed.closed.isNotNull() & parsed.unreadable.isNull()
+
+
 def _merge_repeated_keys(entries: Column) -> Column:
     """Sort by key, pair the first and last entry of each run, and restore the file order."""
 

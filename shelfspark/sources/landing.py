@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from shelfspark.functions.json_text import from_json_strictly
+from shelfspark.operators.extract import lacks_any
 from shelfspark.operators.keyed import keep_latest
 from shelfspark.operators.shape import union_all
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER, RESPONSES
@@ -72,24 +74,18 @@ def scan_responses(spark: SparkSession, landing_dir: str, output_dir: str) -> Da
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines. Those that cannot be used have a ``reason`` and keep their text."""
-    parsed = F.from_json(
-        "value",
-        StructType([*LINE_SCHEMA, StructField("unreadable", StringType())]),
-        {"columnNameOfCorruptRecord": "unreadable", "allowSingleQuotes": "false"},
-    )
     reason = f"""
-        CASE WHEN unreadable IS NOT NULL THEN 'unreadable'
-             WHEN {' OR '.join(f'{name} IS NULL' for name in REQUEST_KEY)} THEN 'no_request_key'
-             WHEN {' OR '.join(f'{name} IS NULL' for name in RESPONSE_ORDER)} THEN 'no_id_or_time'
-        END AS reason
+        CASE WHEN parsed IS NULL THEN 'unreadable'
+             WHEN {lacks_any('parsed', REQUEST_KEY)} THEN 'no_request_key'
+             WHEN {lacks_any('parsed', RESPONSE_ORDER)} THEN 'no_id_or_time' END AS reason
     """
+    parsed = from_json_strictly(F.col("value"), LINE_SCHEMA)
     return (
         spark.read.text(folder, recursiveFileLookup=True)
         .where("trim(value) != ''")
-        .select("value", parsed.alias("parsed"), "_metadata.file_path")
-        .selectExpr("value", "parsed.*", "file_path AS source_file")
+        .select("value", parsed.alias("parsed"), F.col("_metadata.file_path").alias("source_file"))
         .selectExpr("*", reason)
-        .selectExpr("* EXCEPT (value, unreadable)", "if(reason IS NULL, null, value) AS line")
+        .selectExpr("parsed.*", "source_file", "reason", "if(reason IS NULL, null, value) AS line")
     )
 
 
