@@ -1,47 +1,56 @@
-"""Finding elements in one page of forgiving HTML: the per-row helper behind ``from_html``.
+"""Finding elements in a batch of forgiving HTML: the helper behind ``from_html``.
 
 Shop pages are not well formed, which rules out Spark's ``xpath``. An end tag closes the nearest
 open element of its name and everything inside it, a stray one is ignored, and the end of the page
 closes the rest. Comments, scripts and styles hold neither elements nor text.
+
+Parsing is the dearest step of every job, so it works on whole Arrow buffers. Pages repeat a few
+tags endlessly: Python sees each distinct tag once, and otherwise only the irregular spots.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 
-_VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_MARKUP = re.compile(
-    r"""<(?:
-          ( (?i:(script|style))(?=[\s/>]) | /?[a-zA-Z][^\s/>]*+ )        # tag name
-          ( [^>=]*+ (?: = \s*+ (?: "[^"]*+" | '[^']*+' )?+ [^>=]*+ )*+ ) # attributes
-          > (?(2) .*? (?= </(?i:\2)[\s/>] | \Z ) )                       # script or style body
-        | !-- .*? (?: --> | \Z )                                         # comment
-        | [!?] [^>]*+ >?                                                 # doctype
-        | /?[a-zA-Z] .*                                                  # tag cut off by the end
+_VOID_ELEMENTS = "area base br col embed hr img input link meta param source track wbr".split()
+
+# A tag that certainly ends at its first ">".
+_PLAIN_TAG = r"""^</?[a-zA-Z](?:[^<>="']|="[^<>"]*"|='[^<>']*')*>$"""
+_RAW_TEXT_TAG = r"^<(?i:script|style)"
+_ANY_MARKUP = re.compile(
+    rb"""<(?:
+          (?: (?i:(script|style))(?=[\s/>]) | /?[a-zA-Z][^\s/>]*+ )     # tag name
+          [^>=]*+ (?: = \s*+ (?: "[^"]*+" | '[^']*+' )?+ [^>=]*+ )*+ >  # attributes
+          (?(1) .*? (?= </(?i:\1)[\s/>] | \Z ) )                        # script or style body
+        | !-- .*? (?: --> | \Z )                                        # comment
+        | [!?] [^>]*+ >?                                                # doctype
+        | (?P<cut_off> /?[a-zA-Z] .* )                                  # tag without an end
     )""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+    re.DOTALL | re.VERBOSE,
 )
-_VALUE = r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+"""
-_SKIPPED_ATTRIBUTE = r"""[^\s/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+))?+[\s/=]*+"""
-_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_NAME = r"^<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*)|"
+_SELF_CLOSING = r"""^<[^\s/>]*/>$|[\s"']/>$"""
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*+=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
-# The node that stands for the whole page.
-PAGE = -1
+ABSENT = -1
 
 
-@dataclass(eq=False)
+@dataclass(frozen=True)
 class Tag:
     """One step of a selector. An element matches if it meets every condition that is given.
 
+    Names of tags and attributes are given in lower case, and match in any case.
+
     Attributes:
         has_class: one of the element's class tokens.
         classes: all of its class tokens, in order.
@@ -60,9 +69,8 @@ class Tag:
     child: bool = False
     nth: int = 1
 
-    def __post_init__(self) -> None:
-        if self.nth == 0:
-            raise ValueError("nth counts from 1, or from -1 at the end")
+    def conditions(self) -> list[tuple[str, Callable[[str], bool]]]:
+        """The attributes to look at, each with the test for its value."""
         tests = []
         if self.id:
             tests.append(("id", lambda value: value == self.id))
@@ -74,90 +82,180 @@ class Tag:
             tests.append((self.attribute[0], lambda value: value == self.attribute[1]))
         if self.token:
             tests.append((self.token[0], lambda value: self.token[1] in value.split()))
-        self.name = self.name.lower()
-        self.conditions = [(attribute_reader(name), test) for name, test in tests]
+        return tests
 
 
 class Elements:
-    """The elements of a page. A node is the position of its start tag among the page's tags."""
-
-    def __init__(self, html: str) -> None:
-        pieces = _MARKUP.split(html)
-        self.attribute_texts = attribute_texts = pieces[3::4]
-        self._text_before = pieces[0::4]
-        self._by_name = by_name = defaultdict(list)
-        self._ends = ends = [len(attribute_texts)] * (len(attribute_texts) + 1)
-        self._parents = parents = [PAGE] * len(attribute_texts)
-        self._matches = {}
-
-        names = [name and name.lower() for name in pieces[1::4]]
-        open_count = defaultdict(int)
-        current = PAGE
-        for node, name in enumerate(names):
-            if name is None:
-                continue
-            if name[0] != "/":
-                by_name[name].append(node)
-                parents[node] = current
-                text = attribute_texts[node]
-                if name in _VOID_ELEMENTS or (text.endswith("/") and _SELF_CLOSING.search(text)):
-                    ends[node] = node
-                else:
-                    open_count[name] += 1
-                    current = node
-            elif open_count[closing := name[1:]]:
-                while name != closing:
-                    name = names[current]
-                    open_count[name] -= 1
-                    ends[current] = node
-                    current = parents[current]
-
-    def find_all(self, node: int, tag: Tag) -> list[int]:
-        """All matches inside ``node``, in document order."""
-        matches = self._matches.get(tag)
-        if matches is None:
-            matches = self._matches[tag] = self._match_everywhere(tag)
-        inside = matches[bisect_right(matches, node) : bisect_left(matches, self._ends[node])]
-        return [each for each in inside if self._parents[each] == node] if tag.child else inside
-
-    def find(self, node: int, path: Sequence[Tag]) -> int | None:
-        """The element that ``path`` leads to from ``node``, each step inside the one before."""
+    """The elements of some UTF-8 pages. A node is the position of a start tag among all tags.
+
+    ``roots`` has the node of each page: an empty tag at its start, which ends the page before it.
+    """
+
+    def __init__(self, pages: Sequence[bytes]) -> None:
+        markup = bytearray().join(pages)
+        borders = np.cumsum([0, *map(len, pages)])
+        starts, stops = _locate_tags(markup, borders)
+        places = np.searchsorted(starts, borders)
+        starts, stops = np.insert(starts, places, borders), np.insert(stops, places, borders)
+        border_nodes = places + np.arange(len(places))
+        self.roots = border_nodes[:-1]
+        self._pieces = _cut(markup, starts, stops)
+        self._attributes, self._matches = {}, {}
+
+        tags = self._pieces[::2].dictionary_encode()
+        self._tags, self._tag_ids = tags.dictionary, tags.indices.to_numpy()
+        slashes, names = pc.extract_regex(self._tags, _NAME).flatten()
+        names, is_end_tag = pc.ascii_lower(names), pc.equal(slashes, "/")
+        self._start_tag_names = pc.if_else(is_end_tag, "", names)
+        stands_alone = pc.or_(
+            pc.is_in(names, pa.array(["", *_VOID_ELEMENTS])),
+            pc.and_not(pc.match_substring_regex(self._tags, _SELF_CLOSING), is_end_tag),
+        )
+        sign = np.select([np.array(stands_alone), np.array(is_end_tag)], [0, -1], 1)
+        name_ids = sign * (1 + names.dictionary_encode().indices.to_numpy())
+        self._ends = _element_ends(name_ids[self._tag_ids], border_nodes)
+
+    def find(self, nodes: np.ndarray, path: Sequence[Tag]) -> np.ndarray:
+        """The element that ``path`` leads to from each node, or ``ABSENT``."""
         for tag in path:
-            matches = self.find_all(node, tag)
-            if len(matches) < abs(tag.nth):
-                return None
-            node = matches[tag.nth - 1 if tag.nth > 0 else tag.nth]
-        return node
-
-    def text(self, node: int) -> str:
-        """All text inside ``node``, untrimmed and without separators."""
-        pieces = self._text_before[node + 1 : self._ends[node] + 1]
-        text = "".join(pieces)
-        return "".join(map(_decode, pieces)) if "&" in text else text
-
-    def _match_everywhere(self, tag: Tag) -> list[int]:
-        named, attribute_texts = self._by_name[tag.name], self.attribute_texts
-        accepted = {attribute_texts[node] for node in named}
-        for read, test in tag.conditions:
-            accepted = {text for text in accepted if test(read(text) or "")}
-        return [node for node in named if attribute_texts[node] in accepted]
-
-
-def attribute_reader(name: str) -> Callable[[str], str | None]:
-    """A function from a tag's attribute text to the decoded value of ``name``, or None."""
-    pattern = rf"[\s/=]*+(?:{_SKIPPED_ATTRIBUTE})*?(?i:{re.escape(name)})(?![^\s/=]){_VALUE}"
-    find = re.compile(pattern, re.ASCII).match
-
-    def read(attribute_text: str) -> str | None:
-        found = find(attribute_text)
-        if found is None:
-            return None
-        value = found[found.lastindex] if found.lastindex else ""
-        return _decode(value) if "&" in value else value
-
-    return read
-
-
-def _decode(text: str) -> str:
+            matches, first, beyond = self._matches_inside(nodes, tag)
+            chosen = first + tag.nth - 1 if tag.nth > 0 else beyond + tag.nth
+            found = (first <= chosen) & (chosen < beyond) & (nodes != ABSENT)
+            nodes = np.full(len(nodes), ABSENT)
+            nodes[found] = matches[chosen[found]]
+        return nodes
+
+    def find_all(self, nodes: np.ndarray, tag: Tag) -> tuple[np.ndarray, np.ndarray]:
+        """The matches inside each node in document order, as the offsets and values of a list."""
+        matches, first, beyond = self._matches_inside(nodes, tag)
+        offsets, positions = _ranges(first, beyond)
+        return offsets, matches[positions]
+
+    def text(self, nodes: np.ndarray) -> pa.Array:
+        """All text inside each node, untrimmed and without separators."""
+        offsets, tags = _ranges(nodes, self._ends[nodes])
+        pieces = self._pieces.take(2 * tags + 1).cast(pa.string())
+        has_entity = pc.match_substring(pieces, "&")
+        decoded = pa.array(map(_unescape, pieces.filter(has_entity).to_pylist()), pa.string())
+        pieces = pc.replace_with_mask(pieces, has_entity, decoded)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), "")
+
+    def attribute(self, nodes: np.ndarray, name: str) -> pa.Array:
+        """One attribute of each node: null if it is absent, and '' if it has no value."""
+        tag_ids, repeats = np.unique(self._tag_ids[nodes], return_inverse=True)
+        return pa.array(self._values(tag_ids, name), pa.string()).take(repeats)
+
+    def _values(self, tag_ids: np.ndarray, name: str) -> list[str | None]:
+        parsed, wanted = self._attributes, tag_ids.tolist()
+        if new := [tag_id for tag_id in wanted if tag_id not in parsed]:
+            parsed.update(zip(new, map(_parse_attributes, np.array(self._tags.take(new)))))
+        return [parsed[tag_id].get(name) for tag_id in wanted]
+
+    def _matches_inside(self, nodes: np.ndarray, tag: Tag) -> tuple[np.ndarray, ...]:
+        """All matches, and the range of them that lies inside each node."""
+        if tag not in self._matches:
+            tag_ids = np.flatnonzero(pc.equal(self._start_tag_names, tag.name))
+            for name, test in tag.conditions():
+                tag_ids = tag_ids.compress([test(v or "") for v in self._values(tag_ids, name)])
+            self._matches[tag] = np.flatnonzero(np.isin(self._tag_ids, tag_ids))
+        matches = keys = self._matches[tag]
+        level = 0
+        if tag.child:
+            # Ordered by depth first, the children of a node are one range too.
+            keys = np.sort(self._depths[matches] * len(self._ends) + matches)
+            matches, level = keys % len(self._ends), (self._depths[nodes] + 1) * len(self._ends)
+        first = np.searchsorted(keys, level + nodes, "right")
+        return matches, first, np.maximum(first, np.searchsorted(keys, level + self._ends[nodes]))
+
+    @cached_property
+    def _depths(self) -> np.ndarray:
+        nodes = np.arange(len(self._ends))
+        opens = self._ends > nodes
+        return np.cumsum(opens - np.bincount(self._ends[opens], minlength=len(nodes))) - opens
+
+
+def _locate_tags(markup: bytearray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each tag starts and stops. A comment, script or style counts as one tag."""
+    characters = np.frombuffer(markup, np.uint8)
+    brackets = np.flatnonzero((characters == ord("<")) | (characters == ord(">")))
+    is_opening = characters[brackets] == ord("<")
+    starts = brackets[is_opening]
+    page_ends = np.repeat(borders[1:], np.diff(np.searchsorted(starts, borders)))
+    next_bracket = np.append((brackets + ~is_opening)[1:], len(markup))
+    stops = np.minimum(next_bracket[np.flatnonzero(is_opening)], page_ends)
+
+    guesses = _cut(markup, starts, stops)[::2].dictionary_encode()
+    is_plain = pc.and_not(
+        pc.match_substring_regex(guesses.dictionary, _PLAIN_TAG),
+        pc.match_substring_regex(guesses.dictionary, _RAW_TEXT_TAG),
+    )
+    covered = 0
+    for index in pc.indices_nonzero(pc.invert(is_plain).take(guesses.indices)).to_pylist():
+        if starts[index] >= covered:
+            found = _ANY_MARKUP.match(markup, starts[index], page_ends[index])
+            stops[index] = covered = found.end() if found else starts[index]
+            if found and found["cut_off"]:
+                # Browsers drop such a tag. Made to look like a comment, it opens no element.
+                markup[starts[index] + 1] = ord("!")
+    is_tag = stops > starts
+    is_tag[1:] &= starts[1:] >= np.maximum.accumulate(stops)[:-1]
+    return starts[is_tag], stops[is_tag]
+
+
+def _element_ends(names: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The tag at which each node ends.
+
+    ``names`` has a number for each start tag, its negative for the end tag, and 0 for other tags.
+    """
+    ends = np.arange(len(names))
+    ends[borders[:-1]] = borders[1:]
+    matters = names != 0
+    matters[borders] = True
+    unpaired = np.flatnonzero(matters)
+
+    # Well-formed parts fall away from the inside out: a start tag directly before its end tag.
+    while True:
+        left, right = names[unpaired[:-1]], names[unpaired[1:]]
+        pairs = np.flatnonzero((left > 0) & (left == -right))
+        if 20 * len(pairs) < len(unpaired):
+            break
+        ends[unpaired[pairs]] = unpaired[pairs + 1]
+        unpaired = np.delete(unpaired, np.concatenate([pairs, pairs + 1]))
+
+    stack, open_count = [], defaultdict(int)
+    for node, name in zip(unpaired.tolist(), names[unpaired].tolist()):
+        if name > 0:
+            stack.append((node, name))
+            open_count[name] += 1
+        elif name == 0 or open_count[-name]:
+            closed = None
+            while stack and closed != -name:
+                opener, closed = stack.pop()
+                open_count[closed] -= 1
+                ends[opener] = node
+    return ends
+
+
+def _cut(markup: bytearray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """A view of ``markup`` in which each tag is followed by the text after it."""
+    offsets = np.append(np.column_stack([starts, stops]), len(markup))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(markup)]
+    return pa.Array.from_buffers(pa.large_string(), 2 * len(starts), buffers)
+
+
+def _ranges(first: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in each range, as the offsets and values of a list."""
+    offsets = np.append(0, np.cumsum(beyond - first))
+    return offsets, np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], beyond - first)
+
+
+def _parse_attributes(tag: str) -> dict[str, str]:
+    """Decoded values by lower-case name. Of a repeated attribute the first counts."""
+    _tag_name, *attributes = _ATTRIBUTE.findall(tag)
+    found = {name.lower(): double or single or bare for name, double, single, bare in attributes[::-1]}
+    return {name: _unescape(value) for name, value in found.items()} if "&" in tag else found
+
+
+def _unescape(text: str) -> str:
     # ``unescape`` raises on a character number that is too long to convert to an integer.
     return unescape(_OVERLONG_ENTITY.sub("\ufffd", text))

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
@@ -22,15 +21,15 @@ def is_json(text: Column) -> Column:
     return using(_parse_enclosed(text, []), _is_whole)
 
 
-def from_json_strictly(text: Column, schema: DataType) -> Column:
+def from_json_strictly(text: Column, data_type: str) -> Column:
     """Like ``from_json``, but null instead of a partial result if anything is amiss."""
-    parsed = _parse_enclosed(text, [f"document {schema.simpleString()}"])
+    parsed = _parse_enclosed(text, [f"document {data_type}"])
     return using(parsed, lambda found: F.when(_is_whole(found), found.document))
 
 
 def json_member(text: Column, member: str, data_type: str = "STRING") -> Column:
     """One member of a JSON object; null if the text is invalid or has no such member."""
-    return F.when(is_json(text), F.from_json(text, f"`{member}` {data_type}")[member])
+    return from_json_strictly(text, f"STRUCT<`{member}`: {data_type}>")[member]
 
 
 def json_records(text: Column, member: str, fields: Mapping[str, str]) -> Column:

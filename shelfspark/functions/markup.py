@@ -12,20 +12,25 @@ is null where its path leads nowhere::
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from shelfspark.functions.elements import PAGE, Elements, Tag, attribute_reader
+from shelfspark.functions.elements import ABSENT, Elements, Tag
 
 Path = Tag | Sequence[Tag]
 
+# Pages are parsed in portions of about this size, which bounds the working memory.
+_PORTION_BYTES = 2**23
 
-class Field:
+
+class Field(ABC):
     """Something read from the element at the end of a path."""
 
     data_type: DataType = StringType()
@@ -33,16 +38,16 @@ class Field:
     def __init__(self, path: Path = ()) -> None:
         self.path = _steps(path)
 
-    def read(self, page: Elements, node: int):
-        """The value for an element that was found."""
-        raise NotImplementedError
+    @abstractmethod
+    def read(self, elements: Elements, nodes: np.ndarray) -> pa.Array:
+        """The values for elements that were found."""
 
 
 class Text(Field):
     """All text inside the element, with entities decoded and nothing trimmed."""
 
-    def read(self, page: Elements, node: int) -> str:
-        return page.text(node)
+    def read(self, elements: Elements, nodes: np.ndarray) -> pa.Array:
+        return elements.text(nodes)
 
 
 class Attribute(Field):
@@ -50,22 +55,20 @@ class Attribute(Field):
 
     def __init__(self, name: str, path: Path = ()) -> None:
         super().__init__(path)
-        self._value_in = attribute_reader(name)
+        self.name = name
 
-    def read(self, page: Elements, node: int) -> str | None:
-        return None if node == PAGE else self._value_in(page.attribute_texts[node])
+    def read(self, elements: Elements, nodes: np.ndarray) -> pa.Array:
+        return elements.attribute(nodes, self.name)
 
 
-class Classes(Attribute):
+class Classes(Field):
     """The element's class tokens in order; null if it has none."""
 
     data_type = ArrayType(StringType())
 
-    def __init__(self, path: Path = ()) -> None:
-        super().__init__("class", path)
-
-    def read(self, page: Elements, node: int) -> list[str] | None:
-        return (super().read(page, node) or "").split() or None
+    def read(self, elements: Elements, nodes: np.ndarray) -> pa.Array:
+        values = elements.attribute(nodes, "class").fill_null("").to_pylist()
+        return pa.array([value.split() or None for value in values], pa.list_(pa.string()))
 
 
 class Present(Field):
@@ -73,8 +76,8 @@ class Present(Field):
 
     data_type = BooleanType()
 
-    def read(self, page: Elements, node: int) -> bool:
-        return True
+    def read(self, elements: Elements, nodes: np.ndarray) -> pa.Array:
+        return pa.repeat(True, len(nodes))
 
 
 class Each(Field):
@@ -83,11 +86,12 @@ class Each(Field):
     def __init__(self, container: Path, item: Tag, fields: Mapping[str, Field]) -> None:
         super().__init__(container)
         self.item = item
-        self.fields = list(fields.values())
+        self.fields = fields
         self.data_type = ArrayType(_struct_type(fields))
 
-    def read(self, page: Elements, node: int) -> list[tuple]:
-        return _read_fields(page, page.find_all(node, self.item), self.fields)
+    def read(self, elements: Elements, nodes: np.ndarray) -> pa.Array:
+        offsets, items = elements.find_all(nodes, self.item)
+        return pa.ListArray.from_arrays(offsets, _read_fields(elements, items, self.fields))
 
 
 def from_html(html: Column, fields: Mapping[str, Field], require: Sequence[Path] = ()) -> Column:
@@ -98,31 +102,46 @@ def from_html(html: Column, fields: Mapping[str, Field], require: Sequence[Path]
     """
     struct_type = _struct_type(fields)
     arrow_type = to_arrow_type(struct_type)
-    readers = list(fields.values())
-    required_paths = [_steps(path) for path in require]
 
-    def read_page(markup: bytes) -> tuple | None:
-        page = Elements(markup.decode("utf-8", "replace"))
-        if any(page.find(PAGE, path) is None for path in required_paths):
-            return None
-        return _read_fields(page, [PAGE], readers)[0]
+    def read_portion(pages: Sequence[bytes]) -> pa.Array:
+        elements = Elements(pages)
+        complete = np.ones(len(pages), bool)
+        for path in require:
+            complete &= elements.find(elements.roots, _steps(path)) != ABSENT
+        return _with_nulls(_read_fields(elements, elements.roots[complete], fields), complete)
 
     def read_html(batch: pa.Array) -> pa.Array:
-        pages = batch.to_numpy(zero_copy_only=False)
-        return pa.array([None if page is None else read_page(page) for page in pages], arrow_type)
+        pages = np.array(_repair_encoding(batch.drop_null()))
+        if len(pages) == 0:
+            return pa.nulls(len(batch), arrow_type)
+        portion_numbers = np.cumsum([len(page) for page in pages]) // _PORTION_BYTES
+        portions = np.split(pages, np.flatnonzero(np.diff(portion_numbers)) + 1)
+        parsed = pa.concat_arrays([read_portion(portion) for portion in portions])
+        return _with_nulls(parsed, np.array(batch.is_valid())).cast(arrow_type)
 
     return F.arrow_udf(read_html, struct_type)(html.cast("binary"))
 
 
-def _read_fields(page: Elements, items: list[int], fields: Sequence[Field]) -> list[tuple]:
-    """One tuple per item. Fields that share a path look it up once."""
-    paths = {field.path for field in fields}
-    found = {path: [page.find(item, path) for item in items] for path in paths}
-    columns = [
-        [None if node is None else field.read(page, node) for node in found[field.path]]
-        for field in fields
-    ]
-    return list(zip(*columns))
+def _repair_encoding(pages: pa.Array) -> pa.Array:
+    try:
+        pages.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([page.decode(errors="replace").encode() for page in pages.to_pylist()])
+    return pages
+
+
+def _read_fields(elements: Elements, items: np.ndarray, fields: Mapping[str, Field]) -> pa.Array:
+    columns = []
+    for field in fields.values():
+        nodes = elements.find(items, field.path)
+        found = nodes != ABSENT
+        columns.append(_with_nulls(field.read(elements, nodes[found]), found))
+    return pa.StructArray.from_arrays(columns, list(fields))
+
+
+def _with_nulls(values: pa.Array, present: np.ndarray) -> pa.Array:
+    """Spread ``values`` over the places where ``present`` is true."""
+    return values.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
 
 def _steps(path: Path) -> tuple[Tag, ...]:

@@ -7,14 +7,13 @@ takes one pass for each doubling of the chain length.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shelfspark.operators.hot_groups import MAX_TASK_ROWS, group_key, split_hot_groups
@@ -62,34 +61,49 @@ def follow_links(
 
 
 def _walk_in_tasks(rows: DataFrame) -> DataFrame:
-    schema = StructType([rows.schema["_start"], *_STEP_FIELDS])
-    arrow_type = to_arrow_type(schema)
-
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        scopes = (members for _, members in groupby(records, itemgetter("_scope")))
-        steps = (step for members in scopes for step in _walk_scope(members))
-        while chunk := list(islice(steps, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
+        walker = _Walker()
+        for batch in batches:
+            steps = walker.read(batch)
+            while chunk := list(islice(steps, _ROWS_PER_BATCH)):
+                start_rows, page_numbers, *texts = zip(*chunk)
+                columns = [
+                    batch["_start"].take(pa.array(start_rows)),
+                    pa.array(page_numbers, pa.int32()),
+                    *(pa.array(values, batch["url"].type) for values in texts),
+                ]
+                yield pa.record_batch(columns, ["_start", *_STEP])
 
     links_first = F.col("_start").isNotNull()
     in_order = rows.repartition("_scope").sortWithinPartitions("_scope", links_first)
-    return in_order.mapInArrow(walk, schema)
+    return in_order.mapInArrow(walk, StructType([rows.schema["_start"], *_STEP_FIELDS]))
+
+
+class _Walker:
+    """Remembers the links of the scope that it is in, and walks from that scope's starts."""
+
+    def __init__(self) -> None:
+        self._scope, self._pages = None, {}
 
+    def read(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """The steps of the batch's starts, each led by its start's position in the batch."""
+        columns = [batch[name] for name in (*_NODE, "state", "next_url")]
+        records = zip(*map(np.array, [*columns, batch["_start"].is_valid()]))
+        for position, (scope, url, state, next_url, is_start) in enumerate(records):
+            if scope != self._scope:
+                self._scope, self._pages = scope, {}
+            if is_start:
+                yield from self._walk(position, url)
+            else:
+                self._pages[url] = state, next_url
 
-def _walk_scope(records: Iterable[dict]) -> Iterator[tuple]:
-    pages = {}
-    for record in records:
-        url = record["url"]
-        if record["_start"] is None:
-            pages[url] = record["state"], record["next_url"]
-            continue
+    def _walk(self, position: int, url: str | None) -> Iterator[tuple]:
         seen = set()
         while url is not None:
-            outcome, next_url = (REVISIT, None) if url in seen else pages.get(url, (MISSING, None))
-            yield record["_start"], len(seen) + 1, url, outcome, next_url
+            page = (REVISIT, None) if url in seen else self._pages.get(url, (MISSING, None))
+            yield position, len(seen) + 1, url, *page
             seen.add(url)
-            url = next_url
+            url = page[1]
 
 
 def _walk_by_doubling(rows: DataFrame) -> DataFrame:

@@ -8,12 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.storage import checkpoint
+# The most rows of one group that an operator hands to a single task: a few seconds of work.
+MAX_TASK_ROWS = 200_000
 
-# The most rows of one group that an operator hands to a single task.
-MAX_TASK_ROWS = 250_000
-
-_MAX_BROADCAST_KEYS = 100_000
+_MAX_HOT_GROUPS = 100_000
 
 
 class Split(NamedTuple):
@@ -24,28 +22,28 @@ class Split(NamedTuple):
 
 
 def group_key(keys: Sequence[str]) -> Column:
-    """``keys`` as one value that joins on nulls too. Without keys, all rows are one group."""
-    return F.struct(*keys) if keys else F.struct(F.lit(0).alias("everything"))
+    """``keys`` as one text that is never null. Without keys, all rows are one group.
+
+    It begins with a hash, because Spark sorts fastest when the first eight bytes tell texts apart.
+    """
+    values = ", ".join(f"string(`{key}`)" for key in keys) or "''"
+    return F.expr(f"hash({values}) || to_json(array({values}))")
 
 
 def split_hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int = MAX_TASK_ROWS) -> Split:
     """Set apart the groups of more than ``max_rows`` rows.
 
+    No group is divided, and no ordinary group exceeds the limit. The hot side may get small groups
+    too: those that share a hash with a hot one, or all if hot groups are too many to list.
+
     This counts the groups at once, so ``df`` should be a scan or a checkpoint.
     """
-    key = group_key(keys)
-    hot_keys = (
-        df.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"))
-        .where(f"_rows > {max_rows}")
-        .select(key.alias("_hot_key"))
-    )
-    hot_count = hot_keys.count()
-    if hot_count == 0:
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = df.groupBy(F.expr(key_hash)).count()
+    hot_hashes = [row[0] for row in sizes.where(f"count > {max_rows}").take(_MAX_HOT_GROUPS + 1)]
+    if not hot_hashes:
         return Split(df, None)
-
-    hot_keys = checkpoint(hot_keys)
-    if hot_count <= _MAX_BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
-    is_hot = key == F.col("_hot_key")
-    return Split(df.join(hot_keys, is_hot, "left_anti"), df.join(hot_keys, is_hot, "left_semi"))
+    if len(hot_hashes) > _MAX_HOT_GROUPS:
+        return Split(df.where("false"), df)
+    is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
+    return Split(df.where(f"NOT {is_hot}"), df.where(is_hot))

@@ -8,17 +8,20 @@ is. ``rules`` is always one rule set, with ``priority``, ``keyword``, ``value``
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.storage import checkpoint
 
 # Up to here a CASE expression is as fast as the automaton, and needs no Python worker.
-MAX_INLINE_RULES = 64
+MAX_INLINE_RULES = 24
 
 # A rule set is broadcast only within both bounds, so it stays under 50 MB.
 MAX_BROADCAST_RULES = 100_000
@@ -103,8 +106,11 @@ def first_match(
     if ordered is None:
         return _match_by_join(df, texts, rules, output)
     if len(ordered) <= max_inline_rules:
-        return df.withColumn(output, _match_by_case(texts, ordered))
-    return df.withColumn(output, _match_by_automaton(df.sparkSession, texts, ordered))
+        match = _match_by_case(texts, ordered)
+    else:
+        match = _match_by_automaton(df.sparkSession, texts, ordered)
+    # Spark would copy a plain column's expression into every later filter on it, and match again.
+    return df.withColumn(output, F.explode(F.array(match)))
 
 
 def join_on_substring(
@@ -176,20 +182,24 @@ def _match_by_automaton(spark: SparkSession, texts: Sequence[str], rules: Sequen
         [*(rule.asDict() for rule in rules), None],
         pa.struct([(name, pa.string()) for name in _MATCH_FIELDS]),
     )
-    shared = spark.sparkContext.broadcast((automaton, results))
+    lengths = np.array([len(rule.keyword) for rule in rules])
+    shared = spark.sparkContext.broadcast((automaton, lengths, results))
 
     def match_keywords(*columns: pa.Array) -> pa.Array:
-        matcher, result_by_rank = shared.value
-
-        def best_ranks(column: pa.Array) -> Iterator[int]:
-            for text in column.to_numpy(zero_copy_only=False):
-                if text:
-                    yield min([catch_all, *[rank for _, rank in matcher.iter(text)]])
-                else:
-                    yield no_match
-
-        best = map(min, zip(*map(best_ranks, columns)))
-        return result_by_rank.take(pa.array(best, pa.int32()))
+        matcher, length_by_rank, result_by_rank = shared.value
+        best = np.full(len(columns[0]), no_match)
+        for column in columns:
+            # One search over the batch's texts in a row; a hit must not span two of them.
+            values = column.fill_null("")
+            sizes = pc.utf8_length(values).to_numpy()
+            ends = np.cumsum(sizes)
+            hits = chain.from_iterable(matcher.iter("".join(np.array(values))))
+            last, rank = np.fromiter(hits, int).reshape(-1, 2).T
+            row = np.searchsorted(ends, last, "right")
+            is_inside = last + 1 - length_by_rank[rank] >= (ends - sizes)[row]
+            np.minimum.at(best, row[is_inside], rank[is_inside])
+            np.minimum.at(best, sizes > 0, catch_all)
+        return result_by_rank.take(best)
 
     return F.arrow_udf(match_keywords, _MATCH_TYPE)(*map(F.make_valid_utf8, texts))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,21 +106,27 @@ class _LearnedKeywords:
     def __init__(self) -> None:
         self._ranks: dict[str, int] = {}
         self._lengths_by_initial: dict[str, set[int]] = {}
+        self._settled: dict[tuple[str, str], str] = {}
 
     def see(self, brand: str, name: str) -> tuple[str | None, bool]:
         """The keyword that the next row gets, and whether that row is the one to teach it."""
+        keyword = self._settled.get((brand, name)) or self._oldest_in(brand, name)
+        if keyword or not brand:
+            self._settled[brand, name] = keyword
+            return keyword, False
+        self._ranks[brand] = len(self._ranks)
+        self._lengths_by_initial.setdefault(brand[0], set()).add(len(brand))
+        return brand, True
+
+    def _oldest_in(self, *texts: str) -> str | None:
         found = [
             keyword
-            for text in (brand, name)
+            for text in texts
             for start, initial in enumerate(text)
             for length in self._lengths_by_initial.get(initial, ())
             if (keyword := text[start : start + length]) in self._ranks
         ]
-        if found or not brand:
-            return min(found, key=self._ranks.get, default=None), False
-        self._ranks[brand] = len(self._ranks)
-        self._lengths_by_initial.setdefault(brand[0], set()).add(len(brand))
-        return brand, True
+        return min(found, key=self._ranks.get, default=None)
 
 
 def _scan(rows: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def _scan(rows: DataFrame) -> DataFrame:
         current_scope, keywords = None, _LearnedKeywords()
         for batch in batches:
             outcomes = []
-            for scope, brand, name in zip(*(batch[column].to_pylist() for column in _SIGHTING)):
+            for scope, brand, name in zip(*(np.array(batch[column]) for column in _SIGHTING)):
                 if scope != current_scope:
                     current_scope, keywords = scope, _LearnedKeywords()
                 outcomes.append(keywords.see(brand, name))

@@ -1,22 +1,26 @@
 """Previous values, running totals and row numbers for groups of any size.
 
-A window partitioned by a key sends all rows of that key to one task. Here the rows are first cut
-into evenly sized slices of the overall order. Windows run inside a slice, and one summary row per
-slice carries a group's state over the cuts.
+A window partitioned by a key sends all rows of that key to one task. Here the hot groups are first
+cut into evenly sized slices of their order. Windows run inside a slice, and one summary row per
+slice carries a group's state over the cuts. An ordinary group is a single slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.hot_groups import group_key
+from shelfspark.operators.hot_groups import group_key, split_hot_groups
 from shelfspark.storage import checkpoint
 
+# From about this size on, slicing a group is faster than one window over it.
+MAX_WINDOW_ROWS = 50_000
+
 _SLICE_KEY = ["_group", "_slice"]
+_UNCUT = -1
 _IN_SLICE = "PARTITION BY _group, _slice ORDER BY _order"
 _OVER_SLICES = "PARTITION BY _group ORDER BY _slice"
 
@@ -26,9 +30,10 @@ class OrderedGroups:
     """Rows prepared by ``ordered_groups``. Each method adds a column; ``rows`` ends the chain."""
 
     _sliced: DataFrame
+    _has_cuts: bool
 
     def with_previous(self, output: str, value: Column) -> OrderedGroups:
-        """Add ``value`` of the group's preceding row; null on its first."""
+        """Add ``value``, which must be small, of the group's preceding row; null on its first."""
         return self._extend(
             output,
             value,
@@ -56,37 +61,47 @@ class OrderedGroups:
         self, output: str, value: Column, summary: str, carry: str, result: str
     ) -> OrderedGroups:
         rows = self._sliced.withColumn("_value", value)
-        # Only the group that a slice starts in the middle of has anything to carry over, which
-        # leaves at most one row per slice.
-        carried = (
-            rows.groupBy(*_SLICE_KEY)
-            .agg(F.expr(f"{summary} AS _summary"))
-            .selectExpr(*_SLICE_KEY, f"{carry} AS _carry")
-            .where("_carry IS NOT NULL")
-        )
-        extended = rows.join(carried, _SLICE_KEY, "left").withColumn(output, F.expr(result))
-        return OrderedGroups(extended.drop("_value", "_carry"))
+        if self._has_cuts:
+            # Only the group that a slice starts in the middle of has anything to carry over, so
+            # the broadcast has at most one row per slice.
+            carried = (
+                rows.where(f"_slice != {_UNCUT}")
+                .groupBy(*_SLICE_KEY)
+                .agg(F.expr(f"{summary} AS _summary"))
+                .selectExpr(*_SLICE_KEY, f"{carry} AS _carry")
+                .where("_carry IS NOT NULL")
+            )
+            rows = rows.join(F.broadcast(carried), _SLICE_KEY, "left")
+        else:
+            rows = rows.selectExpr("*", "null AS _carry")
+        extended = rows.withColumn(output, F.expr(result)).drop("_value", "_carry")
+        return replace(self, _sliced=extended)
 
 
 def ordered_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = MAX_WINDOW_ROWS
 ) -> OrderedGroups:
     """Prepare ``df`` for work along ``order``, which must be unique within a group of ``keys``.
 
-    The cuts come from a sample, so the slices are checkpointed: a task that is run again sees the
-    same ones. Spark chooses their number unless ``slices`` is given.
+    Groups of more than ``max_rows`` rows are cut into slices.
     """
-    ranged = df.repartitionByRange(*([slices] if slices else []), *keys, *order)
-    helpers = {
-        "_group": group_key(keys),
-        "_order": F.struct(*order),
-        "_slice": F.spark_partition_id(),
-    }
-    return OrderedGroups(checkpoint(ranged.withColumns(helpers)))
+    rows = checkpoint(df.withColumns({"_group": group_key(keys), "_order": F.struct(*order)}))
+    ordinary, hot = split_hot_groups(rows, ["_group"], max_rows)
+    sliced = ordinary.selectExpr("*", f"{_UNCUT} AS _slice")
+    if hot is not None:
+        slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = hot.repartitionByRange(slices, "_group", "_order")
+        # Spark picks the cuts anew for every job. The checkpoint makes all readers see the same.
+        sliced = sliced.unionByName(checkpoint(ranged.withColumn("_slice", F.spark_partition_id())))
+    return OrderedGroups(sliced, hot is not None)
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], output: str, slices: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    output: str,
+    max_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``. Rows that tie get different numbers too."""
-    return ordered_groups(df, keys, order, slices).with_running_total(output, F.lit(1)).rows()
+    return ordered_groups(df, keys, order, max_rows).with_running_total(output, F.lit(1)).rows()

@@ -79,7 +79,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
              WHEN {lacks_any('parsed', REQUEST_KEY)} THEN 'no_request_key'
              WHEN {lacks_any('parsed', RESPONSE_ORDER)} THEN 'no_id_or_time' END AS reason
     """
-    parsed = from_json_strictly(F.col("value"), LINE_SCHEMA)
+    parsed = from_json_strictly(F.col("value"), LINE_SCHEMA.simpleString())
     return (
         spark.read.text(folder, recursiveFileLookup=True)
         .where("trim(value) != ''")

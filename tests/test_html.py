@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfspark.functions.elements import PAGE, Elements, Tag, attribute_reader
+from shelfspark.functions.elements import Elements, Tag
 from shelfspark.functions.markup import Attribute, Classes, Each, Present, Text, from_html
 from shelfspark.operators.extract import drop_empty_pages, explode_json_records, extract_records
 from tests.brute_force import html_tree
@@ -21,37 +21,56 @@ FRAGMENTS = [
 ]
 
 
+def read(field, *pages):
+    elements = Elements([page.encode() for page in pages])
+    return field.read(elements, elements.roots).to_pylist()
+
+
 def texts(markup, tag):
-    page = Elements(markup)
-    return [page.text(node) for node in page.find_all(PAGE, tag)]
+    return [item["text"] for item in read(Each((), tag, {"text": Text()}), markup)[0]]
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
-def test_agrees_with_the_standard_library_parser(markup):
-    tree, page = html_tree.parse(markup), Elements(markup)
-    for name in ("div", "p", "b"):
-        assert texts(markup, Tag(name, has_class="a")) == [e.text for e in tree.each(name, has="a")]
-        for node, element in zip(page.find_all(PAGE, Tag(name)), tree.each(name), strict=True):
-            assert page.text(node) == element.text
-            assert len(page.find_all(node, Tag("div", classes="a b"))) == len(
-                element.each("div", exactly="a b")
-            )
-            children = [child for child in element.children if child.name == "b"]
-            assert len(page.find_all(node, Tag("b", child=True))) == len(children)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
+def test_agrees_with_the_standard_library_parser(pages):
+    fields = {
+        "text": Text(),
+        "title": Attribute("title"),
+        "some_class": Text(Tag("div", has_class="a")),
+        "all_classes": Text(Tag("div", classes="a b", nth=-1)),
+        "second_child": Text(Tag("b", child=True, nth=2)),
+        "children": Each((), Tag("div", child=True), {"text": Text()}),
+    }
+
+    def describe(element):
+        bold = [child.text for child in element.children if child.name == "b"]
+        return {
+            "text": element.text,
+            "title": element["title"],
+            "some_class": element.one("div", has="a").text,
+            "all_classes": element.one("div", -1, exactly="a b").text,
+            "second_child": bold[1] if len(bold) > 1 else None,
+            "children": [{"text": child.text} for child in element.children if child.name == "div"],
+        }
+
+    trees = [html_tree.parse(page) for page in pages]
+    assert read(Text(), *pages) == [tree.text for tree in trees]
+    for name in ("div", "p", "b", "br"):
+        expected = [[describe(element) for element in tree.each(name)] for tree in trees]
+        assert read(Each((), Tag(name), fields), *pages) == expected
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text("<>/!-=\"' &#;ab\n茶", max_size=40))
-def test_no_text_makes_the_parser_fail(markup):
-    texts(markup, Tag("a"))
-    texts(markup, Tag("a", attribute=("b", "a")))
+@given(st.lists(st.text("<>/!-=\"' &#;ab\n茶", max_size=30), min_size=1, max_size=4))
+def test_any_text_is_read_and_does_not_affect_the_next_page(pages):
+    field = Each((), Tag("a"), {"text": Text(), "value": Attribute("b")})
+    assert read(field, *pages) == [read(field, page)[0] for page in pages]
 
 
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        ("<p>a<b class='x", ["a"]),
+        ("<p>a<p class='x", ["a"]),
         ("<p>a</p", ["a"]),
         ("<p>a<!-- <p>b", ["a"]),
         ("<p>a<script><p>b", ["a"]),
@@ -68,7 +87,7 @@ def test_cut_off_and_odd_markup(markup, expected):
 @pytest.mark.parametrize("piece", ["<p>", "<p></b>", "<a ", '<a b="', "<!--", "<script>", "<", "<a b=c "])
 def test_pathological_pages_take_linear_time(piece):
     started = time.perf_counter()
-    Elements(piece * 100_000 + ">").find(PAGE, [Tag("a", id="x")])
+    texts(piece * 100_000 + ">" + "</p>" * 100_000, Tag("a", id="x"))
     assert time.perf_counter() - started < 5
 
 
@@ -83,13 +102,14 @@ def test_pathological_pages_take_linear_time(piece):
     ],
 )
 def test_attribute_values(attributes, expected):
-    assert attribute_reader("href")(attributes) == expected
+    links = Each((), Tag("a"), {"href": Attribute("href")})
+    assert read(links, f"<a{attributes}>") == [[{"href": expected}]]
 
 
 def test_paths_count_from_either_end():
-    page = Elements("<ul><li>1</li><li>2</li><li>3</li></ul><ul><li>4</li></ul>")
-    found = [page.find(PAGE, [Tag("ul"), Tag("li", nth=nth)]) for nth in (1, 3, -1, -3, 4, -4)]
-    assert [node and page.text(node) for node in found] == ["1", "3", "3", "1", None, None]
+    fields = {str(nth): Text(Tag("li", nth=nth)) for nth in (1, 3, -1, -3, 4, -4)}
+    (lists,) = read(Each((), Tag("ul"), fields), "<li>0</li><ul><li>1</li><li>2</li><li>3</ul><li>4")
+    assert list(lists[0].values()) == ["1", "3", "3", "1", None, None]
 
 
 def test_from_html_gives_nested_structs(spark):
