@@ -30,7 +30,7 @@ _LISTING_JOBS = {
     MARKETPLACE.name: jobs.listings_from_marketplace,
 }
 
-_FOLDERS = {
+_PATHS = {
     "input": "folder of the input tables",
     "output": "folder to write to",
     "landing": "the fetcher's folder of JSON lines and files",
@@ -38,6 +38,8 @@ _FOLDERS = {
     "checkpoint": "folder in which the stream keeps its progress",
     "archive": "folder of a flyer archive",
     "settings": "a JSON settings file",
+    "rules": "folder of the versions of a rule table",
+    "learned": "the folder learned_rules in the output of a run",
 }
 
 
@@ -52,7 +54,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send every new crawl through its layout's job to its sink; resumes after a stop."""
-    log = run_all.run_all_sources(spark, args.input, args.output, args.layouts)
+    rules = rule_files.load_saved_rules(spark, args.rules) if args.rules else None
+    log = run_all.run_all_sources(spark, args.input, args.output, args.layouts, rules)
     totals = [F.count("*").alias("crawls"), F.sum("rows_written").alias("rows_written")]
     log.groupBy("layout", "sink").agg(*totals).orderBy("layout").show()
 
@@ -83,12 +86,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_rules(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the rules of a settings file as the next version of a rule table."""
-    files = checkpoint(rule_files.parse_rule_files(rule_files.read_settings_files(spark, args.settings)))
+    contents = rule_files.read_settings_files(spark, args.settings)
+    files = checkpoint(rule_files.parse_rule_files(contents))
     if files.count() != 1:
         raise SystemExit(f"{args.settings} is not one non-empty file")
     if invalid := dictionaries.invalid_files(files).first():
         raise SystemExit(f"{args.settings} is not a valid settings file: {invalid.reason}")
-    print("saved version", rule_files.save_rules(dictionaries.rules_in_files(files), args.output))
+    print("saved version", rule_files.save_rules(dictionaries.rules_in_files(files), args.rules))
+
+
+def _adopt_rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the brand rules that runs have learned to a rule table, as its next version."""
+    rules, learned = rule_files.load_saved_rules(spark, args.rules), spark.read.parquet(args.learned)
+    extended = dictionaries.adopt_learned_rules(rules, learned)
+    print("saved version", rule_files.save_rules(extended, args.rules))
 
 
 def _unpack_flyers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +110,7 @@ def _unpack_flyers(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep hourly fetch figures per site up to date as responses arrive."""
     responses = stream_responses(spark, args.arrivals, args.files_per_batch)
-    monitor_fetch_health(responses, args.output, args.checkpoint, args.every).awaitTermination()
+    monitor_fetch_health(responses, args.output, args.every).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,24 +136,26 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         for folder in folders:
-            sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+            sub.add_argument(f"--{folder}", required=True, help=_PATHS[folder])
         return sub
 
     run = command("run", _run, "input", "output")
     run.add_argument("--layouts", nargs="+", choices=[layout.name for layout in LAYOUTS])
+    run.add_argument("--rules", help="use the latest version in this folder, not keyword_rules")
 
     query = command("query", _query, "input")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", help=_FOLDERS["output"])
+    query.add_argument("--output", help=_PATHS["output"])
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
 
     command("scan", _scan, "landing", "output")
-    command("import-rules", _import_rules, "settings", "output")
+    command("import-rules", _import_rules, "settings", "rules")
+    command("adopt-rules", _adopt_rules, "learned", "rules")
     command("unpack-flyers", _unpack_flyers, "archive", "output")
 
     load = command("load", _load, "input")
     load.add_argument("--layout", choices=list(_LISTING_JOBS), default=PROMOS.name)
-    watch = command("watch", _watch, "arrivals", "output", "checkpoint")
+    watch = command("watch", _watch, "arrivals", "output")
     ingest = command("ingest", _ingest, "arrivals", "input", "checkpoint")
 
     for loading in (load, ingest):

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfspark.functions.evaluation import using
+
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, which Spark does not ensure inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def is_json(text: Column) -> Column:
     """Whether ``text`` is one complete JSON value."""
     return using(_parse_enclosed(text, []), _is_whole)

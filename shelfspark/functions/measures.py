@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.json_text import using
+from shelfspark.functions.evaluation import using
 from shelfspark.functions.text import ascii_digits, first_int
 
 _MAX_AMOUNT = 999_999_999

@@ -43,7 +43,7 @@ def first_int(text: Column) -> Column:
 
     Any other character ends the run, so ``$1,299`` gives 1 and ``39.9`` gives 39.
     """
-    return ascii_digits(F.regexp_extract(text, _DIGITS, 0)).try_cast("bigint")
+    return ascii_digits(F.regexp_substr(text, F.lit(_DIGITS))).try_cast("bigint")
 
 
 def extract_quantity(text: Column) -> Column:

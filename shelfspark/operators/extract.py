@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.elements import Tag
+from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.json_text import json_records
 from shelfspark.functions.markup import Each, Field, Path, from_html
 
@@ -40,7 +41,7 @@ def extract_records(
         raise ValueError(f"required fields are not declared: {', '.join(unknown)}")
     kept = [f"`{name}`" for name in pages.columns if name != html]
     parsed = from_html(F.col(html), {"_items": Each(container, item, fields), **page_fields})
-    items = pages.withColumn("_page", parsed).selectExpr(
+    items = pages.withColumn("_page", computed_once(parsed)).selectExpr(
         *kept,
         *(f"_page.`{name}`" for name in page_fields),
         "posexplode(coalesce(_page._items, array(null))) AS (_index, _item)",

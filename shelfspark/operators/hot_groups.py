@@ -8,10 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.storage import checkpoint
+
 # The most rows of one group that an operator hands to a single task: a few seconds of work.
 MAX_TASK_ROWS = 200_000
 
 _MAX_HOT_GROUPS = 100_000
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 class Split(NamedTuple):
@@ -30,20 +33,34 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.expr(f"hash({values}) || to_json(array({values}))")
 
 
-def split_hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int = MAX_TASK_ROWS) -> Split:
-    """Set apart the groups of more than ``max_rows`` rows.
+def find_hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int) -> Column | None:
+    """A condition on ``keys`` that holds for all groups of over ``max_rows`` rows; None if none is.
 
-    No group is divided, and no ordinary group exceeds the limit. The hot side may get small groups
-    too: those that share a hash with a hot one, or all if hot groups are too many to list.
+    It may hold for a small group too, if that shares a hash with a hot one or if hot groups are
+    too many to list. It then just takes the way for hot groups, which works for any.
 
     This counts the groups at once, so ``df`` should be a scan or a checkpoint.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = df.groupBy(F.expr(key_hash)).count()
-    hot_hashes = [row[0] for row in sizes.where(f"count > {max_rows}").take(_MAX_HOT_GROUPS + 1)]
-    if not hot_hashes:
-        return Split(df, None)
+    oversized = df.groupBy(F.expr(key_hash)).count().where(f"count > {max_rows}")
+    hot_hashes = [row[0] for row in oversized.orderBy("count").take(_MAX_HOT_GROUPS + 1)]
     if len(hot_hashes) > _MAX_HOT_GROUPS:
-        return Split(df.where("false"), df)
-    is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
-    return Split(df.where(f"NOT {is_hot}"), df.where(is_hot))
+        return F.lit(True)
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})") if hot_hashes else None
+
+
+def split_hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int = MAX_TASK_ROWS) -> Split:
+    """Set apart the groups that ``find_hot_groups`` finds."""
+    is_hot = find_hot_groups(df, keys, max_rows)
+    return Split(df, None) if is_hot is None else Split(df.where(~is_hot), df.where(is_hot))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute ``df`` once, measure it, and mark it for broadcast if it is small enough.
+
+    A larger one comes back as a checkpoint, so a join gives it a shuffle of its own. Adaptive
+    execution needs that to split a hot key; it leaves a join with a fresh aggregate alone.
+    """
+    rows = checkpoint(df)
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")

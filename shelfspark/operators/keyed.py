@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.hot_groups import MAX_TASK_ROWS, split_hot_groups
+from shelfspark.operators.hot_groups import MAX_TASK_ROWS, broadcast_if_small, find_hot_groups
 
 
 def dedup_first_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,21 +39,17 @@ def exclude_known(
 ) -> DataFrame:
     """Drop the rows whose key occurs in ``history``. A null key is never known.
 
-    Keys with very many rows in ``df`` are salted, so they are checked in many tasks. Finding them
-    reads ``df`` once more, so it should be a scan or a checkpoint.
+    Keys with very many rows in ``df`` are checked where their rows lie, without a shuffle. Finding
+    them reads ``df`` once more, so it should be a scan or a checkpoint.
     """
     keys = list(keys)
     known = history.select(*keys).distinct()
-    ordinary, hot = split_hot_groups(df, keys, max_task_rows)
-    unknown = ordinary.join(known, keys, "left_anti")
-    if hot is not None:
-        salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        known_hot = known.join(hot.select(*keys).distinct(), keys, "left_semi")
-        for_every_salt = known_hot.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-        salted = hot.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(salts)))
-        unknown_hot = salted.join(for_every_salt, [*keys, "_salt"], "left_anti").drop("_salt")
-        unknown = unknown.unionByName(unknown_hot)
-    return unknown.select(*df.columns)
+    is_hot = find_hot_groups(df, keys, max_task_rows)
+    if is_hot is None:
+        return df.join(known, keys, "left_anti").select(*df.columns)
+    ordinary = df.where(~is_hot).join(known, keys, "left_anti")
+    hot = df.where(is_hot).join(broadcast_if_small(known.where(is_hot)), keys, "left_anti")
+    return ordinary.unionByName(hot).select(*df.columns)
 
 
 def lookup_code(

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.storage import checkpoint
+from shelfspark.functions.evaluation import computed_once
+from shelfspark.operators.hot_groups import broadcast_if_small
 
 # Up to here a CASE expression is as fast as the automaton, and needs no Python worker.
 MAX_INLINE_RULES = 24
@@ -109,8 +110,7 @@ def first_match(
         match = _match_by_case(texts, ordered)
     else:
         match = _match_by_automaton(df.sparkSession, texts, ordered)
-    # Spark would copy a plain column's expression into every later filter on it, and match again.
-    return df.withColumn(output, F.explode(F.array(match)))
+    return df.withColumn(output, computed_once(match))
 
 
 def join_on_substring(
@@ -118,20 +118,21 @@ def join_on_substring(
 ) -> DataFrame:
     """Join each row to the ``keywords`` rows whose ``keyword`` is in one of the array ``texts``.
 
-    Texts are cut into their substrings of the lengths that keywords have. That makes this an
-    equi-join on ``scope`` and keyword, whose cost follows the text and not rows times keywords.
+    Texts are cut into the substrings that have the first character and the length of some keyword.
+    That makes this an equi-join on ``scope`` and keyword, whose cost follows the amount of text and
+    not rows times keywords. A keyword joins once for each place where it occurs.
     """
-    lengths = keywords.agg(F.expr("collect_set(length(keyword))")).first()[0]
-    pieces = f"""
-        flatten(transform(filter(_texts, text -> text != ''), text ->
-            flatten(transform(
-                filter(CAST(array({', '.join(map(str, lengths))}) AS ARRAY<INT>),
-                       size -> size <= length(text)),
-                size -> transform(sequence(1, length(text) - size + 1),
-                                  start -> substr(text, start, size))))))
-    """
-    candidates = df.select("*", texts.alias("_texts")).selectExpr(
-        *(f"`{name}`" for name in df.columns), f"explode(array_distinct({pieces})) AS keyword"
+    shapes = broadcast_if_small(
+        keywords.selectExpr("left(keyword, 1) AS _initial", "length(keyword) AS _length").distinct()
+    )
+    longest = keywords.agg(F.expr("max(length(keyword))")).first()[0] or 0
+    from_each_character_on = F.lit(f"(?s)(?=(.{{0,{longest}}})).?")
+    candidates = (
+        df.withColumn("_text", F.explode(texts))
+        .where("_text != ''")
+        .withColumn("_rest", F.explode(F.regexp_extract_all("_text", from_each_character_on)))
+        .join(shapes, F.expr("left(_rest, 1) = _initial AND _length <= length(_rest)"))
+        .selectExpr("* EXCEPT (_text, _rest, _initial, _length)", "left(_rest, _length) AS keyword")
     )
     return candidates.join(keywords, [*scope, "keyword"])
 
@@ -208,7 +209,5 @@ def _match_by_join(df: DataFrame, texts: Sequence[str], rules: DataFrame, output
     rows = df.withColumn("_subject", F.array(*texts))
     hits = join_on_substring(rows.select("_subject").distinct(), F.col("_subject"), rules)
     first = F.min_by(F.struct(*_MATCH_FIELDS), "priority").alias(output)
-    # Read back from a checkpoint the winners get a shuffle of their own, which adaptive execution
-    # needs before it will split the rows of a very common text over several tasks.
-    winners = checkpoint(hits.groupBy("_subject").agg(first))
+    winners = broadcast_if_small(hits.groupBy("_subject").agg(first))
     return rows.join(winners, "_subject", "left").drop("_subject")

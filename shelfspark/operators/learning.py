@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from shelfspark.operators.hot_groups import MAX_TASK_ROWS, group_key, split_hot_groups
+from shelfspark.operators.hot_groups import (
+    MAX_TASK_ROWS,
+    broadcast_if_small,
+    group_key,
+    split_hot_groups,
+)
 from shelfspark.operators.keywords import first_match, join_on_substring, with_brand
 from shelfspark.operators.ordered import number_rows
 from shelfspark.operators.shape import union_all
@@ -154,7 +159,7 @@ def _learn_by_joins(rows: DataFrame, max_task_rows: int) -> DataFrame:
     sightings = checkpoint(rows.groupBy(*_SIGHTING).agg(F.expr("min(_order) AS _order")))
     learned = _settle_rules(sightings.where("_brand != ''"), max_task_rows)
     # Rules rank by age. If the oldest match is too young for a row, so are all the others.
-    oldest_match = checkpoint(
+    oldest_match = broadcast_if_small(
         _matches(sightings, learned)
         .groupBy(*_SIGHTING)
         .agg(F.expr("min_by(keyword, since) AS _keyword"), F.expr("min(since) AS _since"))
@@ -180,7 +185,8 @@ def _settle_rules(undecided: DataFrame, max_task_rows: int) -> DataFrame:
             .selectExpr(*as_rule)
         )
         contested = _matches(undecided, candidates).where("since < _order")
-        certain = checkpoint(undecided.join(contested, _SIGHTING, "left_anti").selectExpr(*as_rule))
+        uncontested = undecided.join(contested, _SIGHTING, "left_anti")
+        certain = checkpoint(uncontested.selectExpr(*as_rule))
         covered = _matches(undecided, certain).where("since <= _order")
         remaining = checkpoint(undecided.join(covered, _SIGHTING, "left_anti"))
         few, undecided = split_hot_groups(remaining, ["_scope"], max_task_rows)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.hot_groups import group_key, split_hot_groups
+from shelfspark.operators.hot_groups import broadcast_if_small, group_key, split_hot_groups
 from shelfspark.storage import checkpoint
 
 # From about this size on, slicing a group is faster than one window over it.
@@ -53,6 +53,18 @@ class OrderedGroups:
             result=f"coalesce(_carry, 0) + sum(_value) OVER ({_IN_SLICE} ROWS UNBOUNDED PRECEDING)",
         )
 
+    def with_overall(
+        self, output: str, aggregate: Literal["sum", "min", "max"], value: Column
+    ) -> OrderedGroups:
+        """Add an aggregate of ``value`` over the whole group to each of its rows."""
+        return self._extend(
+            output,
+            value,
+            summary=f"{aggregate}(_value)",
+            carry=f"{aggregate}(_summary) OVER (PARTITION BY _group)",
+            result=f"coalesce(_carry, {aggregate}(_value) OVER (PARTITION BY _group, _slice))",
+        )
+
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self._sliced.drop("_group", "_order", "_slice")
@@ -62,8 +74,6 @@ class OrderedGroups:
     ) -> OrderedGroups:
         rows = self._sliced.withColumn("_value", value)
         if self._has_cuts:
-            # Only the group that a slice starts in the middle of has anything to carry over, so
-            # the broadcast has at most one row per slice.
             carried = (
                 rows.where(f"_slice != {_UNCUT}")
                 .groupBy(*_SLICE_KEY)
@@ -71,7 +81,7 @@ class OrderedGroups:
                 .selectExpr(*_SLICE_KEY, f"{carry} AS _carry")
                 .where("_carry IS NOT NULL")
             )
-            rows = rows.join(F.broadcast(carried), _SLICE_KEY, "left")
+            rows = rows.join(broadcast_if_small(carried), _SLICE_KEY, "left")
         else:
             rows = rows.selectExpr("*", "null AS _carry")
         extended = rows.withColumn(output, F.expr(result)).drop("_value", "_carry")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.keywords import ruleset
+from shelfspark.operators.learning import learn_brand_rules
 from shelfspark.operators.ordered import number_rows, ordered_groups
 from shelfspark.operators.shape import union_all
-from shelfspark.schemas import KEYWORD_HEADERS, RULESETS
+from shelfspark.schemas import BRAND_RULES, KEYWORD_HEADERS, RULESETS
 from shelfspark.sources.csv_export import write_csv
 
 
@@ -56,6 +58,17 @@ def list_keywords(rules: DataFrame) -> DataFrame:
     return numbered.select("line_no", "ruleset", "keyword")
 
 
+def adopt_learned_rules(rules: DataFrame, learned: DataFrame) -> DataFrame:
+    """``rules`` followed by what crawls have ``learned``, earlier crawls first.
+
+    Crawls learn independently. A keyword is left out if one that comes before it already covers it.
+    """
+    proposed = learned.selectExpr("crawl_id", "priority AS place", "keyword AS name", "value AS hint")
+    known = ruleset(rules, BRAND_RULES)
+    new = learn_brand_rules(proposed, "name", "hint", known, scope=[], order=["crawl_id", "place"])
+    return rules.unionByName(new)
+
+
 def rule_file_changes(files: DataFrame) -> DataFrame:
     """The rules ``added``, ``removed`` or ``relabelled`` since the site's preceding valid file.
 
@@ -66,6 +79,7 @@ def rule_file_changes(files: DataFrame) -> DataFrame:
                                    rule -> struct(rule.ruleset || ':' || rule.keyword, rule)))
     """
     valid = files.where("problem IS NULL")
+    versions = valid.selectExpr("file_id", by_keyword).hint("merge")
     successions = (
         ordered_groups(valid.select("site", "saved_at", "file_id"), ["site"], ["saved_at", "file_id"])
         .with_previous("previous_id", F.col("file_id"))
@@ -79,8 +93,8 @@ def rule_file_changes(files: DataFrame) -> DataFrame:
                          AND pair.old.manufacturer <=> pair.new.manufacturer))
     """
     return (
-        successions.join(valid.selectExpr("file_id", f"{by_keyword} AS new_rules"), "file_id")
-        .join(valid.selectExpr("file_id AS previous_id", f"{by_keyword} AS old_rules"), "previous_id")
+        successions.join(versions.toDF("file_id", "new_rules"), "file_id")
+        .join(versions.toDF("previous_id", "old_rules"), "previous_id")
         .selectExpr("file_id", f"inline({differences})")
         .selectExpr(
             "file_id",

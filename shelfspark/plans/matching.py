@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import net_content, without_net_content
+from shelfspark.operators.hot_groups import broadcast_if_small
 from shelfspark.operators.keyed import keep_latest
 from shelfspark.operators.keywords import first_match
 from shelfspark.plans.prices import OFFER, TIME_ORDER, offer_rows, unit_prices
@@ -78,8 +79,8 @@ def match_offers_to_catalog(
     rows = offer_rows(stored).select(*OFFER, *TIME_ORDER, "brand")
     offers = with_product_key(keep_latest(rows, OFFER, TIME_ORDER), "product_name", brand_rules)
     return (
-        offers.join(checkpoint(by_size), _PRODUCT_KEY, "left")
-        .join(checkpoint(by_name), _NAME_KEY, "left")
+        offers.join(broadcast_if_small(by_size), _PRODUCT_KEY, "left")
+        .join(broadcast_if_small(by_name), _NAME_KEY, "left")
         .withColumn("entry", F.coalesce("same_size", "same_name"))
         .selectExpr(
             *OFFER,

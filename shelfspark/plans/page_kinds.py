@@ -10,7 +10,8 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.json_text import json_member, json_records, using
+from shelfspark.functions.evaluation import using
+from shelfspark.functions.json_text import json_member, json_records
 from shelfspark.functions.markup import Field, Path, Present, from_html
 
 

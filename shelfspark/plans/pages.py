@@ -117,9 +117,10 @@ def seed_requests(crawls: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def attach_responses(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def attach_responses(requests: DataFrame, pages: DataFrame, how: str = "left") -> DataFrame:
     """Pair each request with its crawl's page; the page's columns are null if it is missing."""
-    return requests.join(pages, REQUEST_KEY, "left")
+    # Spark underestimates arrays of items many times over, and might try to broadcast them.
+    return requests.join(pages.hint("merge"), REQUEST_KEY, how)
 
 
 def fields_at(requests: DataFrame, pages: DataFrame, kind: PageKind, *columns: str) -> DataFrame:
@@ -132,4 +133,4 @@ def items_at(requests: DataFrame, pages: DataFrame, kind: PageKind) -> DataFrame
     with_items = pages.where(f"kind = '{kind.name}' AND state = 'read'").selectExpr(
         *REQUEST_KEY, f"{kind.name}.items"
     )
-    return explode_items(requests.join(with_items, REQUEST_KEY), "items", kind.required)
+    return explode_items(attach_responses(requests, with_items, "inner"), "items", kind.required)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import net_content, price_amount
+from shelfspark.operators.hot_groups import broadcast_if_small
 from shelfspark.operators.keyed import keep_latest
 from shelfspark.operators.ordered import ordered_groups
 
 OFFER = ["retailer", "product_name", "spec"]
 TIME_ORDER = ["create_date", "id"]
+_AMOUNT = [*OFFER, "amount"]
 
 # A price this many times above or below its offer's median is taken for a slip, not a change.
 OUTLIER_FACTOR = 10
@@ -49,8 +51,9 @@ def price_history(stored: DataFrame) -> DataFrame:
 
 def price_outliers(stored: DataFrame) -> DataFrame:
     """The rows whose amount is implausible for their offer, such as ``1,299`` once read as 1."""
-    outliers = _judged(stored).where("is_outlier")
-    return outliers.select("id", *OFFER, "create_date", "price", "amount", "median_amount")
+    odd_amounts = _judged_amounts(stored).where("is_outlier").select(*_AMOUNT, "median_amount")
+    rows = priced_rows(stored).join(broadcast_if_small(odd_amounts), _AMOUNT)
+    return rows.select("id", *OFFER, "create_date", "price", "amount", "median_amount")
 
 
 def unit_prices(stored: DataFrame) -> DataFrame:
@@ -58,28 +61,27 @@ def unit_prices(stored: DataFrame) -> DataFrame:
 
     The pack size is read from the name before the spec, which often lacks the piece count.
     """
-    plausible = _judged(stored).where("NOT is_outlier")
-    latest = keep_latest(plausible.select(*OFFER, *TIME_ORDER, "brand", "amount"), OFFER, TIME_ORDER)
+    plausible = _judged_amounts(stored).where("NOT is_outlier").select(*OFFER, "latest.*", "amount")
     content = net_content(F.concat_ws("/", "product_name", "spec"))
-    return latest.withColumn("content", content).selectExpr(
+    measured = keep_latest(plausible, OFFER, TIME_ORDER).withColumn("content", content)
+    return measured.selectExpr(
         "* EXCEPT (content)",
         "content.*",
         "100 * amount / (content.size * content.pieces) AS amount_per_100",
     )
 
 
-def _judged(stored: DataFrame) -> DataFrame:
-    priced = priced_rows(stored)
+def _judged_amounts(stored: DataFrame) -> DataFrame:
+    """Each offer's distinct amounts, with their ``latest`` row and the offer's exact lower median."""
+    amounts = priced_rows(stored).groupBy(*_AMOUNT).agg(
+        F.count("*").alias("rows"), F.max(F.struct(*TIME_ORDER, "brand")).alias("latest")
+    )
     is_outlier = f"greatest(amount, median_amount) >= {OUTLIER_FACTOR} * least(amount, median_amount)"
-    return priced.join(_median_amounts(priced), OFFER).withColumn("is_outlier", F.expr(is_outlier))
-
-
-def _median_amounts(priced: DataFrame) -> DataFrame:
-    """The exact lower median, from running counts, so no offer's rows are gathered anywhere."""
-    counts = priced.groupBy(*OFFER, "amount").count()
-    running = (
-        ordered_groups(counts, OFFER, ["amount"]).with_running_total("so_far", F.col("count")).rows()
+    return (
+        ordered_groups(amounts, OFFER, ["amount"])
+        .with_running_total("rows_so_far", F.col("rows"))
+        .with_overall("all_rows", "sum", F.col("rows"))
+        .with_overall("median_amount", "min", F.expr("if(2 * rows_so_far >= all_rows, amount, null)"))
+        .rows()
+        .withColumn("is_outlier", F.expr(is_outlier))
     )
-    totals = running.groupBy(*OFFER).agg(F.expr("sum(count) AS total"))
-    upper_half = running.join(totals, OFFER).where("2 * so_far >= total")
-    return upper_half.groupBy(*OFFER).agg(F.expr("min(amount) AS median_amount"))

@@ -28,6 +28,7 @@ def rule_coverage(df: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     wins = "priority = min(priority) OVER (PARTITION BY text, ruleset)"
     usage = (
         join_on_substring(texts, F.array("text"), keywords)
+        .distinct()
         .withColumn("wins", F.expr(wins))
         .groupBy(*_RULE)
         .agg(F.expr("sum(count) AS matched"), F.expr("sum(if(wins, count, 0)) AS won"))

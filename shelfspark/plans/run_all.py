@@ -4,6 +4,7 @@ A run claims the crawls that no earlier run has claimed as a numbered batch, and
 sub-folder ``batch=N`` in each of these::
 
     claimed_crawls   Parquet   the crawls of the batch
+    rules_used       Parquet   the rules that it began with, and keeps if it is restarted
     catalogs         CSV       the four manufacturer layouts
     listings         CSV       grid and marketplace crawls
     products         Parquet   the product table, from promotion crawls
@@ -33,11 +34,18 @@ from shelfspark.plans import catalogs, flyers, frontier, listings
 from shelfspark.plans.layouts import FLYER, GRID, LAYOUTS, MARKETPLACE, PROMOS, Layout
 from shelfspark.plans.pages import seed_requests, store_pages
 from shelfspark.plans.paging import follow_pages
-from shelfspark.schemas import CATALOG, CATALOG_HEADERS, CRAWLS, LISTING, LISTING_HEADERS
+from shelfspark.schemas import (
+    CATALOG,
+    CATALOG_HEADERS,
+    CRAWLS,
+    KEYWORD_RULES,
+    LISTING,
+    LISTING_HEADERS,
+)
 from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.product_table import ParquetTable
 from shelfspark.sources.tables import check_tables, read_table
-from shelfspark.storage import exists, partition_numbers, publish_once
+from shelfspark.storage import checkpoint, exists, partition_numbers, publish_once
 
 logger = logging.getLogger(__name__)
 
@@ -45,12 +53,17 @@ INPUT_TABLES = ["crawls", "crawl_categories", "responses", "keyword_rules"]
 RUN_LOG_SCHEMA = "crawl_id BIGINT, site STRING, layout STRING, sink STRING, rows_written BIGINT"
 
 _CLAIMS = "claimed_crawls"
+_RULES = "rules_used"
 _RUN_LOG = "run_log"
 _MAX_BROADCAST_CRAWLS = 5_000_000
 
 
 def run_all_sources(
-    spark: SparkSession, input_dir: str, output_dir: str, layouts: Sequence[str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    layouts: Sequence[str] | None = None,
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Finish any batch that was stopped, process the new crawls, and return the run log.
 
@@ -59,6 +72,7 @@ def run_all_sources(
         output_dir: the folder described above. Only one run may use it at a time.
         layouts: the layouts to take new crawls of and to return the log for; by default all. A
             crawl whose layout has no job is logged without a sink.
+        rules: a rule table to use instead of ``keyword_rules``.
     """
     is_wanted = F.lit(True) if layouts is None else F.col("layout").isin(*layouts)
     check_tables(spark, input_dir, INPUT_TABLES)
@@ -73,6 +87,8 @@ def run_all_sources(
 
     for batch in batches:
         if not batch.has(_RUN_LOG):
+            in_force = batch.table("keyword_rules") if rules is None else rules
+            batch.publish(_RULES, in_force.write.parquet)
             _finish(batch)
     logs = (batch.folder(_RUN_LOG) for batch in batches)
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(*logs).where(is_wanted)
@@ -95,8 +111,8 @@ class _Batch:
         return exists(self.spark, self.folder(output))
 
     def publish(self, output: str, write: Callable[[str], None]) -> None:
-        publish_once(self.spark, self.folder(output), write)
-        logger.info("wrote %s", self.folder(output))
+        if publish_once(self.spark, self.folder(output), write):
+            logger.info("wrote %s", self.folder(output))
 
 
 @dataclass(frozen=True)
@@ -152,14 +168,14 @@ def _write_outputs(
     """Parse once, then write side by side, so that a small job does not leave the cluster idle."""
     pages = store_pages(responses, [kind for layout in LAYOUTS for kind in layout.kinds])
     seeds = seed_requests(crawls, batch.table("crawl_categories"))
-    rules = batch.table("keyword_rules")
+    rules = batch.spark.read.schema(KEYWORD_RULES).parquet(batch.folder(_RULES))
     with ThreadPoolExecutor(max_workers=len(outputs) + 2) as pool:
 
         def start(job: Callable, *arguments: object) -> Future:
             return pool.submit(inheritable_thread_target(batch.spark)(job), *arguments)
 
-        chains = start(follow_pages, seeds, pages)
-        grid = start(lambda: listings.listings_from_grid(chains.result(), pages, rules))
+        chains = start(lambda: checkpoint(follow_pages(seeds, pages)))
+        grid = start(lambda: checkpoint(listings.listings_from_grid(chains.result(), pages, rules)))
         shared = _Shared(crawls, seeds, pages, rules, chains, grid)
         for writing in [start(output.write, batch, output.name, shared) for output in outputs]:
             writing.result()
@@ -187,7 +203,8 @@ def _write_catalogs(batch: _Batch, name: str, shared: _Shared) -> None:
 
 def _write_listings(batch: _Batch, name: str, shared: _Shared) -> None:
     market = listings.listings_from_marketplace(shared.chains.result(), shared.pages, shared.rules)
-    rows = union_all([shared.grid_listings.result(), market])
+    # Sorting reads its input twice, once to choose the ranges.
+    rows = union_all([checkpoint(market), shared.grid_listings.result()])
     export = rows.orderBy(*listings.LISTING_ORDER).select(*LISTING.names, "crawl_id")
     batch.publish(name, lambda folder: write_csv(export, folder, LISTING_HEADERS))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.json_text import is_json, mark_strings, marked_string, object_members, using
+from shelfspark.functions.evaluation import using
+from shelfspark.functions.json_text import is_json, mark_strings, marked_string, object_members
 from shelfspark.schemas import BRAND_RULES, KEYWORD_RULES, RULESETS
 from shelfspark.storage import partition_numbers, publish_once
 

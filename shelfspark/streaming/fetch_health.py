@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.keyed import keep_latest
-from shelfspark.storage import publish_once
+from shelfspark.operators.shape import union_all
+from shelfspark.storage import partition_numbers, publish_once
 from shelfspark.streaming.arrivals import start
 
 _KEY = ["site", "hour_start"]
+_BATCHES_PER_SNAPSHOT = 50
 _STORED_SCHEMA = """
     site STRING, hour_start TIMESTAMP_NTZ,
     responses BIGINT, failures BIGINT, total_bytes BIGINT, late BIGINT, batch BIGINT
@@ -49,25 +51,46 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def monitor_fetch_health(
-    responses: DataFrame, table_dir: str, checkpoint_dir: str, every: str | None = None
+    responses: DataFrame, table_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table in ``table_dir`` up to date from a stream of responses.
 
-    Each batch stores the new totals of just the hours that it changed, in a folder of its own that
-    is written once. Started again with the same checkpoint, the query goes on where it stopped.
+    Each batch writes one folder, once. It holds the new totals of just the hours that the batch
+    changed, and now and then the whole table, after which older folders are no longer read. The
+    stream's checkpoint lies in the table's folder, so a restart goes on where the table stands.
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        folder = f"{table_dir}/batch={batch_id}"
-        if not publish_once(changed.sparkSession, folder, changed.write.parquet):
+        def write(folder: str) -> None:
+            figures = changed
+            if batch_id > 0 and _holds_whole_table(batch_id):
+                before = read_fetch_health(changed.sparkSession, table_dir)
+                versions = [before.selectExpr("*", "0 AS batch"), changed.selectExpr("*", "1 AS batch")]
+                figures = _current(union_all(versions))
+            figures.write.parquet(folder)
+
+        if not publish_once(changed.sparkSession, f"{table_dir}/batch={batch_id}", write):
             # A replayed batch must still be computed, or its state would not be saved.
             changed.write.format("noop").mode("append").save()
 
     writer = hourly_health(responses).writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, checkpoint_dir, every)
+    return start(writer, f"{table_dir}/_checkpoint", every)
 
 
 def read_fetch_health(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current figures: for each site and hour, those of the last batch that changed them."""
-    versions = spark.read.schema(_STORED_SCHEMA).parquet(table_dir)
+    batches = partition_numbers(spark, table_dir, "batch")
+    first = max(filter(_holds_whole_table, batches), default=0)
+    folders = [f"{table_dir}/batch={batch}" for batch in batches if batch >= first]
+    reader = spark.read.schema(_STORED_SCHEMA)
+    if folders:
+        reader = reader.option("basePath", table_dir)
+    return _current(reader.parquet(*folders))
+
+
+def _holds_whole_table(batch_id: int) -> bool:
+    return batch_id % _BATCHES_PER_SNAPSHOT == 0
+
+
+def _current(versions: DataFrame) -> DataFrame:
     return keep_latest(versions, _KEY, ["batch"]).drop("batch")

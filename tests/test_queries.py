@@ -5,6 +5,7 @@ import pytest
 from shelfspark.queries import all_queries, cards, crawling, extraction, offers, rules, stored
 from tests.brute_force import crawl_results, price_results, rule_results
 from tests.compare import assert_matches_sql, assert_rows
+from tests.sites import Tables
 
 STATED_IN_SQL = {
     cards.classify_by_keyword: cards.CARD_CATEGORIES_SQL,
@@ -58,3 +59,13 @@ def test_query_matches_brute_force(spark, data_dir, query):
     expected = list(BRUTE_FORCE[query.__name__](data_dir))
     assert expected
     assert_rows(query(spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return Tables().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("query", all_queries().values(), ids=query_name)
+def test_query_gives_no_rows_for_empty_tables(spark, empty_dir, query):
+    assert_rows(query(spark, empty_dir), [])

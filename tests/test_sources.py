@@ -106,13 +106,24 @@ def database_url():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
-def test_jdbc_table_appends_the_load_columns(spark, database_url):
-    table = JdbcTable(database_url, "goods", split_column=None, connections=2)
-    rows = load_rows(spark, "茶", "it's").withColumn("extra", F.lit(1))
-    table.append(rows, ["product_name"])
-    table.append(rows, ["product_name"])
-    assert table.read(spark).columns == LOAD_ROW.names
-    assert_rows(table.read(spark), rows.drop("extra").collect() * 2)
+def test_jdbc_table_lets_the_database_fill_its_own_columns(spark, database_url):
+    columns = [f"{name} {'INT' if name == 'new' else 'CLOB'}" for name in LOAD_ROW.names]
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database_url)
+    connection.createStatement().execute(
+        f"CREATE TABLE goods (id BIGINT GENERATED ALWAYS AS IDENTITY, {', '.join(columns)},"
+        " create_user_id VARCHAR(9) DEFAULT 'loader')"
+    )
+    connection.close()
+    table = JdbcTable(database_url, "goods", connections=2)
+    rows = load_rows(spark, "茶", "it's")
+    assert table.read(spark).isEmpty()
+
+    for _ in range(2):
+        table.append(rows.withColumn("extra", F.lit(1)), ["product_name"])
+
+    stored = table.read(spark)
+    assert_rows(stored.select("id", "create_user_id"), [(n, "loader") for n in (1, 2, 3, 4)])
+    assert_rows(stored.select(*LOAD_ROW.names), rows.collect() * 2)
 
 
 def test_jdbc_table_reads_in_parallel_and_runs_queries(spark, database_url):

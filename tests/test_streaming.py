@@ -32,10 +32,11 @@ def stopping_after(function):
 def test_fetch_health_counts_each_response_once_across_stops(spark, tmp_path, arrive, monkeypatch):
     def run():
         stream = stream_responses(spark, f"{tmp_path}/arrivals", files_per_batch=1)
-        query = fetch_health.monitor_fetch_health(stream, f"{tmp_path}/table", f"{tmp_path}/state")
-        query.awaitTermination()
+        fetch_health.monitor_fetch_health(stream, f"{tmp_path}/table").awaitTermination()
         return fetch_health.read_fetch_health(spark, f"{tmp_path}/table")
 
+    assert fetch_health.read_fetch_health(spark, f"{tmp_path}/table").isEmpty()
+    monkeypatch.setattr(fetch_health, "_BATCHES_PER_SNAPSHOT", 3)
     crawl = Tables().crawl("flyer")
     punctual = crawl.land("page", "/a", "茶", delay=60)
     arrive(punctual, punctual, crawl.land("page", "/a", None, status=None, minute=60))
