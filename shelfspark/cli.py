@@ -97,8 +97,8 @@ def _import_rules(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _adopt_rules(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the brand rules that runs have learned to a rule table, as its next version."""
-    rules, learned = rule_files.load_saved_rules(spark, args.rules), spark.read.parquet(args.learned)
-    extended = dictionaries.adopt_learned_rules(rules, learned)
+    rules = rule_files.load_saved_rules(spark, args.rules)
+    extended = dictionaries.adopt_learned_rules(rules, spark.read.parquet(args.learned))
     print("saved version", rule_files.save_rules(extended, args.rules))
 
 

@@ -252,7 +252,10 @@ def _ranges(first: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _parse_attributes(tag: str) -> dict[str, str]:
     """Decoded values by lower-case name. Of a repeated attribute the first counts."""
     _tag_name, *attributes = _ATTRIBUTE.findall(tag)
-    found = {name.lower(): double or single or bare for name, double, single, bare in attributes[::-1]}
+    found = {
+        name.lower(): double_quoted or single_quoted or bare
+        for name, double_quoted, single_quoted, bare in reversed(attributes)
+    }
     return {name: _unescape(value) for name, value in found.items()} if "&" in tag else found
 
 

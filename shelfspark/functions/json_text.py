@@ -71,7 +71,7 @@ def object_members(text: Column) -> Column:
 
 
 def _parse_enclosed(text: Column, fields: list[str]) -> Column:
-    """Parse ``text`` as the first of two members, because ``from_json`` ignores trailing rubbish."""
+    """Parse ``text`` as the first of two members, as ``from_json`` ignores trailing rubbish."""
     return F.from_json(
         F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}')),
         ", ".join([*fields, "closed BOOLEAN", "unreadable STRING"]),

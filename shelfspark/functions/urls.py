@@ -1,4 +1,4 @@
-"""URL building. URLs are matched as the fetcher wrote them, so nothing here escapes or normalises."""
+"""URL building. URLs are matched as the fetcher wrote them, so nothing is escaped."""
 
 from __future__ import annotations
 

@@ -139,8 +139,8 @@ def join_on_substring(
 
 def _rules_in_order(rules: DataFrame, max_rules: int) -> list[Row] | None:
     """The whole rule set by priority, or None if it is too large to hold in memory."""
-    size = "octet_length(concat_ws('', keyword, value, manufacturer))"
-    bounded = f"if({size} <= {_MAX_RULE_BYTES}, struct(priority, keyword, value, manufacturer), null)"
+    is_short = f"octet_length(concat_ws('', keyword, value, manufacturer)) <= {_MAX_RULE_BYTES}"
+    bounded = f"if({is_short}, struct(priority, keyword, value, manufacturer), null)"
     found = [row[0] for row in rules.selectExpr(bounded).take(max_rules + 1)]
     if len(found) > max_rules or None in found:
         return None

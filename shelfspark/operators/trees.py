@@ -40,7 +40,7 @@ def flatten_tree(df: DataFrame, roots: str, tree: TreeFormat, separator: str = "
             transform(coalesce(parent.below, array()), json -> from_json(json, '{tree.schema}')),
             (node, index) -> struct(
                 array_append(parent.place, index + 1) AS place,
-                concat(if(parent.path = '', '', parent.path || _separator), node.{tree.name}) AS path,
+                if(parent.path = '', '', parent.path || _separator) || node.{tree.name} AS path,
                 node.{tree.code} AS code,
                 if(node.{tree.name} IS NOT NULL, node.{tree.children}, null) AS below))))
     """

@@ -35,8 +35,8 @@ def catalog_from_tabbed_site(crawls: DataFrame, pages: DataFrame) -> DataFrame:
 
     The pack size comes in a reply of its own. A product stays, with a null spec, without it.
     """
-    products = fields_at(spec_requests(tabbed_brands(crawls, pages), pages), pages, layouts.SPEC_REPLY)
-    return _catalog(products, subcategory=F.col("category"))
+    products = spec_requests(tabbed_brands(crawls, pages), pages)
+    return _catalog(fields_at(products, pages, layouts.SPEC_REPLY), subcategory=F.col("category"))
 
 
 def spec_requests(brands: DataFrame, pages: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def adopt_learned_rules(rules: DataFrame, learned: DataFrame) -> DataFrame:
 
     Crawls learn independently. A keyword is left out if one that comes before it already covers it.
     """
-    proposed = learned.selectExpr("crawl_id", "priority AS place", "keyword AS name", "value AS hint")
+    proposed = learned.selectExpr("crawl_id", "priority AS place", "keyword", "value")
     known = ruleset(rules, BRAND_RULES)
-    new = learn_brand_rules(proposed, "name", "hint", known, scope=[], order=["crawl_id", "place"])
-    return rules.unionByName(new)
+    order = ["crawl_id", "place"]
+    return rules.unionByName(learn_brand_rules(proposed, "keyword", "value", known, [], order))
 
 
 def rule_file_changes(files: DataFrame) -> DataFrame:
@@ -80,8 +80,9 @@ def rule_file_changes(files: DataFrame) -> DataFrame:
     """
     valid = files.where("problem IS NULL")
     versions = valid.selectExpr("file_id", by_keyword).hint("merge")
+    order = ["saved_at", "file_id"]
     successions = (
-        ordered_groups(valid.select("site", "saved_at", "file_id"), ["site"], ["saved_at", "file_id"])
+        ordered_groups(valid.select("site", *order), ["site"], order)
         .with_previous("previous_id", F.col("file_id"))
         .rows()
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfspark.operators.shape import union_all
 from shelfspark.plans import layouts
@@ -58,13 +57,14 @@ def crawl_frontier(needed: DataFrame, pages: DataFrame, responses: DataFrame) ->
 
 def crawl_problems(needed: DataFrame, pages: DataFrame) -> DataFrame:
     """The frontier's reasons, and a ``bad_item`` row with ``item_no`` for each item left out."""
-    problems = F.expr("""
-        array_prepend(
-            transform(coalesce(bad_items, array()), n -> struct('bad_item' AS reason, n AS item_no)),
-            struct(reason, int(null) AS item_no))
-    """)
-    listed = _judged(needed, pages).select(*REQUEST_KEY, "response_id", F.inline(problems))
-    return listed.where("reason IS NOT NULL")
+    # The null in front of the bad items stands for the page itself.
+    parts = _judged(needed, pages).selectExpr(
+        "*", "explode(array_prepend(coalesce(bad_items, array()), null)) AS item_no"
+    )
+    problems = parts.selectExpr(
+        *REQUEST_KEY, "response_id", "if(item_no IS NULL, reason, 'bad_item') AS reason", "item_no"
+    )
+    return problems.where("reason IS NOT NULL")
 
 
 def _judged(needed: DataFrame, pages: DataFrame) -> DataFrame:

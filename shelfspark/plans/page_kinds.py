@@ -43,7 +43,10 @@ class PageKind(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class HtmlPage(PageKind):
-    """Markup, broken if it lacks one of ``containers``. It may be a JSON member, ``embedded_in``."""
+    """Markup, which is broken if it lacks one of ``containers``.
+
+    If the markup comes wrapped in a JSON object, ``embedded_in`` names the member that holds it.
+    """
 
     fields: Mapping[str, Field]
     containers: Sequence[Path] = ()
@@ -51,7 +54,9 @@ class HtmlPage(PageKind):
 
     def read(self, body: Column, content: Column) -> Column:
         markup = json_member(body, self.embedded_in) if self.embedded_in else body
-        fields = {name: f for name, f in self.fields.items() if self.with_payload or name != "items"}
+        fields = dict(self.fields)
+        if not self.with_payload:
+            fields.pop("items", None)
         return from_html(markup, fields or {"readable": Present()}, self.containers)
 
 

@@ -81,7 +81,8 @@ def pages_of(pages: DataFrame, kind: PageKind, *columns: str) -> DataFrame:
 
 def items_on(pages: DataFrame, kind: PageKind, *columns: str) -> DataFrame:
     """The good items on all pages of one kind, whether or not anything links to them."""
-    return explode_items(pages_of(pages, kind, *columns).select(*columns, "items"), "items", kind.required)
+    with_items = pages_of(pages, kind, *columns).select(*columns, "items")
+    return explode_items(with_items, "items", kind.required)
 
 
 def crawls_of(crawls: DataFrame, layout: Layout) -> DataFrame:

@@ -26,7 +26,9 @@ def follow_pages(
         outcome ``revisit``, ``missing``, ``no_results`` or ``broken``.
     """
     names = _paged_kinds_in(pages)
-    is_paged, is_grid, url = F.col("kind").isin(names), F.col("kind") == GRID_PAGE.name, F.col("url")
+    url = F.col("url")
+    is_paged = F.col("kind").isin(names)
+    is_grid = F.col("kind") == GRID_PAGE.name
 
     # A grid's pager only gives a query string, which goes after the URL that the chain began at:
     # its base. A grid page can be the first of a chain or a later one, so it has up to two bases.

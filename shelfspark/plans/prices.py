@@ -72,16 +72,17 @@ def unit_prices(stored: DataFrame) -> DataFrame:
 
 
 def _judged_amounts(stored: DataFrame) -> DataFrame:
-    """Each offer's distinct amounts, with their ``latest`` row and the offer's exact lower median."""
+    """Each offer's distinct amounts, with their ``latest`` row and the offer's lower median."""
     amounts = priced_rows(stored).groupBy(*_AMOUNT).agg(
         F.count("*").alias("rows"), F.max(F.struct(*TIME_ORDER, "brand")).alias("latest")
     )
-    is_outlier = f"greatest(amount, median_amount) >= {OUTLIER_FACTOR} * least(amount, median_amount)"
+    in_upper_half = F.expr("if(2 * rows_so_far >= all_rows, amount, null)")
+    times_off = F.expr("greatest(amount, median_amount) DIV least(amount, median_amount)")
     return (
         ordered_groups(amounts, OFFER, ["amount"])
         .with_running_total("rows_so_far", F.col("rows"))
         .with_overall("all_rows", "sum", F.col("rows"))
-        .with_overall("median_amount", "min", F.expr("if(2 * rows_so_far >= all_rows, amount, null)"))
+        .with_overall("median_amount", "min", in_upper_half)
         .rows()
-        .withColumn("is_outlier", F.expr(is_outlier))
+        .withColumn("is_outlier", times_off >= OUTLIER_FACTOR)
     )

@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -117,14 +119,14 @@ class _Batch:
 
 @dataclass(frozen=True)
 class _Shared:
-    """What several outputs are made from. Futures let those that need neither start at once."""
+    """What several outputs are made from."""
 
     crawls: DataFrame
     seeds: DataFrame
     pages: DataFrame
     rules: DataFrame
-    chains: Future[DataFrame]
-    grid_listings: Future[DataFrame]
+    chains: Callable[[], DataFrame]
+    grid_listings: Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -169,18 +171,28 @@ def _write_outputs(
     pages = store_pages(responses, [kind for layout in LAYOUTS for kind in layout.kinds])
     seeds = seed_requests(crawls, batch.table("crawl_categories"))
     rules = batch.spark.read.schema(KEYWORD_RULES).parquet(batch.folder(_RULES))
-    with ThreadPoolExecutor(max_workers=len(outputs) + 2) as pool:
+    chains = _on_demand(lambda: follow_pages(seeds, pages))
+    grid_listings = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
+    shared = _Shared(crawls, seeds, pages, rules, chains, grid_listings)
 
-        def start(job: Callable, *arguments: object) -> Future:
-            return pool.submit(inheritable_thread_target(batch.spark)(job), *arguments)
-
-        chains = start(lambda: checkpoint(follow_pages(seeds, pages)))
-        grid = start(lambda: checkpoint(listings.listings_from_grid(chains.result(), pages, rules)))
-        shared = _Shared(crawls, seeds, pages, rules, chains, grid)
-        for writing in [start(output.write, batch, output.name, shared) for output in outputs]:
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        writers = [(inheritable_thread_target(batch.spark)(o.write), o.name) for o in outputs]
+        for writing in [pool.submit(write, batch, name, shared) for write, name in writers]:
             writing.result()
 
 
+def _on_demand(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A checkpoint that is made when the first thread asks for it, and never if none does."""
+    lock = Lock()
+    made_once = cache(lambda: checkpoint(build()))
+
+    def get() -> DataFrame:
+        with lock:
+            return made_once()
+
+    return get
+
+
 def _run_log(batch: _Batch, crawls: DataFrame, sinks: Sequence[_Output]) -> DataFrame:
     """Counts come from reading the sinks back, so they hold whichever run wrote them."""
     sink_of = F.lit(None).cast("string")
@@ -202,9 +214,9 @@ def _write_catalogs(batch: _Batch, name: str, shared: _Shared) -> None:
 
 
 def _write_listings(batch: _Batch, name: str, shared: _Shared) -> None:
-    market = listings.listings_from_marketplace(shared.chains.result(), shared.pages, shared.rules)
+    market = listings.listings_from_marketplace(shared.chains(), shared.pages, shared.rules)
     # Sorting reads its input twice, once to choose the ranges.
-    rows = union_all([checkpoint(market), shared.grid_listings.result()])
+    rows = union_all([checkpoint(market), shared.grid_listings()])
     export = rows.orderBy(*listings.LISTING_ORDER).select(*LISTING.names, "crawl_id")
     batch.publish(name, lambda folder: write_csv(export, folder, LISTING_HEADERS))
 
@@ -220,12 +232,12 @@ def _write_flyers(batch: _Batch, name: str, shared: _Shared) -> None:
 
 
 def _write_learned_rules(batch: _Batch, name: str, shared: _Shared) -> None:
-    learned = listings.rules_learned_by_crawls(shared.grid_listings.result(), shared.rules)
+    learned = listings.rules_learned_by_crawls(shared.grid_listings(), shared.rules)
     batch.publish(name, learned.write.parquet)
 
 
 def _write_quarantine(batch: _Batch, name: str, shared: _Shared) -> None:
-    chains = shared.chains.result()
+    chains = shared.chains()
     needed = frontier.needed_requests(shared.crawls, shared.seeds, chains, shared.pages)
     batch.publish(name, frontier.crawl_problems(needed, shared.pages).write.parquet)
 

@@ -37,8 +37,8 @@ def last_wins_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PRICED_ROWS_SQL = f"""
-    SELECT *, TRY_CAST(regexp_extract(translate(price, '０１２３４５６７８９,', '0123456789'), '[0-9]+')
-                       AS BIGINT) AS amount
+    SELECT *, TRY_CAST(regexp_extract(
+        translate(price, '０１２３４５６７８９,', '0123456789'), '[0-9]+') AS BIGINT) AS amount
     FROM ({_OFFER_ROWS_SQL}) WHERE amount BETWEEN 1 AND 999999999
 """
 

@@ -12,7 +12,7 @@ from shelfspark.storage import checkpoint, scratch_folder
 
 
 def load_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ordered rules of every valid settings file, written as ``rules`` with a ``quarantine``."""
+    """The ordered rules of every valid settings file. Writes ``rules`` and ``quarantine``."""
     folder = output_dir or scratch_folder(spark, "rules")
     return dictionaries.load_rules(_parsed_files(spark, data_dir), folder)
 
@@ -52,7 +52,8 @@ def save_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 RULE_COVERAGE_SQL = """
     WITH hits AS (
-        SELECT ruleset, priority, priority = min(priority) OVER (PARTITION BY card_id, ruleset) AS wins
+        SELECT ruleset, priority,
+               priority = min(priority) OVER (PARTITION BY card_id, ruleset) AS wins
         FROM (SELECT DISTINCT card_id, title FROM product_cards)
         JOIN keyword_rules ON title <> '' AND contains(title, keyword)
     )

@@ -6,6 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that Spark only accepts before it starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch; let Spark drop those that are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full run generates several hundred classes and reuses many; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs an extra shuffle: one shop can dwarf all others.
@@ -31,7 +41,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not configured.contains(key):

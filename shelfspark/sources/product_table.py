@@ -83,7 +83,7 @@ class JdbcTable:
     connections: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table, with lower-case column names. Filters and pruning run in the database."""
+        """The whole table, with lower-case column names. Filters run in the database."""
         ranges = {}
         if column := self.split_column:
             bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.keyed import keep_latest
-from shelfspark.operators.shape import union_all
 from shelfspark.storage import partition_numbers, publish_once
 from shelfspark.streaming.arrivals import start
 
@@ -61,15 +60,11 @@ def monitor_fetch_health(
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        def write(folder: str) -> None:
-            figures = changed
-            if batch_id > 0 and _holds_whole_table(batch_id):
-                before = read_fetch_health(changed.sparkSession, table_dir)
-                versions = [before.selectExpr("*", "0 AS batch"), changed.selectExpr("*", "1 AS batch")]
-                figures = _current(union_all(versions))
-            figures.write.parquet(folder)
-
-        if not publish_once(changed.sparkSession, f"{table_dir}/batch={batch_id}", write):
+        spark, figures = changed.sparkSession, changed
+        if batch_id > 0 and _holds_whole_table(batch_id):
+            before = read_fetch_health(spark, table_dir).selectExpr("*", "0 AS batch")
+            figures = _current(before.unionByName(changed.selectExpr("*", "1 AS batch")))
+        if not publish_once(spark, f"{table_dir}/batch={batch_id}", figures.write.parquet):
             # A replayed batch must still be computed, or its state would not be saved.
             changed.write.format("noop").mode("append").save()
 

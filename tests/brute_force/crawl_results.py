@@ -17,12 +17,16 @@ def _ids(page):
 
 
 def _job(layout):
-    return lambda data_dir: [(r.crawl_id, *row) for r in _replays(data_dir, layout) for row in r.rows]
+    return lambda data_dir: [
+        (crawl.crawl_id, *row) for crawl in _replays(data_dir, layout) for row in crawl.rows
+    ]
 
 
 def _items(kind):
     return lambda data_dir: [
-        (*_ids(page), number, *item) for page in _pages(data_dir, kind) for number, item in page.good
+        (*_ids(page), number, *item)
+        for page in _pages(data_dir, kind)
+        for number, item in page.good
     ]
 
 
@@ -161,7 +165,8 @@ def extract_records(data_dir):
             yield page.page_id, 0, None, None, heading, "no_container"
         for number, item in enumerate(root.one("nav").each("li"), 1):
             link = item.one("a")
-            yield page.page_id, number, link.text, link["href"], heading, None if link else "bad_item"
+            error = None if link else "bad_item"
+            yield page.page_id, number, link.text, link["href"], heading, error
 
 
 def extract_brand_links(data_dir):

@@ -2,6 +2,7 @@
 
 from functools import cache
 from hashlib import sha256
+from operator import attrgetter
 
 from tests.brute_force import documents, labels
 from tests.brute_force.tables import grouped, rules, table
@@ -13,8 +14,8 @@ DOWNLOAD = "https://files.example/uc?id={}&export=download"
 def landed_pages(data_dir):
     """Each request's newest response, read, with its number of attempts."""
     pages = {}
-    by_request = grouped(table(data_dir, "responses"), lambda r: (r.crawl_id, r.kind, r.url, r.form))
-    for request, responses in by_request.items():
+    request_of = attrgetter("crawl_id", "kind", "url", "form")
+    for request, responses in grouped(table(data_dir, "responses"), request_of).items():
         pages[request] = documents.read(max(responses, key=lambda r: (r.fetched_at, r.response_id)))
         pages[request].attempts = len({response.response_id for response in responses})
     return pages
@@ -47,7 +48,7 @@ class _Missing:
 
 
 class Replay:
-    """Attributes: ``asked`` pages by request, ``brands``, chain ``steps`` and the job's ``rows``."""
+    """A crawl's ``asked`` pages, ``brands``, chain ``steps`` and result ``rows``."""
 
     def __init__(self, data_dir, crawl, categories):
         vars(self).update(vars(crawl))
@@ -82,7 +83,8 @@ class Replay:
         for _, (category,) in categories.good if brands.state == "read" else []:
             own = [b[1:] for _, b in brands.good if category is not None and b[0] == category]
             for brand, brand_id in own or [(None, None)]:
-                self.brands.append((category, brand, None if brand_id is None else prefix + brand_id))
+                url = None if brand_id is None else prefix + brand_id
+                self.brands.append((category, brand, url))
         for place, category, brand, (subcategory, *rest) in self._products("brand_products"):
             self.rows.append((*place, category, subcategory, self.company, brand, *rest))
 

@@ -51,15 +51,16 @@ def build():
 def _rules(tables):
     tables.rules(
         "product2category",
-        ("油", "油"), ("醬油", "醬料"), ("茶", "飲品"), ("咖啡", "飲品"), ("it's", "'\\"), ("水", ""),
+        ("油", "油"), ("醬油", "醬料"), ("茶", "飲品"), ("咖啡", "飲品"),
+        ("it's", "'\\"), ("水", ""),
     )
     tables.rules("product2subcategory", ("鮮奶", "鮮乳"), ("茶", "茶"), ("", "其他"))
     tables.rules("subcategory2category", ("鮮乳", "乳品"), ("茶", "飲品"))
     filler = [(f"牌{number}號", f"牌{number}", "雜牌") for number in range(70)]
     tables.rules(
         "product2brand2manufacturer",
-        ("山泉", "山泉", "山泉食品"), (".*", "星", None), ("100%", "", "無名"), ("山泉", "遲", "遲"),
-        *filler,
+        ("山泉", "山泉", "山泉食品"), (".*", "星", None), ("100%", "", "無名"),
+        ("山泉", "遲", "遲"), *filler,
     )
 
 
@@ -105,8 +106,8 @@ def _tabbed(tables):
     tiles = [("x t9", "乙"), ("x t1", "甲"), ("t2", "乙"), ("x t2", "甲"), ("x t9", "甲")]
     tiles += [(None, "丙"), (" ", "丁"), ("t1", None), ("t1", "A &amp; B")]
     listed = tag("div", "".join(tile(*each) for each in tiles), "brand-list-xs brand-box-xs")
-    boxes = [box("1", "綠茶"), box(None, "無號"), box("1", None), box("2", "紅茶"), box("3", "奶茶")]
-    boxes += [tag("div", css="product-box"), box("4", "花茶"), box("", "空號")]
+    boxes = [box("1", "綠茶"), box(None, "無號"), box("1", None), box("2", "紅茶")]
+    boxes += [box("3", "奶茶"), tag("div", css="product-box"), box("4", "花茶"), box("", "空號")]
 
     crawl = tables.crawl("tabbed", "Tabs")
     crawl.land("tab_index", "/brands.html", bar + tag("div", listed, "bd"))
@@ -115,19 +116,20 @@ def _tabbed(tables):
     crawl.land("tab_brand", "/brands-乙.html", tag("div", boxes[0], "product-list carousel"))
     replies = {"1": {"html": "<p><span>1<b>L</span><span>x"}, "2": {"html": ""}, "3": {"ok": 1}}
     for product_id, reply in replies.items():
-        crawl.land("spec_reply", "/api.html", reply, form=f"action=GetProductData&pdID={product_id}")
+        form = f"action=GetProductData&pdID={product_id}"
+        crawl.land("spec_reply", "/api.html", reply, form=form)
     tables.crawl("tabbed", "Tabs").land("tab_index", "/brands.html", bar + listed)
     tables.crawl("tabbed", "Tabs").land("tab_index", "/brands.html", tag("div", listed, "bd"))
 
 
 def _collections(tables):
     crawl = tables.crawl("collections", "Own")
-    for code, label in [("a", "茶"), ("a", None), ("", "空"), (None, "無"), ("b", "舊"), ("c", "壞")]:
+    for code, label in zip(["a", "a", "", None, "b", "c"], ["茶", None, "空", "無", "舊", "壞"]):
         crawl.category(code, label)
     url = "/collections/{}/search_products.json?page=1&per=1000"
     titles = ['逗,號 "引號"', " 換\n行\r\n", "\\", None]
     crawl.land("collection", url.format("a"), {"products": [{"title": t} for t in titles]})
-    crawl.land("collection", url.format("c"), {"products": [{"title": "舊茶"}]}, minute=1, delay=999)
+    crawl.land("collection", url.format("c"), {"products": [{"title": "舊茶"}]}, delay=999)
     crawl.land("collection", url.format("c"), None, status=None, minute=2)
 
 
@@ -151,8 +153,9 @@ def _grid(tables):
     for code in ("tea", "loop", "tea", "tea?p=2", "gone", "off", "odd", "", None):
         crawl.category(code)
     learning = [("Acme 茶", ""), ("綠茶", "Acme"), ("紅茶", "Acme Plus"), ("Acme 風茶", "Bolt")]
-    later = [("奶茶", "Bolt"), ("Bolt 茶", "null"), ("冰茶", "Ac"), (None, "Nil"), ("餅乾", "Cookie")]
-    later += [("Cookie 茶", None), ("茶 100%", "Juice"), ("茶.*", ""), ("水", "Aqua"), ("it's", "Q")]
+    later = [("奶茶", "Bolt"), ("Bolt 茶", "null"), ("冰茶", "Ac"), (None, "Nil")]
+    later += [("餅乾", "Cookie"), ("Cookie 茶", None), ("茶 100%", "Juice"), ("茶.*", "")]
+    later += [("水", "Aqua"), ("it's", "Q")]
     bad_card = tag("div", tag("a", css="wish"), "hot-recommend-item line")
     first = grid_page(*(grid_card(*card) for card in learning), bad_card, query="p=2")
     crawl.land("grid_page", "/zh/tea", f"<!-- {grid_page(grid_card('假茶', 'Fake'))} -->{first}")
@@ -178,7 +181,7 @@ def _promos(tables):
     for code in ("deals", "error", "timeout", "deals"):
         crawl.category(code)
     prices = ["$1,299", "１２９元", "售完", "9" * 20, "007"]
-    cards = [promo_card(title, prices[n % 5], "<li>買1<li>送1") for n, title in enumerate(ODD_TITLES)]
+    cards = [promo_card(*card, "<li>買1<li>送1") for card in zip(ODD_TITLES, prices * 2)]
     decoy = f"<script>'{promo_card('假茶')}'</script>"
     bad_card = tag("div", tag("h5", "無價茶"), "deal-card deal-card--product")
     crawl.land("promo_page", "/deals", promo_card("舊茶"))
@@ -223,7 +226,8 @@ def _trees(tables):
         tree_node('[引號"]', None),
         deep,
     ]
-    wanted = [("10", "a-b"), ("old", "a-b-c"), (None, "a"), ("", "a-d"), ("1", None), ("5", "hidden")]
+    wanted = [("10", "a-b"), ("old", "a-b-c"), (None, "a"), ("", "a-d")]
+    wanted += [("1", None), ("5", "hidden")]
     for body in ({"categories": nodes}, {"categories": []}, '{"categories": [{"displayName"', None):
         crawl = tables.crawl("marketplace", "Mall")
         for code, label in wanted:
@@ -271,7 +275,7 @@ def _strays(tables):
     unregistered = tables.crawl("marketplace", "Ghost", registered=False)
     unregistered.category("a")
     unregistered.land("market_page", "/category/a", market_page(market_card("g", "鬼茶")), delay=61)
-    unregistered.land("sitemap", "/sitemap.xml", "<urlset/> \r\n", minute=59.9999999, delay=60)
+    unregistered.land("sitemap", "/sitemap.xml", "<urlset/>\u2028\r\n", minute=59.9999999, delay=60)
 
 
 def _rule_files(tables):
@@ -302,7 +306,8 @@ def _rule_files(tables):
         '{"product2category": {"末": "尾"}}',
     ]
     for number, content in enumerate(contents):
-        tables.add("rule_files", file_id=number, site="Shop", saved_at=at(number // 2), content=content)
+        saved_at = at(number // 2)
+        tables.add("rule_files", file_id=number, site="Shop", saved_at=saved_at, content=content)
     tables.add("rule_files", file_id=99, site="Mall", saved_at=at(0), content=contents[1])
 
 
@@ -347,7 +352,8 @@ def _stored(tables):
             create_user_id="loader",
         )
 
-    for day, price in enumerate(["$30", "30.0", "補貨中", "３５元", "3,500", "35", "0", None, "30"]):
+    prices = ["$30", "30.0", "補貨中", "３５元", "3,500", "35", "0", None, "30"]
+    for day, price in enumerate(prices):
         store(day, "山泉綠茶", price, url="stored")
     store(8, "山泉綠茶", "31")
     store(3, "山泉 綠茶 600 ML", "$28", spec="600 ml", site="Mall", url="u3")

@@ -31,7 +31,8 @@ def test_equals_walking_one_by_one(spark, max_task_rows):
         starts += [(site, chance.choice(urls), chain) for chain in range(20)]
         for url in urls[:size]:
             onward = chance.choice(urls) if chance.random() < 0.95 else None
-            links.append((site, url, "read" if onward else chance.choice(["read", "broken"]), onward))
+            state = "read" if onward else chance.choice(["read", "broken"])
+            links.append((site, url, state, onward))
     for length in (1, 2, 3, 4, 15, 16, 17):
         for site, last_link in [(f"line{length}", None), (f"ring{length}", "p0")]:
             starts.append((site, "p0", 0))

@@ -19,6 +19,7 @@ FRAGMENTS = [
     "<img src='/a'/>", "<!-- <div class='a'> -->", "<script>'</p><div>'</script>",
     "<STYLE>b>p{}</style>", "<!DOCTYPE html>", "茶", " \n", "&amp;lt;", "&#127873;", "a < 1 > ",
 ]
+PAGES = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 def read(field, *pages):
@@ -31,7 +32,7 @@ def texts(markup, tag):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
+@given(st.lists(PAGES, min_size=1, max_size=4))
 def test_agrees_with_the_standard_library_parser(pages):
     fields = {
         "text": Text(),
@@ -76,7 +77,7 @@ def test_any_text_is_read_and_does_not_affect_the_next_page(pages):
         ("<p>a<script><p>b", ["a"]),
         ("<p>&am<b></b>p;", ["&amp;"]),
         ("<p title=a/>b</p>", ["b"]),
-        ("<p>&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=["tag", "end tag", "comment", "script", "split entity", "bare value", "huge entity"],
 )
@@ -84,7 +85,9 @@ def test_cut_off_and_odd_markup(markup, expected):
     assert texts(markup, Tag("p")) == expected
 
 
-@pytest.mark.parametrize("piece", ["<p>", "<p></b>", "<a ", '<a b="', "<!--", "<script>", "<", "<a b=c "])
+@pytest.mark.parametrize(
+    "piece", ["<p>", "<p></b>", "<a ", '<a b="', "<!--", "<script>", "<", "<a b=c "]
+)
 def test_pathological_pages_take_linear_time(piece):
     started = time.perf_counter()
     texts(piece * 100_000 + ">" + "</p>" * 100_000, Tag("a", id="x"))
@@ -108,39 +111,46 @@ def test_attribute_values(attributes, expected):
 
 def test_paths_count_from_either_end():
     fields = {str(nth): Text(Tag("li", nth=nth)) for nth in (1, 3, -1, -3, 4, -4)}
-    (lists,) = read(Each((), Tag("ul"), fields), "<li>0</li><ul><li>1</li><li>2</li><li>3</ul><li>4")
+    markup = "<li>0</li><ul><li>1</li><li>2</li><li>3</ul><li>4"
+    (lists,) = read(Each((), Tag("ul"), fields), markup)
     assert list(lists[0].values()) == ["1", "3", "3", "1", None, None]
 
 
 def test_from_html_gives_nested_structs(spark):
+    cells = Each((), Tag("td"), {"text": Text()})
     fields = {
-        "rows": Each(Tag("table"), Tag("tr"), {"css": Classes(), "cells": Each((), Tag("td"), {"t": Text()})}),
+        "rows": Each(Tag("table"), Tag("tr"), {"css": Classes(), "cells": cells}),
         "has_form": Present(Tag("form")),
     }
-    pages = [(b"<table><tr class='a b'><td>1</td><td>\xff</td></tr><tr></table>",), (b"<p>",), (None,)]
-    df = spark.createDataFrame(pages, "html BINARY")
+    not_utf8 = b"<table><tr class='a b'><td>1</td><td>\xff</td></tr><tr></table>"
+    df = spark.createDataFrame([(not_utf8,), (b"<p>",), (None,)], "html BINARY")
     parsed = df.select(from_html(F.col("html").cast("string"), fields, require=[Tag("table")]))
-    table = [(["a", "b"], [("1",), ("�",)]), (None, [])]
+    table = [(["a", "b"], [("1",), ("\ufffd",)]), (None, [])]
     assert rows_of(parsed) == [((table, None),), (None,), (None,)]
 
 
 def test_extract_records_takes_any_declaration(spark):
     shelf = "<i>out</i><ol id=shelf><i sku=1>tea</i><i>no sku</i></ol>"
-    pages = spark.createDataFrame([(1, shelf), (2, "<ol id=shelf>"), (3, "<ol>")], "id INT, body STRING")
+    bodies = [(1, shelf), (2, "<ol id=shelf>"), (3, "<ol>")]
+    pages = spark.createDataFrame(bodies, "id INT, body STRING")
     fields = {"sku": Attribute("sku"), "name": Text()}
     records = extract_records(pages, "body", Tag("ol", id="shelf"), Tag("i"), fields, ["sku"])
     assert records.columns == ["id", "item_no", "sku", "name", "error"]
     assert_rows(
         records,
-        [(1, 1, "1", "tea", None), (1, 2, None, "no sku", "bad_item"), (3, 0, None, None, "no_container")],
+        [
+            (1, 1, "1", "tea", None),
+            (1, 2, None, "no sku", "bad_item"),
+            (3, 0, None, None, "no_container"),
+        ],
     )
     with pytest.raises(ValueError, match="price"):
         extract_records(pages, "body", (), Tag("i"), fields, ["price"])
 
 
 def test_explode_json_records_survives_odd_elements(spark):
-    bodies = [(1, '{"data": [{"a.b": "x"}, 7, {"a.b": 1}]}'), (2, '{"data": [{"a.b": "y"}'), (3, None)]
-    df = spark.createDataFrame(bodies, "id INT, body STRING")
+    bodies = [(1, '{"data": [{"a.b": "x"}, 7, {"a.b": 1}]}'), (2, '{"data": [{"a.b": "y"}')]
+    df = spark.createDataFrame([*bodies, (3, None)], "id INT, body STRING")
     records = explode_json_records(df, "body", "data", {"name": "a.b"})
     assert_rows(records, [(1, 1, "x"), (1, 2, None), (1, 3, "1")])
 

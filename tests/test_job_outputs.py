@@ -17,7 +17,7 @@ from tests.compare import assert_rows, rows_of
 def csv_rows(folder, header):
     rows = []
     for file in sorted(folder.rglob("*.csv")):
-        assert file.read_bytes().startswith(f"﻿{header}\n".encode())
+        assert file.read_bytes().startswith(f"\ufeff{header}\n".encode())
         with file.open(encoding="utf-8-sig", newline="") as lines:
             rows += map(tuple, list(csv.reader(lines))[1:])
     return rows

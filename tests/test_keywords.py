@@ -33,10 +33,12 @@ def test_every_method_finds_the_first_rule(spark, method, catch_all):
 
     rules = [(word(2, 3), f"v{n}", chance.choice(["${m}", None])) for n in range(50)]
     rules[40:40] = catch_all
-    rows = [(word(0, 12), chance.choice([word(0, 3), None])) for _ in range(300)] + [(None, None)] * 2
+    rows = [(word(0, 12), chance.choice([word(0, 3), None])) for _ in range(300)]
+    rows += [(None, None)] * 2
     df = spark.createDataFrame(rows, "name STRING, hint STRING")
+    table = rule_table(spark, *rules)
 
-    matched = keywords.first_match(df, df.columns, rule_table(spark, *rules), "rule", **METHODS[method])
+    matched = keywords.first_match(df, df.columns, table, "rule", **METHODS[method])
 
     expected = [(*row, *(labels.first_rule(rules, *row) or (None, None))) for row in rows]
     assert_rows(matched.select("name", "hint", "rule.value", "rule.manufacturer"), expected)
@@ -50,19 +52,22 @@ def test_a_rule_too_long_to_broadcast_still_matches(spark):
 
 
 def test_no_rules_label_nothing(spark):
-    assert_rows(keywords.resolve_brand(names(spark, "茶"), "name", rule_table(spark)), [("茶", "", "")])
+    resolved = keywords.resolve_brand(names(spark, "茶"), "name", rule_table(spark))
+    assert_rows(resolved, [("茶", "", "")])
 
 
 def test_rule_order_beats_length_and_position(spark):
     rules = rule_table(spark, ("茶", "茶"), ("咖啡", "咖啡"), ("油", "油"), ("醬油", "醬油"))
-    classified = keywords.classify_by_keyword(names(spark, "薄鹽醬油", "咖啡紅茶", "", None), "name", rules)
+    products = names(spark, "薄鹽醬油", "咖啡紅茶", "", None)
+    classified = keywords.classify_by_keyword(products, "name", rules)
     assert_rows(classified, [("薄鹽醬油", "油"), ("咖啡紅茶", "茶"), ("", ""), (None, "")])
 
 
 @pytest.mark.parametrize(("chained", "category"), [(False, ""), (True, "乳品")])
 def test_second_level_reads_the_name_unless_chained(spark, chained, category):
     lower, upper = rule_table(spark, ("鮮奶", "鮮乳")), rule_table(spark, ("鮮乳", "乳品"))
-    classified = keywords.classify_two_level(names(spark, "低脂鮮奶"), "name", lower, upper, chained)
+    milk = names(spark, "低脂鮮奶")
+    classified = keywords.classify_two_level(milk, "name", lower, upper, chained)
     assert_rows(classified, [("低脂鮮奶", "鮮乳", category)])
 
 

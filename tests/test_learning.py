@@ -55,6 +55,8 @@ def test_equals_the_row_by_row_definition(spark, known, max_task_rows):
     ]
     cards = spark.createDataFrame(chance.sample(rows, len(rows)), CARD_SCHEMA)
 
-    resolved = resolve_and_learn_brands(cards, "name", "hint", known, ["site"], ["seen"], max_task_rows)
+    resolved = resolve_and_learn_brands(
+        cards, "name", "hint", known, ["site"], ["seen"], max_task_rows
+    )
 
     assert_rows(resolved, expected)

@@ -1,11 +1,13 @@
 """Every query against its SQL or its brute-force version, on the sample and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfspark.queries import all_queries, cards, crawling, extraction, offers, rules, stored
+from shelfspark.storage import checkpoint
 from tests.brute_force import crawl_results, price_results, rule_results
 from tests.compare import assert_matches_sql, assert_rows
-from tests.sites import Tables
 
 STATED_IN_SQL = {
     cards.classify_by_keyword: cards.CARD_CATEGORIES_SQL,
@@ -49,23 +51,42 @@ def query_name(query):
     return query.__name__
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Runs the selected queries side by side, as each is a row of jobs too small to fill a core."""
+
+    def run(query, data_dir):
+        return checkpoint(query(spark, data_dir))
+
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
+    cases = [(each["query"], request.getfixturevalue(each["tables"])) for each in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    results = {case: pool.submit(run, *case) for case in cases}
+    yield lambda *case: results[case].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    return request.getfixturevalue(tables)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=query_name)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_query_matches_its_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query, data_dir), STATED_IN_SQL[query], data_dir)
 
 
 @pytest.mark.parametrize("query", OTHERS, ids=query_name)
-def test_query_matches_brute_force(spark, data_dir, query):
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_query_matches_brute_force(result_of, data_dir, query):
     expected = list(BRUTE_FORCE[query.__name__](data_dir))
     assert expected
-    assert_rows(query(spark, data_dir), expected)
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return Tables().write(tmp_path_factory.mktemp("empty"))
+    assert_rows(result_of(query, data_dir), expected)
 
 
 @pytest.mark.parametrize("query", all_queries().values(), ids=query_name)
-def test_query_gives_no_rows_for_empty_tables(spark, empty_dir, query):
-    assert_rows(query(spark, empty_dir), [])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_gives_no_rows_for_empty_tables(result_of, data_dir, query):
+    assert_rows(result_of(query, data_dir), [])

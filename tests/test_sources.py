@@ -30,7 +30,7 @@ def test_scan_responses_keeps_the_newest_and_quarantines_the_rest(spark, tmp_pat
         request = {"crawl_id": 1, "site": "Shop", "kind": "k", "url": url, "form": ""}
         return json.dumps({"response_id": response_id, **request, **times, **fields})
 
-    body = "茶\r\n \x00 "
+    body = "茶\r\n\u2028\x00 "
     # Damaged lines made up for the test.
     damaged = ['{"response_id": 9, "url": "cut', "[]", line("nine", "page"), line(10, None)]
     damaged += [line(None, "page"), line(11, "glued") + line(12, "glued")]
@@ -74,7 +74,7 @@ def test_csv_has_a_byte_order_mark_and_standard_quoting(spark, tmp_path):
     df = spark.createDataFrame(rows, "product STRING, spec STRING").coalesce(1)
     write_csv(df, f"{tmp_path}/export", {"product": "產品"})
     (file,) = (tmp_path / "export").glob("*.csv")
-    assert file.read_bytes().startswith("﻿產品,spec\n".encode())
+    assert file.read_bytes().startswith("\ufeff產品,spec\n".encode())
     with file.open(encoding="utf-8-sig", newline="") as lines:
         assert list(csv.reader(lines))[1:] == [list(rows[0]), ["", ""]]
 
@@ -159,7 +159,8 @@ def test_check_tables_names_every_problem(spark, tmp_path):
     check_tables(spark, data_dir, ["crawls", "responses"])
 
     spark.sql("SELECT '1' AS crawl_id").write.parquet(f"{tmp_path}/bad/crawls.parquet")
-    with pytest.raises(SchemaError, match="crawl_id is string.*site is absent.*responses is absent"):
+    problems = "crawl_id is string.*site is absent.*responses is absent"
+    with pytest.raises(SchemaError, match=problems):
         check_tables(spark, f"{tmp_path}/bad", ["crawls", "responses"])
 
     write_table(f"{tmp_path}/nulls/crawl_categories.parquet", "crawl_categories", [{"crawl_id": 1}])

@@ -18,7 +18,7 @@ def test_remove_whitespace_keeps_ideographic_spaces(check):
 
 
 def test_remove_marker_trims_before_it_deletes(check):
-    cases = {"　【店】 沙拉油 \n": " 沙拉油", "【店】a【店】": "a", " ": "", None: None}
+    cases = {"　【店】 沙拉油\u00a0\n": " 沙拉油", "【店】a【店】": "a", " ": "", None: None}
     check(lambda title: text.remove_marker(title, "【店】", trim=True), cases)
     check(lambda title: text.remove_marker(title, "."), {" a.b ": " ab "})
 
@@ -58,7 +58,8 @@ def test_split_name_spec(check):
 
 def test_price_amount(check):
     found = {"$1,299": 1299, "99.0": 99, "４３元": 43, "999999999": 999_999_999}
-    check(measures.price_amount, found | dict.fromkeys(["補貨中", "0", "1000000000", "9" * 20, None]))
+    absent = ["補貨中", "0", "1000000000", "9" * 20, None]
+    check(measures.price_amount, found | dict.fromkeys(absent))
 
 
 def test_net_content(check):
@@ -86,7 +87,8 @@ def test_rewrite_share_link(check):
 
 
 def test_fill_template_does_not_escape(check):
-    check(lambda _: urls.fill_template("/zh/{value}?a=%s"), {"茶/a b": "/zh/茶/a b?a=%s", None: None})
+    cases = {"茶/a b": "/zh/茶/a b?a=%s", None: None}
+    check(lambda _: urls.fill_template("/zh/{value}?a=%s"), cases)
 
 
 def test_query_in_handler(check):
