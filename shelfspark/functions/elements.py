@@ -69,20 +69,16 @@ class Tag:
     child: bool = False
     nth: int = 1
 
-    def conditions(self) -> list[tuple[str, Callable[[str], bool]]]:
-        """The attributes to look at, each with the test for its value."""
-        tests = []
-        if self.id:
-            tests.append(("id", lambda value: value == self.id))
-        if self.has_class:
-            tests.append(("class", lambda value: self.has_class in value.split()))
-        if self.classes:
-            tests.append(("class", lambda value: self.classes.split() == value.split()))
-        if self.attribute:
-            tests.append((self.attribute[0], lambda value: value == self.attribute[1]))
-        if self.token:
-            tests.append((self.token[0], lambda value: self.token[1] in value.split()))
-        return tests
+    def conditions(self) -> list[tuple[str, str, Callable[[str, str], bool]]]:
+        """Each attribute to look at, the text that is wanted there, and the test of the two."""
+        possible = [
+            ("id", self.id, str.__eq__),
+            ("class", self.has_class, _has_token),
+            ("class", self.classes, lambda value, wanted: value.split() == wanted.split()),
+            (*(self.attribute or ("", None)), str.__eq__),
+            (*(self.token or ("", None)), _has_token),
+        ]
+        return [(name, wanted, test) for name, wanted, test in possible if wanted is not None]
 
 
 class Elements:
@@ -154,10 +150,7 @@ class Elements:
     def _matches_inside(self, nodes: np.ndarray, tag: Tag) -> tuple[np.ndarray, ...]:
         """All matches, and the range of them that lies inside each node."""
         if tag not in self._matches:
-            tag_ids = np.flatnonzero(pc.equal(self._start_tag_names, tag.name))
-            for name, test in tag.conditions():
-                tag_ids = tag_ids.compress([test(v or "") for v in self._values(tag_ids, name)])
-            self._matches[tag] = np.flatnonzero(np.isin(self._tag_ids, tag_ids))
+            self._matches[tag] = np.flatnonzero(np.isin(self._tag_ids, self._matching_tags(tag)))
         matches = keys = self._matches[tag]
         level = 0
         if tag.child:
@@ -167,6 +160,17 @@ class Elements:
         first = np.searchsorted(keys, level + nodes, "right")
         return matches, first, np.maximum(first, np.searchsorted(keys, level + self._ends[nodes]))
 
+    def _matching_tags(self, tag: Tag) -> np.ndarray:
+        tag_ids = np.flatnonzero(pc.equal(self._start_tag_names, tag.name))
+        for name, wanted, test in tag.conditions():
+            # Most tags need no parsing: they have neither the wanted word nor an entity to hide it.
+            word = re.escape(max(wanted.split(), key=len, default=""))
+            could_match = pc.match_substring_regex(self._tags.take(tag_ids), f"&|{word}")
+            tag_ids = tag_ids.compress(could_match)
+            values = self._values(tag_ids, name)
+            tag_ids = tag_ids.compress([v is not None and test(v, wanted) for v in values])
+        return tag_ids
+
     @cached_property
     def _depths(self) -> np.ndarray:
         nodes = np.arange(len(self._ends))
@@ -249,6 +253,10 @@ def _ranges(first: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return offsets, np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], beyond - first)
 
 
+def _has_token(value: str, wanted: str) -> bool:
+    return wanted in value.split()
+
+
 def _parse_attributes(tag: str) -> dict[str, str]:
     """Decoded values by lower-case name. Of a repeated attribute the first counts."""
     _tag_name, *attributes = _ATTRIBUTE.findall(tag)

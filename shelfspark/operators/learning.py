@@ -6,7 +6,7 @@ rule applies to the rows after it, by brand or by name, and never to earlier one
 is not learned once ``Acme`` is, and neither is the brand of a product called ``Acme style tea``.
 
 A scope whose unmatched rows fit one task is scanned just like that. A larger one is worked off
-with joins, each pass settling all rules that depend on no unsettled one, until the rest fits.
+with joins, each pass settling all rules that depend on no unsettled one.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from shelfspark.operators.hot_groups import (
     group_key,
     split_hot_groups,
 )
+from shelfspark.operators.keyed import dedup_first_seen
 from shelfspark.operators.keywords import first_match, join_on_substring, with_brand
 from shelfspark.operators.ordered import number_rows
 from shelfspark.operators.shape import union_all
@@ -53,7 +54,7 @@ def resolve_and_learn_brands(
     """
     helpers = {
         "_scope": group_key(scope),
-        "_order": F.struct(*order),
+        "_place": F.struct(*order),
         "_name": F.expr(f"coalesce(`{name}`, '')"),
         "_brand": F.expr(f"coalesce(`{hint}`, '')"),
     }
@@ -150,13 +151,13 @@ def _scan(rows: DataFrame) -> DataFrame:
             yield batch.append_column("_learned", learned).append_column("_teaches", teaches)
 
     added = [StructField("_learned", StringType()), StructField("_teaches", BooleanType())]
-    in_order = rows.repartition("_scope").sortWithinPartitions("_scope", "_order")
+    in_order = rows.repartition("_scope").sortWithinPartitions("_scope", "_place")
     return in_order.mapInArrow(annotate, StructType([*rows.schema, *added]))
 
 
 def _learn_by_joins(rows: DataFrame, max_task_rows: int) -> DataFrame:
     """What ``_scan`` gives, for scopes of any size."""
-    sightings = checkpoint(rows.groupBy(*_SIGHTING).agg(F.expr("min(_order) AS _order")))
+    sightings = checkpoint(rows.groupBy(*_SIGHTING).agg(F.expr("min(_place) AS _place")))
     learned = _settle_rules(sightings.where("_brand != ''"), max_task_rows)
     # Rules rank by age. If the oldest match is too young for a row, so are all the others.
     oldest_match = broadcast_if_small(
@@ -165,7 +166,7 @@ def _learn_by_joins(rows: DataFrame, max_task_rows: int) -> DataFrame:
         .agg(F.expr("min_by(keyword, since) AS _keyword"), F.expr("min(since) AS _since"))
     )
     applied = rows.join(oldest_match, _SIGHTING, "left").selectExpr(
-        "*", "if(_since <= _order, _keyword, null) AS _learned", "_since = _order AS _teaches"
+        "*", "if(_since <= _place, _keyword, null) AS _learned", "_since = _place AS _teaches"
     )
     return applied.drop("_keyword", "_since")
 
@@ -174,24 +175,27 @@ def _settle_rules(undecided: DataFrame, max_task_rows: int) -> DataFrame:
     """Each learned ``keyword`` with the place in the order ``since`` which it applies.
 
     A sighting that contains no brand of an earlier undecided sighting is sure to teach its own,
-    and one that such a rule matches is sure not to. The earliest is always of the first sort.
+    and one that a sure rule matches is sure not to. That decides most of them at once. Each pass
+    also scans as many of the earliest as fit a task, so a long run of sightings that each name the
+    one before does not take a pass for each.
     """
-    as_rule = ["_scope", "_brand AS keyword", "_order AS since"]
+    as_rule = ["_scope", "_brand AS keyword", "_place AS since"]
     settled = []
-    while undecided is not None:
-        candidates = checkpoint(
-            undecided.groupBy("_scope", "_brand")
-            .agg(F.expr("min(_order) AS _order"))
-            .selectExpr(*as_rule)
-        )
-        contested = _matches(undecided, candidates).where("since < _order")
+    while True:
+        proposed = undecided.selectExpr(*as_rule)
+        candidates = checkpoint(dedup_first_seen(proposed, ["_scope", "keyword"], ["since"]))
+        contested = _matches(undecided, candidates).where("since < _place")
         uncontested = undecided.join(contested, _SIGHTING, "left_anti")
-        certain = checkpoint(uncontested.selectExpr(*as_rule))
-        covered = _matches(undecided, certain).where("since <= _order")
-        remaining = checkpoint(undecided.join(covered, _SIGHTING, "left_anti"))
-        few, undecided = split_hot_groups(remaining, ["_scope"], max_task_rows)
-        settled += [certain, _scan(few).where("_teaches").selectExpr(*as_rule)]
-    return checkpoint(union_all(settled))
+
+        numbered = number_rows(undecided, ["_scope"], ["_place"], "_number")
+        scanned = _scan(numbered.where(f"_number <= {max_task_rows}")).where("_teaches")
+
+        sure = checkpoint(union_all([uncontested, scanned]).selectExpr(*as_rule).distinct())
+        settled.append(sure)
+        decided = _matches(undecided, sure).where("since <= _place")
+        undecided = checkpoint(undecided.join(decided, _SIGHTING, "left_anti"))
+        if undecided.isEmpty():
+            return checkpoint(union_all(settled))
 
 
 def _matches(sightings: DataFrame, rules: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def read_pages(responses: DataFrame, kinds: Sequence[PageKind]) -> DataFrame:
 
 def store_pages(responses: DataFrame, kinds: Sequence[PageKind]) -> DataFrame:
     """``read_pages`` for a job that uses the pages more than once, so nothing is parsed twice."""
-    return scratch_table(read_pages(responses, kinds), "pages")
+    return scratch_table(read_pages(responses, kinds), "pages", "kind" if len(kinds) > 1 else None)
 
 
 def pages_of(pages: DataFrame, kind: PageKind, *columns: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import keyed
 from shelfspark.plans import brands, catalogs, flyers, layouts, listings, run_all
 from shelfspark.plans.page_kinds import PageKind
-from shelfspark.plans.pages import items_on, read_pages, store_pages
+from shelfspark.plans.pages import items_on, store_pages
 from shelfspark.plans.paging import follow_pages
 from shelfspark.queries.crawling import seed_requests
 from shelfspark.schemas import LOAD_ROW, REQUEST_KEY
@@ -69,7 +69,7 @@ def catalog_from_tabbed_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogs of manufacturers whose own shop lists products in JSON collections."""
-    pages = read_pages(read_table(spark, data_dir, "responses"), layouts.COLLECTIONS.kinds)
+    pages = _stored_pages(spark, data_dir, layouts.COLLECTIONS.kinds)
     return catalogs.catalog_from_collections(seed_requests(spark, data_dir), pages)
 
 
@@ -100,7 +100,7 @@ def listings_from_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_from_promos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promoted products with category, brand, pack size and a whole-number price."""
-    pages = read_pages(read_table(spark, data_dir, "responses"), layouts.PROMOS.kinds)
+    pages = _stored_pages(spark, data_dir, layouts.PROMOS.kinds)
     seeds = seed_requests(spark, data_dir)
     return listings.listings_from_promos(seeds, pages, _rules(spark, data_dir))
 

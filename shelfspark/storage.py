@@ -43,11 +43,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into Parquet. Suits wide rows of which each reader needs a part."""
     spark = df.sparkSession
     table = f"{scratch_folder(spark, purpose)}/table"
-    df.write.parquet(table)
+    df.write.parquet(table, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(table)
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +42,8 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         "landed_at > fetched_at + INTERVAL 1 HOUR AS is_late",
     )
     return (
-        facts.dropDuplicates(["response_id"])
+        facts.mapInArrow(_drop_nearby_copies, facts.schema)
+        .dropDuplicates(["response_id"])
         .groupBy(*_KEY)
         .agg(
             F.expr("count(*) AS responses"),
@@ -83,6 +88,13 @@ def read_fetch_health(spark: SparkSession, table_dir: str) -> DataFrame:
     return _current(reader.parquet(*folders))
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream deduplicates only after its shuffle, which would send all copies to one task."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["response_id"], return_index=True)
+        yield batch.take(first_rows)
+
+
 def _holds_whole_table(batch_id: int) -> bool:
     return batch_id % _BATCHES_PER_SNAPSHOT == 0
 

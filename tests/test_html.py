@@ -18,6 +18,7 @@ FRAGMENTS = [
     "<p>", "</p>", "<b>", "</b>", '<b class="a" title="1 > 0">', "</span>", "<br>", "</br>",
     "<img src='/a'/>", "<!-- <div class='a'> -->", "<script>'</p><div>'</script>",
     "<STYLE>b>p{}</style>", "<!DOCTYPE html>", "茶", " \n", "&amp;lt;", "&#127873;", "a < 1 > ",
+    "<div class='&#97;'>", "<div class=ab>",
 ]
 PAGES = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 

@@ -60,3 +60,10 @@ def test_equals_the_row_by_row_definition(spark, known, max_task_rows):
     )
 
     assert_rows(resolved, expected)
+
+
+def test_a_long_run_of_dependent_rows_is_settled_in_few_passes(spark, known):
+    rows = [("a", n, f"tea with <{n - 1}>", f"<{n}>") for n in range(600)]
+    cards = spark.createDataFrame(rows, CARD_SCHEMA)
+    learned = learn_brand_rules(cards, "name", "hint", known, [], ["seen"], max_task_rows=301)
+    assert_rows(learned.select("keyword"), [(f"<{n}>",) for n in range(0, 600, 2)])
