@@ -1,8 +1,8 @@
 """Following chains of next links to their ends, however long they are.
 
 A recursive join would need one shuffle per page of the longest chain. Instead, a scope whose links
-fit one task is walked there after a single shuffle, and a larger one by pointer doubling, which
-takes one pass for each doubling of the chain length.
+fit one task is walked there after a single shuffle. A larger one is broken up where its links
+allow, and the rest is walked by pointer doubling: one pass for each doubling of the chain length.
 """
 
 from __future__ import annotations
@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from shelfspark.operators.hot_groups import MAX_TASK_ROWS, group_key, split_hot_groups
+from shelfspark.operators.hot_groups import (
+    MAX_TASK_ROWS,
+    Split,
+    broadcast_if_small,
+    group_key,
+    split_hot_groups,
+)
 from shelfspark.operators.shape import union_all
 from shelfspark.storage import checkpoint
 
@@ -54,12 +60,38 @@ def follow_links(
         union_all([links.select(key, "url", "state", "next_url"), starts.select(key, "url", start)])
     )
     ordinary, hot = split_hot_groups(rows, ["_scope"], max_task_rows)
+    if hot is not None:
+        detached, hot = _detach_closed_paths(hot, max_task_rows)
+        ordinary = ordinary.unionByName(detached)
     steps = _walk_in_tasks(ordinary)
     if hot is not None:
         steps = steps.unionByName(_walk_by_doubling(hot))
     return steps.selectExpr("_start.*", *_STEP)
 
 
+def _detach_closed_paths(rows: DataFrame, max_task_rows: int) -> Split:
+    """Make a scope of its own of each URL path that no link leaves and that fits a task.
+
+    The pages of a chain mostly differ in their query string only, so this tends to take all chains
+    out of a large scope. Any that remain keep all links, as they may lead into a detached path.
+    """
+    path = "substring_index({}, '?', 1)".format
+    located = rows.selectExpr("*", f"_scope || {path('url')} AS _path")
+    leaks = F.expr(f"some({path('url')} != {path('next_url')})")
+    entangled = broadcast_if_small(
+        located.groupBy("_path")
+        .agg(F.count("*").alias("rows"), leaks.alias("leaks"))
+        .where(f"leaks OR rows > {max_task_rows}")
+        .select("_path")
+    )
+    detached = located.join(entangled, "_path", "left_anti").withColumn("_scope", F.col("_path"))
+    starts_left = located.where("_start IS NOT NULL").join(entangled, "_path", "left_semi")
+    if starts_left.isEmpty():
+        return Split(detached.drop("_path"), None)
+    rest = rows.where("_start IS NULL").unionByName(starts_left.drop("_path"))
+    return Split(detached.drop("_path"), rest)
+
+
 def _walk_in_tasks(rows: DataFrame) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walker = _Walker()

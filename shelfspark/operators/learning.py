@@ -6,12 +6,14 @@ rule applies to the rows after it, by brand or by name, and never to earlier one
 is not learned once ``Acme`` is, and neither is the brand of a product called ``Acme style tea``.
 
 A scope whose unmatched rows fit one task is scanned just like that. A larger one is worked off
-with joins, each pass settling all rules that depend on no unsettled one.
+with joins, in passes that each settle many rules at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ from shelfspark.schemas import BRAND_RULES
 from shelfspark.storage import checkpoint
 
 _SIGHTING = ["_scope", "_brand", "_name"]
+_AS_RULE = ["_scope", "_brand AS keyword", "_place AS since"]
 
 
 def resolve_and_learn_brands(
@@ -174,28 +177,30 @@ def _learn_by_joins(rows: DataFrame, max_task_rows: int) -> DataFrame:
 def _settle_rules(undecided: DataFrame, max_task_rows: int) -> DataFrame:
     """Each learned ``keyword`` with the place in the order ``since`` which it applies.
 
-    A sighting that contains no brand of an earlier undecided sighting is sure to teach its own,
-    and one that a sure rule matches is sure not to. That decides most of them at once. Each pass
-    also scans as many of the earliest as fit a task, so a long run of sightings that each name the
-    one before does not take a pass for each.
+    Each pass finds sightings that are sure to teach their brand, and drops all that these rules
+    match. Two ways of finding them take turns, as each is slow where the other is fast.
     """
-    as_rule = ["_scope", "_brand AS keyword", "_place AS since"]
+    ways = cycle([partial(_teachers_among_earliest, count=max_task_rows), _uncontested])
     settled = []
-    while True:
-        proposed = undecided.selectExpr(*as_rule)
-        candidates = checkpoint(dedup_first_seen(proposed, ["_scope", "keyword"], ["since"]))
-        contested = _matches(undecided, candidates).where("since < _place")
-        uncontested = undecided.join(contested, _SIGHTING, "left_anti")
-
-        numbered = number_rows(undecided, ["_scope"], ["_place"], "_number")
-        scanned = _scan(numbered.where(f"_number <= {max_task_rows}")).where("_teaches")
-
-        sure = checkpoint(union_all([uncontested, scanned]).selectExpr(*as_rule).distinct())
-        settled.append(sure)
-        decided = _matches(undecided, sure).where("since <= _place")
+    while not (settled and undecided.isEmpty()):
+        settled.append(checkpoint(next(ways)(undecided).selectExpr(*_AS_RULE)))
+        decided = _matches(undecided, settled[-1]).where("since <= _place")
         undecided = checkpoint(undecided.join(decided, _SIGHTING, "left_anti"))
-        if undecided.isEmpty():
-            return checkpoint(union_all(settled))
+    return union_all(settled)
+
+
+def _teachers_among_earliest(sightings: DataFrame, count: int) -> DataFrame:
+    """Nothing later affects the earliest sightings, so as many as fit a task can be scanned."""
+    numbered = number_rows(sightings, ["_scope"], ["_place"], "_number")
+    return _scan(numbered.where(f"_number <= {count}")).where("_teaches")
+
+
+def _uncontested(sightings: DataFrame) -> DataFrame:
+    """The sightings that contain no brand of an earlier one, so that nothing can pre-empt them."""
+    proposed = sightings.selectExpr(*_AS_RULE)
+    candidates = checkpoint(dedup_first_seen(proposed, ["_scope", "keyword"], ["since"]))
+    contested = _matches(sightings, candidates).where("since < _place")
+    return sightings.join(contested, _SIGHTING, "left_anti")
 
 
 def _matches(sightings: DataFrame, rules: DataFrame) -> DataFrame:

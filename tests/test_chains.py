@@ -38,7 +38,11 @@ def test_equals_walking_one_by_one(spark, max_task_rows):
             starts.append((site, "p0", 0))
             onward = [*(f"p{number}" for number in range(1, length)), last_link]
             links += [(site, f"p{number}", "read", url) for number, url in enumerate(onward)]
-    starts += [("nothing landed", "p0", 0), ("small", None, 99)]
+    for shelf, last_link in enumerate([None, "s1?1", "s2?9", "s0?2", "p0"]):
+        starts.append(("large", f"s{shelf}?1", shelf))
+        links.append(("large", f"s{shelf}?1", "read", f"s{shelf}?2"))
+        links.append(("large", f"s{shelf}?2", "read", last_link))
+    starts += [("large", None, 99), ("nothing landed", "p0", 0), ("small", None, 99)]
 
     chains = follow_links(
         spark.createDataFrame(starts, "site STRING, url STRING, chain INT"),
