@@ -28,20 +28,24 @@ _PLAIN_TAG = r"""^</?[a-zA-Z](?:[^<>="']|="[^<>"]*"|='[^<>']*')*>$"""
 _RAW_TEXT_TAG = r"^<(?i:script|style)"
 _ANY_MARKUP = re.compile(
     rb"""<(?:
-          (?: (?i:(script|style))(?=[\s/>]) | /?[a-zA-Z][^\s/>]*+ )     # tag name
-          [^>=]*+ (?: = \s*+ (?: "[^"]*+" | '[^']*+' )?+ [^>=]*+ )*+ >  # attributes
-          (?(1) .*? (?= </(?i:\1)[\s/>] | \Z ) )                        # script or style body
-        | !-- .*? (?: --> | \Z )                                        # comment
-        | [!?] [^>]*+ >?                                                # doctype
-        | (?P<cut_off> /?[a-zA-Z] .* )                                  # tag without an end
+          (?: (?i:(script|style))(?=[\s/>]) | /?[a-zA-Z][^\s/>]*+ )  # tag name
+          (?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ ) )*+ >
+          (?(1) .*? (?= </(?i:\1)[\s/>] | \Z ) )                     # script or style body
+        | !-- .*? (?: --> | \Z )                                     # comment
+        | [!?] [^>]*+ >?                                             # doctype
+        | (?P<cut_off> /?[a-zA-Z] .* )                               # tag without an end
     )""",
     re.DOTALL | re.VERBOSE,
 )
 _NAME = r"^<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*)|"
-_SELF_CLOSING = r"""^<[^\s/>]*/>$|[\s"']/>$"""
+# A final slash closes the element, unless it is the end of an unquoted value.
+_SELF_CLOSING = r"""^(?:[^=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"']\S*\s))*/>$"""
 _ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*+=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
+# With a smaller share of direct pairs than this, the remaining tags are paired one by one.
+_WORTH_A_PASS = 0.05
+
 ABSENT = -1
 
 
@@ -82,9 +86,12 @@ class Tag:
 
 
 class Elements:
-    """The elements of some UTF-8 pages. A node is the position of a start tag among all tags.
+    """The elements of some UTF-8 pages.
 
-    ``roots`` has the node of each page: an empty tag at its start, which ends the page before it.
+    The pages are laid end to end, and a *node* is the position of a start tag among all their
+    tags. An element reaches from its node to the tag that ends it, so whatever lies inside it is a
+    range, found by binary search. An empty tag on each border ends one page and is the node of the
+    next; ``roots`` lists them. Equal tags share a *tag id*, and are examined once.
     """
 
     def __init__(self, pages: Sequence[bytes]) -> None:
@@ -95,21 +102,15 @@ class Elements:
         starts, stops = np.insert(starts, places, borders), np.insert(stops, places, borders)
         border_nodes = places + np.arange(len(places))
         self.roots = border_nodes[:-1]
-        self._pieces = _cut(markup, starts, stops)
-        self._attributes, self._matches = {}, {}
 
+        self._pieces = _cut(markup, starts, stops)
         tags = self._pieces[::2].dictionary_encode()
         self._tags, self._tag_ids = tags.dictionary, tags.indices.to_numpy()
-        slashes, names = pc.extract_regex(self._tags, _NAME).flatten()
-        names, is_end_tag = pc.ascii_lower(names), pc.equal(slashes, "/")
-        self._start_tag_names = pc.if_else(is_end_tag, "", names)
-        stands_alone = pc.or_(
-            pc.is_in(names, pa.array(["", *_VOID_ELEMENTS])),
-            pc.and_not(pc.match_substring_regex(self._tags, _SELF_CLOSING), is_end_tag),
-        )
-        sign = np.select([np.array(stands_alone), np.array(is_end_tag)], [0, -1], 1)
-        name_ids = sign * (1 + names.dictionary_encode().indices.to_numpy())
-        self._ends = _element_ends(name_ids[self._tag_ids], border_nodes)
+        self._start_tag_names, codes = _name_tags(self._tags)
+        self._ends = _element_ends(codes[self._tag_ids], border_nodes)
+
+        self._attributes: dict[int, dict[str, str]] = {}
+        self._matches: dict[Tag, np.ndarray] = {}
 
     def find(self, nodes: np.ndarray, path: Sequence[Tag]) -> np.ndarray:
         """The element that ``path`` leads to from each node, or ``ABSENT``."""
@@ -179,7 +180,11 @@ class Elements:
 
 
 def _locate_tags(markup: bytearray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each tag starts and stops. A comment, script or style counts as one tag."""
+    """Where each tag starts and stops. A comment, script or style counts as one tag.
+
+    Every "<" is first guessed to start a tag that runs to the next bracket. Only where that gives
+    no plain tag is the full pattern tried; guesses inside what it matches are then dropped.
+    """
     characters = np.frombuffer(markup, np.uint8)
     brackets = np.flatnonzero((characters == ord("<")) | (characters == ord(">")))
     is_opening = characters[brackets] == ord("<")
@@ -206,34 +211,49 @@ def _locate_tags(markup: bytearray, borders: np.ndarray) -> tuple[np.ndarray, np
     return starts[is_tag], stops[is_tag]
 
 
-def _element_ends(names: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """The tag at which each node ends.
+def _name_tags(tags: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The names of the start tags, with '' for all others, and each tag's code.
 
-    ``names`` has a number for each start tag, its negative for the end tag, and 0 for other tags.
+    The code is a positive number for the name that a tag opens, the negative of that for the name
+    that it closes, and 0 if it does neither.
     """
-    ends = np.arange(len(names))
+    slashes, names = pc.extract_regex(tags, _NAME).flatten()
+    names, is_end_tag = pc.ascii_lower(names), pc.equal(slashes, "/")
+    stands_alone = pc.or_(
+        pc.is_in(names, pa.array(["", *_VOID_ELEMENTS])),
+        pc.and_not(pc.match_substring_regex(tags, _SELF_CLOSING), is_end_tag),
+    )
+    sign = np.select([np.array(stands_alone), np.array(is_end_tag)], [0, -1], 1)
+    codes = sign * (1 + names.dictionary_encode().indices.to_numpy())
+    return pc.if_else(is_end_tag, "", names), codes
+
+
+def _element_ends(codes: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The tag at which each node ends: its own, for an element without content."""
+    ends = np.arange(len(codes))
     ends[borders[:-1]] = borders[1:]
-    matters = names != 0
+    matters = codes != 0
     matters[borders] = True
     unpaired = np.flatnonzero(matters)
 
     # Well-formed parts fall away from the inside out: a start tag directly before its end tag.
     while True:
-        left, right = names[unpaired[:-1]], names[unpaired[1:]]
+        left, right = codes[unpaired[:-1]], codes[unpaired[1:]]
         pairs = np.flatnonzero((left > 0) & (left == -right))
-        if 20 * len(pairs) < len(unpaired):
+        if len(pairs) < _WORTH_A_PASS * len(unpaired):
             break
         ends[unpaired[pairs]] = unpaired[pairs + 1]
         unpaired = np.delete(unpaired, np.concatenate([pairs, pairs + 1]))
 
+    # Only borders are left with code 0. They match no open element, and so close them all.
     stack, open_count = [], defaultdict(int)
-    for node, name in zip(unpaired.tolist(), names[unpaired].tolist()):
-        if name > 0:
-            stack.append((node, name))
-            open_count[name] += 1
-        elif name == 0 or open_count[-name]:
+    for node, code in zip(unpaired.tolist(), codes[unpaired].tolist()):
+        if code > 0:
+            stack.append((node, code))
+            open_count[code] += 1
+        elif code == 0 or open_count[-code]:
             closed = None
-            while stack and closed != -name:
+            while stack and closed != -code:
                 opener, closed = stack.pop()
                 open_count[closed] -= 1
                 ends[opener] = node

@@ -15,6 +15,11 @@ _NESTED_SPEC = r"(?s)^([^(]*)\((.*?).?\z"
 _TRAILING_SPEC = r"(?d)^(.*)\(([^()]*)\)$"
 
 
+def sql_text(text: str | None) -> str:
+    """``text`` as a SQL literal. It is written in hexadecimal, so nothing in it needs escaping."""
+    return "string(null)" if text is None else f"string(X'{text.encode().hex()}')"
+
+
 def remove_whitespace(text: Column) -> Column:
     """Delete line breaks, tabs and ASCII spaces. Ideographic spaces are content and stay."""
     return F.translate(text, "\n\r\t ", "")

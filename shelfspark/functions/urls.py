@@ -7,19 +7,21 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfspark.functions.text import sql_text
 
-def fill_template(template: str, **values: Column) -> Column:
-    """Fill each ``{name}`` from ``values`` or else from the column of that name.
+
+def fill_template(template: str, **columns: str) -> Column:
+    """Fill each ``{name}`` from the column of that name, or from the one that ``columns`` names.
 
     The result is null if any of them is null.
     """
     pieces = []
     for text, name, _, _ in Formatter().parse(template):
         if text:
-            pieces.append(F.lit(text))
+            pieces.append(sql_text(text))
         if name:
-            pieces.append(values[name] if name in values else F.col(name))
-    return F.concat(*pieces) if pieces else F.lit("")
+            pieces.append(f"`{columns.get(name, name)}`")
+    return F.expr(f"concat({', '.join(pieces)})")
 
 
 def without_last_query(url: Column) -> Column:
@@ -39,8 +41,9 @@ def rewrite_share_link(link: Column, download_template: str) -> Column:
     """
     viewer_url = F.replace(link, F.lit("preview"), F.lit("view"))
     file_id = F.try_element_at(F.split(viewer_url, "/"), F.lit(-2))
+    before_id, after_id = download_template.split("{file_id}")
     return F.struct(
         viewer_url.alias("viewer_url"),
         file_id.alias("file_id"),
-        fill_template(download_template, file_id=file_id).alias("download_url"),
+        F.concat(F.lit(before_id), file_id, F.lit(after_id)).alias("download_url"),
     )

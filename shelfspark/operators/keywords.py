@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.evaluation import computed_once
+from shelfspark.functions.text import sql_text
 from shelfspark.operators.hot_groups import broadcast_if_small
 
 # Up to here a CASE expression is as fast as the automaton, and needs no Python worker.
 MAX_INLINE_RULES = 24
 
-# A rule set is broadcast only within both bounds, so it stays under 50 MB.
+# A rule set is broadcast only within all three bounds: 50 MB of text, and as much of automaton.
 MAX_BROADCAST_RULES = 100_000
 _MAX_RULE_BYTES = 500
+_MAX_KEYWORD_CHARACTERS = 1_000_000
 
 _MATCH_FIELDS = ["keyword", "value", "manufacturer"]
 _MATCH_TYPE = "STRUCT<keyword: STRING, value: STRING, manufacturer: STRING>"
@@ -144,6 +146,8 @@ def _rules_in_order(rules: DataFrame, max_rules: int) -> list[Row] | None:
     found = [row[0] for row in rules.selectExpr(bounded).take(max_rules + 1)]
     if len(found) > max_rules or None in found:
         return None
+    if sum(len(rule.keyword) for rule in found) > _MAX_KEYWORD_CHARACTERS:
+        return None
     return sorted(found, key=lambda rule: rule.priority)
 
 
@@ -152,23 +156,18 @@ def _match_by_case(texts: Sequence[str], rules: Sequence[Row]) -> Column:
         return F.lit(None).cast(_MATCH_TYPE)
 
     def matches(text: str, keyword: str) -> str:
-        return f"contains(`{text}`, {_sql_text(keyword)})" if keyword else f"`{text}` != ''"
+        return f"contains(`{text}`, {sql_text(keyword)})" if keyword else f"`{text}` != ''"
 
     branches = " ".join(
         f"WHEN {' OR '.join(matches(text, rule.keyword) for text in texts)} THEN {rank}"
         for rank, rule in enumerate(rules)
     )
     results = ", ".join(
-        f"struct({', '.join(_sql_text(rule[name]) for name in _MATCH_FIELDS)})" for rule in rules
+        f"struct({', '.join(sql_text(rule[name]) for name in _MATCH_FIELDS)})" for rule in rules
     )
     return F.expr(f"get(CAST(array({results}) AS ARRAY<{_MATCH_TYPE}>), CASE {branches} END)")
 
 
-def _sql_text(text: str | None) -> str:
-    """A SQL literal in hexadecimal, so that no keyword needs escaping."""
-    return "string(null)" if text is None else f"string(X'{text.encode().hex()}')"
-
-
 def _match_by_automaton(spark: SparkSession, texts: Sequence[str], rules: Sequence[Row]) -> Column:
     no_match = len(rules)
     ranks = {rule.keyword: rank for rank, rule in reversed(list(enumerate(rules)))}

@@ -115,7 +115,8 @@ class _LearnedKeywords:
     def __init__(self) -> None:
         self._ranks: dict[str, int] = {}
         self._lengths_by_initial: dict[str, set[int]] = {}
-        self._settled: dict[tuple[str, str], str] = {}
+        # Later rules rank lower, so a keyword once found for a brand and name stays theirs.
+        self._settled: dict[tuple[str, str], str | None] = {}
 
     def see(self, brand: str, name: str) -> tuple[str | None, bool]:
         """The keyword that the next row gets, and whether that row is the one to teach it."""

@@ -99,7 +99,8 @@ def ordered_groups(
     ordinary, hot = split_hot_groups(rows, ["_group"], max_rows)
     sliced = ordinary.selectExpr("*", f"{_UNCUT} AS _slice")
     if hot is not None:
-        slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Slices go to tasks by hash. Several small ones per task even out better than one.
+        slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ranged = hot.repartitionByRange(slices, "_group", "_order")
         # Spark picks the cuts anew for every job. The checkpoint makes all readers see the same.
         sliced = sliced.unionByName(checkpoint(ranged.withColumn("_slice", F.spark_partition_id())))

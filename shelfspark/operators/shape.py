@@ -32,10 +32,14 @@ def conform_schema(
 
     A column comes from ``constants`` (a value or an expression), else from ``df``, else is null.
     """
-    values = {name: F.col(name) for name in schema.names if name in df.columns}
-    values.update(constants or {})
-    conformed = (F.lit(values.get(f.name)).cast(f.dataType.simpleString()) for f in schema)
-    return df.select(*keep, *conformed).toDF(*keep, *schema.names)
+    if constants:
+        df = df.withColumns({name: F.lit(value) for name, value in constants.items()})
+    values = {name: f"`{name}`" for name in df.columns}
+    conformed = (
+        f"CAST({values.get(field.name, 'null')} AS {field.dataType.simpleString()}) `{field.name}`"
+        for field in schema
+    )
+    return df.selectExpr(*(values[name] for name in keep), *conformed)
 
 
 def to_load_rows(

@@ -1,4 +1,4 @@
-"""Manufacturer catalogs.
+"""Manufacturer catalogs, from the entries of a brand directory or from a crawl's seed requests.
 
 Every catalog has ``CATALOG_ORDER``, which identifies a row and sorts it as the site does, followed
 by the six columns of ``schemas.CATALOG``. Products that a site repeats are repeated. Missing or
@@ -15,7 +15,6 @@ from shelfspark.operators.keywords import classify_two_level, ruleset
 from shelfspark.operators.ordered import ordered_groups
 from shelfspark.operators.shape import conform_schema, union_catalogs
 from shelfspark.plans import layouts
-from shelfspark.plans.brands import api_brands, indexed_brands, tabbed_brands
 from shelfspark.plans.pages import ask_for, fields_at, items_at
 from shelfspark.schemas import CATALOG, PARENT_CATEGORY_RULES, SUBCATEGORY_RULES
 
@@ -25,22 +24,22 @@ CATALOG_LAYOUTS = [layouts.BRAND_API, layouts.TABBED, layouts.COLLECTIONS, layou
 CATALOG_ORDER = ["crawl_id", "entry_no", "item_no"]
 
 
-def catalog_from_brand_api(crawls: DataFrame, pages: DataFrame) -> DataFrame:
+def catalog_from_brand_api(brands: DataFrame, pages: DataFrame) -> DataFrame:
     """The products of every brand in a listed category, from JSON endpoints."""
-    return _catalog(items_at(api_brands(crawls, pages), pages, layouts.BRAND_PRODUCTS))
+    return _catalog(items_at(brands, pages, layouts.BRAND_PRODUCTS))
 
 
-def catalog_from_tabbed_site(crawls: DataFrame, pages: DataFrame) -> DataFrame:
+def catalog_from_tabbed_site(brands: DataFrame, pages: DataFrame) -> DataFrame:
     """The products on each brand's page; the tab is both category and subcategory.
 
     The pack size comes in a reply of its own. A product stays, with a null spec, without it.
     """
-    products = spec_requests(tabbed_brands(crawls, pages), pages)
-    return _catalog(fields_at(products, pages, layouts.SPEC_REPLY), subcategory=F.col("category"))
+    products = fields_at(spec_requests(brands, pages), pages, layouts.SPEC_REPLY)
+    return _catalog(products, subcategory=F.col("category"))
 
 
 def spec_requests(brands: DataFrame, pages: DataFrame) -> DataFrame:
-    """The products of ``tabbed_brands``, each as the request for its pack size."""
+    """The products of tabbed sites, each as the request for its pack size."""
     return ask_for(items_at(brands, pages, layouts.TAB_BRAND), layouts.SPEC_REPLY)
 
 
@@ -57,10 +56,10 @@ def catalog_from_collections(seeds: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def catalog_from_brand_pages(
-    crawls: DataFrame, pages: DataFrame, rules: DataFrame, chained: bool = False
+    brands: DataFrame, pages: DataFrame, rules: DataFrame, chained: bool = False
 ) -> DataFrame:
     """The products on each brand's page, classified by keyword as the site has no categories."""
-    products = items_at(indexed_brands(crawls, pages), pages, layouts.BRAND_PAGE)
+    products = items_at(brands, pages, layouts.BRAND_PAGE)
     classified = classify_two_level(
         products,
         "product",
@@ -73,14 +72,14 @@ def catalog_from_brand_pages(
 
 
 def combined_catalog(
-    crawls: DataFrame, seeds: DataFrame, pages: DataFrame, rules: DataFrame
+    brands: DataFrame, seeds: DataFrame, pages: DataFrame, rules: DataFrame
 ) -> DataFrame:
     """The catalogs of all four layouts; ``source_no`` is the place in ``CATALOG_LAYOUTS``."""
     return union_catalogs(
-        catalog_from_brand_api(crawls, pages),
-        catalog_from_tabbed_site(crawls, pages),
+        catalog_from_brand_api(brands, pages),
+        catalog_from_tabbed_site(brands, pages),
         catalog_from_collections(seeds, pages),
-        catalog_from_brand_pages(crawls, pages, rules),
+        catalog_from_brand_pages(brands, pages, rules),
     )
 
 

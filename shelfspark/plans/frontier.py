@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfspark.operators.shape import union_all
 from shelfspark.plans import layouts
-from shelfspark.plans.brands import DIRECTORY_KINDS, brand_directory, tabbed_brands
+from shelfspark.plans.brands import DIRECTORY_KINDS
 from shelfspark.plans.catalogs import spec_requests
 from shelfspark.plans.flyers import flyer_links
 from shelfspark.plans.pages import ask_for, attach_responses, crawls_of
@@ -23,7 +23,7 @@ FRONTIER_KINDS = [
 
 
 def needed_requests(
-    crawls: DataFrame, seeds: DataFrame, chains: DataFrame, pages: DataFrame
+    crawls: DataFrame, seeds: DataFrame, chains: DataFrame, brands: DataFrame, pages: DataFrame
 ) -> DataFrame:
     """Every request that the job of a crawl makes, as far as the pages that were read tell."""
     links = flyer_links(crawls, pages)
@@ -35,8 +35,8 @@ def needed_requests(
         ),
         seeds,
         chains,
-        brand_directory(crawls, pages),
-        spec_requests(tabbed_brands(crawls, pages), pages),
+        brands,
+        spec_requests(brands, pages),
         *(ask_for(links, kind) for kind in layouts.FLYER.linked),
     ]
     keys = union_all(frame.selectExpr(*REQUEST_KEY) for frame in requests)

@@ -54,7 +54,7 @@ def lookup_category_codes(crawls: DataFrame, categories: DataFrame, paths: DataF
     """
     codes = paths.where("code != ''").selectExpr("crawl_id", "path AS label", "code AS tree_code")
     wanted = categories.join(crawls_of(crawls, layouts.MARKETPLACE), "crawl_id")
-    start_url = fill_template(layouts.MARKET_PAGE.url, code=F.col("tree_code"))
+    start_url = fill_template(layouts.MARKET_PAGE.url, code="tree_code")
     outcome = """
         CASE WHEN tree_code IS NULL THEN 'not_found' WHEN tree_code = code THEN 'same'
              ELSE 'changed' END AS outcome

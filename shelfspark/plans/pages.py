@@ -130,8 +130,8 @@ def fields_at(requests: DataFrame, pages: DataFrame, kind: PageKind, *columns: s
 
 
 def items_at(requests: DataFrame, pages: DataFrame, kind: PageKind) -> DataFrame:
-    """One row per request and good item on its page, with the request's columns."""
-    with_items = pages.where(f"kind = '{kind.name}' AND state = 'read'").selectExpr(
-        *REQUEST_KEY, f"{kind.name}.items"
-    )
-    return explode_items(attach_responses(requests, with_items, "inner"), "items", kind.required)
+    """One row per request of ``kind`` and good item on its page, with the request's columns."""
+    of_kind = f"kind = '{kind.name}'"
+    with_items = pages.where(of_kind).selectExpr(*REQUEST_KEY, f"{kind.name}.items")
+    opened = attach_responses(requests.where(of_kind), with_items, "inner")
+    return explode_items(opened, "items", kind.required)

@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.operators.shape import union_all
 from shelfspark.plans import catalogs, flyers, frontier, listings
+from shelfspark.plans.brands import brand_directory
 from shelfspark.plans.layouts import FLYER, GRID, LAYOUTS, MARKETPLACE, PROMOS, Layout
 from shelfspark.plans.pages import seed_requests, store_pages
 from shelfspark.plans.paging import follow_pages
@@ -125,6 +126,7 @@ class _Shared:
     seeds: DataFrame
     pages: DataFrame
     rules: DataFrame
+    brands: Callable[[], DataFrame]
     chains: Callable[[], DataFrame]
     grid_listings: Callable[[], DataFrame]
 
@@ -171,9 +173,10 @@ def _write_outputs(
     pages = store_pages(responses, [kind for layout in LAYOUTS for kind in layout.kinds])
     seeds = seed_requests(crawls, batch.table("crawl_categories"))
     rules = batch.spark.read.schema(KEYWORD_RULES).parquet(batch.folder(_RULES))
+    brands = _on_demand(lambda: brand_directory(crawls, pages))
     chains = _on_demand(lambda: follow_pages(seeds, pages))
     grid_listings = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
-    shared = _Shared(crawls, seeds, pages, rules, chains, grid_listings)
+    shared = _Shared(crawls, seeds, pages, rules, brands, chains, grid_listings)
 
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         writers = [(inheritable_thread_target(batch.spark)(o.write), o.name) for o in outputs]
@@ -208,7 +211,7 @@ def _run_log(batch: _Batch, crawls: DataFrame, sinks: Sequence[_Output]) -> Data
 
 
 def _write_catalogs(batch: _Batch, name: str, shared: _Shared) -> None:
-    rows = catalogs.combined_catalog(shared.crawls, shared.seeds, shared.pages, shared.rules)
+    rows = catalogs.combined_catalog(shared.brands(), shared.seeds, shared.pages, shared.rules)
     export = rows.orderBy("source_no", *catalogs.CATALOG_ORDER).select(*CATALOG.names, "crawl_id")
     batch.publish(name, lambda folder: write_csv(export, folder, CATALOG_HEADERS))
 
@@ -237,8 +240,8 @@ def _write_learned_rules(batch: _Batch, name: str, shared: _Shared) -> None:
 
 
 def _write_quarantine(batch: _Batch, name: str, shared: _Shared) -> None:
-    chains = shared.chains()
-    needed = frontier.needed_requests(shared.crawls, shared.seeds, chains, shared.pages)
+    chains, brands = shared.chains(), shared.brands()
+    needed = frontier.needed_requests(shared.crawls, shared.seeds, chains, brands, shared.pages)
     batch.publish(name, frontier.crawl_problems(needed, shared.pages).write.parquet)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.plans import frontier, layouts, marketplace, monitoring, pages, paging
+from shelfspark.plans.brands import brand_directory
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER
 from shelfspark.sources.landing import newest_responses
 from shelfspark.sources.tables import read_table
@@ -68,7 +69,9 @@ def crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str | None =
     crawls, responses = (read_table(spark, data_dir, name) for name in ("crawls", "responses"))
     seeds = seed_requests(spark, data_dir)
     parsed = pages.store_pages(responses, frontier.FRONTIER_KINDS)
-    needed = frontier.needed_requests(crawls, seeds, paging.follow_pages(seeds, parsed), parsed)
+    chains = paging.follow_pages(seeds, parsed)
+    brands = checkpoint(brand_directory(crawls, parsed))
+    needed = frontier.needed_requests(crawls, seeds, chains, brands, parsed)
     requests = frontier.crawl_frontier(needed, parsed, responses)
     folder = f"{output_dir or scratch_folder(spark, 'frontier')}/requests"
     requests.write.json(folder)

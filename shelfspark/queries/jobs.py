@@ -58,13 +58,15 @@ def lookup_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_from_brand_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogs of manufacturers with JSON endpoints for categories, brands and products."""
     pages = _stored_pages(spark, data_dir, layouts.BRAND_API.kinds)
-    return catalogs.catalog_from_brand_api(_crawls(spark, data_dir), pages)
+    directory = brands.api_brands(_crawls(spark, data_dir), pages)
+    return catalogs.catalog_from_brand_api(directory, pages)
 
 
 def catalog_from_tabbed_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogs of manufacturers that show brand tiles under category tabs."""
     pages = _stored_pages(spark, data_dir, layouts.TABBED.kinds)
-    return catalogs.catalog_from_tabbed_site(_crawls(spark, data_dir), pages)
+    directory = brands.tabbed_brands(_crawls(spark, data_dir), pages)
+    return catalogs.catalog_from_tabbed_site(directory, pages)
 
 
 def catalog_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +78,17 @@ def catalog_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_from_brand_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogs of manufacturers with a page per brand, classified by keyword."""
     pages = _stored_pages(spark, data_dir, layouts.BRAND_PAGES.kinds)
-    crawls, rules = _crawls(spark, data_dir), _rules(spark, data_dir)
-    return catalogs.catalog_from_brand_pages(crawls, pages, rules)
+    directory = brands.indexed_brands(_crawls(spark, data_dir), pages)
+    return catalogs.catalog_from_brand_pages(directory, pages, _rules(spark, data_dir))
 
 
 def union_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogs of all manufacturers in one."""
     kinds = [kind for layout in catalogs.CATALOG_LAYOUTS for kind in layout.kinds]
-    return catalogs.combined_catalog(
-        _crawls(spark, data_dir),
-        seed_requests(spark, data_dir),
-        _stored_pages(spark, data_dir, kinds),
-        _rules(spark, data_dir),
-    )
+    pages = _stored_pages(spark, data_dir, kinds)
+    directory = brands.brand_directory(_crawls(spark, data_dir), pages)
+    seeds = seed_requests(spark, data_dir)
+    return catalogs.combined_catalog(directory, seeds, pages, _rules(spark, data_dir))
 
 
 def listings_from_grid(spark: SparkSession, data_dir: str) -> DataFrame:

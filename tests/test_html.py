@@ -3,7 +3,7 @@
 import time
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ FRAGMENTS = [
     "<div class='&#97;'>", "<div class=ab>",
 ]
 PAGES = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
+MANY_EXAMPLES = settings(
+    max_examples=500, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 def read(field, *pages):
@@ -32,7 +35,7 @@ def texts(markup, tag):
     return [item["text"] for item in read(Each((), tag, {"text": Text()}), markup)[0]]
 
 
-@settings(max_examples=500, deadline=None)
+@MANY_EXAMPLES
 @given(st.lists(PAGES, min_size=1, max_size=4))
 def test_agrees_with_the_standard_library_parser(pages):
     fields = {
@@ -62,7 +65,7 @@ def test_agrees_with_the_standard_library_parser(pages):
         assert read(Each((), Tag(name), fields), *pages) == expected
 
 
-@settings(max_examples=500, deadline=None)
+@MANY_EXAMPLES
 @given(st.lists(st.text("<>/!-=\"' &#;ab\n茶", max_size=30), min_size=1, max_size=4))
 def test_any_text_is_read_and_does_not_affect_the_next_page(pages):
     field = Each((), Tag("a"), {"text": Text(), "value": Attribute("b")})
@@ -78,9 +81,11 @@ def test_any_text_is_read_and_does_not_affect_the_next_page(pages):
         ("<p>a<script><p>b", ["a"]),
         ("<p>&am<b></b>p;", ["&amp;"]),
         ("<p title=a/>b</p>", ["b"]),
+        ("<p title=a='/>b'</p>", ["b'"]),
+        ("<p title=a />b<p title='c'/>d", ["", ""]),
         ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=["tag", "end tag", "comment", "script", "split entity", "bare value", "huge entity"],
+    ids=lambda value: str(value)[:24],
 )
 def test_cut_off_and_odd_markup(markup, expected):
     assert texts(markup, Tag("p")) == expected
