@@ -21,21 +21,19 @@ def flyer_links(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     return landings.withColumn("links", links).selectExpr("crawl_id", "links.*")
 
 
-def collect_flyers(crawls: DataFrame, pages: DataFrame) -> DataFrame:
+def collect_flyers(crawls: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per flyer crawl: its links, ``file_name``, ``size_bytes``, ``sha256``, ``content``.
 
-    Name and file are looked up independently, and whatever did not land is null.
+    Name and file are looked up independently, and whatever did not land is null. The bytes join
+    last, straight from the responses, so they are shuffled only once.
     """
-    flyers = flyer_links(crawls, pages)
-    for kind in layouts.FLYER.linked:
-        flyers = fields_at(ask_for(flyers, kind), pages, kind)
-    return flyers.selectExpr(
-        *_LINK_COLUMNS,
-        "file_name",
-        "bigint(length(content)) AS size_bytes",
-        "sha2(content, 256) AS sha256",
-        "content",
-    )
+    viewer, file = layouts.FLYER_VIEWER, layouts.FLYER_FILE
+    named = fields_at(ask_for(flyer_links(crawls, pages), viewer), pages, viewer)
+    manifest = fields_at(ask_for(named, file), pages, file, "response_id")
+    response = ["crawl_id", "response_id"]
+    contents = responses.where(F.col("kind") == file.name).select(*response, "content")
+    flyers = manifest.join(contents.dropDuplicates(response).hint("merge"), response, "left")
+    return flyers.select(*_LINK_COLUMNS, "file_name", "size_bytes", "sha256", "content")
 
 
 def incomplete_flyers(manifest: DataFrame) -> DataFrame:

@@ -30,15 +30,15 @@ class PageKind(ABC):
     form: str = ""
     required: Sequence[str] = ()
     no_results: str | None = None
-    with_payload: bool = True
+    with_items: bool = True
 
     @abstractmethod
     def read(self, body: Column, content: Column) -> Column:
         """The page's fields as a struct; null if the page is broken."""
 
     def outline(self) -> Self:
-        """The same kind without its items or bytes, for jobs that only need states and links."""
-        return replace(self, with_payload=False, required=())
+        """The same kind without its items, for jobs that only need states and links."""
+        return replace(self, with_items=False, required=())
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -55,7 +55,7 @@ class HtmlPage(PageKind):
     def read(self, body: Column, content: Column) -> Column:
         markup = json_member(body, self.embedded_in) if self.embedded_in else body
         fields = dict(self.fields)
-        if not self.with_payload:
+        if not self.with_items:
             fields.pop("items", None)
         return from_html(markup, fields or {"readable": Present()}, self.containers)
 
@@ -71,21 +71,23 @@ class JsonPage(PageKind):
     fields: Mapping[str, str] | None = None
 
     def read(self, body: Column, content: Column) -> Column:
-        if self.fields and self.with_payload:
+        if self.fields and self.with_items:
             items = json_records(body, self.member, self.fields)
         else:
             items = json_member(body, self.member, "ARRAY<STRING>")
-        return using(items, lambda found: _payload(found, "items", self.with_payload))
+
+        def as_page(found: Column) -> Column:
+            field = found.alias("items") if self.with_items else F.lit(True).alias("readable")
+            return F.when(found.isNotNull(), F.struct(field))
+
+        return using(items, as_page)
 
 
 @dataclass(frozen=True, kw_only=True)
 class FilePage(PageKind):
-    """Opaque bytes; broken without them."""
+    """Opaque bytes, of which the page keeps only size and digest; broken without them."""
 
     def read(self, body: Column, content: Column) -> Column:
-        return _payload(content, "content", self.with_payload)
-
-
-def _payload(value: Column, name: str, keep: bool) -> Column:
-    field = value.alias(name) if keep else F.lit(True).alias("readable")
-    return F.when(value.isNotNull(), F.struct(field))
+        size, digest = F.length(content).cast("bigint"), F.sha2(content, 256)
+        summary = F.struct(size.alias("size_bytes"), digest.alias("sha256"))
+        return F.when(content.isNotNull(), summary)

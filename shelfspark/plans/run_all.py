@@ -14,7 +14,8 @@ sub-folder ``batch=N`` in each of these::
     run_log          Parquet   for each crawl, the rows found in its sink afterwards
 
 Each sub-folder appears whole or not at all, the run log's last. A restart skips the batches that
-are in the run log and, of an unfinished batch, the outputs that are there.
+are in the run log and, of an unfinished batch, the outputs that are there. A crawl is processed
+once, with what has landed by then, so run this after its frontier has been fetched.
 """
 
 from __future__ import annotations
@@ -124,6 +125,7 @@ class _Shared:
 
     crawls: DataFrame
     seeds: DataFrame
+    responses: DataFrame
     pages: DataFrame
     rules: DataFrame
     brands: Callable[[], DataFrame]
@@ -176,7 +178,7 @@ def _write_outputs(
     brands = _on_demand(lambda: brand_directory(crawls, pages))
     chains = _on_demand(lambda: follow_pages(seeds, pages))
     grid_listings = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
-    shared = _Shared(crawls, seeds, pages, rules, brands, chains, grid_listings)
+    shared = _Shared(crawls, seeds, responses, pages, rules, brands, chains, grid_listings)
 
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         writers = [(inheritable_thread_target(batch.spark)(o.write), o.name) for o in outputs]
@@ -231,7 +233,8 @@ def _write_products(batch: _Batch, name: str, shared: _Shared) -> None:
 
 
 def _write_flyers(batch: _Batch, name: str, shared: _Shared) -> None:
-    batch.publish(name, flyers.collect_flyers(shared.crawls, shared.pages).write.parquet)
+    archive = flyers.collect_flyers(shared.crawls, shared.pages, shared.responses)
+    batch.publish(name, archive.write.parquet)
 
 
 def _write_learned_rules(batch: _Batch, name: str, shared: _Shared) -> None:

@@ -125,7 +125,8 @@ def load_promo_listings(
 def flyer_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive each retailer's flyer, report the incomplete ones, and return the manifest."""
     pages = _stored_pages(spark, data_dir, layouts.FLYER.kinds)
-    collected = flyers.collect_flyers(_crawls(spark, data_dir), pages)
+    responses = read_table(spark, data_dir, "responses")
+    collected = flyers.collect_flyers(_crawls(spark, data_dir), pages, responses)
     return flyers.archive_flyers(collected, output_dir or scratch_folder(spark, "flyers"))
 
 

@@ -14,6 +14,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

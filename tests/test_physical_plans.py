@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfspark.plans.layouts import LAYOUTS
+from shelfspark.plans.layouts import COLLECTIONS, LAYOUTS, PROMOS
 from shelfspark.plans.pages import read_pages
 from shelfspark.queries import cards, extraction, jobs
 from shelfspark.sources.tables import read_table
@@ -33,10 +33,18 @@ def test_all_kinds_are_parsed_in_one_pass_and_no_body_is_shuffled(spark, sample_
 
 
 def test_a_job_reads_only_its_kinds_and_columns(spark, sample_dir, steps_of):
-    scans = steps_of(jobs.listings_from_promos(spark, sample_dir), "Scan")
-    (responses,) = [scan for scan in scans if "responses.parquet" in scan]
-    assert "EqualTo(kind,promo_page)" in responses
-    assert "content" not in responses
+    pages = read_pages(read_table(spark, sample_dir, "responses"), PROMOS.kinds)
+    (scan,) = steps_of(pages, "Scan")
+    assert "EqualTo(kind,promo_page)" in scan
+    assert "content" not in scan
+
+
+def test_stored_pages_are_read_by_kind_and_never_broadcast(spark, sample_dir, steps_of):
+    catalog = jobs.catalog_from_brand_pages(spark, sample_dir)
+    scans = [scan for scan in steps_of(catalog, "Scan") if "-pages-" in scan]
+    assert len(scans) == 2
+    assert all(re.search(r"PartitionFilters: .*kind#\d+ = brand_", scan) for scan in scans)
+    assert not steps_of(catalog, "Broadcast")
 
 
 def test_extraction_shuffles_nothing(spark, sample_dir, steps_of):
@@ -59,7 +67,7 @@ def test_a_filter_on_a_label_does_not_match_keywords_again(spark, sample_dir, st
         cards.first_int,
         cards.split_name_spec,
         extraction.explode_json_records,
-        jobs.catalog_from_collections,
+        lambda spark, folder: read_pages(read_table(spark, folder, "responses"), COLLECTIONS.kinds),
     ],
 )
 def test_text_and_json_work_stays_in_the_jvm(spark, sample_dir, steps_of, query):

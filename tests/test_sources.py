@@ -1,5 +1,6 @@
 import csv
 import json
+import random
 import uuid
 from datetime import datetime
 
@@ -10,7 +11,7 @@ from shelfspark import storage
 from shelfspark.operators.shape import to_load_rows
 from shelfspark.schemas import KEYWORD_RULES, LOAD_ROW
 from shelfspark.sources import rule_files
-from shelfspark.sources.csv_export import write_csv
+from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.files import write_files
 from shelfspark.sources.landing import scan_responses
 from shelfspark.sources.product_table import JdbcTable, ParquetTable
@@ -79,6 +80,19 @@ def test_csv_has_a_byte_order_mark_and_standard_quoting(spark, tmp_path):
         assert list(csv.reader(lines))[1:] == [list(rows[0]), ["", ""]]
 
 
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    chance = random.Random(3)
+
+    def text():
+        return "".join(chance.choices('",\\\r\n\t #\x00茶🎁a', k=chance.randint(0, 4))) or None
+
+    rows = [(text(), text(), number) for number in range(5000)]
+    schema = "first STRING, second STRING, number INT"
+    write_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/export")
+    assert_rows(read_csv(spark, f"{tmp_path}/export", schema), rows)
+    assert_rows(read_csv(spark, f"{tmp_path}/export", schema).select("number"), zip(range(5000)))
+
+
 def test_csv_replaces_only_an_earlier_export(spark, tmp_path):
     write_csv(spark.range(3), f"{tmp_path}/export")
     write_csv(spark.range(1), f"{tmp_path}/export", bom=False, overwrite=True)
