@@ -41,6 +41,17 @@ def json_records(text: Column, member: str, fields: Mapping[str, str]) -> Column
     return records.cast(f"ARRAY<STRUCT<{our_schema}>>")
 
 
+def array_depth(text: Column) -> Column:
+    """How deeply arrays are nested in JSON text; 0 if there are none."""
+
+    def after(state: Column, bracket: Column) -> Column:
+        depth = state.depth + F.when(bracket == "[", 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(state.deepest, depth).alias("deepest"))
+
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING_TOKEN}|[^"\[\]]+', ""), "")
+    return F.aggregate(brackets, F.expr("struct(0 AS depth, 0 AS deepest)"), after).deepest
+
+
 def mark_strings(text: Column) -> Column:
     """Put a mark at the start of every string in valid JSON, keys included.
 

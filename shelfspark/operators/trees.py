@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.json_text import array_depth
+
 _NODES_TYPE = "ARRAY<STRUCT<place: ARRAY<INT>, path: STRING, code: STRING, below: ARRAY<STRING>>>"
 
 
@@ -44,10 +46,11 @@ def flatten_tree(df: DataFrame, roots: str, tree: TreeFormat, separator: str = "
                 node.{tree.code} AS code,
                 if(node.{tree.name} IS NOT NULL, node.{tree.children}, null) AS below))))
     """
-    # Every level opens at least one array, so counting brackets gives enough steps.
+    # Spark copies the state at every step, so there must be no more steps than the tree needs.
+    levels = array_depth(F.array_join(roots, "")) + 1
     nodes = f"""
         aggregate(
-            sequence(0, regexp_count(array_join(`{roots}`, ''), '[\\\\[]') + 1),
+            sequence(0, _levels),
             struct(
                 CAST(array() AS {_NODES_TYPE}) AS done,
                 CAST(array(struct(array(), '', null, `{roots}`)) AS {_NODES_TYPE}) AS level),
@@ -58,5 +61,5 @@ def flatten_tree(df: DataFrame, roots: str, tree: TreeFormat, separator: str = "
             state -> slice(state.done, 2, size(state.done)))
     """
     kept = [f"`{name}`" for name in df.columns if name != roots]
-    trees = df.withColumn("_separator", F.lit(separator))
+    trees = df.withColumns({"_separator": F.lit(separator), "_levels": levels})
     return trees.selectExpr(*kept, f"inline_outer({nodes})").drop("below")

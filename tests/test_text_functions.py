@@ -104,6 +104,10 @@ def test_is_json_is_strict(check):
     check(json_text.is_json, dict.fromkeys(invalid, False) | dict.fromkeys(valid, True))
 
 
+def test_array_depth_ignores_brackets_in_strings(check):
+    check(json_text.array_depth, {'{"a": [[], [["]]\\"[[[["]]], "b": []}': 3, "{}": 0, None: None})
+
+
 def test_object_members_keep_first_position_and_last_value(check):
     cases = {
         '{"b": "1", "a": {"x": 1}, "b": "2", "c": null, "b": "3"}': [
