@@ -52,22 +52,18 @@ def load_new_products(
     parsed = parse_responses(responses, [MARKET_PAGE])
     cards = items_on(parsed, MARKET_PAGE, "crawl_id", "site", *RESPONSE_ORDER)
     products = checkpoint(dedup_first_seen(cards, ["request_url"], _SIGHTING_ORDER))
-    product_count = products.count()
-    if product_count == 0:
-        return
 
     stored = table.read(responses.sparkSession).select("request_url")
-    if product_count <= _MAX_BROADCAST_HASHES:
+    if products.count() <= _MAX_BROADCAST_HASHES:
         # The table far outgrows a batch. This filter lets it be scanned without being shuffled.
         hashes = F.broadcast(products.selectExpr("xxhash64(request_url) AS url_hash"))
         stored = stored.join(hashes, F.expr("xxhash64(request_url) = url_hash"), "left_semi")
+    new = checkpoint(exclude_known(products, stored, ["request_url"]))
+    if new.isEmpty():
+        return
 
     # A crawl that is not registered yet has no company, and so no shop tag to remove.
-    new = (
-        exclude_known(products, stored, ["request_url"])
-        .join(crawls.select("crawl_id", "company"), "crawl_id", "left")
-        .fillna("", ["company"])
-    )
-    listings = label_marketplace_cards(new, rules)
+    with_company = new.join(crawls.select("crawl_id", "company"), "crawl_id", "left")
+    listings = label_marketplace_cards(with_company.fillna("", ["company"]), rules)
     rows = to_load_rows(listings, F.col("site"), new=None, keep=_SIGHTING_ORDER)
     table.append(rows, _SIGHTING_ORDER)

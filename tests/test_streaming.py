@@ -88,3 +88,4 @@ def test_ingest_appends_each_product_once(spark, tmp_path, arrive, monkeypatch):
         patched.setattr(ParquetTable, "append", stopping_after(ParquetTable.append))
         run()
     assert_rows(run(), [*stored, (3, "u3", "紅茶", "飲品", None)])
+    assert len(list(tmp_path.glob("products/batch=*"))) == 2
