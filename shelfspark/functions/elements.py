@@ -40,7 +40,8 @@ _ANY_MARKUP = re.compile(
 _NAME = r"^<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*)|"
 # A final slash closes the element, unless it is the end of an unquoted value.
 _SELF_CLOSING = r"""^(?:[^=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"']\S*\s))*/>$"""
-_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*+=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_VALUE = r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
+_ANY_ATTRIBUTE = r"""[^\s/=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+[\s/=]*+"""
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 # With a smaller share of direct pairs than this, the remaining tags are paired one by one.
@@ -108,8 +109,6 @@ class Elements:
         self._tags, self._tag_ids = tags.dictionary, tags.indices.to_numpy()
         self._start_tag_names, codes = _name_tags(self._tags)
         self._ends = _element_ends(codes[self._tag_ids], border_nodes)
-
-        self._attributes: dict[int, dict[str, str]] = {}
         self._matches: dict[Tag, np.ndarray] = {}
 
     def find(self, nodes: np.ndarray, path: Sequence[Tag]) -> np.ndarray:
@@ -143,10 +142,11 @@ class Elements:
         return pa.array(self._values(tag_ids, name), pa.string()).take(repeats)
 
     def _values(self, tag_ids: np.ndarray, name: str) -> list[str | None]:
-        parsed, wanted = self._attributes, tag_ids.tolist()
-        if new := [tag_id for tag_id in wanted if tag_id not in parsed]:
-            parsed.update(zip(new, map(_parse_attributes, np.array(self._tags.take(new)))))
-        return [parsed[tag_id].get(name) for tag_id in wanted]
+        wanted = rf"(?i:{re.escape(name)})(?![^\s/=>]){_VALUE}"
+        pattern = re.compile(rf"<[^\s/>]++[\s/=]*+(?:{_ANY_ATTRIBUTE})*?{wanted}", re.ASCII)
+        matches = map(pattern.match, np.array(self._tags.take(tag_ids)))
+        values = (found and (found[1] or found[2] or found[3] or "") for found in matches)
+        return [_unescape(value) if value and "&" in value else value for value in values]
 
     def _matches_inside(self, nodes: np.ndarray, tag: Tag) -> tuple[np.ndarray, ...]:
         """All matches, and the range of them that lies inside each node."""
@@ -277,16 +277,6 @@ def _has_token(value: str, wanted: str) -> bool:
     return wanted in value.split()
 
 
-def _parse_attributes(tag: str) -> dict[str, str]:
-    """Decoded values by lower-case name. Of a repeated attribute the first counts."""
-    _tag_name, *attributes = _ATTRIBUTE.findall(tag)
-    found = {
-        name.lower(): double_quoted or single_quoted or bare
-        for name, double_quoted, single_quoted, bare in reversed(attributes)
-    }
-    return {name: _unescape(value) for name, value in found.items()} if "&" in tag else found
-
-
 def _unescape(text: str) -> str:
     # ``unescape`` raises on a character number that is too long to convert to an integer.
     return unescape(_OVERLONG_ENTITY.sub("\ufffd", text))

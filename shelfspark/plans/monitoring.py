@@ -23,7 +23,7 @@ def layout_drift(crawls: DataFrame, responses: DataFrame) -> DataFrame:
     A redesign raises no error; selectors just stop matching. All of a crawl's result pages count,
     linked or not. ``previous_cards`` is the yield of the site's preceding crawl in that layout.
     """
-    kinds = [layout.per_category for layout in _CARD_LAYOUTS]
+    kinds = [layout.per_category.for_counting() for layout in _CARD_LAYOUTS]
     cards = ", ".join(f"array_size({kind.name}.items)" for kind in kinds)
     counted = parse_responses(responses, kinds).selectExpr(
         *REQUEST_KEY,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.evaluation import using
 from shelfspark.functions.json_text import json_member, json_records
-from shelfspark.functions.markup import Field, Path, Present, from_html
+from shelfspark.functions.markup import Each, Field, Path, Present, from_html
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -59,6 +59,12 @@ class HtmlPage(PageKind):
             fields.pop("items", None)
         return from_html(markup, fields or {"readable": Present()}, self.containers)
 
+    def for_counting(self) -> Self:
+        """The same kind with only the fields that tell good items from bad ones."""
+        items = self.fields["items"]
+        required = {name: items.fields[name] for name in self.required}
+        return replace(self, fields={"items": Each(items.path, items.item, required)})
+
 
 @dataclass(frozen=True, kw_only=True)
 class JsonPage(PageKind):
