@@ -49,7 +49,7 @@ RULES = (
     Rule("mark_runs", "try_divide(n_mark_runs, n_words)", (0, 0.01), (0, 0.1)),
     Rule("capitals", "try_divide(n_capitals, word_chars)", (0, 0.1), (0, 0.3)),
     Rule("digits", "try_divide(n_digits, word_chars)", (0, 0.05), (0, 0.25)),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines - 1)", (0, 0.1), (0, 0.3)),
+    Rule("repeated_lines", "if(n_lines >= 10, n_dup_lines / n_lines, null)", (0, 0.1), (0, 0.3)),
     Rule("repeated_words", "try_divide(n_repeat_words, n_words)", (0, 0.15), (0, 0.35)),
     Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", (0.8, 1), (0.7, 1)),
 )
