@@ -36,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
     Earlier means in an earlier document or higher up in the same one, judged on the input. Lines
     end at line feeds and are compared, by 64-bit hashes, without the spaces, tabs and carriage
-    returns around them. Blank lines neither count nor break a run, and go only from inside one.
+    returns around them. Blank lines neither count nor break a run; between two that go, they go.
 
     ``text`` becomes what is left. ``n_lines``, ``n_removed_lines`` and ``removed_runs``, spans of
     line numbers, are added. A null or empty text is one blank line and stays as it is. A repeated

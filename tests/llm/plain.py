@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 _ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 _SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -69,8 +69,11 @@ def line_dedup(texts, size=3):
             numbers = filled[start : start + size]
             window = tuple(lines[number].strip(" \t\r") for number in numbers)
             if window in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
+                removed.update(numbers)
             seen.add(window)
+        for above, below in pairwise(filled):
+            if above in removed and below in removed:
+                removed.update(range(above, below))
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield len(removed), left if removed else text
 
