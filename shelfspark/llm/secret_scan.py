@@ -55,8 +55,8 @@ def find_secrets(
     """The columns in ``carry``, and ``secrets``: each text's findings by start, then kind.
 
     A finding has a ``kind``, and a ``start`` and ``end`` in characters. Those of ``PATTERNS`` are
-    leftmost and do not overlap within a kind. A token of ``min_length`` that none of them covers
-    and that is not cleared has the kind 'random', with its ``encoding`` and ``p_value``.
+    leftmost and do not overlap within a kind. A token of ``min_length`` that is not cleared has
+    the kind 'random', with its ``encoding`` and ``p_value``, whether or not a pattern finds it too.
 
     A null or empty text has no findings. Ids play no part, and repeated rows are all counted.
     """
@@ -95,22 +95,16 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 def _scan(texts: pa.Array, min_length: int) -> pa.Array:
     findings: list[list[tuple]] = [[] for _ in range(len(texts))]
-    covered: dict[int, bytearray] = {}
     for kind, pattern, shortest in PATTERNS:
         for row, match in _matches(texts, pattern):
             start, end = match.span(match.lastindex)
             if end - start >= shortest:
                 findings[row].append((kind, start, end, None, None))
-                if row not in covered:
-                    covered[row] = bytearray(len(match.string))
-                covered[row][start:end] = b"\1" * (end - start)
-
     for row, run in _matches(texts, f"[A-Za-z0-9+/_-]{{{min_length},}}"):
         for token, encoding in _tokens(run, min_length):
-            if row not in covered or 0 in covered[row][token.start() : token.end()]:
-                p_value = randomness(token[0], encoding)
-                findings[row].append((RANDOM, *token.span(), encoding, p_value))
-    return pa.array([sorted(own, key=lambda found: found[1]) for own in findings], pa.list_(_SECRET))
+            findings[row].append((RANDOM, *token.span(), encoding, randomness(token[0], encoding)))
+    by_start = [sorted(own, key=lambda found: found[1]) for own in findings]
+    return pa.array(by_start, pa.list_(_SECRET))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
