@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,6 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Bodies reach hundreds of kilobytes; the default of 4,096 rows would need gigabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The fetch monitor remembers every response id, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -47,3 +43,19 @@ def build_session(
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for a while. A stream started meanwhile keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.storage import list_names
+from shelfspark.operators.ordered import number_rows
+from shelfspark.storage import exists, list_names, replace_once
 
 _BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {
@@ -29,6 +32,7 @@ def write_csv(
     headers: Mapping[str, str] | None = None,
     bom: bool = True,
     overwrite: bool = False,
+    partition_by: str | None = None,
 ) -> None:
     """Write ``df`` as a folder of CSV files, each with the header. Sort it first to fix the order.
 
@@ -36,7 +40,9 @@ def write_csv(
 
     Args:
         headers: the header for each column that should not go by its own name.
-        overwrite: replace an earlier export. A folder that holds anything else is refused.
+        overwrite: replace an earlier export, which is set aside as ``replace_once`` does it. A
+            folder that holds anything else is refused.
+        partition_by: a column, not the first, that names a sub-folder instead of being written.
     """
     if overwrite:
         present = list_names(df.sparkSession, folder)
@@ -44,7 +50,42 @@ def write_csv(
             raise FileExistsError(f"{folder} is not a CSV export: it holds {foreign[0]}")
     first, *others = ((headers or {}).get(name, name) for name in df.columns)
     titled = df.toDF(_BYTE_ORDER_MARK + first if bom else first, *others)
-    titled.write.options(**_DIALECT).csv(folder, mode="overwrite" if overwrite else "error")
+    writer = titled.write.options(**_DIALECT).partitionBy([partition_by] if partition_by else [])
+    if overwrite and exists(df.sparkSession, folder):
+        replace_once(df.sparkSession, folder, uuid.uuid4().hex, writer.csv)
+    else:
+        writer.csv(folder)
+
+
+def write_csv_per_group(
+    rows: DataFrame,
+    groups: DataFrame,
+    order: Sequence[str],
+    headers: Mapping[str, str],
+    folder: str,
+    rows_per_file: int,
+) -> None:
+    """Add a sub-folder to ``folder`` for each row of ``groups``, with its ``rows`` in ``order``.
+
+    ``headers`` lists the text columns to write. Headers are written as rows of their own, so that
+    a group without rows still gets a file. A group's files are spread over the tasks, and their
+    numbers follow the order.
+    """
+    keys, (first, *others) = groups.columns, headers.values()
+    titles = dict(zip(headers, map(F.lit, [_BYTE_ORDER_MARK + first, *others])))
+    numbered = number_rows(rows.select(*keys, *order, *headers), keys, order, "_line")
+    records = numbered.drop(*order).withColumn("_file", F.expr(f"(_line - 1) DIV {rows_per_file}"))
+    further_files = records.where(f"_file > 0 AND (_line - 1) % {rows_per_file} = 0")
+    files = groups.selectExpr("*", "0L AS _file").unionByName(further_files.select(*keys, "_file"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (
+        records.unionByName(files.withColumns({**titles, "_line": F.lit(0)}))
+        .repartitionByRange(tasks, *keys, "_file")
+        .sortWithinPartitions(*keys, "_file", "_line")
+        .select(*headers, *keys)
+    )
+    options = {**_DIALECT, "header": "false", "maxRecordsPerFile": rows_per_file + 1}
+    lines.write.options(**options).partitionBy(*keys).csv(folder, mode="append")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

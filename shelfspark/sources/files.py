@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.storage import full_uri
 
-_PLAIN_PATH = re.compile(r"(?:[\w-]+/)*[\w-]+(?:\.\w+)?", re.ASCII)
+_PLAIN_PATH = re.compile(r"(?:[\w=-]+/)*[\w=-]+(?:\.\w+)?", re.ASCII)
 
 
 def write_files(df: DataFrame, folder: str, name: Column, content: Column) -> int:

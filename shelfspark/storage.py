@@ -55,19 +55,55 @@ def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None])
     """Create ``folder`` with ``write`` unless it exists, and tell whether it was created.
 
     ``write`` fills a hidden sibling that is renamed when complete, so a folder that exists is a
-    finished one and a repeated call writes nothing twice. Readers skip what a failed attempt
-    leaves behind. This needs a single writer and a file system that renames folders atomically.
+    finished one and a repeated call writes nothing twice. A failed attempt is removed; readers skip
+    one that a crash left. This needs a single writer and a file system that renames atomically.
     """
     file_system, final = _locate(spark, folder)
     if file_system.exists(final):
         return False
     attempt = f"{final.getParent().toString()}/_attempt-{uuid.uuid4().hex}"
-    write(attempt)
-    if not file_system.rename(_locate(spark, attempt)[1], final):
-        raise OSError(f"could not rename {attempt} to {folder}")
+    try:
+        write(attempt)
+        _rename(spark, attempt, folder)
+    except Exception:
+        file_system.delete(_locate(spark, attempt)[1], True)
+        raise
     return True
 
 
+def replace_once(
+    spark: SparkSession, folder: str, change: str, write: Callable[[str], None]
+) -> None:
+    """Put what ``write`` makes, which may read ``folder``, in the place of ``folder``.
+
+    The earlier content is not deleted but set aside, in the hidden sibling ``_replaced/<change>``.
+    A repeated call with the same ``change`` only finishes what a stopped one began.
+    """
+    new, old = (_aside(spark, folder, f"{change}/{age}") for age in ("new", "old"))
+    if not replacement_began(spark, folder, change):
+        publish_once(spark, new, write)
+    if exists(spark, new):
+        swap_in(spark, new, folder, old)
+
+
+def replacement_began(spark: SparkSession, folder: str, change: str) -> bool:
+    """Whether ``replace_once`` has set the earlier content of ``folder`` aside."""
+    return exists(spark, _aside(spark, folder, f"{change}/old"))
+
+
+def swap_in(spark: SparkSession, new: str, folder: str, aside: str) -> None:
+    """Rename ``new`` to ``folder``, after renaming what is there, if anything, to ``aside``."""
+    if exists(spark, folder):
+        _rename(spark, folder, aside)
+    _rename(spark, new, folder)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _locate(spark, location)
@@ -94,6 +130,18 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return _locate(spark, location)[1].toUri().toASCIIString()
 
 
+def _aside(spark: SparkSession, folder: str, shelf: str) -> str:
+    path = _locate(spark, folder)[1]
+    return f"{path.getParent().toString()}/_replaced/{shelf}/{path.getName()}"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
