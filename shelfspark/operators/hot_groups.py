@@ -64,3 +64,22 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) ->
     rows = checkpoint(df)
     size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+
+
+def join_by_unique_key(
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Join ``df`` to a ``table`` with one row per key, splitting hot keys in any session.
+
+    Their rows stay in the tasks where they lie, and get their few rows of ``table`` by broadcast.
+    Finding them reads ``df`` once more, so it should be a scan or a checkpoint.
+    """
+    keys, is_hot = list(keys), find_hot_groups(df, keys, max_rows)
+    if is_hot is None:
+        return df.join(table, keys, how)
+    hot = df.where(is_hot).join(broadcast_if_small(table.where(is_hot)), keys, how)
+    return df.where(~is_hot).join(table, keys, how).unionByName(hot)

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.hot_groups import MAX_TASK_ROWS, broadcast_if_small, find_hot_groups
+from shelfspark.operators.hot_groups import MAX_TASK_ROWS, join_by_unique_key
 
 
 def dedup_first_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,14 +42,8 @@ def exclude_known(
     Keys with very many rows in ``df`` are checked where their rows lie, without a shuffle. Finding
     them reads ``df`` once more, so it should be a scan or a checkpoint.
     """
-    keys = list(keys)
     known = history.select(*keys).distinct()
-    is_hot = find_hot_groups(df, keys, max_task_rows)
-    if is_hot is None:
-        return df.join(known, keys, "left_anti").select(*df.columns)
-    ordinary = df.where(~is_hot).join(known, keys, "left_anti")
-    hot = df.where(is_hot).join(broadcast_if_small(known.where(is_hot)), keys, "left_anti")
-    return ordinary.unionByName(hot).select(*df.columns)
+    return join_by_unique_key(df, known, keys, "left_anti", max_task_rows).select(*df.columns)
 
 
 def lookup_code(

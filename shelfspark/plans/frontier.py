@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfspark.operators.hot_groups import broadcast_if_small
 from shelfspark.operators.shape import union_all
 from shelfspark.plans import layouts
 from shelfspark.plans.brands import DIRECTORY_KINDS
@@ -12,6 +13,7 @@ from shelfspark.plans.flyers import flyer_links
 from shelfspark.plans.pages import ask_for, attach_responses, crawls_of
 from shelfspark.schemas import REQUEST_KEY
 from shelfspark.sources.landing import count_attempts
+from shelfspark.storage import checkpoint
 
 # Only the items of these pages lead to further requests; of all others the outline is enough.
 _LEADING_FURTHER = [*DIRECTORY_KINDS, layouts.TAB_BRAND]
@@ -49,8 +51,9 @@ def crawl_frontier(needed: DataFrame, pages: DataFrame, responses: DataFrame) ->
     The reason is the first that applies of ``missing``, ``broken`` and ``failed``, a status other
     than 200.
     """
-    unmet = _judged(needed, pages).where("reason IS NOT NULL")
-    return unmet.join(count_attempts(responses), REQUEST_KEY, "left").selectExpr(
+    unmet = checkpoint(_judged(needed, pages).where("reason IS NOT NULL").drop("bad_items"))
+    tried = responses.join(broadcast_if_small(unmet.select(REQUEST_KEY)), REQUEST_KEY, "left_semi")
+    return unmet.join(count_attempts(tried), REQUEST_KEY, "left").selectExpr(
         *REQUEST_KEY, "reason", "coalesce(attempts, 0) AS attempts", "http_status AS last_status"
     )
 

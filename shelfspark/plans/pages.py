@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.urls import fill_template
+from shelfspark.operators.bloom import mark_members
 from shelfspark.operators.extract import explode_items, lacks_any, shows_marker
+from shelfspark.operators.hot_groups import join_by_unique_key
 from shelfspark.plans.layouts import LAYOUTS, Layout
 from shelfspark.plans.page_kinds import PageKind
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER
@@ -64,6 +66,13 @@ def parse_responses(responses: DataFrame, kinds: Sequence[PageKind]) -> DataFram
     )
 
 
+def responses_of(crawls: DataFrame, responses: DataFrame) -> DataFrame:
+    """Leave out other crawls' responses as far as that takes no shuffle; the rest do no harm."""
+    own, candidates = (df.withColumn("_hash", F.xxhash64("crawl_id")) for df in (crawls, responses))
+    marked = mark_members(candidates, own, "_hash", "_is_own")
+    return marked.where("_is_own").select(*responses.columns)
+
+
 def read_pages(responses: DataFrame, kinds: Sequence[PageKind]) -> DataFrame:
     """``parse_responses``, reduced to each request's newest response."""
     return newest_responses(parse_responses(responses, kinds))
@@ -110,9 +119,9 @@ def seed_requests(crawls: DataFrame, categories: DataFrame) -> DataFrame:
             for layout, kind in kinds.items()
         )
     ).cast("STRUCT<kind: STRING, url: STRING, form: STRING>")
+    with_categories = crawls.where(F.col("layout").isin(*kinds))
     return (
-        categories.where("code != ''")
-        .join(crawls.where(F.col("layout").isin(*kinds)), "crawl_id")
+        join_by_unique_key(categories.where("code != ''"), with_categories, ["crawl_id"])
         .withColumn("request", request)
         .selectExpr("crawl_id", "category_no", "label", "site", "company", "request.*")
     )
