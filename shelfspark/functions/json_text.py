@@ -1,4 +1,4 @@
-"""Strict, order-preserving reading of JSON text with built-in functions."""
+"""Strict reading of JSON text with built-in functions."""
 
 from __future__ import annotations
 
@@ -9,19 +9,28 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.evaluation import using
 
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_STRING_MARK = "s"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
 
-
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON value."""
-    return using(_parse_enclosed(text, []), _is_whole)
+# Any string, with its content as the group unless it is a key far longer than any that is read.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_STRING_OR_LONG_KEY = rf'"(?:{_CHARACTER}{{1000,}}+"(?=\s*:)|([^"\\]*+(?:\\.[^"\\]*+)*+)")'
+_LONGEST_READABLE_KEY = 50_000
 
 
 def from_json_strictly(text: Column, data_type: str) -> Column:
-    """Like ``from_json``, but null instead of a partial result if anything is amiss."""
-    parsed = _parse_enclosed(text, [f"document {data_type}"])
-    return using(parsed, lambda found: F.when(_is_whole(found), found.document))
+    """Like ``from_json``, but for any size, and null unless all of ``text`` fits the type.
+
+    No option lifts Spark's limit on the length of a key, so a text that may have failed on that is
+    read once more with such keys emptied.
+    """
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_KEY, '"$1"')
+    again = F.when(F.octet_length(text) > _LONGEST_READABLE_KEY, _read_whole(shortened, data_type))
+    return F.coalesce(_read_whole(text, data_type), again)
 
 
 def json_member(text: Column, member: str, data_type: str = "STRING") -> Column:
@@ -32,83 +41,29 @@ def json_member(text: Column, member: str, data_type: str = "STRING") -> Column:
 def json_records(text: Column, member: str, fields: Mapping[str, str]) -> Column:
     """The array ``member`` as structs of strings; ``fields`` maps our names to the JSON keys.
 
-    Elements are read one by one, so an odd element gets null fields and spoils no other.
+    If some element is no object, all are read one by one, so that it spoils no other.
     """
-    their_schema = ", ".join(f"`{key}` STRING" for key in fields.values())
-    our_schema = ", ".join(f"`{name}` STRING" for name in fields)
+    theirs = f"STRUCT<{', '.join(f'`{key}` STRING' for key in fields.values())}>"
+    ours = f"STRUCT<{', '.join(f'`{name}` STRING' for name in fields)}>"
     elements = json_member(text, member, "ARRAY<STRING>")
-    records = F.transform(elements, lambda element: F.from_json(element, their_schema))
-    return records.cast(f"ARRAY<STRUCT<{our_schema}>>")
-
-
-def array_depth(text: Column) -> Column:
-    """How deeply arrays are nested in JSON text; 0 if there are none."""
-
-    def after(state: Column, bracket: Column) -> Column:
-        depth = state.depth + F.when(bracket == "[", 1).otherwise(-1)
-        return F.struct(depth.alias("depth"), F.greatest(state.deepest, depth).alias("deepest"))
+    one_by_one = F.transform(elements, lambda element: F.from_json(element, theirs, _OPTIONS))
+    records = F.coalesce(json_member(text, member, f"ARRAY<{theirs}>"), one_by_one)
+    return records.cast(f"ARRAY<{ours}>")
 
-    brackets = F.split(F.regexp_replace(text, rf'{_STRING_TOKEN}|[^"\[\]]+', ""), "")
-    return F.aggregate(brackets, F.expr("struct(0 AS depth, 0 AS deepest)"), after).deepest
 
+def _read_whole(text: Column, data_type: str) -> Column:
+    """``from_json`` ignores what follows a value, so ``text`` is read as one of just two members.
 
-def mark_strings(text: Column) -> Column:
-    """Put a mark at the start of every string in valid JSON, keys included.
-
-    Spark hands over any JSON value as text, so ``7`` and ``"7"`` look the same once parsed. The
-    mark keeps them apart at every depth; ``marked_string`` takes it off again.
+    Their key is the hash of the text, which the text cannot supply itself.
     """
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
-
-
-def marked_string(value: Column) -> Column:
-    """The content of a value from marked JSON if it is a string, else null."""
-    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
-
-
-def object_members(text: Column) -> Column:
-    """A JSON object as an array of ``key`` and ``value`` in file order; null for other values.
-
-    A repeated key counts once, with its last value at its first position. Nested objects and
-    arrays stay JSON text.
-    """
-
-    def resolve(members: Column) -> Column:
-        entries = F.map_entries(members)
-        repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
-        return F.when(repeats, _merge_repeated_keys(entries)).otherwise(entries)
-
-    return using(F.from_json(text, "MAP<STRING, STRING>"), resolve)
-
-
-def _parse_enclosed(text: Column, fields: list[str]) -> Column:
-    """Parse ``text`` as the first of two members, as ``from_json`` ignores trailing rubbish."""
-    return F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}')),
-        ", ".join([*fields, "closed BOOLEAN", "unreadable STRING"]),
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
+    key = F.xxhash64(text).cast("string")
+    enclosed = F.concat(
+        F.lit('{"all":{"'), key, F.lit('":'), text, F.lit(',"'), key, F.lit('":null}}')
     )
 
+    def whole(parsed: Column) -> Column:
+        is_whole = parsed.unreadable.isNull() & (F.map_keys(parsed["all"]) == F.array(key, key))
+        return F.when(is_whole, F.map_values(parsed["all"])[0])
 
-def _is_whole(parsed: Column) -> Column:
-    return parsed.closed.isNotNull() & parsed.unreadable.isNull()
-
-
-def _merge_repeated_keys(entries: Column) -> Column:
-    """Sort by key, pair the first and last entry of each run, and restore the file order."""
-
-    def merge_runs(by_key: Column) -> Column:
-        def run_ends(step: int) -> Column:
-            return F.filter(
-                by_key, lambda entry, i: ~entry.key.eqNullSafe(F.get(by_key, i + step).key)
-            )
-
-        return F.zip_with(
-            run_ends(-1), run_ends(1), lambda first, last: F.struct(first.at, last.entry.alias("e"))
-        )
-
-    numbered = F.transform(
-        entries,
-        lambda entry, i: F.struct(entry.key.alias("key"), i.alias("at"), entry.alias("entry")),
-    )
-    return F.sort_array(using(F.sort_array(numbered), merge_runs))["e"]
+    schema = f"all MAP<STRING, {data_type}>, unreadable STRING"
+    return using(F.from_json(enclosed, schema, _OPTIONS), whole)

@@ -1,65 +1,73 @@
 """Flattening nested JSON trees.
 
-A tree arrives in one response, so it is unfolded level by level inside its row. That needs neither
-a shuffle nor a job per level, and no depth has to be declared.
+A tree arrives in one response, so it is walked once inside its row. That needs neither a shuffle
+nor a job per level, and works alike at any depth.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.json_text import array_depth
+from shelfspark.functions.json_values import as_text, member_at, parse
 
-_NODES_TYPE = "ARRAY<STRUCT<place: ARRAY<INT>, path: STRING, code: STRING, below: ARRAY<STRING>>>"
+_NODES = "ARRAY<STRUCT<place: ARRAY<INT>, path: STRING, code: STRING>>"
+_NODE = pa.struct({"place": pa.list_(pa.int32()), "path": pa.string(), "code": pa.string()})
 
 
 @dataclass(frozen=True)
 class TreeFormat:
-    """Where a node keeps its parts: a ``schema`` and three field paths in it.
+    """The member that holds the top nodes, and where a node keeps its parts; dots lead inwards."""
 
-    The schema declares the children as ``ARRAY<STRING>``, which leaves them as JSON text.
-    """
-
-    schema: str
+    roots: str
     name: str
     code: str
     children: str
 
 
-def flatten_tree(df: DataFrame, roots: str, tree: TreeFormat, separator: str = "-") -> DataFrame:
-    """Replace ``roots``, an array of nodes as JSON text, by one row per node, inner ones included.
+def flatten_tree(df: DataFrame, document: str, tree: TreeFormat, separator: str = "-") -> DataFrame:
+    """Replace the JSON ``document`` by one row for each of its ``tree_nodes``.
+
+    A row without any nodes is kept, with a null place.
+    """
+    nodes = df.withColumn(document, tree_nodes(F.col(document), tree, separator))
+    return nodes.select("*", F.inline_outer(document)).drop(document)
+
+
+def tree_nodes(document: Column, tree: TreeFormat, separator: str = "-") -> Column:
+    """All nodes, inner ones included; null if the JSON is invalid or has no array of top nodes.
 
     ``path`` joins the names from the top down. ``place`` holds the positions on the way there,
     counted from 1: its size is the depth, and sorting by it puts parents before their children. A
-    node without a name has a null path, and nothing below it is visited. A row without any nodes
-    is kept, with a null place.
+    node without a name has a null path, and nothing below it is visited.
     """
-    next_level = f"""
-        flatten(transform(state.level, parent -> transform(
-            transform(coalesce(parent.below, array()), json -> from_json(json, '{tree.schema}')),
-            (node, index) -> struct(
-                array_append(parent.place, index + 1) AS place,
-                if(parent.path = '', '', parent.path || _separator) || node.{tree.name} AS path,
-                node.{tree.code} AS code,
-                if(node.{tree.name} IS NOT NULL, node.{tree.children}, null) AS below))))
-    """
-    # Spark copies the state at every step, so there must be no more steps than the tree needs.
-    levels = array_depth(F.array_join(roots, "")) + 1
-    nodes = f"""
-        aggregate(
-            sequence(0, _levels),
-            struct(
-                CAST(array() AS {_NODES_TYPE}) AS done,
-                CAST(array(struct(array(), '', null, `{roots}`)) AS {_NODES_TYPE}) AS level),
-            (state, step) -> if(size(state.level) = 0, state, struct(
-                concat(state.done, transform(state.level, visited ->
-                    struct(visited.place, visited.path, visited.code, null AS below))) AS done,
-                {next_level} AS level)),
-            state -> slice(state.done, 2, size(state.done)))
-    """
-    kept = [f"`{name}`" for name in df.columns if name != roots]
-    trees = df.withColumns({"_separator": F.lit(separator), "_levels": levels})
-    return trees.selectExpr(*kept, f"inline_outer({nodes})").drop("below")
+    parts = [part.split(".") for part in (tree.name, tree.code, tree.children)]
+
+    def walk(roots: list) -> Iterator[tuple]:
+        waiting = [([], "", roots)]
+        while waiting:
+            above, prefix, siblings = waiting.pop()
+            for position, node in enumerate(siblings, 1):
+                name, code, children = (member_at(node, *keys) for keys in parts)
+                place, name = [*above, position], as_text(name)
+                path = None if name is None else prefix + name
+                yield place, path, as_text(code)
+                if path is not None and isinstance(children, list):
+                    waiting.append((place, path and path + separator, children))
+
+    def nodes_of(text: str | None) -> list[tuple] | None:
+        try:
+            roots = member_at(parse(text or ""), *tree.roots.split("."))
+        except ValueError:
+            return None
+        return list(walk(roots)) if isinstance(roots, list) else None
+
+    @F.arrow_udf(_NODES)
+    def flatten(documents: pa.Array) -> pa.Array:
+        return pa.array(map(nodes_of, documents.to_pylist()), pa.list_(_NODE))
+
+    return flatten(F.make_valid_utf8(document))

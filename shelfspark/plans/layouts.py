@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from shelfspark.functions.elements import Tag
 from shelfspark.functions.markup import Attribute, Classes, Each, Present, Text
 from shelfspark.operators.trees import TreeFormat
-from shelfspark.plans.page_kinds import FilePage, HtmlPage, JsonPage, PageKind
+from shelfspark.plans.page_kinds import FilePage, HtmlPage, JsonPage, PageKind, TreePage
 
 
 @dataclass(frozen=True)
@@ -231,14 +231,12 @@ MARKET_PAGE = HtmlPage(
     },
     required=["request_url", "title", "price"],
 )
-CATEGORY_TREE = JsonPage(
-    name="category_tree", url="{base_url}/api/shop_category", member="categories"
-)
-CATEGORY_NODE = TreeFormat(
-    schema="displayName STRUCT<zh_TW: STRING>, shopCategoryKey STRING, children ARRAY<STRING>",
-    name="displayName.zh_TW",
-    code="shopCategoryKey",
-    children="children",
+CATEGORY_TREE = TreePage(
+    name="category_tree",
+    url="{base_url}/api/shop_category",
+    tree=TreeFormat(
+        roots="categories", name="displayName.zh_TW", code="shopCategoryKey", children="children"
+    ),
 )
 PRODUCT_PAGE = HtmlPage(
     name="product_page",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.urls import fill_template
+from shelfspark.operators.hot_groups import join_by_unique_key
 from shelfspark.operators.keyed import last_wins_by_key, lookup_code
-from shelfspark.operators.trees import flatten_tree
 from shelfspark.plans import layouts
 from shelfspark.plans.pages import ask_for, crawls_of, fields_at, pages_of, parse_responses
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER
@@ -15,12 +15,11 @@ from shelfspark.sources.landing import newest_responses
 
 
 def category_nodes(crawls: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every node of each marketplace crawl's tree, as ``flatten_tree`` gives it, with ``state``."""
+    """Every node of each marketplace crawl's tree, as ``tree_nodes`` gives it, with ``state``."""
     requests = ask_for(crawls_of(crawls, layouts.MARKETPLACE), layouts.CATEGORY_TREE)
-    trees = fields_at(requests, pages, layouts.CATEGORY_TREE, "state").selectExpr(
-        "crawl_id", "coalesce(state, 'missing') AS state", "items"
+    return fields_at(requests, pages, layouts.CATEGORY_TREE, "state").selectExpr(
+        "crawl_id", "coalesce(state, 'missing') AS state", "inline_outer(items)"
     )
-    return flatten_tree(trees, "items", layouts.CATEGORY_NODE)
 
 
 def flatten_category_tree(nodes: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def lookup_category_codes(crawls: DataFrame, categories: DataFrame, paths: DataF
         for that code, and the ``outcome``: ``same``, ``changed`` or ``not_found``.
     """
     codes = paths.where("code != ''").selectExpr("crawl_id", "path AS label", "code AS tree_code")
-    wanted = categories.join(crawls_of(crawls, layouts.MARKETPLACE), "crawl_id")
+    wanted = join_by_unique_key(categories, crawls_of(crawls, layouts.MARKETPLACE), ["crawl_id"])
     start_url = fill_template(layouts.MARKET_PAGE.url, code="tree_code")
     outcome = """
         CASE WHEN tree_code IS NULL THEN 'not_found' WHEN tree_code = code THEN 'same'

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.evaluation import using
 from shelfspark.functions.json_text import json_member, json_records
 from shelfspark.functions.markup import Each, Field, Path, Present, from_html
+from shelfspark.operators.trees import TreeFormat, tree_nodes
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -70,23 +71,29 @@ class HtmlPage(PageKind):
 class JsonPage(PageKind):
     """An object whose array ``member`` holds the items; broken if invalid or without it.
 
-    ``fields`` maps our names to the items' keys. Without it the items stay JSON text.
+    ``fields`` maps our names to the items' keys.
     """
 
     member: str
-    fields: Mapping[str, str] | None = None
+    fields: Mapping[str, str]
 
     def read(self, body: Column, content: Column) -> Column:
-        if self.fields and self.with_items:
-            items = json_records(body, self.member, self.fields)
-        else:
-            items = json_member(body, self.member, "ARRAY<STRING>")
-
         def as_page(found: Column) -> Column:
             field = found.alias("items") if self.with_items else F.lit(True).alias("readable")
             return F.when(found.isNotNull(), F.struct(field))
 
-        return using(items, as_page)
+        return using(json_records(body, self.member, self.fields), as_page)
+
+
+@dataclass(frozen=True, kw_only=True)
+class TreePage(PageKind):
+    """A JSON tree, whose items are all its nodes; broken if invalid or without top nodes."""
+
+    tree: TreeFormat
+
+    def read(self, body: Column, content: Column) -> Column:
+        nodes = tree_nodes(body, self.tree)
+        return F.when(nodes.isNotNull(), F.struct(nodes.alias("items")))
 
 
 @dataclass(frozen=True, kw_only=True)

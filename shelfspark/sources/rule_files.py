@@ -7,13 +7,24 @@ members, which include database credentials, are never read into any column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from shelfspark.functions.evaluation import using
-from shelfspark.functions.json_text import is_json, mark_strings, marked_string, object_members
+from shelfspark.functions.evaluation import computed_once
+from shelfspark.functions.json_values import as_text, parse, render
 from shelfspark.schemas import BRAND_RULES, KEYWORD_RULES, RULESETS
-from shelfspark.storage import partition_numbers, publish_once
+from shelfspark.sources.files import write_files
+from shelfspark.storage import make_folder, partition_numbers, publish_once
+
+_PARSED = (
+    StructType().add("problem", StringType()).add("entries", ArrayType(KEYWORD_RULES.toNullable()))
+)
+_FILE_PREFIX = "settings-"
 
 
 def read_settings_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,29 +44,71 @@ def parse_rule_files(files: DataFrame) -> DataFrame:
     ``manufacturer``. A brand keyword takes its first pair, and has a null value if it has none.
     The problem is ``no_content``, ``not_json`` or ``wrong_shape``.
     """
-    content = F.col("content")
-    sections = F.filter(
-        object_members(mark_strings(content)),
-        lambda member: marked_string(member.key).isin(RULESETS),
+
+    @F.arrow_udf(_PARSED)
+    def read_rules(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_read_file, contents.to_pylist()), to_arrow_type(_PARSED))
+
+    parsed = files.withColumn("content", read_rules(F.make_valid_utf8("content")))
+    return parsed.withColumn("content", computed_once(F.col("content"))).selectExpr(
+        "* EXCEPT (content)", "content.*"
     )
-    # A rule set that is not an object is null, and so makes the flattened list null.
-    entries = F.flatten(F.transform(sections, _section_entries))
-    parsed = files.withColumn("_is_json", is_json(content))
-    parsed = parsed.withColumn("_entries", F.when(F.col("_is_json"), entries))
-    problem = """
-        CASE WHEN content IS NULL THEN 'no_content'
-             WHEN NOT _is_json THEN 'not_json'
-             WHEN forall(_entries, entry -> entry.rule IS NOT NULL) IS NOT TRUE THEN 'wrong_shape'
-        END AS problem
+
+
+def with_rules(content: Column, rules: Column) -> Column:
+    """A valid settings file with an array of rule-table rows appended in order, as indented UTF-8.
+
+    All else in the file stays, in its order. So does a keyword that is there already, except that
+    a brand keyword without a pair gets one in its place.
     """
-    valid_entries = """
-        transform(if(problem IS NULL, _entries, null), entry -> struct(
-            entry.ruleset, entry.priority, entry.keyword, entry.rule.value, entry.rule.manufacturer
-        )) AS entries
+
+    def extended(text: str, added: list[dict] | None) -> bytes:
+        settings = parse(text)
+        for rule in added or ():
+            section, value = settings.setdefault(rule["ruleset"], {}), rule["value"]
+            if section.get(rule["keyword"], {}) == {}:
+                pair = {value: rule["manufacturer"] or ""}
+                section[rule["keyword"]] = pair if rule["ruleset"] == BRAND_RULES else value
+        return render(settings)
+
+    @F.arrow_udf("BINARY")
+    def extend(contents: pa.Array, additions: pa.Array) -> pa.Array:
+        return pa.array(map(extended, contents.to_pylist(), additions.to_pylist()), pa.binary())
+
+    return extend(F.make_valid_utf8(content), rules)
+
+
+def write_settings_files(files: DataFrame, folder: str) -> str:
+    """Write each ``site``'s binary ``content`` as a JSON file of its own; return where they lie.
+
+    They form the next version in ``folder``, so a file that someone has edited is never lost.
     """
-    return parsed.selectExpr("*", problem).selectExpr(
-        "* EXCEPT (content, _is_json, _entries)", valid_entries
-    )
+    spark = files.sparkSession
+    version = max(partition_numbers(spark, folder, "version"), default=0) + 1
+    # Any site makes a plain name: its odd characters are spelled as in a URL, with = for %.
+    spelled = "replace(replace(replace(url_encode(site), '.', '%2E'), '*', '%2A'), '+', '%20')"
+    name = F.expr(f"'{_FILE_PREFIX}' || replace({spelled}, '%', '=') || '.json'")
+
+    def write(target: str) -> None:
+        make_folder(spark, target)
+        write_files(files, target, name, F.col("content"))
+
+    publish_once(spark, f"{folder}/version={version}", write)
+    return f"{folder}/version={version}"
+
+
+def read_written_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``write_settings_files`` wrote into ``folder``, as rows of ``rule_files``."""
+    site = f"url_decode(replace(substr(site, {len(_FILE_PREFIX) + 1}), '=', '%'))"
+    return read_settings_files(spark, folder).withColumn("site", F.expr(site))
+
+
+def export_rules(rules: DataFrame, folder: str, name: str = "shared") -> str:
+    """Write a rule table as one settings file that can be edited; see ``write_settings_files``."""
+    in_order = F.sort_array(F.collect_list(F.struct(*KEYWORD_RULES.names)))
+    content = with_rules(F.lit("{}"), F.col("rules")).alias("content")
+    file = rules.agg(in_order.alias("rules")).select(F.lit(name).alias("site"), content)
+    return write_settings_files(file, folder)
 
 
 def save_rules(rules: DataFrame, folder: str) -> int:
@@ -80,38 +133,32 @@ def load_saved_rules(spark: SparkSession, folder: str, version: int | None = Non
     return spark.read.schema(KEYWORD_RULES).parquet(f"{folder}/version={version}")
 
 
-def _section_entries(section: Column) -> Column:
-    """A rule set's keywords, each with a ``rule`` that is null if it has the wrong shape."""
-    name = marked_string(section.key)
-
-    def entry(member: Column, index: Column) -> Column:
-        value = member["value"]
-        rule = F.when(name == BRAND_RULES, _brand_rule(value)).otherwise(_label_rule(value))
-        return F.struct(
-            name.alias("ruleset"),
-            (index + 1).cast("bigint").alias("priority"),
-            marked_string(member.key).alias("keyword"),
-            rule.alias("rule"),
-        )
-
-    return F.transform(object_members(section["value"]), entry)
-
+def _read_file(text: str | None) -> tuple[str | None, list[tuple] | None]:
+    if text is None:
+        return "no_content", None
+    try:
+        return None, list(_entries(parse(text)))
+    except _WrongShape:
+        return "wrong_shape", None
+    except ValueError:
+        return "not_json", None
 
-def _label_rule(value: Column) -> Column:
-    label = marked_string(value)
-    return F.when(label.isNotNull(), _rule(label, F.lit(None).cast("string")))
 
+class _WrongShape(Exception):
+    """Valid JSON that is not a settings file."""
 
-def _brand_rule(value: Column) -> Column:
-    def first_pair(pairs: Column) -> Column:
-        first = F.get(pairs, 0)
-        return F.when(
-            F.forall(pairs["value"], lambda maker: marked_string(maker).isNotNull()),
-            _rule(marked_string(first.key), marked_string(first["value"])),
-        )
 
-    return using(object_members(value), first_pair)
+def _entries(settings: object) -> Iterator[tuple]:
+    for name, section in _members(settings, object):
+        if name in RULESETS:
+            rules = _members(section, dict if name == BRAND_RULES else str)
+            for priority, (keyword, rule) in enumerate(rules, 1):
+                pairs = _members(rule, str) if name == BRAND_RULES else [(rule, None)]
+                value, manufacturer = pairs[0] if pairs else (None, None)
+                yield name, priority, *map(as_text, (keyword, value, manufacturer))
 
 
-def _rule(value: Column, manufacturer: Column) -> Column:
-    return F.struct(value.alias("value"), manufacturer.alias("manufacturer"))
+def _members(value: object, kind: type) -> list[tuple]:
+    if not (isinstance(value, dict) and all(isinstance(each, kind) for each in value.values())):
+        raise _WrongShape
+    return list(value.items())

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.functions import json_text, measures, text, urls
+from shelfspark.functions import json_text, json_values, measures, text, urls
 
 
 @pytest.fixture
@@ -97,25 +97,14 @@ def test_query_in_handler(check):
     check(urls.query_in_handler, found | dict.fromkeys(absent))
 
 
-def test_is_json_is_strict(check):
+def test_only_one_whole_json_value_is_read(check):
     # Damaged documents made up for the test.
     invalid = ["", "{", '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": [b]}', '{"a": "\n"}', None]
-    valid = ['{"a": [1, {"b": null}]}', " [] ", "7", '{"closed": false}']
-    check(json_text.is_json, dict.fromkeys(invalid, False) | dict.fromkeys(valid, True))
+    invalid += ['{"a": 1},"b":{}', '{"a": NaN}', '{"a": 1}},"all":{"b":{"a": 1}', '{"a": 1']
+    valid = {'{"a": [1, {"b": null}]}': '[1,{"b":null}]', ' {"a": 7, "all": false}\n': "7"}
+    check(lambda text: json_text.json_member(text, "a"), dict.fromkeys(invalid) | valid)
 
 
-def test_array_depth_ignores_brackets_in_strings(check):
-    check(json_text.array_depth, {'{"a": [[], [["]]\\"[[[["]]], "b": []}': 3, "{}": 0, None: None})
-
-
-def test_object_members_keep_first_position_and_last_value(check):
-    cases = {
-        '{"b": "1", "a": {"x": 1}, "b": "2", "c": null, "b": "3"}': [
-            ("b", "3"),
-            ("a", '{"x":1}'),
-            ("c", None),
-        ],
-        "{}": [],
-        "[1]": None,
-    }
-    check(json_text.object_members, cases)
+def test_object_members_keep_first_position_and_last_value():
+    members = json_values.parse('{"b": "1", "a": {"x": "1"}, "b": "2", "c": null, "b": "3"}')
+    assert list(members.items()) == [("b", "3"), ("a", {"x": "1"}), ("c", None)]
