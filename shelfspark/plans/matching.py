@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import net_content, without_net_content
-from shelfspark.operators.hot_groups import broadcast_if_small
+from shelfspark.operators.hot_groups import broadcast_if_small, join_by_unique_key
 from shelfspark.operators.keyed import keep_latest
 from shelfspark.operators.keywords import first_match
 from shelfspark.plans.prices import OFFER, TIME_ORDER, offer_rows, unit_prices
@@ -36,20 +36,30 @@ def with_product_key(df: DataFrame, name: str, brand_rules: DataFrame) -> DataFr
     return first_match(df, [name], brand_rules, "_rule").withColumns(key).drop("_rule")
 
 
-def compare_retailers(stored: DataFrame, brand_rules: DataFrame) -> DataFrame:
+def compare_retailers(
+    stored: DataFrame, brand_rules: DataFrame, current_days: int = 14
+) -> DataFrame:
     """The range of current prices of each product that several retailers sell in the same size.
 
-    A retailer with several offers of a product counts with its cheapest.
+    A retailer's price is its newest plausible one for the product, under any name or spec. It is
+    current if it was seen at most ``current_days`` before that retailer's own latest load;
+    otherwise the product counts as delisted there. ``cheapest_seen`` dates the lowest price.
     """
     offers = with_product_key(unit_prices(stored), "product_name", brand_rules)
-    per_retailer = offers.groupBy(*_PRODUCT_KEY, "retailer").agg(F.expr("min(amount) AS amount"))
+    sightings = offers.select(*_PRODUCT_KEY, "retailer", *TIME_ORDER, "amount")
+    newest = checkpoint(keep_latest(sightings, [*_PRODUCT_KEY, "retailer"], TIME_ORDER))
+    last_loads = stored.groupBy("retailer").agg(F.expr("max(create_date) AS last_load"))
+    cheapest = "min(struct(amount, retailer, create_date))"
     return (
-        per_retailer.groupBy(*_PRODUCT_KEY)
+        join_by_unique_key(newest, last_loads, ["retailer"])
+        .where(f"create_date >= last_load - INTERVAL {current_days:d} DAYS")
+        .groupBy(*_PRODUCT_KEY)
         .agg(
             F.expr("count(*) AS retailers"),
             F.expr("min(amount) AS lowest_amount"),
             F.expr("max(amount) AS highest_amount"),
-            F.expr("min(struct(amount, retailer)).retailer AS cheapest_retailer"),
+            F.expr(f"{cheapest}.retailer AS cheapest_retailer"),
+            F.expr(f"{cheapest}.create_date AS cheapest_seen"),
         )
         .dropna(subset=_PRODUCT_KEY)
         .where("retailers > 1")

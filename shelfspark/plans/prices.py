@@ -21,6 +21,9 @@ _AMOUNT = [*OFFER, "amount"]
 # A price this many times above or below its offer's median is taken for a slip, not a change.
 OUTLIER_FACTOR = 10
 
+# The same amount again so soon is the same load stored twice, and no further evidence.
+_REPEAT_INTERVAL = "INTERVAL 12 HOURS"
+
 
 def offer_rows(stored: DataFrame) -> DataFrame:
     """The stored rows that belong to an offer."""
@@ -72,17 +75,32 @@ def unit_prices(stored: DataFrame) -> DataFrame:
 
 
 def _judged_amounts(stored: DataFrame) -> DataFrame:
-    """Each offer's distinct amounts, with their ``latest`` row and the offer's lower median."""
-    amounts = priced_rows(stored).groupBy(*_AMOUNT).agg(
-        F.count("*").alias("rows"), F.max(F.struct(*TIME_ORDER, "brand")).alias("latest")
+    """Each offer's distinct amounts, with their ``latest`` row and the offer's median over loads.
+
+    An even number of loads has two middle amounts. The median is then the one that is nearer, as
+    a ratio, to the geometric mean of all prices: a misread price can be too low or too high.
+    """
+    priced = priced_rows(stored).select(*_AMOUNT, *TIME_ORDER, "brand")
+    typical = priced.agg(F.expr("ceil(exp(avg(ln(amount))) + 1e-6)")).first()[0] or 1
+    is_repeat = f"create_date <= before + {_REPEAT_INTERVAL}"
+    amounts = (
+        ordered_groups(priced, _AMOUNT, TIME_ORDER)
+        .with_previous("before", F.col("create_date"))
+        .rows()
+        .groupBy(*_AMOUNT)
+        .agg(
+            F.expr(f"count_if(({is_repeat}) IS NOT TRUE) AS loads"),
+            F.max(F.struct(*TIME_ORDER, "brand")).alias("latest"),
+        )
     )
-    in_upper_half = F.expr("if(2 * rows_so_far >= all_rows, amount, null)")
     times_off = F.expr("greatest(amount, median_amount) DIV least(amount, median_amount)")
     return (
         ordered_groups(amounts, OFFER, ["amount"])
-        .with_running_total("rows_so_far", F.col("rows"))
-        .with_overall("all_rows", "sum", F.col("rows"))
-        .with_overall("median_amount", "min", in_upper_half)
+        .with_running_total("so_far", F.col("loads"))
+        .with_overall("all_loads", "sum", F.col("loads"))
+        .with_overall("lower", "min", F.expr("if(2 * so_far >= all_loads, amount, null)"))
+        .with_overall("upper", "min", F.expr("if(2 * so_far > all_loads, amount, null)"))
         .rows()
+        .withColumn("median_amount", F.expr(f"if(lower * upper <= {typical**2}, upper, lower)"))
         .withColumn("is_outlier", times_off >= OUTLIER_FACTOR)
     )

@@ -66,11 +66,23 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_OUTLIERS_SQL = f"""
+    WITH priced AS ({_PRICED_ROWS_SQL}), loads AS (
+        FROM priced AS own WHERE NOT EXISTS (
+            FROM priced AS earlier
+            WHERE (earlier.retailer, earlier.product_name, earlier.spec, earlier.amount)
+                      = (own.retailer, own.product_name, own.spec, own.amount)
+              AND (earlier.create_date, earlier.id) < (own.create_date, own.id)
+              AND earlier.create_date >= own.create_date - INTERVAL 12 HOURS)
+    ), middles AS (
+        SELECT retailer, product_name, spec,
+               quantile_disc(amount, 0.5) AS low, -quantile_disc(-amount, 0.5) AS high
+        FROM loads GROUP BY ALL
+    )
     SELECT id, retailer, product_name, spec, create_date, price, amount,
-           quantile_disc(amount, 0.5) OVER (PARTITION BY retailer, product_name, spec)
+           if(low * high <= (SELECT ceil(geomean(amount) + 1e-6) ** 2 FROM priced), high, low)
                AS median_amount
-    FROM ({_PRICED_ROWS_SQL})
-    QUALIFY amount >= 10 * median_amount OR 10 * amount <= median_amount
+    FROM priced JOIN middles USING (retailer, product_name, spec)
+    WHERE amount >= 10 * median_amount OR 10 * amount <= median_amount
 """
 
 

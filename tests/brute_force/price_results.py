@@ -1,8 +1,9 @@
 """The rows of the queries about prices. Each public function is named after its query."""
 
 import re
+from datetime import datetime, timedelta
 from decimal import Decimal
-from statistics import median_low
+from statistics import geometric_mean, median_high, median_low
 
 from tests.brute_force import labels
 from tests.brute_force.tables import grouped, rules, table
@@ -41,12 +42,23 @@ def _offers(data_dir):
     return grouped(named, lambda row: (row.retailer, row.product_name, row.spec or ""))
 
 
+def _priced(rows):
+    amounts = [labels.whole_number((row.price or "").replace(",", "")) or 0 for row in rows]
+    return [(row, amount) for row, amount in zip(rows, amounts) if 0 < amount < 10**9]
+
+
 def _current_prices(data_dir):
-    for offer, rows in _offers(data_dir).items():
-        amounts = [labels.whole_number((row.price or "").replace(",", "")) or 0 for row in rows]
-        priced = [(row, amount) for row, amount in zip(rows, amounts) if 0 < amount < 10**9]
-        if priced:
-            usual = median_low(amount for _, amount in priced)
+    offers = {offer: _priced(rows) for offer, rows in _offers(data_dir).items()}
+    typical = int(geometric_mean(each[1] for priced in offers.values() for each in priced)) + 1
+    for offer, priced in offers.items():
+        loads, last_seen = [], {}
+        for row, amount in priced:
+            if row.create_date - last_seen.get(amount, datetime.min) > timedelta(hours=12):
+                loads.append(amount)
+            last_seen[amount] = row.create_date
+        if loads:
+            middles = median_high(loads), median_low(loads)
+            usual = min(middles, key=lambda amount: max(amount / typical, typical / amount))
             yield offer, *[each for each in priced if usual < 10 * each[1] < 100 * usual][-1]
 
 
@@ -58,14 +70,17 @@ def unit_prices(data_dir):
 
 
 def compare_retailers(data_dir):
-    keyed = (
-        (_key(data_dir, name, spec, row.brand), amount, retailer)
-        for (retailer, name, spec), row, amount in _current_prices(data_dir)
-    )
-    for key, offers in grouped(keyed, lambda each: each[0]).items():
-        best = sorted(min(own)[1:] for own in grouped(offers, lambda each: each[2]).values())
+    loads = grouped(table(data_dir, "stored_products"), lambda row: row.retailer)
+    last_load = {retailer: max(row.create_date for row in own) for retailer, own in loads.items()}
+    in_order = sorted(_current_prices(data_dir), key=lambda each: (each[1].create_date, each[1].id))
+    newest = {
+        (_key(data_dir, name, spec, row.brand), retailer): (amount, retailer, row.create_date)
+        for (retailer, name, spec), row, amount in in_order
+    }
+    for key, offers in grouped(newest.items(), lambda each: each[0][0]).items():
+        best = sorted(own for _, own in offers if last_load[own[1]] - own[2] <= timedelta(days=14))
         if None not in key and len(best) > 1:
-            yield *key[:2], *key[2], len(best), best[0][0], best[-1][0], best[0][1]
+            yield *key[:2], *key[2], len(best), best[0][0], best[-1][0], *best[0][1:]
 
 
 def match_offers_to_catalog(data_dir):
