@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.json_text import from_json_strictly
+from shelfspark.operators.bloom import mark_members
 from shelfspark.operators.extract import lacks_any
+from shelfspark.operators.hot_groups import join_by_unique_key
 from shelfspark.operators.keyed import keep_latest
 from shelfspark.operators.shape import union_all
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER, RESPONSES
@@ -27,6 +30,7 @@ LINE_SCHEMA = StructType(
         StructField("content_bytes", LongType()),
     ]
 )
+_FILE_KEY = ["response_id", "content_bytes"]
 
 
 def newest_responses(responses: DataFrame) -> DataFrame:
@@ -46,33 +50,55 @@ def scan_responses(spark: SparkSession, landing_dir: str, output_dir: str) -> Da
     lacks its request key, id or fetch time, goes to the quarantine instead. A response whose file
     is absent or incomplete is reported there too but stays, without content, so that an older
     response does not pass for the newest.
+
+    A first pass stores only each line's request and id. In the second, the only line of a request
+    goes straight to the table; bodies are shuffled just for requests that have several lines.
     """
-    lines = scratch_table(_read_lines(spark, f"{landing_dir}/lines"), "lines")
+    raw = spark.read.text(f"{landing_dir}/lines", recursiveFileLookup=True).selectExpr(
+        "value", "_metadata.file_path AS source_file", "xxhash64(value) AS line_hash"
+    )
+    index = scratch_table(_parse_lines(raw).drop("body"), "line-index")
     files = _read_files(spark, f"{landing_dir}/files")
+    readable = index.where("reason IS NULL")
 
-    readable = lines.where("reason IS NULL")
-    with_file = (
-        readable.where("content_bytes > 0")
-        .dropDuplicates(["response_id"])
-        .join(files, ["response_id", "content_bytes"], "left")
+    marked = mark_members(raw, _needing_a_shuffle(readable), "line_hash", "may_repeat")
+    alone, others = (
+        _parse_lines(marked.where(side)).where("reason IS NULL").select(*LINE_SCHEMA.names)
+        for side in ("NOT may_repeat", "may_repeat")
     )
+    winners = newest_responses(others).join(count_attempts(readable), REQUEST_KEY)
+    winners = scratch_table(winners, "newest-of-several")
+    with_file = winners.where("content_bytes > 0").join(files, _FILE_KEY, "left")
     # Spark lists no empty files, so empty content is known from its line alone.
-    without_file = readable.where("(content_bytes > 0) IS NOT TRUE").selectExpr(
+    without_file = union_all([alone, winners.where("(content_bytes > 0) IS NOT TRUE")]).selectExpr(
         "*", "if(content_bytes = 0, X'', null) AS content"
     )
-    responses = union_all([with_file, without_file]).select(*RESPONSES.names)
-    newest = newest_responses(responses).join(count_attempts(readable), REQUEST_KEY)
+    newest = union_all([with_file, without_file])
+    newest = newest.selectExpr(*RESPONSES.names, "coalesce(attempts, 1) AS attempts")
     newest.write.parquet(f"{output_dir}/newest")
 
-    lost_files = with_file.where("file IS NULL").withColumn("reason", F.lit("no_content_file"))
-    quarantine = union_all([lines.where("reason IS NOT NULL"), lost_files])
+    lost_files = (
+        readable.where("content_bytes > 0")
+        .dropDuplicates(["response_id"])
+        .join(files, _FILE_KEY, "left_anti")
+        .withColumn("reason", F.lit("no_content_file"))
+    )
+    quarantine = union_all([index.where("reason IS NOT NULL"), lost_files])
     quarantine.select("reason", "response_id", "source_file", "line").write.parquet(
         f"{output_dir}/quarantine"
     )
     return spark.read.schema(newest.schema).parquet(f"{output_dir}/newest")
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _needing_a_shuffle(readable: DataFrame) -> DataFrame:
+    """The lines of the requests that have several lines or a file."""
+    requests = readable.groupBy(*REQUEST_KEY).agg(
+        F.expr("count(*) > 1 OR max(content_bytes) > 0 AS is_contested")
+    )
+    return join_by_unique_key(readable, requests.where("is_contested"), REQUEST_KEY, "left_semi")
+
+
+def _parse_lines(raw: DataFrame) -> DataFrame:
     """Parsed lines. Those that cannot be used have a ``reason`` and keep their text."""
     reason = f"""
         CASE WHEN parsed IS NULL THEN 'unreadable'
@@ -81,11 +107,10 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     parsed = from_json_strictly(F.col("value"), LINE_SCHEMA.simpleString())
     return (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .where("trim(value) != ''")
-        .select("value", parsed.alias("parsed"), F.col("_metadata.file_path").alias("source_file"))
-        .selectExpr("*", reason)
-        .selectExpr("parsed.*", "source_file", "reason", "if(reason IS NULL, null, value) AS line")
+        raw.where("trim(value) != ''")
+        .withColumn("parsed", computed_once(parsed))
+        .selectExpr("parsed.*", "source_file", "line_hash", "value", reason)
+        .selectExpr("* EXCEPT (value)", "if(reason IS NULL, null, value) AS line")
     )
 
 
@@ -97,6 +122,5 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr(
         "try_cast(regexp_extract(path, '/(-?[0-9]+)[.]bin$') AS BIGINT) AS response_id",
         "length AS content_bytes",
-        "path AS file",
         "content",
     )
