@@ -6,7 +6,9 @@ A load supplies the 13 columns of ``schemas.LOAD_ROW``. The table fills ``id``,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -15,17 +17,25 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.ordered import number_rows
 from shelfspark.schemas import LOAD_ROW, STORED_PRODUCTS
-from shelfspark.storage import exists, partition_numbers, publish_once
+from shelfspark.storage import exists, list_names, make_folder, partition_numbers, publish_once
+
+_LAST_ID = "_last_id-"
 
 
 class ProductTable(Protocol):
     """What the loading jobs need from a product table."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows stored so far."""
+    def read(self, spark: SparkSession, after_id: int | None = None) -> DataFrame:
+        """All rows stored so far, or those with an id above ``after_id``."""
+
+    def last_id(self, spark: SparkSession) -> int | None:
+        """The greatest id given out so far, or 0; None if the table has no rising ids."""
 
-    def append(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Store the load columns of ``rows``; ``order`` names columns that tell the rows apart."""
+    def append(self, rows: DataFrame, order: Sequence[str], batch: int | None = None) -> None:
+        """Store the load columns of all ``rows`` or of none; ``order`` tells the rows apart.
+
+        A load with a ``batch`` number is skipped if that number has been stored before.
+        """
 
 
 @dataclass(frozen=True)
@@ -39,10 +49,19 @@ class ParquetTable:
     path: str
     lineage: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows stored so far; none if the folder does not exist yet."""
+    def read(self, spark: SparkSession, after_id: int | None = None) -> DataFrame:
+        """All rows stored so far, or those above ``after_id``, for which older loads stay shut."""
         reader = spark.read.schema(STORED_PRODUCTS).option("recursiveFileLookup", "true")
-        return reader.parquet(*([self.path] if exists(spark, self.path) else []))
+        if after_id is None:
+            return reader.parquet(*([self.path] if exists(spark, self.path) else []))
+        return reader.parquet(*self._loads_after(spark, after_id)).where(F.col("id") > after_id)
+
+    def last_id(self, spark: SparkSession) -> int:
+        """Each load notes its last id in a name, so only a table made elsewhere must be read."""
+        _, noted = next(self._loads(spark), (None, None))
+        if noted is None:
+            return self.read(spark).agg(F.max("id")).first()[0] or 0
+        return noted
 
     def append(self, rows: DataFrame, order: Sequence[str], batch: int | None = None) -> None:
         """Store ``rows`` with the next ids, in ``order``.
@@ -50,11 +69,14 @@ class ParquetTable:
         The load gets the next free number, or ``batch``: then it is skipped if it is there already.
         """
         spark = rows.sparkSession
+        numbers = partition_numbers(spark, self.path, "batch")
         if batch is None:
-            batch = max(partition_numbers(spark, self.path, "batch"), default=0) + 1
+            batch = max(numbers, default=0) + 1
+        elif batch not in numbers and batch < max(numbers, default=batch):
+            raise ValueError(f"load {batch} cannot follow load {numbers[-1]}")
 
         def write(folder: str) -> None:
-            last_id = self.read(spark).agg(F.max("id")).first()[0] or 0
+            last_id = self.last_id(spark)
             number_rows(rows, [], order, "_number").selectExpr(
                 f"{last_id} + _number AS id",
                 *LOAD_ROW.names,
@@ -62,9 +84,24 @@ class ParquetTable:
                 "current_user() AS create_user_id",
                 *self.lineage,
             ).write.parquet(folder)
+            added = spark.read.schema("id BIGINT").parquet(f"{folder}/*.parquet").count()
+            make_folder(spark, f"{folder}/{_LAST_ID}{last_id + added}")
 
         publish_once(spark, f"{self.path}/batch={batch}", write)
 
+    def _loads(self, spark: SparkSession) -> Iterator[tuple[str, int | None]]:
+        """Each load's folder and the last id noted there, newest first."""
+        for number in reversed(partition_numbers(spark, self.path, "batch")):
+            folder = f"{self.path}/batch={number}"
+            notes = [name for name in list_names(spark, folder) if name.startswith(_LAST_ID)]
+            yield folder, int(notes[0].removeprefix(_LAST_ID)) if notes else None
+
+    def _loads_after(self, spark: SparkSession, last_id: int) -> Iterator[str]:
+        for folder, noted in self._loads(spark):
+            if noted is not None and noted <= last_id:
+                return
+            yield folder
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -72,7 +109,7 @@ class JdbcTable:
 
     Attributes:
         options: further options of Spark's JDBC source, such as ``user`` and ``password``.
-        split_column: a numeric column by which reads are spread over the connections, or None.
+        split_column: the table's rising id, by which reads are spread over connections, or None.
         connections: the most connections to open at once.
     """
 
@@ -82,28 +119,80 @@ class JdbcTable:
     split_column: str | None = "id"
     connections: int = 16
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table, with lower-case column names. Filters run in the database."""
+    def read(self, spark: SparkSession, after_id: int | None = None) -> DataFrame:
+        """The table, with lower-case column names. Filters run in the database."""
         ranges = {}
         if column := self.split_column:
             bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}"
             lowest, highest = self.select(spark, bounds).first()
             if lowest is not None:
                 ranges = {"partitionColumn": column, "lowerBound": lowest, "upperBound": highest}
-        return self._load(spark, dbtable=self.table, **ranges)
+        rows = self._load(spark, dbtable=self.table, **ranges)
+        return rows if after_id is None else rows.where(F.col(self.split_column) > after_id)
+
+    def last_id(self, spark: SparkSession) -> int | None:
+        """The greatest value of ``split_column``, as the database finds it."""
+        if self.split_column is None:
+            return None
+        highest = f"SELECT MAX({self.split_column}) AS highest FROM {self.table}"
+        return int(self.select(spark, highest).first()[0] or 0)
 
     def select(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a SELECT that the database runs, read over one connection."""
         return self._load(spark, query=query)
 
-    def append(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Insert ``rows`` over several connections, each taking its part in ``order``.
+    def append(self, rows: DataFrame, order: Sequence[str], batch: int | None = None) -> None:
+        """Insert ``rows`` in ``order``, all or none, so that a failed load can simply be retried.
 
-        Every connection commits on its own, so a job that fails can leave part of a load behind.
+        The executors fill a staging table of this load's own over several connections. One
+        transaction then copies it into the table and records ``batch`` in ``<table>_loads``.
         """
-        parts = rows.repartitionByRange(self.connections, *order).sortWithinPartitions(*order)
-        writer = parts.select(*LOAD_ROW.names).write.format("jdbc").mode("append")
-        writer.options(**self._settings(), dbtable=self.table).save()
+        spark, ledger = rows.sparkSession, f"{self.table}_loads"
+        record = []
+        if batch is not None:
+            self._insert(spark.createDataFrame([], "batch BIGINT"), ledger)
+            if not self._load(spark, dbtable=ledger).where(F.col("batch") == batch).isEmpty():
+                return
+            record = [f"INSERT INTO {ledger} VALUES ({batch:d})"]
+
+        staged = number_rows(rows, [], order, "place").select(*LOAD_ROW.names, "place")
+        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
+        self._insert(staged.drop("place").limit(0), self.table)
+        self._insert(staged.limit(0), staging)
+        try:
+            self._insert(staged, staging)
+            self._commit(spark, self._copy_statement(spark, staging), *record)
+        finally:
+            self._commit(spark, f"DROP TABLE {staging}")
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table, which Spark creates if need be."""
+        rows.write.format("jdbc").mode("append").options(**self._settings(), dbtable=table).save()
+
+    def _copy_statement(self, spark: SparkSession, staging: str) -> str:
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        target = spark.read.format("jdbc").options(**self._settings(), dbtable=self.table).load()
+        spelling = {name.lower(): name for name in target.columns}
+        theirs = ", ".join(quoted(spelling[name]) for name in LOAD_ROW.names)
+        ours = ", ".join(map(quoted, LOAD_ROW.names))
+        source = f"SELECT {ours} FROM {staging} ORDER BY {quoted('place')}"
+        return f"INSERT INTO {self.table} ({theirs}) {source}"
+
+    def _commit(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction, which Spark's JDBC source has no way to do."""
+        properties = spark._jvm.java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, str(value))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
 
     def _load(self, spark: SparkSession, **what: object) -> DataFrame:
         rows = spark.read.format("jdbc").options(**self._settings(), **what).load()

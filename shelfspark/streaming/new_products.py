@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfspark.operators.hot_groups import join_by_unique_key
 from shelfspark.operators.keyed import dedup_first_seen, exclude_known
 from shelfspark.operators.shape import to_load_rows
 from shelfspark.plans.layouts import MARKET_PAGE
@@ -16,9 +17,9 @@ from shelfspark.sources.product_table import ProductTable
 from shelfspark.sources.tables import read_table
 from shelfspark.storage import checkpoint
 from shelfspark.streaming.arrivals import start
+from shelfspark.streaming.known_urls import KnownUrls
 
 _SIGHTING_ORDER = [*RESPONSE_ORDER, "item_no"]
-_MAX_BROADCAST_HASHES = 5_000_000
 
 
 def ingest_incremental(
@@ -31,39 +32,35 @@ def ingest_incremental(
     """Run ``load_new_products`` on each batch of a stream of responses.
 
     ``crawls`` and ``keyword_rules`` are read from ``data_dir`` anew for every batch. The table
-    itself is the memory of what was seen: it never expires, and a replayed batch adds nothing.
+    itself is the memory of what was seen: it never expires, and a replayed batch adds nothing. An
+    index of its URLs is kept in ``checkpoint_dir``, so that each stored row is read only once.
     """
+    known = KnownUrls(table, f"{checkpoint_dir}/known_urls")
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         crawls = read_table(batch.sparkSession, data_dir, "crawls")
         rules = read_table(batch.sparkSession, data_dir, "keyword_rules")
-        load_new_products(batch, crawls, rules, table)
+        load_new_products(batch, crawls, rules, known)
 
     return start(responses.writeStream.foreachBatch(load), checkpoint_dir, every)
 
 
 def load_new_products(
-    responses: DataFrame, crawls: DataFrame, rules: DataFrame, table: ProductTable
+    responses: DataFrame, crawls: DataFrame, rules: DataFrame, known: KnownUrls
 ) -> None:
-    """Append each product URL on the result pages that ``table`` lacks, as it was first fetched.
+    """Append each product URL on the result pages that the table lacks, as it was first fetched.
 
     Every response counts, linked or not, because the rest of its chain may not have landed yet.
     """
     parsed = parse_responses(responses, [MARKET_PAGE])
     cards = items_on(parsed, MARKET_PAGE, "crawl_id", "site", *RESPONSE_ORDER)
     products = checkpoint(dedup_first_seen(cards, ["request_url"], _SIGHTING_ORDER))
-
-    stored = table.read(responses.sparkSession).select("request_url")
-    if products.count() <= _MAX_BROADCAST_HASHES:
-        # The table far outgrows a batch. This filter lets it be scanned without being shuffled.
-        hashes = F.broadcast(products.selectExpr("xxhash64(request_url) AS url_hash"))
-        stored = stored.join(hashes, F.expr("xxhash64(request_url) = url_hash"), "left_semi")
-    new = checkpoint(exclude_known(products, stored, ["request_url"]))
+    new = checkpoint(exclude_known(products, known.among(products), ["request_url"]))
     if new.isEmpty():
         return
 
     # A crawl that is not registered yet has no company, and so no shop tag to remove.
-    with_company = new.join(crawls.select("crawl_id", "company"), "crawl_id", "left")
+    with_company = join_by_unique_key(new, crawls["crawl_id", "company"], ["crawl_id"], "left")
     listings = label_marketplace_cards(with_company.fillna("", ["company"]), rules)
     rows = to_load_rows(listings, F.col("site"), new=None, keep=_SIGHTING_ORDER)
-    table.append(rows, _SIGHTING_ORDER)
+    known.table.append(rows, _SIGHTING_ORDER)

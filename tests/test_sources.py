@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark import storage
 from shelfspark.operators.shape import to_load_rows
 from shelfspark.schemas import KEYWORD_RULES, LOAD_ROW
-from shelfspark.sources import rule_files
+from shelfspark.sources import landing, rule_files
 from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.files import write_files
 from shelfspark.sources.landing import scan_responses
@@ -70,6 +70,21 @@ def test_scan_responses_keeps_the_newest_and_quarantines_the_rest(spark, tmp_pat
     )
 
 
+def test_scan_responses_moves_only_the_bodies_of_repeated_requests(spark, tmp_path, monkeypatch):
+    crawl, moved = Tables().crawl("promos"), []
+    pages = [crawl.land("k", f"/{min(n, 98)}", f"body {n}") for n in range(100)]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/1.json").write_text("\n".join(json.dumps(p, default=str) for p in pages))
+
+    def shuffle(responses, newest=landing.newest_responses):
+        moved.extend(row.body for row in responses.collect())
+        return newest(responses)
+
+    monkeypatch.setattr(landing, "newest_responses", shuffle)
+    assert scan_responses(spark, str(tmp_path), f"{tmp_path}/out").count() == 99
+    assert moved == ["body 98", "body 99"]
+
+
 def test_csv_has_a_byte_order_mark_and_standard_quoting(spark, tmp_path):
     rows = [(' a,"b" ', "茶\r\n\\"), ("", None)]
     df = spark.createDataFrame(rows, "product STRING, spec STRING").coalesce(1)
@@ -140,12 +155,35 @@ def test_jdbc_table_lets_the_database_fill_its_own_columns(spark, database_url):
     assert_rows(stored.select(*LOAD_ROW.names), rows.collect() * 2)
 
 
+def test_a_failed_jdbc_load_stores_nothing_and_a_retry_stores_it_once(spark, database_url):
+    columns = [f"{name} {'INT' if name == 'new' else 'CLOB'}" for name in LOAD_ROW.names]
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database_url)
+    execute = connection.createStatement().execute
+    execute(f"CREATE TABLE goods ({', '.join(columns)}, CONSTRAINT brief CHECK (new < 3))")
+    table = JdbcTable(database_url, "goods", split_column=None, connections=3)
+    rows = load_rows(spark, "a", "bb", "ccc").withColumn("new", F.length("product_name"))
+
+    with pytest.raises(Exception, match="BRIEF"):
+        table.append(rows, ["product_name"], batch=1)
+    assert table.read(spark).isEmpty()
+    execute("ALTER TABLE goods DROP CONSTRAINT brief")
+    connection.close()
+    for _ in range(2):
+        table.append(rows, ["product_name"], batch=1)
+
+    assert_rows(table.read(spark), rows.collect())
+    tables = table.select(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_rows(tables, zip(["GOODS", "GOODS_LOADS"]))
+
+
 def test_jdbc_table_reads_in_parallel_and_runs_queries(spark, database_url):
     spark.range(100).toDF("ID").write.jdbc(database_url, "goods")
     # The password is made up for the test.
     table = JdbcTable(database_url, "goods", {"password": "made-up"}, connections=4)
     assert_rows(table.read(spark), [(n,) for n in range(100)])
     assert table.read(spark).select(F.spark_partition_id()).distinct().count() == 4
+    assert table.last_id(spark) == 99
+    assert_rows(table.read(spark, after_id=98), [(99,)])
     assert_rows(table.select(spark, "SELECT COUNT(*) AS n FROM goods WHERE id < 10"), [(10,)])
     assert "made-up" not in repr(table)
 
@@ -190,6 +228,7 @@ def test_a_failed_attempt_publishes_nothing(spark, tmp_path):
     folder = f"{tmp_path}/table/batch=1"
     with pytest.raises(RuntimeError):
         storage.publish_once(spark, folder, write_then_fail)
+    assert not list(tmp_path.glob("table/*"))
     assert storage.publish_once(spark, folder, spark.range(2).write.parquet)
     assert not storage.publish_once(spark, folder, write_then_fail)
     assert_rows(spark.read.parquet(f"{tmp_path}/table"), [(0, 1), (1, 1)])
