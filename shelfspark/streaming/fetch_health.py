@@ -2,102 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.operators.keyed import keep_latest
+from shelfspark.session import settings_applied
 from shelfspark.storage import partition_numbers, publish_once
 from shelfspark.streaming.arrivals import start
 
 _KEY = ["site", "hour_start"]
-_BATCHES_PER_SNAPSHOT = 50
+_FIGURES = ["responses", "failures", "total_bytes", "late"]
 _STORED_SCHEMA = """
     site STRING, hour_start TIMESTAMP_NTZ,
-    responses BIGINT, failures BIGINT, total_bytes BIGINT, late BIGINT, batch BIGINT
+    responses BIGINT, failures BIGINT, total_bytes BIGINT, late BIGINT
 """
+_BATCHES_PER_SNAPSHOT = 50
+
+# The stream remembers every response, which belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
     """``responses``, ``failures``, ``total_bytes`` and ``late`` per site and hour of fetching.
 
-    Works on a table or a stream. A response counts once however often it is delivered, and is late
-    if it landed more than an hour after it was fetched.
-
-    Responses land days late and must still count, so there is no watermark. A stream therefore
-    remembers every response id; it keeps nothing else of a response.
+    A response counts once however often it is delivered, and is late if it landed more than an
+    hour after it was fetched.
     """
-    facts = responses.selectExpr(
-        "response_id",
-        "site",
-        # ``date_trunc`` would go through the session's time zone and its daylight-saving gaps.
-        "make_timestamp_ntz(year(fetched_at), month(fetched_at), day(fetched_at),"
-        " hour(fetched_at), 0, 0) AS hour_start",
-        "http_status IS DISTINCT FROM 200 AS has_failed",
-        "coalesce(octet_length(body), 0L) + coalesce(octet_length(content), 0L) AS size",
-        "landed_at > fetched_at + INTERVAL 1 HOUR AS is_late",
-    )
-    return (
-        facts.mapInArrow(_drop_nearby_copies, facts.schema)
-        .dropDuplicates(["response_id"])
-        .groupBy(*_KEY)
-        .agg(
-            F.expr("count(*) AS responses"),
-            F.expr("count_if(has_failed) AS failures"),
-            F.expr("sum(size) AS total_bytes"),
-            F.expr("count_if(is_late) AS late"),
-        )
-    )
+    return _totals(_first_deliveries(responses))
 
 
 def monitor_fetch_health(
     responses: DataFrame, table_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table in ``table_dir`` up to date from a stream of responses.
+    """Keep the ``hourly_health`` of a stream of responses up to date in ``table_dir``.
+
+    Each batch writes one folder, once. It holds what the batch adds to the hours that it touches,
+    and now and then the whole table, after which older folders are no longer read. The stream's
+    checkpoint lies in the table's folder, so a restart goes on where the table stands.
 
-    Each batch writes one folder, once. It holds the new totals of just the hours that the batch
-    changed, and now and then the whole table, after which older folders are no longer read. The
-    stream's checkpoint lies in the table's folder, so a restart goes on where the table stands.
+    Responses land days late and must still count, so there is no watermark. The state holds a few
+    numbers for every response, in RocksDB whatever the session's default is.
     """
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        spark, figures = changed.sparkSession, changed
+    def store(first_deliveries: DataFrame, batch_id: int) -> None:
+        spark, added = first_deliveries.sparkSession, first_deliveries
         if batch_id > 0 and _holds_whole_table(batch_id):
-            before = read_fetch_health(spark, table_dir).selectExpr("*", "0 AS batch")
-            figures = _current(before.unionByName(changed.selectExpr("*", "1 AS batch")))
-        if not publish_once(spark, f"{table_dir}/batch={batch_id}", figures.write.parquet):
+            added = added.unionByName(read_fetch_health(spark, table_dir))
+        if not publish_once(spark, f"{table_dir}/batch={batch_id}", _totals(added).write.parquet):
             # A replayed batch must still be computed, or its state would not be saved.
-            changed.write.format("noop").mode("append").save()
+            first_deliveries.write.format("noop").mode("append").save()
 
-    writer = hourly_health(responses).writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, f"{table_dir}/_checkpoint", every)
+    writer = _first_deliveries(responses).writeStream.outputMode("update").foreachBatch(store)
+    with settings_applied(responses.sparkSession, _STATE_ON_DISK):
+        return start(writer, f"{table_dir}/_checkpoint", every)
 
 
 def read_fetch_health(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current figures: for each site and hour, those of the last batch that changed them."""
+    """The current figures: the last whole table and what the batches since have added."""
     batches = partition_numbers(spark, table_dir, "batch")
     first = max(filter(_holds_whole_table, batches), default=0)
     folders = [f"{table_dir}/batch={batch}" for batch in batches if batch >= first]
-    reader = spark.read.schema(_STORED_SCHEMA)
-    if folders:
-        reader = reader.option("basePath", table_dir)
-    return _current(reader.parquet(*folders))
+    return _totals(spark.read.schema(_STORED_SCHEMA).parquet(*folders))
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream deduplicates only after its shuffle, which would send all copies to one task."""
-    for batch in batches:
-        _, first_rows = np.unique(batch["response_id"], return_index=True)
-        yield batch.take(first_rows)
+def _first_deliveries(responses: DataFrame) -> DataFrame:
+    """What each response adds to its hour; in a stream, only in the batch that first brings it.
 
+    Unlike ``dropDuplicates``, an aggregate merges a response's copies before they are shuffled.
+    The time is that of the batch, and a replayed batch gets the same.
+    """
+    facts = responses.selectExpr(
+        "response_id",
+        "site",
+        # ``date_trunc`` would go through the session's time zone and its daylight-saving gaps.
+        "make_timestamp_ntz(year(fetched_at), month(fetched_at), day(fetched_at),"
+        " hour(fetched_at), 0, 0) AS hour_start",
+        "1L AS responses",
+        "bigint(http_status IS DISTINCT FROM 200) AS failures",
+        "coalesce(octet_length(body), 0L) + coalesce(octet_length(content), 0L) AS total_bytes",
+        "bigint(landed_at > fetched_at + INTERVAL 1 HOUR) AS late",
+    )
+    delivered = facts.withColumn("batch_time", F.current_timestamp()).groupBy(*facts.columns)
+    judged = delivered.agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+    return judged.where("is_first").select(*_KEY, *_FIGURES)
 
-def _holds_whole_table(batch_id: int) -> bool:
-    return batch_id % _BATCHES_PER_SNAPSHOT == 0
 
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
-def _current(versions: DataFrame) -> DataFrame:
-    return keep_latest(versions, _KEY, ["batch"]).drop("batch")
+
+def _holds_whole_table(batch_id: int) -> bool:
+    return batch_id % _BATCHES_PER_SNAPSHOT == 0

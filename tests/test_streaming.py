@@ -53,6 +53,19 @@ def test_fetch_health_counts_each_response_once_across_stops(spark, tmp_path, ar
     assert_rows(run(), [("Shop", at(0), 3, 1, 5, 2), *untouched])
 
 
+def test_fetch_health_needs_no_python_and_no_heap_state_in_a_plain_session(
+    spark, tmp_path, arrive, capsys
+):
+    arrive(*[Tables().crawl("flyer").land("page", "/a")] * 50)
+    stream = stream_responses(spark.newSession(), f"{tmp_path}/arrivals")
+    query = fetch_health.monitor_fetch_health(stream, f"{tmp_path}/table")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Arrow" not in plan and "Python" not in plan
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
 def test_hours_do_not_depend_on_the_session_time_zone(spark, tmp_path):
     tables = Tables()
     skipped_by_daylight_saving = datetime(2025, 3, 9, 2, 30)
