@@ -19,6 +19,7 @@ from shelfspark.session import build_session
 from shelfspark.sources import landing, rule_files
 from shelfspark.sources.csv_export import write_csv
 from shelfspark.sources.product_table import JdbcTable, ParquetTable, ProductTable
+from shelfspark.sources.tables import read_table
 from shelfspark.storage import checkpoint
 from shelfspark.streaming.arrivals import stream_responses
 from shelfspark.streaming.fetch_health import monitor_fetch_health
@@ -55,11 +56,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send every new crawl through its layout's job to its sink; resumes after a stop."""
     rules = rule_files.load_saved_rules(spark, args.rules) if args.rules else None
-    log = run_all.run_all_sources(spark, args.input, args.output, args.layouts, rules)
+    run = run_all.Run(spark, args.input, args.output, rules, args.adopt)
+    log = run.process_new_crawls(args.layouts, args.crawls_per_batch)
     totals = [F.count("*").alias("crawls"), F.sum("rows_written").alias("rows_written")]
     log.groupBy("layout", "sink").agg(*totals).orderBy("layout").show()
 
 
+def _redo(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Process again the crawls whose pages were refetched, and replace their rows in the sinks."""
+    rules = rule_files.load_saved_rules(spark, args.rules) if args.rules else None
+    report = run_all.Run(spark, args.input, args.output, rules, args.adopt).redo_refetched_crawls()
+    totals = (F.sum(name).alias(name) for name in ("refetched", "rows_before", "rows_after"))
+    report.where("redone").groupBy("sink").agg(F.count("*").alias("crawls"), *totals).show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query. Shows its first rows, or writes them all to OUTPUT/result."""
     query = all_queries()[args.name]
@@ -81,7 +91,7 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one layout's listings in tracked categories to the product table."""
     rows = listings.rows_to_load(_LISTING_JOBS[args.layout](spark, args.input))
-    _product_table(args).append(rows, listings.LISTING_ORDER)
+    _product_table(args).append(rows, listings.LISTING_ORDER, args.batch)
 
 
 def _import_rules(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,10 +108,17 @@ def _import_rules(spark: SparkSession, args: argparse.Namespace) -> None:
 def _adopt_rules(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the brand rules that runs have learned to a rule table, as its next version."""
     rules = rule_files.load_saved_rules(spark, args.rules)
-    extended = dictionaries.adopt_learned_rules(rules, spark.read.parquet(args.learned))
+    learned, crawls = spark.read.parquet(args.learned), read_table(spark, args.input, "crawls")
+    extended = dictionaries.with_adopted(rules, dictionaries.rules_to_adopt(rules, learned, crawls))
     print("saved version", rule_files.save_rules(extended, args.rules))
 
 
+def _export_rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the latest version of a rule table as a JSON settings file that can be edited."""
+    rules = rule_files.load_saved_rules(spark, args.rules)
+    print("written to", rule_files.export_rules(rules, args.output))
+
+
 def _unpack_flyers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the flyers in an archive as PDF files."""
     print(flyers.unpack_flyers(spark.read.parquet(args.archive), args.output), "files written")
@@ -141,7 +158,10 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "input", "output")
     run.add_argument("--layouts", nargs="+", choices=[layout.name for layout in LAYOUTS])
-    run.add_argument("--rules", help="use the latest version in this folder, not keyword_rules")
+    run.add_argument("--crawls-per-batch", type=int, default=run_all.CRAWLS_PER_BATCH)
+    for running in (run, command("redo", _redo, "input", "output")):
+        running.add_argument("--rules", help="use the latest version here, not keyword_rules")
+        running.add_argument("--adopt", action="store_true", help="add what earlier runs learned")
 
     query = command("query", _query, "input")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
@@ -150,11 +170,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("scan", _scan, "landing", "output")
     command("import-rules", _import_rules, "settings", "rules")
-    command("adopt-rules", _adopt_rules, "learned", "rules")
+    command("adopt-rules", _adopt_rules, "input", "learned", "rules")
+    command("export-rules", _export_rules, "rules", "output")
     command("unpack-flyers", _unpack_flyers, "archive", "output")
 
     load = command("load", _load, "input")
     load.add_argument("--layout", choices=list(_LISTING_JOBS), default=PROMOS.name)
+    load.add_argument("--batch", type=int, help="a number under which the load is stored only once")
     watch = command("watch", _watch, "arrivals", "output")
     ingest = command("ingest", _ingest, "arrivals", "input", "checkpoint")
 

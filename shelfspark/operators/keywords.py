@@ -107,7 +107,7 @@ def first_match(
     """
     ordered = _rules_in_order(rules, max_broadcast_rules)
     if ordered is None:
-        return _match_by_join(df, texts, rules, output)
+        return first_match_in_scope(df, texts, rules, output, scope=())
     if len(ordered) <= max_inline_rules:
         match = _match_by_case(texts, ordered)
     else:
@@ -115,6 +115,17 @@ def first_match(
     return df.withColumn(output, computed_once(match))
 
 
+def first_match_in_scope(
+    df: DataFrame, texts: Sequence[str], rules: DataFrame, output: str, scope: Sequence[str]
+) -> DataFrame:
+    """``first_match`` by a join, where each ``scope``, such as a site, has rules of its own."""
+    rows, key = df.withColumn("_subject", F.array(*texts)), [*scope, "_subject"]
+    hits = join_on_substring(rows.select(*key).distinct(), F.col("_subject"), rules, scope)
+    first = F.min_by(F.struct(*_MATCH_FIELDS), "priority").alias(output)
+    winners = broadcast_if_small(hits.groupBy(*key).agg(first))
+    return rows.join(winners, key, "left").drop("_subject")
+
+
 def join_on_substring(
     df: DataFrame, texts: Column, keywords: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -202,11 +213,3 @@ def _match_by_automaton(spark: SparkSession, texts: Sequence[str], rules: Sequen
         return result_by_rank.take(best)
 
     return F.arrow_udf(match_keywords, _MATCH_TYPE)(*map(F.make_valid_utf8, texts))
-
-
-def _match_by_join(df: DataFrame, texts: Sequence[str], rules: DataFrame, output: str) -> DataFrame:
-    rows = df.withColumn("_subject", F.array(*texts))
-    hits = join_on_substring(rows.select("_subject").distinct(), F.col("_subject"), rules)
-    first = F.min_by(F.struct(*_MATCH_FIELDS), "priority").alias(output)
-    winners = broadcast_if_small(hits.groupBy("_subject").agg(first))
-    return rows.join(winners, "_subject", "left").drop("_subject")

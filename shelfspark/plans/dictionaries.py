@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.keywords import ruleset
-from shelfspark.operators.learning import learn_brand_rules
+from shelfspark.operators.hot_groups import join_by_unique_key
+from shelfspark.operators.keyed import dedup_first_seen
+from shelfspark.operators.keywords import first_match, join_on_substring, ruleset
 from shelfspark.operators.ordered import number_rows, ordered_groups
 from shelfspark.operators.shape import union_all
-from shelfspark.schemas import BRAND_RULES, KEYWORD_HEADERS, RULESETS
+from shelfspark.schemas import BRAND_RULES, KEYWORD_HEADERS, KEYWORD_RULES, RULESETS
 from shelfspark.sources.csv_export import write_csv
+from shelfspark.storage import checkpoint
 
 
 def rules_in_files(files: DataFrame) -> DataFrame:
@@ -58,15 +62,39 @@ def list_keywords(rules: DataFrame) -> DataFrame:
     return numbered.select("line_no", "ruleset", "keyword")
 
 
-def adopt_learned_rules(rules: DataFrame, learned: DataFrame) -> DataFrame:
-    """``rules`` followed by what crawls have ``learned``, earlier crawls first.
+def adoptable_rules(rules: DataFrame, learned: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``learned`` keywords as brand rules to follow ``rules``, with ``rule_no`` and ``order``.
 
-    Crawls learn independently. A keyword is left out if one that comes before it already covers it.
+    Crawls and sites learn independently. A keyword is left out if it equals or contains one of
+    ``rules``, or one that comes earlier in ``order``. That takes joins, but no pass in order.
     """
-    proposed = learned.selectExpr("crawl_id", "priority AS place", "keyword", "value")
     known = ruleset(rules, BRAND_RULES)
-    order = ["crawl_id", "place"]
-    return rules.unionByName(learn_brand_rules(proposed, "keyword", "value", known, [], order))
+    proposed = learned.select("keyword", F.struct(*order).alias("place"))
+    distinct = dedup_first_seen(proposed, ["keyword"], ["place"])
+    unknown = first_match(distinct, ["keyword"], known, "rule").where("rule IS NULL")
+    new = checkpoint(unknown.selectExpr("keyword AS brand", "place"))
+    inside = join_on_substring(new, F.array("brand"), new.toDF("keyword", "since"))
+    adopted = new.join(inside.where("since < place"), "brand", "left_anti")
+    last_priority = known.agg(F.expr("coalesce(max(priority), 0)")).first()[0]
+    return number_rows(adopted, [], ["place"], "rule_no").selectExpr(
+        "rule_no",
+        "place.*",
+        f"'{BRAND_RULES}' AS ruleset",
+        f"{last_priority} + rule_no AS priority",
+        *(f"brand AS {name}" for name in ("keyword", "value", "manufacturer")),
+    )
+
+
+def rules_to_adopt(rules: DataFrame, learned: DataFrame, crawls: DataFrame) -> DataFrame:
+    """``adoptable_rules`` for what crawls have ``learned``, those that started earlier first."""
+    dated = join_by_unique_key(learned, crawls.select("crawl_id", "started_at"), ["crawl_id"])
+    order = ["started_at", "crawl_id", "learned_no"]
+    return adoptable_rules(rules, dated.withColumnRenamed("priority", "learned_no"), order)
+
+
+def with_adopted(rules: DataFrame, adopted: DataFrame) -> DataFrame:
+    """The rule table with the ``adopted`` rules added."""
+    return rules.unionByName(adopted.select(*KEYWORD_RULES.names))
 
 
 def rule_file_changes(files: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The entry point: every crawl through its layout's job to its sink, resumable after a stop.
 
-A run claims the crawls that no earlier run has claimed as a numbered batch, and gives the batch a
+A run claims the crawls that no earlier run has claimed in numbered batches, and gives each batch a
 sub-folder ``batch=N`` in each of these::
 
     claimed_crawls   Parquet   the crawls of the batch
     rules_used       Parquet   the rules that it began with, and keeps if it is restarted
-    catalogs         CSV       the four manufacturer layouts
-    listings         CSV       grid and marketplace crawls
+    responses_seen   Parquet   the response that was each request's page at the time
+    pages            Parquet   those pages, parsed, so that a restart parses none again
+    catalogs         CSV       the four manufacturer layouts, in a folder per site
+    listings         CSV       grid and marketplace crawls, in a folder per site
     products         Parquet   the product table, from promotion crawls
     flyers           Parquet   the flyer archive with its manifest
     learned_rules    Parquet   the brand rules that grid crawls learned
@@ -14,259 +16,161 @@ sub-folder ``batch=N`` in each of these::
     run_log          Parquet   for each crawl, the rows found in its sink afterwards
 
 Each sub-folder appears whole or not at all, the run log's last. A restart skips the batches that
-are in the run log and, of an unfinished batch, the outputs that are there. A crawl is processed
-once, with what has landed by then, so run this after its frontier has been fetched.
+are in the run log and, of an unfinished batch, the outputs that are there.
+
+A crawl is processed with what has landed by then. If its pages are refetched, a redo claims it
+again. Its rows then move to the new batch: the earlier batch's outputs are replaced by copies
+without them, and the old copies are set aside under ``_replaced``, which readers skip.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
-from threading import Lock
+from itertools import pairwise
+from math import ceil
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.operators.shape import union_all
-from shelfspark.plans import catalogs, flyers, frontier, listings
-from shelfspark.plans.brands import brand_directory
-from shelfspark.plans.layouts import FLYER, GRID, LAYOUTS, MARKETPLACE, PROMOS, Layout
-from shelfspark.plans.pages import seed_requests, store_pages
-from shelfspark.plans.paging import follow_pages
-from shelfspark.schemas import (
-    CATALOG,
-    CATALOG_HEADERS,
-    CRAWLS,
-    KEYWORD_RULES,
-    LISTING,
-    LISTING_HEADERS,
-)
-from shelfspark.sources.csv_export import read_csv, write_csv
-from shelfspark.sources.product_table import ParquetTable
+from shelfspark.plans.batches import CLAIMS, LEARNED, RULES, RUN_LOG, SEEN, Batch, finish, page_ids
+from shelfspark.plans.dictionaries import rules_to_adopt, with_adopted
+from shelfspark.schemas import CRAWLS
 from shelfspark.sources.tables import check_tables, read_table
-from shelfspark.storage import checkpoint, exists, partition_numbers, publish_once
-
-logger = logging.getLogger(__name__)
+from shelfspark.storage import checkpoint, partition_numbers
 
 INPUT_TABLES = ["crawls", "crawl_categories", "responses", "keyword_rules"]
 RUN_LOG_SCHEMA = "crawl_id BIGINT, site STRING, layout STRING, sink STRING, rows_written BIGINT"
 
-_CLAIMS = "claimed_crawls"
-_RULES = "rules_used"
-_RUN_LOG = "run_log"
-_MAX_BROADCAST_CRAWLS = 5_000_000
+# The most work that a stop can undo.
+CRAWLS_PER_BATCH = 5_000_000
 
+_REDO_CLAIM = "crawl_id BIGINT, refetched BIGINT, rows_before BIGINT, earlier_batch INT"
 
-def run_all_sources(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    layouts: Sequence[str] | None = None,
-    rules: DataFrame | None = None,
-) -> DataFrame:
-    """Finish any batch that was stopped, process the new crawls, and return the run log.
 
-    Args:
+@dataclass(frozen=True)
+class Run:
+    """The jobs of all layouts, from one input folder into one output folder.
+
+    Attributes:
         input_dir: the folder with ``INPUT_TABLES``, which are checked against their schemas.
         output_dir: the folder described above. Only one run may use it at a time.
-        layouts: the layouts to take new crawls of and to return the log for; by default all. A
-            crawl whose layout has no job is logged without a sink.
         rules: a rule table to use instead of ``keyword_rules``.
+        adopt: whether each batch also uses the brand rules that earlier batches have learned.
+        responses: the responses to use instead of the table's.
     """
-    is_wanted = F.lit(True) if layouts is None else F.col("layout").isin(*layouts)
-    check_tables(spark, input_dir, INPUT_TABLES)
-
-    numbers = partition_numbers(spark, f"{output_dir}/{_CLAIMS}", "batch")
-    batches = [_Batch(spark, input_dir, output_dir, number) for number in numbers]
-    claimed = spark.read.schema(CRAWLS).parquet(*(batch.folder(_CLAIMS) for batch in batches))
-    new = read_table(spark, input_dir, "crawls").where(is_wanted).join(claimed, "crawl_id", "anti")
-    if not new.isEmpty():
-        batches.append(_Batch(spark, input_dir, output_dir, max(numbers, default=0) + 1))
-        batches[-1].publish(_CLAIMS, new.write.parquet)
-
-    for batch in batches:
-        if not batch.has(_RUN_LOG):
-            in_force = batch.table("keyword_rules") if rules is None else rules
-            batch.publish(_RULES, in_force.write.parquet)
-            _finish(batch)
-    logs = (batch.folder(_RUN_LOG) for batch in batches)
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(*logs).where(is_wanted)
-
 
-@dataclass(frozen=True)
-class _Batch:
     spark: SparkSession
     input_dir: str
     output_dir: str
-    number: int
-
-    def table(self, name: str) -> DataFrame:
+    rules: DataFrame | None = None
+    adopt: bool = False
+    responses: DataFrame | None = None
+
+    def process_new_crawls(
+        self, layouts: Sequence[str] | None = None, crawls_per_batch: int = CRAWLS_PER_BATCH
+    ) -> DataFrame:
+        """Finish any batch that was stopped, process the new crawls, and return the run log.
+
+        ``layouts`` are those to take new crawls of and to return the log for; by default all. A
+        crawl whose layout has no job is logged without a sink.
+        """
+        is_wanted = F.lit(True) if layouts is None else F.col("layout").isin(*layouts)
+        self._resume()
+        claimed = self._read(CLAIMS, CRAWLS)
+        new = self._table("crawls").where(is_wanted).join(claimed, "crawl_id", "left_anti")
+        for part in _by_id_ranges(new, crawls_per_batch):
+            self._process(part)
+        return self._read(RUN_LOG, RUN_LOG_SCHEMA).where(is_wanted)
+
+    def redo_refetched_crawls(self) -> DataFrame:
+        """Process again just the crawls that have a request whose page is another response now.
+
+        Returns:
+            Every processed crawl with its ``sink``, its ``refetched`` requests, whether it was
+            ``redone``, and the rows in its sink before and after. A repeat redoes nothing.
+        """
+        finished = self._resume()
+        pages_now = page_ids(self._responses())
+        refetched = (
+            pages_now.join(self._read(SEEN, pages_now.schema), pages_now.columns, "left_anti")
+            .groupBy("crawl_id")
+            .agg(F.count("*").alias("refetched"))
+        )
+        logged = self._read(RUN_LOG, RUN_LOG_SCHEMA).selectExpr(
+            "crawl_id",
+            "rows_written AS rows_before",
+            "int(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]+$')) AS earlier_batch",
+        )
+        changed = self._table("crawls").join(refetched, "crawl_id")
+        again = checkpoint(changed.join(logged, "crawl_id"))
+        if not again.isEmpty():
+            finished.append(self._process(again))
+
+        redone = self._read(CLAIMS, _REDO_CLAIM, finished).where("refetched IS NOT NULL")
+        totals = redone.groupBy("crawl_id").agg(
+            F.expr("sum(refetched) AS refetched"),
+            F.expr("min_by(rows_before, earlier_batch) AS rows_before"),
+        )
+        return self._read(RUN_LOG, RUN_LOG_SCHEMA).join(totals, "crawl_id", "left").selectExpr(
+            "crawl_id",
+            "sink",
+            "coalesce(refetched, 0) AS refetched",
+            "refetched IS NOT NULL AS redone",
+            "coalesce(rows_before, rows_written) AS rows_before",
+            "rows_written AS rows_after",
+        )
+
+    def _resume(self) -> list[Batch]:
+        """Finish the stopped batches; the last first, as it may be replacing an earlier log."""
+        check_tables(self.spark, self.input_dir, INPUT_TABLES)
+        return [self._finish(each) for each in reversed(self._batches()) if not each.has(RUN_LOG)]
+
+    def _process(self, crawls: DataFrame) -> Batch:
+        number = max((batch.number for batch in self._batches()), default=0) + 1
+        batch = Batch(self.spark, self.output_dir, number)
+        batch.publish(CLAIMS, crawls.write.parquet)
+        return self._finish(batch)
+
+    def _finish(self, batch: Batch) -> Batch:
+        batch.publish(RULES, lambda folder: self._rules_in_force().write.parquet(folder))
+        earlier = self._read(CLAIMS, _REDO_CLAIM, [batch]).agg(F.collect_set("earlier_batch"))
+        replaced = [Batch(self.spark, self.output_dir, number) for number in earlier.first()[0]]
+        finish(batch, self._table("crawl_categories"), self._responses(), replaced)
+        return batch
+
+    def _rules_in_force(self) -> DataFrame:
+        rules = self._table("keyword_rules") if self.rules is None else self.rules
+        if not self.adopt:
+            return rules
+        learned = self._read(LEARNED, "crawl_id BIGINT, priority BIGINT, keyword STRING")
+        return with_adopted(rules, rules_to_adopt(rules, learned, self._table("crawls")))
+
+    def _batches(self) -> list[Batch]:
+        numbers = partition_numbers(self.spark, f"{self.output_dir}/{CLAIMS}", "batch")
+        return [Batch(self.spark, self.output_dir, number) for number in numbers]
+
+    def _read(
+        self, output: str, schema: StructType | str, batches: Sequence[Batch] | None = None
+    ) -> DataFrame:
+        batches = self._batches() if batches is None else batches
+        folders = (batch.folder(output) for batch in batches if batch.has(output))
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _responses(self) -> DataFrame:
+        return self._table("responses") if self.responses is None else self.responses
+
+    def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.input_dir, name)
 
-    def folder(self, output: str) -> str:
-        return f"{self.output_dir}/{output}/batch={self.number}"
-
-    def has(self, output: str) -> bool:
-        return exists(self.spark, self.folder(output))
-
-    def publish(self, output: str, write: Callable[[str], None]) -> None:
-        if publish_once(self.spark, self.folder(output), write):
-            logger.info("wrote %s", self.folder(output))
-
-
-@dataclass(frozen=True)
-class _Shared:
-    """What several outputs are made from."""
-
-    crawls: DataFrame
-    seeds: DataFrame
-    responses: DataFrame
-    pages: DataFrame
-    rules: DataFrame
-    brands: Callable[[], DataFrame]
-    chains: Callable[[], DataFrame]
-    grid_listings: Callable[[], DataFrame]
-
-
-@dataclass(frozen=True)
-class _Output:
-    """One folder of a batch. A sink also has a way to read the crawl of each row that it holds."""
-
-    name: str
-    layouts: Sequence[Layout]
-    write: Callable[[_Batch, str, _Shared], None]
-    sink: str | None = None
-    read: Callable[[SparkSession, str], DataFrame] | None = None
-
-
-def _finish(batch: _Batch) -> None:
-    crawls = batch.spark.read.schema(CRAWLS).parquet(batch.folder(_CLAIMS))
-    extent = crawls.selectExpr(
-        "count(*) AS crawls",
-        "min(crawl_id) AS first_id",
-        "max(crawl_id) AS last_id",
-        *(f"bool_or(layout = '{layout.name}') AS {layout.name}" for layout in LAYOUTS),
-    ).first()
-    outputs = [each for each in _OUTPUTS if any(extent[layout.name] for layout in each.layouts)]
-    if unwritten := [output for output in outputs if not batch.has(output.name)]:
-        responses = _responses_of(crawls, extent, batch.table("responses"))
-        _write_outputs(batch, unwritten, crawls, responses)
-    log = _run_log(batch, crawls, [output for output in outputs if output.sink])
-    batch.publish(_RUN_LOG, log.write.parquet)
-
-
-def _responses_of(crawls: DataFrame, extent: Row, responses: DataFrame) -> DataFrame:
-    """Leave out other batches' responses as far as that takes no shuffle; the rest do no harm."""
-    in_range = responses.where(F.col("crawl_id").between(extent.first_id, extent.last_id))
-    if extent.crawls > _MAX_BROADCAST_CRAWLS:
-        return in_range
-    return in_range.join(F.broadcast(crawls.select("crawl_id")), "crawl_id", "left_semi")
-
-
-def _write_outputs(
-    batch: _Batch, outputs: Sequence[_Output], crawls: DataFrame, responses: DataFrame
-) -> None:
-    """Parse once, then write side by side, so that a small job does not leave the cluster idle."""
-    pages = store_pages(responses, [kind for layout in LAYOUTS for kind in layout.kinds])
-    seeds = seed_requests(crawls, batch.table("crawl_categories"))
-    rules = batch.spark.read.schema(KEYWORD_RULES).parquet(batch.folder(_RULES))
-    brands = _on_demand(lambda: brand_directory(crawls, pages))
-    chains = _on_demand(lambda: follow_pages(seeds, pages))
-    grid_listings = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
-    shared = _Shared(crawls, seeds, responses, pages, rules, brands, chains, grid_listings)
-
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        writers = [(inheritable_thread_target(batch.spark)(o.write), o.name) for o in outputs]
-        for writing in [pool.submit(write, batch, name, shared) for write, name in writers]:
-            writing.result()
-
-
-def _on_demand(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """A checkpoint that is made when the first thread asks for it, and never if none does."""
-    lock = Lock()
-    made_once = cache(lambda: checkpoint(build()))
-
-    def get() -> DataFrame:
-        with lock:
-            return made_once()
-
-    return get
-
-
-def _run_log(batch: _Batch, crawls: DataFrame, sinks: Sequence[_Output]) -> DataFrame:
-    """Counts come from reading the sinks back, so they hold whichever run wrote them."""
-    sink_of = F.lit(None).cast("string")
-    held = [crawls.selectExpr("crawl_id", "0 AS rows")]
-    for output in sinks:
-        is_routed_here = F.col("layout").isin([layout.name for layout in output.layouts])
-        sink_of = F.when(is_routed_here, output.sink).otherwise(sink_of)
-        rows = output.read(batch.spark, batch.folder(output.name))
-        held.append(rows.selectExpr("crawl_id", "1 AS rows"))
-    counts = union_all(held).groupBy("crawl_id").agg(F.sum("rows").alias("rows_written"))
-    routed = crawls.select("crawl_id", "site", "layout", sink_of.alias("sink"))
-    return routed.join(counts, "crawl_id")
-
-
-def _write_catalogs(batch: _Batch, name: str, shared: _Shared) -> None:
-    rows = catalogs.combined_catalog(shared.brands(), shared.seeds, shared.pages, shared.rules)
-    export = rows.orderBy("source_no", *catalogs.CATALOG_ORDER).select(*CATALOG.names, "crawl_id")
-    batch.publish(name, lambda folder: write_csv(export, folder, CATALOG_HEADERS))
-
-
-def _write_listings(batch: _Batch, name: str, shared: _Shared) -> None:
-    market = listings.listings_from_marketplace(shared.chains(), shared.pages, shared.rules)
-    # Sorting reads its input twice, once to choose the ranges.
-    rows = union_all([checkpoint(market), shared.grid_listings()])
-    export = rows.orderBy(*listings.LISTING_ORDER).select(*LISTING.names, "crawl_id")
-    batch.publish(name, lambda folder: write_csv(export, folder, LISTING_HEADERS))
-
-
-def _write_products(batch: _Batch, name: str, shared: _Shared) -> None:
-    promos = listings.listings_from_promos(shared.seeds, shared.pages, shared.rules)
-    table = ParquetTable(f"{batch.output_dir}/{name}", lineage=("crawl_id",))
-    table.append(listings.rows_to_load(promos), listings.LISTING_ORDER, batch.number)
-
-
-def _write_flyers(batch: _Batch, name: str, shared: _Shared) -> None:
-    archive = flyers.collect_flyers(shared.crawls, shared.pages, shared.responses)
-    batch.publish(name, archive.write.parquet)
-
-
-def _write_learned_rules(batch: _Batch, name: str, shared: _Shared) -> None:
-    learned = listings.rules_learned_by_crawls(shared.grid_listings(), shared.rules)
-    batch.publish(name, learned.write.parquet)
-
-
-def _write_quarantine(batch: _Batch, name: str, shared: _Shared) -> None:
-    chains, brands = shared.chains(), shared.brands()
-    needed = frontier.needed_requests(shared.crawls, shared.seeds, chains, brands, shared.pages)
-    batch.publish(name, frontier.crawl_problems(needed, shared.pages).write.parquet)
-
-
-def _export_reader(columns: StructType) -> Callable[[SparkSession, str], DataFrame]:
-    schema = StructType([*columns, CRAWLS["crawl_id"]])
-    return lambda spark, folder: read_csv(spark, folder, schema)
-
-
-def _read_products(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("crawl_id BIGINT").parquet(folder)
-
-
-def _read_flyer_files(spark: SparkSession, folder: str) -> DataFrame:
-    manifest = spark.read.schema("crawl_id BIGINT, sha256 STRING").parquet(folder)
-    return manifest.where("sha256 IS NOT NULL")
-
 
-_OUTPUTS = [
-    _Output("catalogs", catalogs.CATALOG_LAYOUTS, _write_catalogs, "csv", _export_reader(CATALOG)),
-    _Output("listings", [GRID, MARKETPLACE], _write_listings, "csv", _export_reader(LISTING)),
-    _Output("products", [PROMOS], _write_products, "table", _read_products),
-    _Output("flyers", [FLYER], _write_flyers, "file", _read_flyer_files),
-    _Output("learned_rules", [GRID], _write_learned_rules),
-    _Output("quarantine", LAYOUTS, _write_quarantine),
-]
+def _by_id_ranges(crawls: DataFrame, size: int) -> list[DataFrame]:
+    """Parts of about ``size`` crawls. A range of ids lets a batch skip other batches' responses."""
+    parts = ceil(crawls.count() / size)
+    if parts < 2:
+        return [crawls] * parts
+    shares = [part / parts for part in range(1, parts + 1)]
+    first, ends = crawls.agg(F.min("crawl_id"), F.percentile_approx("crawl_id", shares)).first()
+    ranges = pairwise([first - 1, *sorted(set(ends))])
+    return [crawls.where(F.col("crawl_id").between(low + 1, high)) for low, high in ranges]

@@ -152,7 +152,7 @@ def resolve_brand_with_hint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand rules that each grid retailer's cards teach, in the order they were seen."""
-    return rules_learned_from_cards(spark, data_dir, scope=["site"])
+    return rules_learned_from_cards(spark, data_dir)
 
 
 PROMO_LOAD_ROWS_SQL = f"""

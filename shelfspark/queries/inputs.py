@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +30,9 @@ def read_ruleset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return ruleset(read_table(spark, data_dir, "keyword_rules"), name)
 
 
-def rules_learned_from_cards(spark: SparkSession, data_dir: str, scope: Sequence[str]) -> DataFrame:
-    """The brand rules that the categorised grid cards teach within ``scope``."""
+def rules_learned_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand rules that each site's categorised grid cards teach."""
     rules = read_table(spark, data_dir, "keyword_rules")
     cards = read_cards(spark, data_dir, "site", "seen_at", "title", "site_brand", layout=GRID)
     tracked, known = tracked_grid_cards(cards, rules), ruleset(rules, BRAND_RULES)
-    return learn_brand_rules(tracked, "title", "site_brand", known, scope, CARD_ORDER)
+    return learn_brand_rules(tracked, "title", "site_brand", known, ["site"], CARD_ORDER)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import keyed
-from shelfspark.plans import brands, catalogs, flyers, layouts, listings, run_all
+from shelfspark.plans import brands, catalogs, exports, flyers, layouts, listings, run_all
 from shelfspark.plans.page_kinds import PageKind
 from shelfspark.plans.pages import items_on, store_pages
 from shelfspark.plans.paging import follow_pages
@@ -26,7 +26,17 @@ def run_all_sources(
 ) -> DataFrame:
     """Send every crawl through its layout's job to its sink, and return the run log."""
     folder = output_dir or scratch_folder(spark, "all-sources")
-    return run_all.run_all_sources(spark, data_dir, folder, layouts)
+    return run_all.Run(spark, data_dir, folder).process_new_crawls(layouts)
+
+
+def export_per_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace each source's CSV export in ``exports`` by its newest crawl; return their records."""
+    folder = f"{output_dir or scratch_folder(spark, 'exports')}/exports"
+    tables = (read_table(spark, data_dir, name) for name in run_all.INPUT_TABLES)
+    exports.export_newest_crawls(*tables, folder)
+    return exports.read_exports(spark, folder)
 
 
 def brand_directory(spark: SparkSession, data_dir: str) -> DataFrame:

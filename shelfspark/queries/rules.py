@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.plans import dictionaries, rule_audit
+from shelfspark.plans import brand_loop, dictionaries, rule_audit
+from shelfspark.plans.layouts import GRID
+from shelfspark.plans.pages import store_pages
+from shelfspark.queries.crawling import seed_requests
 from shelfspark.queries.inputs import read_cards, rules_learned_from_cards
 from shelfspark.sources import rule_files
 from shelfspark.sources.tables import read_table
@@ -43,13 +46,49 @@ def list_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the rules in force and those that all grid cards teach as a new version; return it."""
-    learned = rules_learned_from_cards(spark, data_dir, scope=[])
+    """Save the rules in force and those that the grid cards teach as a new version; return it.
+
+    Each site learns for itself, and their rules are adopted in the order of the sites' names.
+    """
+    rules = read_table(spark, data_dir, "keyword_rules")
+    proposed = rules_learned_from_cards(spark, data_dir).withColumnRenamed("priority", "learned_no")
+    adopted = dictionaries.adoptable_rules(rules, proposed, ["site", "learned_no"])
     folder = output_dir or scratch_folder(spark, "rule-versions")
-    rule_files.save_rules(read_table(spark, data_dir, "keyword_rules").unionByName(learned), folder)
+    rule_files.save_rules(dictionaries.with_adopted(rules, adopted), folder)
     return rule_files.load_saved_rules(spark, folder)
 
 
+def adopt_learned_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the dictionary with the brands that grid crawls learn, and count each one's use.
+
+    The counts are the rows of each retailer job that get their brand from the rule when all crawls
+    are run again with the saved dictionary.
+    """
+    crawls, rules = (read_table(spark, data_dir, name) for name in ("crawls", "keyword_rules"))
+    pages = store_pages(read_table(spark, data_dir, "responses"), brand_loop.RETAILER_KINDS)
+    folder = output_dir or scratch_folder(spark, "rule-versions")
+    return brand_loop.adopt_and_rerun(crawls, seed_requests(spark, data_dir), pages, rules, folder)
+
+
+def update_settings_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the brands that each site's grid crawls learn into its own settings file.
+
+    Writes ``settings`` and ``invalid_files``, and returns the rules that the saved files hold.
+    """
+    pages = store_pages(read_table(spark, data_dir, "responses"), GRID.kinds)
+    return brand_loop.update_settings_files(
+        read_table(spark, data_dir, "rule_files"),
+        read_table(spark, data_dir, "crawls"),
+        seed_requests(spark, data_dir),
+        pages,
+        output_dir or scratch_folder(spark, "settings"),
+    )
+
+
 RULE_COVERAGE_SQL = """
     WITH hits AS (
         SELECT ruleset, priority,

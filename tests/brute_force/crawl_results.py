@@ -75,6 +75,18 @@ def run_all_sources(data_dir):
         yield crawl.crawl_id, crawl.site, crawl.layout, *written
 
 
+def export_per_source(data_dir):
+    exported = ["brand_api", "tabbed", "collections", "brand_pages", "grid", "marketplace"]
+    in_order = sorted(_replays(data_dir, *exported), key=lambda c: (c.started_at, c.crawl_id))
+    for source, crawl in {(crawl.site, crawl.layout): crawl for crawl in in_order}.items():
+        for line_no, row in enumerate(crawl.rows, 1):
+            if crawl.layout in ("grid", "marketplace"):
+                fields = row[4], None, None, *row[5:12]
+            else:
+                fields = *row[2:5], None, *row[5:], None, None, None
+            yield *source, line_no, *(field or None for field in fields)
+
+
 def brand_directory(data_dir):
     return [(r.crawl_id, n, *b) for r in _replays(data_dir) for n, b in enumerate(r.brands, 1)]
 

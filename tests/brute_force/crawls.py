@@ -48,13 +48,13 @@ class _Missing:
 
 
 class Replay:
-    """A crawl's ``asked`` pages, ``brands``, chain ``steps`` and result ``rows``."""
+    """A crawl's ``asked`` pages, ``brands``, chain ``steps``, ``stated`` titles and ``rows``."""
 
     def __init__(self, data_dir, crawl, categories):
         vars(self).update(vars(crawl))
         self.data_dir = data_dir
         self.categories = sorted(categories, key=lambda category: category.category_no)
-        self.asked, self.brands, self.steps, self.rows = {}, [], [], []
+        self.asked, self.brands, self.steps, self.stated, self.rows = {}, [], [], [], []
         getattr(self, f"_run_{crawl.layout}", list)()
 
     def page(self, kind, url, form=""):
@@ -126,11 +126,12 @@ class Replay:
                 trail.append(onward)
 
     def _run_grid(self):
-        cards = self._cards_along_chains("grid_page", "/zh/", "{}?{}".format)
+        cards = list(self._cards_along_chains("grid_page", "/zh/", "{}?{}".format))
+        self.stated = [(card[0], "" if card[2] == "null" else card[2]) for _, _, card in cards]
         tracked = [each for each in cards if self._label("product2category", each[2][0])]
         brands = labels.brands_with_learning(
             rules(self.data_dir, "product2brand2manufacturer"),
-            [(card[0], "" if card[2] == "null" else card[2]) for _, _, card in tracked],
+            [each for each in self.stated if self._label("product2category", each[0])],
         )
         for (place, url, (title, price, _, spec)), (brand, maker, teaches) in zip(tracked, brands):
             category = self._label("product2category", title)
@@ -145,6 +146,7 @@ class Replay:
             for item_no, (title, promo, price) in self._ask("promo_page", url).good:
                 category = self._label("product2category", title)
                 brand, maker = labels.brand(brand_rules, title) if category else (None, None)
+                self.stated += [(title, None)] * bool(category)
                 number = labels.whole_number(price)
                 price = None if number is None else str(number)
                 listing = (category, maker, brand, *labels.name_and_spec(title), price, promo, url)

@@ -1,9 +1,10 @@
 """The rows of the queries about rules. Each public function is named after its query."""
 
 import json
+from collections import Counter
 from itertools import pairwise
 
-from tests.brute_force import labels
+from tests.brute_force import crawls, labels
 from tests.brute_force.tables import grouped, rules, table
 
 BRANDS = "product2brand2manufacturer"
@@ -78,6 +79,49 @@ def learn_brand_rules(data_dir):
     return [(site, *rule) for site, cards in by_site.items() for rule in _learned(data_dir, cards)]
 
 
+def _uncovered(proposals):
+    """The (keyword, ...) proposals whose keyword holds no earlier one."""
+    keywords = [each[0] for each in proposals]
+    return [p for n, p in enumerate(proposals) if not any(k in p[0] for k in keywords[:n])]
+
+
 def save_rules(data_dir):
     in_force = [tuple(vars(rule).values()) for rule in table(data_dir, "keyword_rules")]
-    return in_force + _learned(data_dir, table(data_dir, "product_cards"))
+    adopted = _uncovered([rule[3:] for rule in sorted(learn_brand_rules(data_dir))])
+    first = max((rule[1] for rule in in_force if rule[0] == BRANDS), default=0) + 1
+    return in_force + [(BRANDS, number, *rule) for number, rule in enumerate(adopted, first)]
+
+
+def _crawls_in_order(data_dir, layout):
+    own = (crawl for crawl in crawls.replays(data_dir) if crawl.layout == layout)
+    return sorted(own, key=lambda crawl: (crawl.started_at, crawl.crawl_id))
+
+
+def adopt_learned_rules(data_dir):
+    layouts = "grid", "promos", "marketplace"
+    grids, promos, shops = (_crawls_in_order(data_dir, layout) for layout in layouts)
+    adopted = _uncovered([(row[6], c.crawl_id) for c in grids for row in c.rows if row[-1]])
+    numbered = [(keyword, number, None) for number, (keyword, _) in enumerate(adopted, 1)]
+    merged, categories = rules(data_dir, BRANDS) + numbered, rules(data_dir, "product2category")
+    tracked = ([s for s in crawl.stated if labels.label(categories, s[0])] for crawl in grids)
+    uses = (
+        Counter(each[0] for own in tracked for each in labels.brands_with_learning(merged, own)),
+        Counter(labels.label(merged, title) for crawl in promos for title, _ in crawl.stated),
+        Counter(labels.label(merged, row[7]) for crawl in shops for row in crawl.rows),
+    )
+    return [(n, *rule, *(job[n] for job in uses)) for n, rule in enumerate(adopted, 1)]
+
+
+def update_settings_files(data_dir):
+    grids = grouped(_crawls_in_order(data_dir, "grid"), lambda crawl: crawl.site)
+    for site, sets in {file.site: sets for file, sets in _valid_files(data_dir)}.items():
+        teachers = {}
+        for crawl in grids[site]:
+            own = grouped(_rules_of(sets), lambda rule: rule[0])
+            categories, brands = ([r[2:] for r in own[n]] for n in ("product2category", BRANDS))
+            tracked = [each for each in crawl.stated if labels.label(categories, each[0])]
+            for brand, _, teaches in labels.brands_with_learning(brands, tracked):
+                if teaches:
+                    sets.setdefault(BRANDS, {})[brand] = {brand: brand}
+                    teachers[BRANDS, brand] = crawl.crawl_id
+        yield from ((site, *rule, teachers.get((rule[0], rule[2]))) for rule in _rules_of(sets))

@@ -1,6 +1,7 @@
 """What the jobs write besides the rows that they return."""
 
 import csv
+import shutil
 from collections import Counter
 from hashlib import sha256
 
@@ -11,6 +12,7 @@ from shelfspark.queries import crawling, jobs, rules
 from shelfspark.schemas import LOAD_ROW
 from tests import odd_tables
 from tests.brute_force import crawl_results, rule_results
+from tests.brute_force.tables import grouped
 from tests.compare import assert_rows, rows_of
 
 
@@ -97,7 +99,9 @@ def test_run_all_sources_resumes_and_writes_nothing_twice(spark, odd_dir, tmp_pa
     assert (tmp_path / "products/batch=2").exists()
     assert not (tmp_path / "run_log/batch=2").exists()
 
+    parsed = set(tmp_path.glob("pages/**/*.parquet"))
     assert_rows(run(), full_log)
+    assert parsed and set(tmp_path.glob("pages/**/*.parquet")) == parsed
     finished = data_files(tmp_path)
     assert before_restart.items() < finished.items()
     assert {file.parts[-3] for file in finished.keys() - before_restart} == {"flyers", "run_log"}
@@ -111,8 +115,10 @@ def test_run_all_sources_resumes_and_writes_nothing_twice(spark, odd_dir, tmp_pa
     header = "CATEGORY,MANUFACTURER,BRAND,PRODUCT_NAME,SPEC,PRICE,PROMO,REQUEST_URL,crawl_id"
     expected = crawl_results.listings_from_grid(odd_dir)
     expected += crawl_results.listings_from_marketplace(odd_dir)
-    in_site_order = [as_csv(*row[5:13], row[0]) for row in sorted(expected)]
-    assert csv_rows(tmp_path / "listings", header) == in_site_order
+    for site, rows in grouped(sorted(expected), lambda row: row[4]).items():
+        in_site_order = [as_csv(*row[5:13], row[0]) for row in rows]
+        assert csv_rows(tmp_path / f"listings/batch=2/site={site}", header) == in_site_order
+    assert len(csv_rows(tmp_path / "listings", header)) == len(expected)
 
     products = spark.read.parquet(f"{tmp_path}/products").select("id", *LOAD_ROW.names)
     assert_rows(products, crawl_results.load_promo_listings(odd_dir))
@@ -120,3 +126,12 @@ def test_run_all_sources_resumes_and_writes_nothing_twice(spark, odd_dir, tmp_pa
     assert_rows(quarantine, crawl_results.quarantined(odd_dir))
     learned = spark.read.parquet(f"{tmp_path}/learned_rules").orderBy("priority")
     assert [rule.keyword for rule in learned.collect()] == ["Acme", "Bolt", "Ac", "Q", "Deep"]
+
+
+def test_a_restart_without_parsed_pages_parses_only_what_it_lacks(spark, odd_dir, tmp_path):
+    full_log = rows_of(jobs.run_all_sources(spark, odd_dir, f"{tmp_path}/whole"))
+    lacking = shutil.ignore_patterns("pages", "flyers", "run_log")
+    shutil.copytree(tmp_path / "whole", tmp_path / "stopped", ignore=lacking)
+    assert_rows(jobs.run_all_sources(spark, odd_dir, f"{tmp_path}/stopped"), full_log)
+    parsed = {folder.name for folder in tmp_path.glob("stopped/pages/**/kind=*")}
+    assert parsed == {"kind=flyer_landing", "kind=flyer_viewer", "kind=flyer_file"}
