@@ -42,7 +42,7 @@ _NAME = r"^<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*)|"
 _SELF_CLOSING = r"""^(?:[^=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"']\S*\s))*/>$"""
 _VALUE = r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
 _ANY_ATTRIBUTE = r"""[^\s/=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+[\s/=]*+"""
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # With a smaller share of direct pairs than this, the remaining tags are paired one by one.
 _WORTH_A_PASS = 0.05
@@ -278,5 +278,5 @@ def _has_token(value: str, wanted: str) -> bool:
 
 
 def _unescape(text: str) -> str:
-    # ``unescape`` raises on a character number that is too long to convert to an integer.
-    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text))
+    # ``unescape`` raises on a character number that is too long; eight digits are out of range too.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))

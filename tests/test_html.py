@@ -164,3 +164,8 @@ def test_explode_json_records_survives_odd_elements(spark):
 def test_drop_empty_pages_keeps_null_bodies(spark):
     pages = spark.createDataFrame([("<p>nothing found",), ("<p>tea",), (None,)], "body STRING")
     assert_rows(drop_empty_pages(pages, "body", "nothing found"), [("<p>tea",), (None,)])
+
+
+def test_leading_zeros_do_not_spoil_a_character_number(spark):
+    pages = spark.createDataFrame([(f"<i>&#{'0' * 5000}65;&#{'1' * 5000};</i>",)], "body STRING")
+    assert extract_records(pages, "body", (), Tag("i"), {"text": Text()}).first().text == "A\ufffd"
