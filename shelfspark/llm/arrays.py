@@ -89,7 +89,7 @@ def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 
 
 class Words(NamedTuple):
-    """The words of ``Texts``, with A to Z in lower case. Text ``i`` has those from ``offsets[i]``."""
+    """The words of ``Texts``, A to Z in lower case. Text ``i`` has those from ``offsets[i]``."""
 
     codes: np.ndarray
     vocabulary: pa.Array

@@ -36,8 +36,8 @@ class CompressionModel(NamedTuple):
         bad, good = _compressor(self.bad), _compressor(self.good)
 
         def saving(text: bytes) -> float:
-            saved = sum(len(bad.compress(part)) - len(good.compress(part)) for part in _blocks(text))
-            return saved / max(len(text), 1)
+            saved = (len(bad.compress(part)) - len(good.compress(part)) for part in _blocks(text))
+            return sum(saved) / max(len(text), 1)
 
         return np.fromiter(map(saving, texts), float)
 

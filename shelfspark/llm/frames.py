@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.evaluation import computed_once
+from shelfspark.session import settings_applied
 from shelfspark.storage import scratch_table
 
 KEY = ["id", "digest"]
 NULL_ID = -(2**63)
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROWS_PER_SALT = 128
 _MAX_SALTED_KEYS = 50_000
 
@@ -55,7 +56,7 @@ def with_fields(df: DataFrame, fields: Column, carry: Sequence[str] = ("*",)) ->
 def with_findings(
     docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]
 ) -> DataFrame:
-    """``docs`` with the ``fields`` made from each one's row of ``findings``, null if it has none."""
+    """``docs`` with the ``fields`` made from each one's row of ``findings``, or from null."""
     name = spare_name(docs)
     same_document = [part == F.col(name)[key] for part, key in zip(document_key(), KEY)]
     joined = docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
@@ -64,13 +65,8 @@ def with_findings(
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` into the shared folder, where it outlives executors, and free its shuffles."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with settings_applied(df.sparkSession, _FREE_SHUFFLES):
         return scratch_table(df, purpose)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 def share[T](spark: SparkSession, value: T) -> Broadcast[T]:

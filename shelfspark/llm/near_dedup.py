@@ -166,7 +166,7 @@ def _room(overlap: Column, similarity: Similarity) -> Column:
 
 
 def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A bucket for each shingle that can be the rarest one that a node shares with a linked node."""
+    """A bucket for each shingle that can be the rarest that a node shares with a linked node."""
     ranking = share(texts.sparkSession, _common_shingles(texts, similarity))
 
     @F.arrow_udf("size BIGINT, prefix ARRAY<BIGINT>")
@@ -221,7 +221,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, at_least: int = 2) -> DataF
         .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("room").alias("room"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", "n").alias("largest"),
+            F.max(F.struct("n", "component")).component.alias("largest"),
             F.min("size").alias("least_size"),
             F.max("room").alias("most_room"),
             ((F.count("*") > 1) & (F.sum("n") >= at_least)).alias("mixed"),
@@ -236,7 +236,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, at_least: int = 2) -> DataF
 
 
 def _pivots(members: DataFrame, limit: int) -> DataFrame:
-    """Each bucket's first nodes outside its largest component. Spark cuts these before shuffling."""
+    """Each bucket's first nodes outside its largest component. Spark picks them map-side first."""
     return (
         members.where("component <> largest")
         .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))

@@ -55,7 +55,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per piece of a document, its place in a sequence of 2,048 tokens and a checksum of its ids."""
+    """Per piece of a document, its place in a sequence of 2,048 tokens and its ids' checksum."""
     docs = read(spark, data_dir, "documents")
     pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return pack_pieces(pieces, docs.count())

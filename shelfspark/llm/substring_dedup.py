@@ -100,9 +100,9 @@ def remove_repeated_substrings(
 
 def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
     """Per document, the ranges of window starts whose bucket has another segment."""
-    marks = texts.mapInArrow(partial(_mark, width=width), f"{_RANGE}, bucket BIGINT, shared BOOLEAN")
     return (
-        marks.withColumn("segments", F.count("*").over(Window.partitionBy("bucket")))
+        texts.mapInArrow(partial(_mark, width=width), f"{_RANGE}, bucket BIGINT, shared BOOLEAN")
+        .withColumn("segments", F.count("*").over(Window.partitionBy("bucket")))
         .where("shared OR segments > 1")
         .groupBy(*KEY)
         .agg(collect_merged(F.col("start"), F.col("end")).alias("stretches"))

@@ -132,9 +132,8 @@ class Encoder:
         ids = np.array(ids, np.uint32)
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), Texts.of(new).offsets[1:])
         self._known = pa.concat_arrays([self._known, new])
-        self._memo = Tokens(
-            np.append(self._memo.ids, ids), np.append(self._memo.offsets, ends + len(self._memo.ids))
-        )
+        offsets = np.append(self._memo.offsets, ends + len(self._memo.ids))
+        self._memo = Tokens(np.append(self._memo.ids, ids), offsets)
         return entries
 
     def _forget(self) -> None:

@@ -6,6 +6,7 @@ from itertools import combinations, groupby, pairwise
 
 _ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 _SPACED_WORD = r"[^\x20\x09-\x0D]+"
+_ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def lower(text):
@@ -109,9 +110,8 @@ def quality_counts(text):
 
 def pattern_secrets(text):
     """Kind, start and end of each secret that a pattern finds."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, lower(text)) if len(m[2]) > 7]
+    found = [("assign", *m.span(2)) for m in re.finditer(_ASSIGNED, lower(text)) if len(m[2]) > 7]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(found, key=lambda each: each[1])

@@ -18,7 +18,7 @@ COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 def digests(rows):
     for conv_id, own in grouped(rows, lambda row: row[0]).items():
-        turns = sorted((turn is not None, turn, role or "", text or "") for _, turn, role, text in own)
+        turns = sorted((n is not None, n, role or "", text or "") for _, n, role, text in own)
         spelled = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         trained = "".join(text for *_, role, text in turns if role == "assistant")
         hashes = [sha256(each.encode()).hexdigest() for each in (spelled, trained)]
@@ -38,11 +38,11 @@ def test_hostile_null_tied_and_repeated_turns_read_back(spark):
     def text():
         return draw.choice([None, *["".join(draw.choices(parts, k=draw.randrange(8)))] * 9])
 
-    roles = ["user", "assistant", "assistant", "system", "tool"]
-    rows = [
-        (draw.randrange(60) or None, draw.randrange(9) or None, draw.choice([*roles, text()]), text())
-        for _ in range(900)
-    ]
+    def turn():
+        role = draw.choice(["user", "assistant", "assistant", "system", "tool", text()])
+        return draw.randrange(60) or None, draw.randrange(9) or None, role, text()
+
+    rows = [turn() for _ in range(900)]
     rows += [*rows[:50], (70, None, None, None), (71, 0, "assistant", "long </s> " * 100_000)]
     turns = spark.createDataFrame(rows, COLUMNS)
     clashing = turns.withColumns(dict.fromkeys(["turns", "layout", "part", "span"], F.lit(1)))

@@ -73,7 +73,7 @@ def test_rules_lines_and_chats_run_no_python(spark, monkeypatch, capsys):
         return write(df, purpose)
 
     monkeypatch.setattr(frames, "scratch_table", explained)
-    rows = spark.range(3).selectExpr("id doc_id", "id conv_id", "id turn", "'user' role", "'a' text")
+    rows = spark.range(3).selectExpr("id doc_id", "id conv_id", "id turn", "'' role", "'a' text")
     for result in (judge_quality(rows)[0], remove_repeated_lines(rows), chat_digests(rows)):
         result.explain()
     plans = capsys.readouterr().out
