@@ -14,6 +14,9 @@ Everything is a Spark expression. Only hashes are shuffled until the runs are jo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +34,12 @@ from shelfspark.llm.spans import collect_merged, covered, gaps, or_no_spans, spa
 _PADDING = " \t\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, line_words: int = 25) -> DataFrame:
     """Delete every run of ``min_lines`` or more lines that also starts earlier.
 
+    A long line counts as if it were wrapped after every ``line_words`` spaces. By default, repeated
+    lines of over fifty words in all therefore go too, even a single paragraph.
+
     Earlier means in an earlier document or higher up in the same one, judged on the input. Lines
     end at line feeds and are compared, by 64-bit hashes, without the spaces, tabs and carriage
     returns around them. Blank lines neither count nor break a run; between two that go, they go.
@@ -44,7 +50,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    fingerprints = store(_fingerprints(docs, min_lines), "line-fingerprints")
+    parts = partial(_parts, line_words=line_words, most=min_lines)
+    fingerprints = store(_fingerprints(docs, parts, min_lines), "line-fingerprints")
     matches = later_occurrences(fingerprints, "fingerprint", [*KEY, "line"], ["above", "below"])
     windows = store(_judge_windows(matches, min_lines), "line-windows")
     elsewhere = later_occurrences(windows.where("NOT repeats"), "lines", [*KEY, "start"])
@@ -56,10 +63,18 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         .groupBy(*KEY)
         .agg(collect_merged(F.col("start"), F.col("start") + min_lines).alias("runs"))
     )
-    return with_findings(docs, store(runs, "line-runs"), lambda found: _delete(found.runs))
+    return with_findings(docs, store(runs, "line-runs"), lambda found: _delete(found.runs, parts))
+
+
+def _parts(line: Column, line_words: int, most: int) -> Column:
+    """The trimmed line's hash, once for each line that it counts as; none if it is blank."""
+    text = F.btrim(line, F.lit(_PADDING))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    count = F.least(F.floor(spaces / line_words).cast("int") + 1, F.lit(most))
+    return F.array_repeat(F.xxhash64(text), F.when(text != "", count).otherwise(0))
 
 
-def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, parts: Callable[[Column], Column], size: int) -> DataFrame:
     """One row per selected line: its hash, its neighbours' and the windows that selected it."""
 
     def select(hashes: Column) -> Column:
@@ -87,8 +102,10 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
         )
         return F.when(F.size(hashes) >= size, selected)
 
-    filled = F.array_remove(F.transform(F.split(whole_text(), "\n"), _trimmed), "")
-    hashes = F.transform(filled, lambda line: F.xxhash64(line))
+    def numbered(line: Column) -> Column:
+        return F.transform(parts(line), lambda part, number: F.xxhash64(part, number))
+
+    hashes = F.flatten(F.transform(F.split(whole_text(), "\n"), numbered))
     selected = docs.select(*document_key(), using(hashes, select).alias("selected"))
     return selected.select(*KEY, F.inline_outer("selected")).where("line IS NOT NULL")
 
@@ -109,8 +126,8 @@ def _judge_windows(matches: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _delete(runs: Column) -> Column:
-    """The result for one document. Its ``runs`` count only the lines that are not blank."""
+def _delete(runs: Column, parts: Callable[[Column], Column]) -> Column:
+    """The result for one document. Its ``runs`` count the lines' ``parts``."""
 
     def outcome(lines: Column, removed: Column) -> Column:
         parts = F.transform(
@@ -125,7 +142,7 @@ def _delete(runs: Column) -> Column:
         )
 
     def line_spans(lines: Column) -> Column:
-        numbers = F.array_compact(F.transform(lines, lambda v, i: F.when(_trimmed(v) != "", i)))
+        numbers = F.flatten(F.transform(lines, lambda v, i: F.array_repeat(i, F.size(parts(v)))))
         spans = using(
             numbers,
             lambda at: F.transform(runs, lambda run: span(at[run.start], at[run.end - 1] + 1)),
@@ -136,7 +153,3 @@ def _delete(runs: Column) -> Column:
         F.split(whole_text(), "\n"),
         lambda lines: using(line_spans(lines), lambda removed: outcome(lines, removed)),
     )
-
-
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))

@@ -66,12 +66,14 @@ def line_dedup(texts, size=3):
     for text in texts:
         lines, removed = (text or "").split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - size + 1):
-            numbers = filled[start : start + size]
-            window = tuple(lines[number].strip(" \t\r") for number in numbers)
-            if window in seen:
-                removed.update(numbers)
-            seen.add(window)
+        for start in range(len(filled)):
+            run, weight = (), 0
+            for number in filled[start : start + size]:
+                run += (lines[number].strip(" \t\r"),)
+                weight += run[-1].count(" ") // 25 + 1
+                if weight >= size and run in seen:
+                    removed.update(filled[start : start + len(run)])
+                seen.add(run)
         for above, below in pairwise(filled):
             if above in removed and below in removed:
                 removed.update(range(above, below))

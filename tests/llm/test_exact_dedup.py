@@ -33,7 +33,7 @@ def test_a_null_id_comes_first_and_a_repeated_row_is_one_document(spark):
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_runs_of_lines_are_removed_exactly(spark, size):
     draw = random.Random(size)
-    lines = ["a", "b", "c", "d", " a\r", "", " ", "é"]
+    lines = ["a", "b", "c", "d", " a\r", "", " ", "é", prose(1, 25), prose(2, 50), prose(3, 51)]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(14))) for _ in range(400)]
     texts += [*ODD_TEXTS, "\n".join(str(n % 9000) for n in range(20_000))]
     result = remove_repeated_lines(documents(spark, texts), size)
