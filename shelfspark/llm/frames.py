@@ -59,10 +59,15 @@ def with_findings(
     """``docs`` with the ``fields`` made from each one's row of ``findings``, or from null."""
     name = spare_name(docs)
     same_document = [part == F.col(name)[key] for part, key in zip(document_key(), KEY)]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
+    joined = docs.join(unbounded(findings.select(F.struct("*").alias(name))), same_document, "left")
     return with_fields(joined, fields(F.col(name))).drop(name)
 
 
+def unbounded(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table that grows with the corpus, on the size of its files."""
+    return df.hint("merge")
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` into the shared folder, where it outlives executors, and free its shuffles."""
     with settings_applied(df.sparkSession, _FREE_SHUFFLES):

@@ -33,6 +33,7 @@ from shelfspark.llm.frames import (
     document_key,
     later_occurrences,
     store,
+    unbounded,
     whole_text,
     with_findings,
 )
@@ -140,7 +141,7 @@ def _cut_segments(texts: DataFrame, candidates: DataFrame, width: int) -> DataFr
         return F.transform("stretches", piece)
 
     return (
-        texts.join(candidates, KEY)
+        texts.join(unbounded(candidates), KEY)
         .withColumn("copy", F.row_number().over(Window.partitionBy(*KEY).orderBy(F.lit(0))))
         .where("copy = 1")
         .select(*KEY, F.inline(using(F.col("data"), stretches)))
