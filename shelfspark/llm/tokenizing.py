@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,6 +29,15 @@ _MEMO_BYTES = 16 * 2**20
 # begins with C2, E1, E2 or E3.
 _BEGINS_INK = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 _ASCII_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
+_MARKS = ".,;:!?#$%&*\n"
+_IS_MARK = np.array([chr(b) in _MARKS for b in range(256)])
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
+# How a byte-level BPE spells each byte: as itself if that is visible, else from U+0100 on.
+_STAND_INS = map(chr, count(0x100))
+_BYTE_CHARACTERS = "".join(
+    chr(b) if b > 0x20 and chr(b).isprintable() else next(_STAND_INS) for b in range(256)
+)
 
 
 class Tokens(NamedTuple):
@@ -62,7 +73,8 @@ def _token_bytes(settings: dict) -> np.ndarray | None:
         or model.get("continuing_subword_prefix")
         or model.get("end_of_word_suffix")
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(mark in token["content"] for token in added for mark in " .,")
+        or any(mark in token["content"] for token in added for mark in " " + _MARKS)
+        or any(token["content"].isalpha() for token in added)
     ):
         return None
     lengths = {number: len(token) for token, number in model["vocab"].items()}
@@ -73,9 +85,10 @@ def _token_bytes(settings: dict) -> np.ndarray | None:
 class Encoder:
     """Gives the tokens of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level BPE always begins a token at the space before a word and at a full stop or comma
-    after one, so a text's tokens are those of its words in turn. Each distinct word is then encoded
-    once per task, which is several times as fast. Other tokenizers get the texts as they are.
+    A byte-level BPE always begins a token at the space before a word, at punctuation after one and
+    at the start of a paragraph, so a text's tokens are those of its words in turn. Each distinct
+    word is then encoded once per task, which is several times as fast. Other tokenizers get the
+    texts as they are.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -124,18 +137,25 @@ class Encoder:
         new = words.filter(pa.array(entries < 0))
         entries[entries < 0] = len(self._known) + np.arange(len(new))
 
-        strings, ids = new.cast(pa.large_string()).to_pylist(), []
-        for start in range(0, len(strings), 256):
-            ids += self._tokenizer.encode_batch_fast(
-                [strings[start : start + 256]], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
-        ids = np.array(ids, np.uint32)
+        ids = np.array(self._encode_words(new), np.uint32)
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), Texts.of(new).offsets[1:])
         self._known = pa.concat_arrays([self._known, new])
         offsets = np.append(self._memo.offsets, ends + len(self._memo.ids))
         self._memo = Tokens(np.append(self._memo.ids, ids), offsets)
         return entries
 
+    def _encode_words(self, words: pa.Array) -> list[int]:
+        """A word of letters needs no splitting, which is half the work; the model gets it as is."""
+        model, ids = self._tokenizer.model, []
+        letters_only = pc.match_substring_regex(words.cast(pa.large_string()), _LATIN_WORD)
+        for word, is_plain in zip(np.array(words), np.array(letters_only)):
+            if is_plain:
+                spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_CHARACTERS)
+                ids += [token.id for token in model.tokenize(spelled)]
+            else:
+                ids += self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return ids
+
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
         self._memo = Tokens(np.empty(0, np.uint32), np.zeros(1, np.int64))
@@ -145,7 +165,11 @@ def _word_boundaries(texts: Texts) -> np.ndarray:
     data, begins = texts.data, np.zeros(len(texts.data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     begins[spaces] = _BEGINS_INK[data[spaces + 1]]
-    before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    begins[before_marks + 1] = _ASCII_LETTER[data[before_marks]]
+    marks = np.flatnonzero(_IS_MARK[data[2:]]) + 2
+    # In UTF-8 the Latin-1 letters begin with C3; so do × and ÷, which end in 97 and B7.
+    is_accented = (data[marks - 2] == 0xC3) & (data[marks - 1] | 0x20 != 0xB7)
+    begins[marks] = _ASCII_LETTER[data[marks - 1]] | is_accented
+    feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    begins[feeds[(data[feeds - 1] == ord(".")) & _BEGINS_INK[data[feeds + 1]]] + 1] = True
     begins[texts.offsets] = True
     return np.flatnonzero(begins)

@@ -23,7 +23,7 @@ def test_encoder_equals_the_tokenizer(spark, monkeypatch, file):
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(1)
     encoder = tokenizing.Encoder(tokenizing.share_vocabulary(spark, path).value)
     whole = Tokenizer.from_file(path)
-    parts = [*"  \n\t.,'ab1é—😀  　\x85\x1c\x7f", "'s", "the", "<|endoftext|>"]
+    parts = [*"  \n\t.,!#×÷'ab1éɏ—😀  　\x85\x1c\x7f", "'s", ".\n", "the", "<|endoftext|>"]
     for _ in range(6):
         texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(400)]
         tokens, starts, ends = encoder.encode_with_spans(Texts.of(pa.array(texts)))
