@@ -2,9 +2,10 @@
 
 1. Documents with equal sets become one *node*, so exact copies cost nothing further.
 2. Half keys that no other node has are dropped. Pairs of the others are the tables' *buckets*.
-3. Each bucket's members are compared with one *pivot*, the member with the most shared halves.
-   The confirmed links give components, and a bucket inside one component is settled.
-4. Members of the other buckets may be linked without the pivot. They are regrouped by their
+3. In the tables that pair halves of the same number, each bucket's members are compared with one
+   *pivot*, the member with the most shared halves. The confirmed links give components. In all
+   tables, a component then stands for its members, and a bucket with only one is settled.
+4. Components that share a bucket may still be linked. Their members are regrouped by their
    rarest shingles, of which linked sets must share one (prefix filtering; Xiao et al., 2008).
    That separates texts which merely share a passage. What remains is compared with further
    pivots, only across components, until every bucket is settled.
@@ -30,6 +31,7 @@ from shelfspark.llm.frames import (
     share,
     spare_name,
     store,
+    unbounded,
     whole_text,
 )
 from shelfspark.llm.minhash import SIGNATURE, Similarity
@@ -52,8 +54,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     nodes = store(_nodes(signed), "nodes")
     roots = _link(docs, nodes, similarity)
 
-    rooted = nodes.join(roots, "node", "left").selectExpr("*", "coalesce(root, node) AS component")
-    rooted = store(rooted.select("set_hash", "component", *KEY), "rooted-nodes")
+    rooted = _with_components(nodes.select("node", "set_hash", *KEY), roots)
     leaders = rooted.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader"))
     led = salted_join(rooted, leaders, "component", ["set_hash"]).select("set_hash", "leader")
     leader = F.coalesce("leader", F.struct(*KEY))
@@ -98,19 +99,20 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     """Each linked ``node`` that is not the ``root`` of its component."""
     candidates = store(_shared_halves(nodes, similarity), "candidates")
     texts = store(_texts_of(candidates, docs), "candidate-texts")
-    members = store(_table_buckets(candidates, similarity), "buckets")
-
+    members = _table_buckets(candidates, similarity, diagonal=True)
     central = F.max(F.struct("shared", "node", "size", "room")).alias("pivot")
     pairs = salted_join(members, members.groupBy("bucket").agg(central), "bucket", ["node"])
     roots = connected_components(_confirm(pairs, texts, similarity))
 
-    # In a bucket of two, the only pair has been compared.
-    members = _unsettled(members, roots, at_least=3)
-    doubtful = store(texts.join(members.select("node").distinct(), "node"), "doubtful-texts")
+    doubtful = store(texts.join(_in_doubt(candidates, roots, similarity), "node"), "doubtful-texts")
     if doubtful.isEmpty():
         return roots
     members, limit = _prefix_buckets(doubtful, similarity), _FIRST_PIVOTS
-    while not (members := store(_unsettled(members, roots), "open-buckets")).isEmpty():
+    while True:
+        placed = _with_components(members.select("bucket", "node", "size", "room"), roots)
+        members = store(_unsettled(placed, "node"), "open-buckets")
+        if members.isEmpty():
+            return roots
         pivots = store(_pivots(members, limit), "pivots")
         pairs = salted_join(members, pivots, "bucket", ["node"])
         links = _confirm(pairs.where("component <> pivot.component"), texts, similarity)
@@ -118,11 +120,10 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
             roots = connected_components(links.union(roots))
         last = pivots.where(F.col("rank") == limit).selectExpr("bucket", "pivot.node AS last")
         if last.isEmpty():
-            break
+            return roots
         members = salted_join(members, last, "bucket", ["node"])
         members = members.where("component = largest OR node > last")
         limit = min(4 * limit, _MOST_PIVOTS)
-    return roots
 
 
 def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,12 +131,13 @@ def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     halves = nodes.select("node", F.posexplode("halves").alias("number", "half"))
     repeated = halves.groupBy("half").count().where("count > 1").select("half")
     is_left = F.col("number") < similarity.collection_size
+    half = F.struct((F.col("number") % similarity.collection_size).alias("number"), "half")
     return (
         salted_join(halves, repeated, "half", ["node"])
         .groupBy("node")
         .agg(
-            F.collect_list(F.when(is_left, F.col("half"))).alias("left"),
-            F.collect_list(F.when(~is_left, F.col("half"))).alias("right"),
+            F.collect_list(F.when(is_left, half)).alias("left"),
+            F.collect_list(F.when(~is_left, half)).alias("right"),
         )
         .where("size(left) > 0 AND size(right) > 0")
         .join(nodes.select("node", "size", *KEY), "node")
@@ -144,19 +146,40 @@ def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(*document_key(), whole_text().cast("binary").alias("text"))
-    return texts.join(candidates.select("node", *KEY), KEY).dropDuplicates(KEY).drop(*KEY)
+    wanted = unbounded(candidates.select("node", *KEY))
+    return texts.join(wanted, KEY).dropDuplicates(KEY).drop(*KEY)
+
+
+def _table_buckets(
+    candidates: DataFrame, similarity: Similarity, diagonal: bool = False
+) -> DataFrame:
+    """A node's bucket in every table whose two halves it shares, or only the ``diagonal`` ones."""
 
+    def keys(a: Column) -> Column:
+        partners = F.filter("right", lambda b: b.number == a.number) if diagonal else "right"
+        return F.transform(partners, lambda b: F.xxhash64(a.half, b.half))
 
-def _table_buckets(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """A node's bucket in every table whose two halves it shares."""
-    keys = F.transform("left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b)))
-    return candidates.select(
-        "node",
-        "size",
-        _room(F.col("size"), similarity),
-        (F.size("left") + F.size("right")).alias("shared"),
-        F.flatten(keys).alias("bucket"),
-    ).withColumn("bucket", F.explode("bucket"))
+    shared = (F.size("left") + F.size("right")).alias("shared")
+    buckets = F.explode(F.flatten(F.transform("left", keys))).alias("bucket")
+    room = _room(F.col("size"), similarity)
+    return candidates.select("*", room, shared, buckets).drop("left", "right", *KEY)
+
+
+def _in_doubt(candidates: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of the components that meet another component in any table."""
+    placed = _with_components(candidates, roots)
+    parts = (
+        _table_buckets(placed, similarity)
+        .groupBy("bucket", "component")
+        .agg(F.min("size").alias("size"), F.max("room").alias("room"))
+    )
+    meeting = _unsettled(store(parts, "buckets"), "component").select("component").distinct()
+    return salted_join(placed, meeting, "component", ["node"]).select("node")
+
+
+def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    return store(rooted.drop("root"), "components")
 
 
 def _room(overlap: Column, similarity: Similarity) -> Column:
@@ -210,12 +233,8 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     return shingles[order], np.append(top["n"].to_numpy(), 0)[order]
 
 
-def _unsettled(members: DataFrame, roots: DataFrame, at_least: int = 2) -> DataFrame:
+def _unsettled(members: DataFrame, member: str) -> DataFrame:
     """The members that may still link two components, with their bucket's ``largest`` component."""
-    members = members.join(roots, "node", "left").selectExpr(
-        "bucket", "node", "size", "room", "coalesce(root, node) AS component"
-    )
-    members = store(members, "members")
     mixed = (
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("room").alias("room"))
@@ -224,12 +243,12 @@ def _unsettled(members: DataFrame, roots: DataFrame, at_least: int = 2) -> DataF
             F.max(F.struct("n", "component")).component.alias("largest"),
             F.min("size").alias("least_size"),
             F.max("room").alias("most_room"),
-            ((F.count("*") > 1) & (F.sum("n") >= at_least)).alias("mixed"),
+            (F.count("*") > 1).alias("mixed"),
         )
         .where("mixed")
     )
     return (
-        salted_join(members, mixed, "bucket", ["node"])
+        salted_join(members, mixed, "bucket", [member])
         .where("size <= most_room AND room >= least_size")
         .select(*members.columns, "largest")
     )
