@@ -67,7 +67,6 @@ def scan_responses(spark: SparkSession, landing_dir: str, output_dir: str) -> Da
         for side in ("NOT may_repeat", "may_repeat")
     )
     winners = newest_responses(others).join(count_attempts(readable), REQUEST_KEY)
-    winners = scratch_table(winners, "newest-of-several")
     with_file = winners.where("content_bytes > 0").join(files, _FILE_KEY, "left")
     # Spark lists no empty files, so empty content is known from its line alone.
     without_file = union_all([alone, winners.where("(content_bytes > 0) IS NOT TRUE")]).selectExpr(
