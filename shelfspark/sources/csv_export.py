@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.operators.ordered import number_rows
+from shelfspark.session import settings_applied
 from shelfspark.storage import exists, list_names, replace_once
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -25,6 +27,9 @@ _DIALECT = {
 }
 _EXPORT_FILE = re.compile(r"\.?(?:part-.*\.csv|_SUCCESS|_temporary)(?:\.crc)?")
 
+# The setting is the session's, so threads take turns at changing and restoring it.
+_LISTING_TASKS, _LISTING_TURN = "spark.sql.sources.parallelPartitionDiscovery.parallelism", Lock()
+
 
 def write_csv(
     df: DataFrame,
@@ -90,4 +95,7 @@ def write_csv_per_group(
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export back by column position. Spark reads an empty text as null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(folder)
+    # Left to itself, Spark starts a task per sub-folder just to list it, and every site has one.
+    task_per_core = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with _LISTING_TURN, settings_applied(spark, task_per_core):
+        return spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(folder)

@@ -95,6 +95,21 @@ def test_csv_has_a_byte_order_mark_and_standard_quoting(spark, tmp_path):
         assert list(csv.reader(lines))[1:] == [list(rows[0]), ["", ""]]
 
 
+def test_many_site_folders_are_listed_by_a_task_per_core(spark, tmp_path):
+    for site in range(100):
+        (tmp_path / f"site=s{site}").mkdir()
+        (tmp_path / f"site=s{site}/part-0.csv").write_text(f"number\n{site}\n")
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    rows = read_csv(spark, str(tmp_path), "number INT, site STRING")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    (listing,) = tracker.getJobIdsForGroup(tag)
+    (stage,) = tracker.getJobInfo(listing).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
+    assert_rows(rows, [(site, f"s{site}") for site in range(100)])
+
+
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     chance = random.Random(3)
 
