@@ -19,7 +19,7 @@ from shelfspark.llm.line_dedup import remove_repeated_lines
 from shelfspark.llm.near_dedup import keep_first_of_groups
 from shelfspark.llm.packing import cut_pieces, pack_pieces
 from shelfspark.llm.quality_rules import judge_quality
-from shelfspark.llm.queries import read
+from shelfspark.llm.queries import read, read_documents
 from shelfspark.session import build_session
 
 
@@ -75,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs

@@ -19,6 +19,7 @@ NULL_ID = -(2**63)
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROWS_PER_SALT = 128
 _MAX_SALTED_KEYS = 50_000
+_MAX_SPREAD_BYTES = 256 * 2**20
 
 
 def document_key() -> list[Column]:
@@ -68,6 +69,19 @@ def unbounded(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def on_all_cores(scan: DataFrame, max_bytes: int = _MAX_SPREAD_BYTES) -> DataFrame:
+    """A table's rows, dealt over the cores if they lie in a few files of ``max_bytes`` in all.
+
+    Such a table may be a single row group, which one task would work through alone. A larger one is
+    split as it is read, and is not shuffled.
+    """
+    cores, n_files = scan.sparkSession.sparkContext.defaultParallelism, len(scan.inputFiles())
+    if not 0 < 2 * n_files <= cores:
+        return scan
+    largest = scan.agg(F.max("_metadata.file_size")).first()[0] or 0
+    return scan.repartition(cores) if n_files * largest <= max_bytes else scan
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` into the shared folder, where it outlives executors, and free its shuffles."""
     with settings_applied(df.sparkSession, _FREE_SHUFFLES):

@@ -13,6 +13,7 @@ from shelfspark.functions.evaluation import computed_once
 from shelfspark.llm.chat_format import format_chats, loss_texts, read_turns
 from shelfspark.llm.compression_quality import fit_compression_model, score_quality
 from shelfspark.llm.decontamination import find_contamination
+from shelfspark.llm.frames import on_all_cores
 from shelfspark.llm.line_dedup import remove_repeated_lines
 from shelfspark.llm.minhash import Similarity
 from shelfspark.llm.near_dedup import find_near_duplicates
@@ -29,9 +30,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents, in enough partitions to keep every core busy."""
+    return on_all_cores(read(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words inside ten-word passages of the benchmark, and which items."""
-    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    docs, benchmark = read_documents(spark, data_dir), read(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -45,7 +51,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes inside 100-byte strings seen before, and a digest of the rest."""
-    return remove_repeated_substrings(read(spark, data_dir, "documents")).select(
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -56,14 +62,14 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a sequence of 2,048 tokens and its ids' checksum."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return pack_pieces(pieces, docs.count())
 
 
 def tokens_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line of a document, its characters and its share of the document's tokens."""
-    counted = count_tokens(read(spark, data_dir, "documents"), line_sections())
+    counted = count_tokens(read_documents(spark, data_dir), line_sections())
     return counted.select(
         "doc_id",
         F.col("n_tokens").alias("doc_tokens"),
@@ -90,7 +96,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", spans)
 
     by_pattern = F.filter("secrets", lambda found: found.kind != RANDOM)
-    return find_secrets(read(spark, data_dir, "documents"), carry=["doc_id"]).select(
+    return find_secrets(read_documents(spark, data_dir), carry=["doc_id"]).select(
         "doc_id",
         *(count_of(kind) for kind, _, _ in PATTERNS),
         _sha256(listed(by_pattern)).alias("base_sha256"),
@@ -101,7 +107,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts, the probability that it is good, and whether it is kept."""
-    judged, _ = judge_quality(read(spark, data_dir, "documents"), carry=["doc_id"])
+    judged, _ = judge_quality(read_documents(spark, data_dir), carry=["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
 
@@ -129,7 +135,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its quality score. A third of the ids is held out from learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = fit_compression_model(docs, read(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, model).select(
         "doc_id",
@@ -142,7 +148,7 @@ def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text without the runs of three or more lines that were seen before."""
-    return remove_repeated_lines(read(spark, data_dir, "documents")).select(
+    return remove_repeated_lines(read_documents(spark, data_dir)).select(
         "doc_id", "n_lines", "n_removed_lines", _count("removed_runs").alias("n_runs"), "text"
     )
 
@@ -150,7 +156,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of texts that share 85 % of their three-word shingles."""
     similarity = Similarity(shingle_words=3, percent=85)
-    found = find_near_duplicates(read(spark, data_dir, "documents"), similarity)
+    found = find_near_duplicates(read_documents(spark, data_dir), similarity)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
