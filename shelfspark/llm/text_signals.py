@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from shelfspark.functions.evaluation import using
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# Most of any prose. No pattern below matches in it, so it is skipped once for all of them.
+_PLAIN = "[a-z ]+"
+
 # Counts of a pattern's matches in the text.
 _PATTERN_COUNTS = {
     "n_symbols": r"[#*$%&|<>]",
@@ -17,6 +22,9 @@ _PATTERN_COUNTS = {
     "n_mark_runs": r"([!?#*$%&|<>=~^])\1++",
 }
 
+# The low bits of a run's number, which hold its start: enough for any array.
+_START_BITS = 31
+
 
 def text_signals(text: Column) -> Column:
     """A struct of counts for a text that is not null. Words lie between ASCII white space.
@@ -28,7 +36,7 @@ def text_signals(text: Column) -> Column:
     - ``n_symbols``, ``n_capitals``, ``n_digits`` and ``n_mark_runs``, such as ``!!``.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, marks: Column) -> Column:
         signals = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -37,22 +45,43 @@ def text_signals(text: Column) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            **{name: F.regexp_count(text, F.lit(p)) for name, p in _PATTERN_COUNTS.items()},
+            **{name: F.regexp_count(marks, F.lit(p)) for name, p in _PATTERN_COUNTS.items()},
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in signals.items()))
 
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
-    return using(all_words, lambda words: using(filled, lambda lines: counts(words, lines)))
+    rest = F.regexp_replace(text, _PLAIN, " ")
+    return using(
+        all_words,
+        lambda words: using(filled, lambda lines: using(rest, partial(counts, words, lines))),
+    )
 
 
 def _repeated_words(words: Column, size: int = 3) -> Column:
-    """Sorting brings equal runs together, so a long text takes n log n steps, not n squared."""
+    """Sorting brings equal runs together, so a long text takes n log n steps, not n squared.
+
+    Runs are first sorted as numbers, each a hash above its start. Only those that share their hash
+    are spelled out and sorted again, so the words decide and a collision changes nothing.
+    """
     count = F.size(words) - size + 1
 
-    def run(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *(words[start + shift] for shift in range(size)))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    def run(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(size)]
+
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run(start)).alias("words"), start.alias("start"))
+
+    def sharing_a_hash(numbers: Column) -> Column:
+        def shares(own: Column, i: Column) -> Column:
+            beside = (F.shiftright(F.get(numbers, i + step), _START_BITS) for step in (-1, 1))
+            return F.shiftright(own, _START_BITS).isin(*beside)
+
+        return F.filter(numbers, shares)
 
     def repeated_starts(runs: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
@@ -64,5 +93,6 @@ def _repeated_words(words: Column, size: int = 3) -> Column:
         fresh = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(size)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), run))
+    by_hash = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), numbered))
+    in_order = F.sort_array(F.transform(using(by_hash, sharing_a_hash), spelled))
     return F.when(count > 1, using(using(in_order, repeated_starts), words_covered)).otherwise(0)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from shelfspark.llm import text_signals
 from shelfspark.llm.compression_quality import fit_compression_model, score_quality
 from shelfspark.llm.quality_rules import ABSTAIN, BAD, GOOD, fit_label_model, judge_quality
 from tests.llm import plain
@@ -19,7 +20,9 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id BIGINT, quality INT").coalesce(1)
 
 
-def test_counts_are_exact(spark):
+@pytest.mark.parametrize("hash_bits", [33, 3])
+def test_counts_are_exact_even_if_hashes_collide(spark, monkeypatch, hash_bits):
+    monkeypatch.setattr(text_signals, "_START_BITS", 64 - hash_bits)
     draw = random.Random(1)
     texts = ["".join(draw.choices("ab#é😀  \n\t\x0b\xa0", k=draw.randrange(60))) for _ in range(300)]
     texts += [*ODD_TEXTS, "a a a", "a a a a", "x y z " * 20_000, prose(1, 50_000)]
@@ -28,6 +31,11 @@ def test_counts_are_exact(spark):
     assert found == list(map(plain.quality_counts, texts))
 
 
+def test_marks_parted_by_plain_text_are_no_run(spark):
+    judged, _ = judge_quality(documents(spark, ["!a! ! Éa B7 ??? x##y 42", "plain words"]))
+    assert in_order(judged, "n_mark_runs", "n_capitals", "n_digits") == [(2, 2, 3), (0, 0, 0)]
+
+
 def test_accuracies_are_recovered_without_labels():
     draw, accuracies, patterns = random.Random(2), [0.95, 0.9, 0.8, 0.7, 0.5], Counter()
     for _ in range(40_000):
