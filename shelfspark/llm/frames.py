@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z, and no other letters, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def spare_name(df: DataFrame) -> str:
     """A column name that ``df`` does not use."""
     taken, name = {column.lower() for column in df.columns}, "_spare"
