@@ -35,7 +35,7 @@ _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 # How a byte-level BPE spells each byte: as itself if that is visible, else from U+0100 on.
 _STAND_INS = map(chr, count(0x100))
-_BYTE_CHARACTERS = "".join(
+BYTE_CHARACTERS = "".join(
     chr(b) if b > 0x20 and chr(b).isprintable() else next(_STAND_INS) for b in range(256)
 )
 
@@ -53,12 +53,16 @@ class Vocabulary(NamedTuple):
     definition: str
     token_bytes: np.ndarray | None
 
+    @classmethod
+    def of(cls, definition: str) -> Vocabulary:
+        """The vocabulary that a tokenizer's JSON defines."""
+        return cls(definition, _token_bytes(json.loads(definition)))
+
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[Vocabulary]:
     """Send a tokenizer file to the executors; by default ``DEFAULT_TOKENIZER`` in TOKENIZER_DIR."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = file.read_text(encoding="utf-8")
-    return share(spark, Vocabulary(definition, _token_bytes(json.loads(definition))))
+    return share(spark, Vocabulary.of(file.read_text(encoding="utf-8")))
 
 
 def _token_bytes(settings: dict) -> np.ndarray | None:
@@ -150,7 +154,7 @@ class Encoder:
         letters_only = pc.match_substring_regex(words.cast(pa.large_string()), _LATIN_WORD)
         for word, is_plain in zip(np.array(words), np.array(letters_only)):
             if is_plain:
-                spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_CHARACTERS)
+                spelled, _ = codecs.charmap_decode(word, "strict", BYTE_CHARACTERS)
                 ids += [token.id for token in model.tokenize(spelled)]
             else:
                 ids += self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
