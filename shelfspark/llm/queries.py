@@ -1,7 +1,8 @@
 """Reports: each operator applied to a whole table, with digests in place of long outputs.
 
-The folder holds ``documents`` (doc_id, text), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
-quality) as Parquet.
+The folder holds ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``labels`` (doc_id,
+quality) and ``pages`` (page_id, url, html) as Parquet. A ``*_SQL`` constant states the result of
+the report below it in DuckDB's SQL, for the tests.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from shelfspark.llm.chat_format import format_chats, loss_texts, read_turns
 from shelfspark.llm.compression_quality import fit_compression_model, score_quality
 from shelfspark.llm.decontamination import find_contamination
 from shelfspark.llm.frames import on_all_cores
+from shelfspark.llm.lexical_search import build_index, search
 from shelfspark.llm.line_dedup import remove_repeated_lines
 from shelfspark.llm.minhash import Similarity
 from shelfspark.llm.near_dedup import find_near_duplicates
@@ -21,9 +23,19 @@ from shelfspark.llm.packing import cut_pieces, pack_pieces
 from shelfspark.llm.quality_rules import judge_quality
 from shelfspark.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from shelfspark.llm.substring_dedup import remove_repeated_substrings
+from shelfspark.llm.token_alignment import align_tokens, score_links
 from shelfspark.llm.token_counts import count_tokens, line_sections
+from shelfspark.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from shelfspark.sources.tables import table_path
 
+# The URL rules of the report: action, host and start of the path.
+URL_RULES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, with whatever columns it has."""
@@ -160,6 +172,55 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+BEST_DOCUMENTS_SQL = r"""
+    WITH words AS (
+        SELECT is_item, id, unnest(regexp_extract_all(
+                   translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                   '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+              UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark)
+    ), postings AS (
+        SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+               sum(count(*)) OVER (PARTITION BY id) AS length
+        FROM words WHERE NOT is_item GROUP BY id, term
+    ), weighted AS (
+        SELECT doc_id, term, tf,
+               CAST(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1))) AS BIGINT) AS weight,
+               25 + 75 * length * n_documents // n_terms AS normaliser
+        FROM postings,
+             (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings)
+    ), scores AS (
+        SELECT id AS item_id, doc_id,
+               sum(weight * (1000000000 * tf // (1000 * tf + 8 * normaliser)))::BIGINT AS score
+        FROM words JOIN weighted USING (term) WHERE is_item GROUP BY id, doc_id
+    )
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+           doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item, the ten documents that match its terms best."""
+    return search(build_index(read_documents(spark, data_dir)), read(spark, data_dir, "benchmark"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how two tokenizers' tokens line up, and how usual its links are."""
+    aligned = align_tokens(read_documents(spark, data_dir))
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the longest of ``URL_RULES`` that fits it, and its own or its aliases' verdict."""
+    judged = filter_urls(read(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_class", "alias_rule")
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
