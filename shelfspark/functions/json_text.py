@@ -21,6 +21,15 @@ _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _STRING_OR_LONG_KEY = rf'"(?:{_CHARACTER}{{1000,}}+"(?=\s*:)|([^"\\]*+(?:\\.[^"\\]*+)*+)")'
 _LONGEST_READABLE_KEY = 50_000
 
+# All up to the next bracket outside a string, or else that bracket.
+_STRETCH_OR_BRACKET = r'(?s)(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")++|.'
+
+# Spark reads JSON of any depth, but cannot write a part of it as text from 1,000 levels on.
+_MOST_LEVELS_AS_TEXT = 900
+
+# A record's fields lie inside the document, its array and the record.
+_LEVELS_AROUND_A_FIELD = 3
+
 
 def from_json_strictly(text: Column, data_type: str) -> Column:
     """Like ``from_json``, but for any size, and null unless all of ``text`` fits the type.
@@ -41,16 +50,57 @@ def json_member(text: Column, member: str, data_type: str = "STRING") -> Column:
 def json_records(text: Column, member: str, fields: Mapping[str, str]) -> Column:
     """The array ``member`` as structs of strings; ``fields`` maps our names to the JSON keys.
 
-    If some element is no object, all are read one by one, so that it spoils no other.
+    If some element is no object, all are read one by one, so that it spoils no other. A field that
+    is no string gives its JSON, at any depth.
     """
     theirs = f"STRUCT<{', '.join(f'`{key}` STRING' for key in fields.values())}>"
     ours = f"STRUCT<{', '.join(f'`{name}` STRING' for name in fields)}>"
-    elements = json_member(text, member, "ARRAY<STRING>")
+    shallow = F.when(from_json_strictly(text, "STRUCT< >").isNotNull(), _quote_deep_fields(text))
+    elements = using(shallow, lambda valid: json_member(valid, member, "ARRAY<STRING>"))
     one_by_one = F.transform(elements, lambda element: F.from_json(element, theirs, _OPTIONS))
     records = F.coalesce(json_member(text, member, f"ARRAY<{theirs}>"), one_by_one)
     return records.cast(f"ARRAY<{ours}>")
 
 
+def _quote_deep_fields(text: Column) -> Column:
+    """Valid JSON in which each very deep field of a record has become a string of its own text.
+
+    The text is cut where its brackets show such a field to begin and end, so the field itself is
+    neither parsed nor written out again.
+    """
+
+    def state(*fields: Column) -> Column:
+        return F.struct(*map(Column.alias, fields, ["at", "depth", "opened", "deepest", "cuts"]))
+
+    def step(before: Column, piece: Column) -> Column:
+        change = piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        at, depth = before.at + 1, before.depth + change
+        inside = depth > _LEVELS_AROUND_A_FIELD
+        ends_deep_field = ~inside & (before.deepest > _MOST_LEVELS_AS_TEXT)
+        more_cuts = F.concat(before.cuts, F.array(before.opened, at))
+        return state(
+            at,
+            depth,
+            F.when(inside, before.opened).otherwise(at),
+            F.when(inside, F.greatest(before.deepest, depth)).otherwise(0),
+            F.when(ends_deep_field, more_cuts).otherwise(before.cuts),
+        )
+
+    def rebuilt(pieces: Column) -> Column:
+        def finish(last: Column) -> Column:
+            def part(first: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(last.cuts, number + 1), last.at)
+                raw = F.array_join(F.slice(pieces, first, end - first), "")
+                quoted = F.btrim(F.to_json(F.array(raw)), F.lit("[]"))
+                return F.when(number % 2 == 1, quoted).otherwise(raw)
+
+            return F.array_join(F.transform(last.cuts, part), "")
+
+        return F.aggregate(pieces, state(*map(F.lit, [1, 0, 1, 0, [1]])), step, finish)
+
+    return using(F.regexp_extract_all(text, F.lit(_STRETCH_OR_BRACKET), 0), rebuilt)
+
+
 def _read_whole(text: Column, data_type: str) -> Column:
     """``from_json`` ignores what follows a value, so ``text`` is read as one of just two members.
 
