@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import chain
+from math import ceil
 
 import ahocorasick
 import numpy as np
@@ -17,10 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.text import sql_text
-from shelfspark.operators.hot_groups import broadcast_if_small
+from shelfspark.operators.hot_groups import MAX_TASK_ROWS, broadcast_if_small, group_key
+from shelfspark.storage import checkpoint
 
 # Up to here a CASE expression is as fast as the automaton, and needs no Python worker.
 MAX_INLINE_RULES = 24
@@ -30,9 +34,16 @@ MAX_BROADCAST_RULES = 100_000
 _MAX_RULE_BYTES = 500
 _MAX_KEYWORD_CHARACTERS = 1_000_000
 
+# The text of the rules from which a task builds one automaton, and what a rule counts besides.
+MAX_AUTOMATON_BYTES = 8 * 2**20
+_RULE_OVERHEAD_BYTES = 32
+
 _MATCH_FIELDS = ["keyword", "value", "manufacturer"]
 _MATCH_TYPE = "STRUCT<keyword: STRING, value: STRING, manufacturer: STRING>"
 
+# An automaton that gives its keywords' ranks, their lengths by rank, and the empty keyword's rank.
+_Matcher = tuple[ahocorasick.Automaton, np.ndarray, int]
+
 
 def ruleset(rules: DataFrame, name: str) -> DataFrame:
     """One rule set out of a table of several."""
@@ -103,7 +114,7 @@ def first_match(
 
     The struct is null if no rule matches. The size of the rule set picks the method, never the
     result: a CASE expression for a few rules, a broadcast Aho-Corasick automaton, whose cost does
-    not depend on their number, for many, and a join on substrings for more than can be broadcast.
+    not depend on their number, for many, and automata built in the tasks for more than that.
     """
     ordered = _rules_in_order(rules, max_broadcast_rules)
     if ordered is None:
@@ -118,12 +129,44 @@ def first_match(
 def first_match_in_scope(
     df: DataFrame, texts: Sequence[str], rules: DataFrame, output: str, scope: Sequence[str]
 ) -> DataFrame:
-    """``first_match`` by a join, where each ``scope``, such as a site, has rules of its own."""
-    rows, key = df.withColumn("_subject", F.array(*texts)), [*scope, "_subject"]
-    hits = join_on_substring(rows.select(*key).distinct(), F.col("_subject"), rules, scope)
-    first = F.min_by(F.struct(*_MATCH_FIELDS), "priority").alias(output)
-    winners = broadcast_if_small(hits.groupBy(*key).agg(first))
-    return rows.join(winners, key, "left").drop("_subject")
+    """``first_match`` where each ``scope``, such as a site, has any number of rules of its own."""
+    own = rules.select(*scope, "priority", *_MATCH_FIELDS)
+    matched = first_rule_in_scope(df, texts, own, output, scope)
+    return matched.withColumn(output, F.col(output).dropFields("priority"))
+
+
+def first_rule_in_scope(
+    df: DataFrame,
+    texts: Sequence[str],
+    rules: DataFrame,
+    output: str,
+    scope: Sequence[str],
+    max_task_rows: int = MAX_TASK_ROWS,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+) -> DataFrame:
+    """Add the first matching row of ``rules`` as a struct; ``priority`` may be of any ordered type.
+
+    A scope's rows meet its rules in a task, which builds the automaton, so no rule passes through
+    the driver. A scope of over ``max_task_rows`` rows is dealt over tasks that each get a copy of
+    the rules. Rules beyond ``max_automaton_bytes`` are split, and the rows meet one part per pass.
+    """
+    fields = ["priority", *rules.drop("priority", *scope).columns]
+    of_scope = group_key(scope).alias("_own")
+    distinct = checkpoint(
+        rules.groupBy(of_scope, "keyword").agg(F.min(F.struct(*fields)).alias("rule"))
+    )
+    size = F.sum(F.octet_length(F.col("rule").cast("string")) + _RULE_OVERHEAD_BYTES).alias("size")
+    largest = distinct.groupBy("_own").agg(size).agg(F.max("size")).first()[0] or 1
+    parts = ceil(largest / max_automaton_bytes)
+
+    rule_type = distinct.schema["rule"].dataType.toNullable()
+    rows = checkpoint(df.select("*", of_scope, F.lit(None).cast(rule_type).alias("_best")))
+    tasks = F.ceil(F.count("*") / max_task_rows).alias("_tasks")
+    crowded = broadcast_if_small(rows.groupBy("_own").agg(tasks).where("_tasks > 1"))
+    for part in range(parts):
+        some = distinct.where(F.pmod(F.xxhash64("keyword"), F.lit(parts)) == part)
+        rows = _meet_rules(checkpoint(rows) if part else rows, texts, some, crowded)
+    return rows.withColumn(output, F.col("_best")).drop("_own", "_best")
 
 
 def join_on_substring(
@@ -150,6 +193,33 @@ def join_on_substring(
     return candidates.join(keywords, [*scope, "keyword"])
 
 
+def _meet_rules(
+    rows: DataFrame, texts: Sequence[str], rules: DataFrame, crowded: DataFrame
+) -> DataFrame:
+    """Improve each row's ``_best`` rule. ``rows`` is a checkpoint, so a retry deals them alike."""
+    schema = StructType([*rows.schema]).add("_found", rows.schema["_best"].dataType).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        sized = df.join(crowded, "_own", "left").fillna(1, ["_tasks"])
+        return sized.withColumn("_salt", F.expr(salt)).drop("_tasks")
+
+    def match_keywords(own: pa.Table, listed: pa.Table) -> pa.Table:
+        ordered = listed["rules"].combine_chunks().flatten()
+        matcher = _build_matcher(ordered.field("keyword").to_pylist() if len(own) else [])
+        ranks = _first_ranks(matcher, own["_texts"].combine_chunks().flatten())
+        matched = own.append_column("_found", ordered.take(ranks))
+        return matched.select(arrow_schema.names).cast(arrow_schema)
+
+    subjects = rows.withColumn("_texts", F.struct(*map(F.make_valid_utf8, texts)))
+    in_order = rules.groupBy("_own").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+    dealt = salted(subjects, "pmod(xxhash64(monotonically_increasing_id()), _tasks)")
+    copied = salted(in_order, "explode(sequence(0L, _tasks - 1))")
+    met = dealt.groupBy("_own", "_salt").cogroup(copied.groupBy("_own", "_salt"))
+    matched = met.applyInArrow(match_keywords, schema)
+    return matched.withColumn("_best", F.least("_best", "_found")).drop("_found")
+
+
 def _rules_in_order(rules: DataFrame, max_rules: int) -> list[Row] | None:
     """The whole rule set by priority, or None if it is too large to hold in memory."""
     is_short = f"octet_length(concat_ws('', keyword, value, manufacturer)) <= {_MAX_RULE_BYTES}"
@@ -180,36 +250,42 @@ def _match_by_case(texts: Sequence[str], rules: Sequence[Row]) -> Column:
 
 
 def _match_by_automaton(spark: SparkSession, texts: Sequence[str], rules: Sequence[Row]) -> Column:
-    no_match = len(rules)
-    ranks = {rule.keyword: rank for rank, rule in reversed(list(enumerate(rules)))}
-    catch_all = ranks.pop("", no_match)
-    if not ranks:
-        return _match_by_case(texts, rules[:1])
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for keyword, rank in ranks.items():
-        automaton.add_word(keyword, rank)
-    automaton.make_automaton()
     results = pa.array(
-        [*(rule.asDict() for rule in rules), None],
-        pa.struct([(name, pa.string()) for name in _MATCH_FIELDS]),
+        [rule.asDict() for rule in rules], pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.string()))
     )
-    lengths = np.array([len(rule.keyword) for rule in rules])
-    shared = spark.sparkContext.broadcast((automaton, lengths, results))
+    matcher = _build_matcher([rule.keyword for rule in rules])
+    shared = spark.sparkContext.broadcast((matcher, results))
 
     def match_keywords(*columns: pa.Array) -> pa.Array:
-        matcher, length_by_rank, result_by_rank = shared.value
-        best = np.full(len(columns[0]), no_match)
-        for column in columns:
-            # One search over the batch's texts in a row; a hit must not span two of them.
-            values = column.fill_null("")
-            sizes = pc.utf8_length(values).to_numpy()
-            ends = np.cumsum(sizes)
-            hits = chain.from_iterable(matcher.iter("".join(np.array(values))))
-            last, rank = np.fromiter(hits, int).reshape(-1, 2).T
-            row = np.searchsorted(ends, last, "right")
-            is_inside = last + 1 - length_by_rank[rank] >= (ends - sizes)[row]
-            np.minimum.at(best, row[is_inside], rank[is_inside])
-            np.minimum.at(best, sizes > 0, catch_all)
-        return result_by_rank.take(best)
+        received, result_by_rank = shared.value
+        return result_by_rank.take(_first_ranks(received, columns))
 
     return F.arrow_udf(match_keywords, _MATCH_TYPE)(*map(F.make_valid_utf8, texts))
+
+
+def _build_matcher(keywords: Sequence[str]) -> _Matcher:
+    ranks = {keyword: rank for rank, keyword in reversed(list(enumerate(keywords)))}
+    catch_all = ranks.pop("", len(keywords))
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for keyword, rank in ranks.items():
+        automaton.add_word(keyword, rank)
+    automaton.make_automaton()
+    return automaton, np.array(list(map(len, keywords)), int), catch_all
+
+
+def _first_ranks(matcher: _Matcher, columns: Sequence[pa.Array]) -> pa.Array:
+    """For each row, the rank of the first keyword in any of its texts; null without one."""
+    automaton, lengths, catch_all = matcher
+    best = np.full(len(columns[0]), len(lengths))
+    for column in columns:
+        # One search over the batch's texts in a row; a hit must not span two of them.
+        values = column.fill_null("")
+        sizes = pc.utf8_length(values).to_numpy()
+        ends = np.cumsum(sizes)
+        hits = automaton.iter("".join(np.array(values))) if len(automaton) else ()
+        last, rank = np.fromiter(chain.from_iterable(hits), int).reshape(-1, 2).T
+        row = np.searchsorted(ends, last, "right")
+        is_inside = last + 1 - lengths[rank] >= (ends - sizes)[row]
+        np.minimum.at(best, row[is_inside], rank[is_inside])
+        np.minimum.at(best, sizes > 0, catch_all)
+    return pa.array(best, mask=best == len(lengths))

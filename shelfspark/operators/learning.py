@@ -6,7 +6,7 @@ rule applies to the rows after it, by brand or by name, and never to earlier one
 is not learned once ``Acme`` is, and neither is the brand of a product called ``Acme style tea``.
 
 A scope whose unmatched rows fit one task is scanned just like that. A larger one is worked off
-with joins, in passes that each settle many rules at once.
+over many tasks, in passes that each settle many rules at once.
 """
 
 from __future__ import annotations
@@ -21,21 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from shelfspark.operators.hot_groups import (
-    MAX_TASK_ROWS,
-    broadcast_if_small,
-    group_key,
-    split_hot_groups,
+from shelfspark.operators.hot_groups import MAX_TASK_ROWS, group_key, split_hot_groups
+from shelfspark.operators.keywords import (
+    first_match,
+    first_match_in_scope,
+    first_rule_in_scope,
+    with_brand,
 )
-from shelfspark.operators.keyed import dedup_first_seen
-from shelfspark.operators.keywords import first_match, join_on_substring, with_brand
 from shelfspark.operators.ordered import number_rows
 from shelfspark.operators.shape import union_all
 from shelfspark.schemas import BRAND_RULES
 from shelfspark.storage import checkpoint
 
 _SIGHTING = ["_scope", "_brand", "_name"]
-_AS_RULE = ["_scope", "_brand AS keyword", "_place AS since"]
+_AS_RULE = ["_scope", "_brand AS keyword", "_place AS priority"]
 
 
 def resolve_and_learn_brands(
@@ -46,6 +45,7 @@ def resolve_and_learn_brands(
     scope: Sequence[str],
     order: Sequence[str],
     max_task_rows: int = MAX_TASK_ROWS,
+    rules_per_scope: bool = False,
 ) -> DataFrame:
     """Add ``brand``, ``manufacturer`` and ``teaches_rule``, learning rules along the way.
 
@@ -54,6 +54,7 @@ def resolve_and_learn_brands(
         rules: the brand rules that every scope starts from. They beat all learned rules.
         scope: the columns within which learned rules apply, such as the crawl; may be empty.
         order: the columns that put a scope's rows in order; unique within it.
+        rules_per_scope: whether ``rules`` has the ``scope`` columns, and each starts from its own.
     """
     helpers = {
         "_scope": group_key(scope),
@@ -61,13 +62,14 @@ def resolve_and_learn_brands(
         "_name": F.expr(f"coalesce(`{name}`, '')"),
         "_brand": F.expr(f"coalesce(`{hint}`, '')"),
     }
-    rows = checkpoint(first_match(df, [hint, name], rules, "_rule").withColumns(helpers))
+    match = partial(first_match_in_scope, scope=scope) if rules_per_scope else first_match
+    rows = checkpoint(match(df, [hint, name], rules, "_rule").withColumns(helpers))
     is_open = "_rule IS NULL AND _name != ''"
 
     ordinary, hot = split_hot_groups(rows.where(is_open), ["_scope"], max_task_rows)
     parts = [rows.where(f"NOT ({is_open})"), _scan(ordinary)]
     if hot is not None:
-        parts.append(_learn_by_joins(hot, max_task_rows))
+        parts.append(_learn_in_passes(hot, max_task_rows))
 
     resolved = with_brand(union_all(parts), name, "_rule", F.col("_learned"))
     taught = resolved.withColumn("teaches_rule", F.expr("_teaches IS TRUE"))
@@ -159,24 +161,20 @@ def _scan(rows: DataFrame) -> DataFrame:
     return in_order.mapInArrow(annotate, StructType([*rows.schema, *added]))
 
 
-def _learn_by_joins(rows: DataFrame, max_task_rows: int) -> DataFrame:
+def _learn_in_passes(rows: DataFrame, max_task_rows: int) -> DataFrame:
     """What ``_scan`` gives, for scopes of any size."""
     sightings = checkpoint(rows.groupBy(*_SIGHTING).agg(F.expr("min(_place) AS _place")))
     learned = _settle_rules(sightings.where("_brand != ''"), max_task_rows)
     # Rules rank by age. If the oldest match is too young for a row, so are all the others.
-    oldest_match = broadcast_if_small(
-        _matches(sightings, learned)
-        .groupBy(*_SIGHTING)
-        .agg(F.expr("min_by(keyword, since) AS _keyword"), F.expr("min(since) AS _since"))
+    return _with_oldest_match(rows, learned).selectExpr(
+        "* EXCEPT (_oldest)",
+        "if(_oldest.priority <= _place, _oldest.keyword, null) AS _learned",
+        "_oldest.priority = _place AS _teaches",
     )
-    applied = rows.join(oldest_match, _SIGHTING, "left").selectExpr(
-        "*", "if(_since <= _place, _keyword, null) AS _learned", "_since = _place AS _teaches"
-    )
-    return applied.drop("_keyword", "_since")
 
 
 def _settle_rules(undecided: DataFrame, max_task_rows: int) -> DataFrame:
-    """Each learned ``keyword`` with the place in the order ``since`` which it applies.
+    """Each learned ``keyword``; its ``priority`` is the place in the order from which it applies.
 
     Each pass finds sightings that are sure to teach their brand, and drops all that these rules
     match. Two ways of finding them take turns, as each is slow where the other is fast.
@@ -185,8 +183,9 @@ def _settle_rules(undecided: DataFrame, max_task_rows: int) -> DataFrame:
     settled = []
     while not (settled and undecided.isEmpty()):
         settled.append(checkpoint(next(ways)(undecided).selectExpr(*_AS_RULE)))
-        decided = _matches(undecided, settled[-1]).where("since <= _place")
-        undecided = checkpoint(undecided.join(decided, _SIGHTING, "left_anti"))
+        matched = _with_oldest_match(undecided, settled[-1])
+        still_open = matched.where("_oldest IS NULL OR _oldest.priority > _place")
+        undecided = checkpoint(still_open.drop("_oldest"))
     return union_all(settled)
 
 
@@ -198,11 +197,9 @@ def _teachers_among_earliest(sightings: DataFrame, count: int) -> DataFrame:
 
 def _uncontested(sightings: DataFrame) -> DataFrame:
     """The sightings that contain no brand of an earlier one, so that nothing can pre-empt them."""
-    proposed = sightings.selectExpr(*_AS_RULE)
-    candidates = checkpoint(dedup_first_seen(proposed, ["_scope", "keyword"], ["since"]))
-    contested = _matches(sightings, candidates).where("since < _place")
-    return sightings.join(contested, _SIGHTING, "left_anti")
+    matched = _with_oldest_match(sightings, sightings.selectExpr(*_AS_RULE))
+    return matched.where("_oldest.priority = _place")
 
 
-def _matches(sightings: DataFrame, rules: DataFrame) -> DataFrame:
-    return join_on_substring(sightings, F.array("_brand", "_name"), rules, ["_scope"])
+def _with_oldest_match(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    return first_rule_in_scope(rows, ["_brand", "_name"], rules, "_oldest", ["_scope"])

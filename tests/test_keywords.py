@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.operators import keywords
 from tests.brute_force import labels
@@ -10,7 +11,7 @@ RULE_SCHEMA = "priority BIGINT, keyword STRING, value STRING, manufacturer STRIN
 METHODS = {
     "case": {},
     "automaton": {"max_inline_rules": -1},
-    "join": {"max_broadcast_rules": 0},
+    "in tasks": {"max_broadcast_rules": 0},
 }
 
 
@@ -44,6 +45,35 @@ def test_every_method_finds_the_first_rule(spark, method, catch_all):
     assert_rows(matched.select("name", "hint", "rule.value", "rule.manufacturer"), expected)
 
 
+@pytest.mark.parametrize("max_automaton_bytes", [2**20, 700], ids=["one pass", "several"])
+def test_each_scope_has_its_own_rules_and_a_large_one_is_spread(spark, capsys, max_automaton_bytes):
+    chance, plain = random.Random(9), spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", False)
+
+    def word(length):
+        return "".join(chance.choices("ab茶🎁", k=length))
+
+    own = {site: [(word(3), f"{site}{n}", None) for n in range(40)] for site in ("big", "x", None)}
+    rules = [(site, n, *rule) for site in own for n, rule in enumerate(own[site])]
+    rows = [(site, word(n % 9)) for site in ("big", None, "no rules") for n in range(50)]
+    rows += [("big", word(9))] * 1000
+    matched = keywords.first_rule_in_scope(
+        plain.createDataFrame(rows, "site STRING, name STRING"),
+        ["name"],
+        plain.createDataFrame(rules, f"site STRING, {RULE_SCHEMA}"),
+        "rule",
+        ["site"],
+        max_task_rows=50,
+        max_automaton_bytes=max_automaton_bytes,
+    )
+
+    expected = [(site, name, labels.label(own.get(site, []), name) or None) for site, name in rows]
+    assert_rows(matched.select("site", "name", "rule.value"), expected)
+    assert max(n for _, n in matched.groupBy(F.spark_partition_id()).count().collect()) < 400
+    matched.explain()
+    assert "regexp" not in capsys.readouterr().out
+
+
 def test_a_rule_too_long_to_broadcast_still_matches(spark):
     long_keyword = "茶" * 1000
     rules = rule_table(spark, (long_keyword, "long"), ("茶", "short"))

@@ -17,7 +17,7 @@ def known(spark):
     return spark.createDataFrame([(40, *KNOWN[0])], schema)
 
 
-@pytest.mark.parametrize("max_task_rows", [1000, 0], ids=["in a task", "by joins"])
+@pytest.mark.parametrize("max_task_rows", [1000, 0], ids=["in a task", "in passes"])
 def test_rules_apply_from_the_row_that_teaches_them(spark, known, max_task_rows):
     story = [
         ("Acme tea", "", ""),
@@ -39,7 +39,7 @@ def test_rules_apply_from_the_row_that_teaches_them(spark, known, max_task_rows)
     assert_rows(learned, [(41, "Acme"), (42, "Bolt"), (43, "Ac")])
 
 
-@pytest.mark.parametrize("max_task_rows", [1000, 60, 0], ids=["in tasks", "mixed", "by joins"])
+@pytest.mark.parametrize("max_task_rows", [1000, 60, 0], ids=["in tasks", "mixed", "in passes"])
 def test_equals_the_row_by_row_definition(spark, known, max_task_rows):
     chance = random.Random(max_task_rows)
 
