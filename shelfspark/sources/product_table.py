@@ -7,7 +7,7 @@ A load supplies the 13 columns of ``schemas.LOAD_ROW``. The table fills ``id``,
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.ordered import number_rows
 from shelfspark.schemas import LOAD_ROW, STORED_PRODUCTS
-from shelfspark.storage import exists, list_names, make_folder, partition_numbers, publish_once
-
-_LAST_ID = "_last_id-"
+from shelfspark.sources.commits import Commit, CommitLog
 
 
 class ProductTable(Protocol):
@@ -40,28 +38,38 @@ class ProductTable(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet folder with a sub-folder ``batch=N`` per load, which appears whole or not at all.
+    """A Parquet folder in which each load is a commit, so that it is read whole or not at all.
+
+    Several writers may append at once. Ids rise in the order of the commits, without gaps.
 
     Attributes:
         lineage: columns of the appended rows to store besides the load columns.
+        partition_by: columns of the appended rows that name sub-folders of a load.
     """
 
     path: str
     lineage: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+
+    def loads(self, spark: SparkSession) -> CommitLog:
+        """The commits. Each notes the ``last_id`` before it, as ``after_id``, and its own."""
+        return CommitLog(spark, self.path, "batch")
 
     def read(self, spark: SparkSession, after_id: int | None = None) -> DataFrame:
         """All rows stored so far, or those above ``after_id``, for which older loads stay shut."""
-        reader = spark.read.schema(STORED_PRODUCTS).option("recursiveFileLookup", "true")
         if after_id is None:
-            return reader.parquet(*([self.path] if exists(spark, self.path) else []))
-        return reader.parquet(*self._loads_after(spark, after_id)).where(F.col("id") > after_id)
+            return self.loads(spark).read_parquet(STORED_PRODUCTS)
+        folders = self._loads_after(spark, after_id)
+        reader = spark.read.schema(STORED_PRODUCTS).option("recursiveFileLookup", "true")
+        rows = self.read(spark) if folders is None else reader.parquet(*folders)
+        return rows.where(F.col("id") > after_id)
 
     def last_id(self, spark: SparkSession) -> int:
-        """Each load notes its last id in a name, so only a table made elsewhere must be read."""
-        _, noted = next(self._loads(spark), (None, None))
-        if noted is None:
-            return self.read(spark).agg(F.max("id")).first()[0] or 0
-        return noted
+        """Only a table that was made elsewhere, and has had no load since, must be read."""
+        latest = self.loads(spark).latest()
+        if latest and latest.facts:
+            return latest.facts["last_id"]
+        return self.read(spark).agg(F.max("id")).first()[0] or 0
 
     def append(self, rows: DataFrame, order: Sequence[str], batch: int | None = None) -> None:
         """Store ``rows`` with the next ids, in ``order``.
@@ -69,13 +77,8 @@ class ParquetTable:
         The load gets the next free number, or ``batch``: then it is skipped if it is there already.
         """
         spark = rows.sparkSession
-        numbers = partition_numbers(spark, self.path, "batch")
-        if batch is None:
-            batch = max(numbers, default=0) + 1
-        elif batch not in numbers and batch < max(numbers, default=batch):
-            raise ValueError(f"load {batch} cannot follow load {numbers[-1]}")
 
-        def write(folder: str) -> None:
+        def write(load: Commit) -> dict[str, int]:
             last_id = self.last_id(spark)
             number_rows(rows, [], order, "_number").selectExpr(
                 f"{last_id} + _number AS id",
@@ -83,24 +86,24 @@ class ParquetTable:
                 "convert_timezone('UTC', localtimestamp()) AS create_date",
                 "current_user() AS create_user_id",
                 *self.lineage,
-            ).write.parquet(folder)
-            added = spark.read.schema("id BIGINT").parquet(f"{folder}/*.parquet").count()
-            make_folder(spark, f"{folder}/{_LAST_ID}{last_id + added}")
-
-        publish_once(spark, f"{self.path}/batch={batch}", write)
-
-    def _loads(self, spark: SparkSession) -> Iterator[tuple[str, int | None]]:
-        """Each load's folder and the last id noted there, newest first."""
-        for number in reversed(partition_numbers(spark, self.path, "batch")):
-            folder = f"{self.path}/batch={number}"
-            notes = [name for name in list_names(spark, folder) if name.startswith(_LAST_ID)]
-            yield folder, int(notes[0].removeprefix(_LAST_ID)) if notes else None
-
-    def _loads_after(self, spark: SparkSession, last_id: int) -> Iterator[str]:
-        for folder, noted in self._loads(spark):
-            if noted is not None and noted <= last_id:
-                return
-            yield folder
+                *self.partition_by,
+            ).write.partitionBy(list(self.partition_by)).parquet(load.path())
+            added = spark.read.schema("id BIGINT").parquet(load.path()).count()
+            return {"after_id": last_id, "last_id": last_id + added}
+
+        self.loads(spark).commit(write, batch)
+
+    def _loads_after(self, spark: SparkSession, last_id: int) -> list[str] | None:
+        """The folders with greater ids; None if rows that were made elsewhere may have some."""
+        folders = []
+        for load in self.loads(spark).history():
+            if not load.facts:
+                break
+            if load.facts["last_id"] > last_id:
+                folders.append(load.path())
+            if load.facts["after_id"] <= last_id:
+                return folders
+        return None
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.json_values import as_text, parse, render
 from shelfspark.schemas import BRAND_RULES, KEYWORD_RULES, RULESETS
+from shelfspark.sources.commits import CommitLog
 from shelfspark.sources.files import write_files
 from shelfspark.storage import make_folder, partition_numbers, publish_once
 
@@ -25,6 +26,7 @@ _PARSED = (
     StructType().add("problem", StringType()).add("entries", ArrayType(KEYWORD_RULES.toNullable()))
 )
 _FILE_PREFIX = "settings-"
+_CONTENT_AS_TEXT = "trim(LEADING '\ufeff' FROM try_validate_utf8(string(content))) AS content"
 
 
 def read_settings_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +35,7 @@ def read_settings_files(spark: SparkSession, path: str) -> DataFrame:
         "xxhash64(path) AS file_id",
         "regexp_extract(path, '([^/]*?)([.][^./]*)?$') AS site",
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS saved_at",
-        "trim(LEADING '\ufeff' FROM try_validate_utf8(string(content))) AS content",
+        _CONTENT_AS_TEXT,
     )
 
 
@@ -59,10 +61,12 @@ def with_rules(content: Column, rules: Column) -> Column:
     """A valid settings file with an array of rule-table rows appended in order, as indented UTF-8.
 
     All else in the file stays, in its order. So does a keyword that is there already, except that
-    a brand keyword without a pair gets one in its place.
+    a brand keyword without a pair gets one in its place. Null content gives null.
     """
 
-    def extended(text: str, added: list[dict] | None) -> bytes:
+    def extended(text: str | None, added: list[dict] | None) -> bytes | None:
+        if text is None:
+            return None
         settings = parse(text)
         for rule in added or ():
             section, value = settings.setdefault(rule["ruleset"], {}), rule["value"]
@@ -78,6 +82,33 @@ def with_rules(content: Column, rules: Column) -> Column:
     return extend(F.make_valid_utf8(content), rules)
 
 
+def with_changes(content: Column, before: Column, after: Column) -> Column:
+    """A settings file with the rules changed as they were from ``before`` to ``after``.
+
+    Removed keywords are deleted. Added and relabelled ones get their new values, in the order of
+    ``after``: in place if they are there, else last in their rule set. A rule that only moved is
+    no change, and all else stays. The result is indented UTF-8, or null unless all three are valid.
+    """
+
+    def changed(*texts: str | None) -> bytes | None:
+        if any(problem for problem, _ in map(_read_file, texts)):
+            return None
+        settings, earlier, later = map(parse, texts)
+        old, new = _labels_by_keyword(earlier), _labels_by_keyword(later)
+        for name, keyword in old.keys() - new.keys():
+            settings.get(name, {}).pop(keyword, None)
+        for (name, keyword), labels in new.items():
+            if labels != old.get((name, keyword)):
+                settings.setdefault(name, {})[keyword] = later[name][keyword]
+        return render(settings)
+
+    @F.arrow_udf("BINARY")
+    def change(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(changed, *(column.to_pylist() for column in columns)), pa.binary())
+
+    return change(*map(F.make_valid_utf8, (content, before, after)))
+
+
 def write_settings_files(files: DataFrame, folder: str) -> str:
     """Write each ``site``'s binary ``content`` as a JSON file of its own; return where they lie.
 
@@ -97,10 +128,24 @@ def write_settings_files(files: DataFrame, folder: str) -> str:
     return f"{folder}/version={version}"
 
 
-def read_written_settings(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``write_settings_files`` wrote into ``folder``, as rows of ``rule_files``."""
-    site = f"url_decode(replace(substr(site, {len(_FILE_PREFIX) + 1}), '=', '%'))"
-    return read_settings_files(spark, folder).withColumn("site", F.expr(site))
+def read_saved_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version in ``folder`` as it is now: each ``site``'s ``bytes`` and ``content``.
+
+    There are no rows before the first version. The content is null if the bytes are not UTF-8.
+    """
+    newest = [f"{folder}/version={n}" for n in partition_numbers(spark, folder, "version")[-1:]]
+    files = spark.read.load(newest, "binaryFile", pathGlobFilter=f"{_FILE_PREFIX}*.json")
+    # Spark gives no row for a file that someone has emptied, but it does list it.
+    listed = pa.array([uri.rpartition("/")[2] for uri in files.inputFiles()], pa.string())
+    contents = files.selectExpr("_metadata.file_name AS name", "content")
+    spelled = f"regexp_extract(name, '^{_FILE_PREFIX}(.*)[.]json$')"
+    return (
+        spark.createDataFrame(pa.table({"name": listed}))
+        .join(contents.hint("merge"), "name", "left")
+        .withColumn("content", F.expr("coalesce(content, X'')"))
+        .withColumn("site", F.expr(f"url_decode(replace({spelled}, '=', '%'))"))
+        .selectExpr("site", "content AS bytes", _CONTENT_AS_TEXT)
+    )
 
 
 def export_rules(rules: DataFrame, folder: str, name: str = "shared") -> str:
@@ -115,35 +160,41 @@ def save_rules(rules: DataFrame, folder: str) -> int:
     """Store ``rules`` as the next version in ``folder`` and return its number.
 
     Older versions stay, because a listing can only be reproduced with the rules it was made with.
+    Each is a commit, so it is read whole or not at all, and no two writers get the same number.
     """
-    spark = rules.sparkSession
-    version = max(partition_numbers(spark, folder, "version"), default=0) + 1
     in_order = rules.select(*KEYWORD_RULES.names).orderBy("ruleset", "priority")
-    publish_once(spark, f"{folder}/version={version}", in_order.write.parquet)
-    return version
+    versions = CommitLog(rules.sparkSession, folder, "version")
+    return versions.commit(lambda version: in_order.write.parquet(version.path())).number
 
 
 def load_saved_rules(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
     """A version that ``save_rules`` stored; the latest by default."""
-    if version is None:
-        versions = partition_numbers(spark, folder, "version")
-        if not versions:
-            raise FileNotFoundError(f"no rules have been saved in {folder}")
-        version = versions[-1]
-    return spark.read.schema(KEYWORD_RULES).parquet(f"{folder}/version={version}")
+    versions = CommitLog(spark, folder, "version")
+    found = versions.latest() if version is None else versions.find(version)
+    if found is None:
+        raise FileNotFoundError(f"no such rules have been saved in {folder}")
+    return spark.read.schema(KEYWORD_RULES).parquet(found.path())
 
 
 def _read_file(text: str | None) -> tuple[str | None, list[tuple] | None]:
     if text is None:
         return "no_content", None
     try:
-        return None, list(_entries(parse(text)))
+        return None, [(*entry[:2], *map(as_text, entry[2:])) for entry in _entries(parse(text))]
     except _WrongShape:
         return "wrong_shape", None
     except ValueError:
         return "not_json", None
 
 
+def _labels_by_keyword(settings: object) -> dict[tuple[str, str], tuple[str, str | None]]:
+    return {
+        (name, keyword): (value, manufacturer)
+        for name, _, keyword, value, manufacturer in _entries(settings)
+        if value is not None
+    }
+
+
 class _WrongShape(Exception):
     """Valid JSON that is not a settings file."""
 
@@ -155,7 +206,7 @@ def _entries(settings: object) -> Iterator[tuple]:
             for priority, (keyword, rule) in enumerate(rules, 1):
                 pairs = _members(rule, str) if name == BRAND_RULES else [(rule, None)]
                 value, manufacturer = pairs[0] if pairs else (None, None)
-                yield name, priority, *map(as_text, (keyword, value, manufacturer))
+                yield name, priority, keyword, value, manufacturer
 
 
 def _members(value: object, kind: type) -> list[tuple]:

@@ -7,10 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# Has an object store refuse a file that another writer has created since Hadoop looked for it.
+_CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -51,6 +57,58 @@ def scratch_table(df: DataFrame, purpose: str, partition_by: str | None = None)
     return spark.read.schema(df.schema).parquet(table)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that is removed at the end of the block, for jobs that make many."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        df.write.parquet(f"{folder}/table")
+        yield spark.read.schema(df.schema).parquet(f"{folder}/table")
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+class Attempt:
+    """A ``name`` that no one else uses, for a new folder in each of ``parents``."""
+
+    def __init__(self, spark: SparkSession, parents: Sequence[str]) -> None:
+        self._spark, self._parents = spark, parents
+        # The letter keeps Spark from taking the name for a number.
+        self.name = f"attempt=x{uuid.uuid4().hex}"
+
+    def abandon(self) -> None:
+        """Remove what was written under the name."""
+        for parent in self._parents:
+            file_system, path = _locate(self._spark, f"{parent}/{self.name}")
+            file_system.delete(path, True)
+
+
+def create_exclusively(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a small file unless it exists, and tell whether this call did. Only one can."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path.getParent())
+    if path.toUri().getScheme() == "file":
+        return _link_exclusively(Path(path.toUri().getPath()), text)
+    try:
+        creation = file_system.createFile(path).overwrite(False).opt(_CREATE_IF_ABSENT, True)
+        with closing(creation.recursive().build()) as file:
+            file.write(bytearray(text.encode()))
+    except Py4JJavaError:
+        if not file_system.exists(path):
+            raise
+    return read_text(spark, location) == text
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Create ``folder`` with ``write`` unless it exists, and tell whether it was created.
 
@@ -80,15 +138,32 @@ def replace_once(
     A repeated call with the same ``change`` only finishes what a stopped one began.
     """
     new, old = (_aside(spark, folder, f"{change}/{age}") for age in ("new", "old"))
-    if not replacement_began(spark, folder, change):
+    if not exists(spark, old):
         publish_once(spark, new, write)
     if exists(spark, new):
         swap_in(spark, new, folder, old)
 
 
-def replacement_began(spark: SparkSession, folder: str, change: str) -> bool:
-    """Whether ``replace_once`` has set the earlier content of ``folder`` aside."""
-    return exists(spark, _aside(spark, folder, f"{change}/old"))
+def replace_parts(
+    spark: SparkSession,
+    folder: str,
+    parts: Sequence[str],
+    change: str,
+    write: Callable[[list[str], str], None],
+) -> None:
+    """``replace_once`` for some sub-folders of ``folder``, one at a time. No other is touched.
+
+    ``write`` gets the paths of the ``parts`` that exist, and a folder in which to make their
+    successors under the same names. A part that gets none is only set aside.
+    """
+    new, old = (f"{folder}/_replaced/{change}/{age}" for age in ("new", "old"))
+    if present := [f"{folder}/{part}" for part in parts if exists(spark, f"{folder}/{part}")]:
+        publish_once(spark, new, lambda target: write(present, target))
+    for part in parts:
+        if f"{folder}/{part}" in present and not exists(spark, f"{old}/{part}"):
+            _rename(spark, f"{folder}/{part}", f"{old}/{part}")
+        if exists(spark, f"{new}/{part}"):
+            _rename(spark, f"{new}/{part}", f"{folder}/{part}")
 
 
 def swap_in(spark: SparkSession, new: str, folder: str, aside: str) -> None:
@@ -135,6 +210,19 @@ def _aside(spark: SparkSession, folder: str, shelf: str) -> str:
     return f"{path.getParent().toString()}/_replaced/{shelf}/{path.getName()}"
 
 
+def _link_exclusively(file: Path, text: str) -> bool:
+    """Hadoop looks for a local file and then creates it; a hard link does both in one step."""
+    draft = file.with_name(f".{uuid.uuid4().hex}")
+    draft.write_text(text, encoding="utf-8")
+    try:
+        file.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _locate(spark, target)
     file_system.mkdirs(path.getParent())

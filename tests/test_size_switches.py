@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfspark.operators import hot_groups
 from shelfspark.operators.bloom import MAX_WORDS, mark_members
 from shelfspark.sources.product_table import ParquetTable
-from shelfspark.streaming import known_urls
 from tests.compare import assert_rows
 from tests.test_sources import load_rows
 
@@ -39,17 +38,12 @@ def test_a_full_bloom_filter_loses_no_member(spark, words, marked):
     assert_rows(found.select("id"), zip(range(marked)))
 
 
-@pytest.mark.parametrize("lookups", [0, 1000])
-def test_appends_and_known_urls_open_no_older_load(spark, tmp_path, monkeypatch, lookups):
-    monkeypatch.setattr(known_urls, "_MAX_LOOKUPS", lookups)
-    monkeypatch.setattr(known_urls, "_STEPS_PER_SNAPSHOT", 2)
+def test_appends_and_reads_of_new_rows_open_no_older_load(spark, tmp_path):
     table = ParquetTable(f"{tmp_path}/products")
-    known = known_urls.KnownUrls(table, f"{tmp_path}/urls")
-    rows = load_rows(spark, *"abcd").withColumn("request_url", F.col("product_name")).coalesce(1)
     for count, name in enumerate("abc", 1):
-        table.append(rows.where(rows.product_name == name), ["product_name"])
+        table.append(load_rows(spark, name), ["product_name"])
         assert table.last_id(spark) == count
-        assert_rows(known.among(rows).select("request_url"), zip("abc"[:count]))
+        assert_rows(table.read(spark, after_id=count - 1).select("product_name"), [name])
         # Spoiled on purpose, so that reading this load again would fail.
-        for file in tmp_path.glob(f"products/batch={count}/*.parquet"):
+        for file in tmp_path.glob(f"products/batch={count}/*/*.parquet"):
             file.write_bytes(b"not Parquet")
