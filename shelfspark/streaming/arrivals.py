@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfspark.schemas import RESPONSES
+from shelfspark.session import settings_applied
+
+# The streams remember every response or URL, which belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_responses(
@@ -18,7 +27,10 @@ def stream_responses(
     return reader.parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None
+) -> StreamingQuery:
     """Run at an interval such as ``5 minutes``, or without one until all files are read."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    with settings_applied(spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.session import settings_applied
 from shelfspark.storage import partition_numbers, publish_once
 from shelfspark.streaming.arrivals import start
 
@@ -18,14 +17,6 @@ _STORED_SCHEMA = """
 """
 _BATCHES_PER_SNAPSHOT = 50
 
-# The stream remembers every response, which belongs on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def hourly_health(responses: DataFrame) -> DataFrame:
     """``responses``, ``failures``, ``total_bytes`` and ``late`` per site and hour of fetching.
@@ -58,8 +49,7 @@ def monitor_fetch_health(
             first_deliveries.write.format("noop").mode("append").save()
 
     writer = _first_deliveries(responses).writeStream.outputMode("update").foreachBatch(store)
-    with settings_applied(responses.sparkSession, _STATE_ON_DISK):
-        return start(writer, f"{table_dir}/_checkpoint", every)
+    return start(responses.sparkSession, writer, f"{table_dir}/_checkpoint", every)
 
 
 def read_fetch_health(spark: SparkSession, table_dir: str) -> DataFrame:

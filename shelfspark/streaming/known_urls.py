@@ -1,64 +1,99 @@
-"""An index of the URLs in a product table, so that a stream need not scan the table for them."""
+"""A stream's memory of the URLs in a product table: keyed state, started from the table itself.
+
+A batch looks up only its own URLs there, so its cost does not depend on the table's size. The state
+learns the URLs that the stream stores by seeing them. Those of all other rows are *fed* to it once,
+as files that the stream reads beside its input, and until then are looked up in the table.
+
+The folder holds the ``feed``, and two kinds of empty folder that note an id of the table::
+
+    fed/up_to=N                the rows up to N are in the feed, or were stored by the stream
+    covered/batch=B/up_to=N    once batch B is committed, the state knows all rows up to N
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators.bloom import mark_members
+from shelfspark.operators.keyed import exclude_known
+from shelfspark.operators.shape import union_all
 from shelfspark.sources.product_table import ProductTable
-from shelfspark.storage import partition_numbers, publish_once
-
-_SCHEMA = "request_url STRING, url_hash BIGINT"
-_STEPS_PER_SNAPSHOT = 50
+from shelfspark.storage import checkpoint, make_folder, partition_numbers
 
-# Up to here a batch's hashes go into the scan, which then skips the parts that hold none of them.
-_MAX_LOOKUPS = 1000
+# Each feeding also has one row without a URL, which tells the stream how far it reaches.
+_FEED = "request_url STRING, up_to BIGINT"
 
 
 @dataclass(frozen=True)
 class KnownUrls:
-    """The distinct URLs of ``table``, kept in ``folder`` in ranges of their hashes.
-
-    A sub-folder ``up_to=N`` holds the URLs of the rows stored since the one before, up to id N;
-    now and then it holds all, and earlier ones are no longer read. The index catches up before it
-    answers, so it also knows the rows of other loads, and of a batch that stopped half-way.
-    """
+    """The URLs of ``table`` for one stream, with notes in ``folder`` beside its checkpoint."""
 
     table: ProductTable
     folder: str
 
-    def among(self, rows: DataFrame) -> DataFrame:
-        """The stored URLs that ``rows`` have as ``request_url``, and perhaps a few others."""
-        wanted, known = _hashed(rows), self._all(rows.sparkSession)
-        few = wanted.take(_MAX_LOOKUPS + 1)
-        if len(few) <= _MAX_LOOKUPS:
-            return known.where(F.col("url_hash").isin([row.url_hash for row in few]))
-        return mark_members(known, wanted, "url_hash", "is_wanted").where("is_wanted")
-
-    def _all(self, spark: SparkSession) -> DataFrame:
-        """A table without ids gives no way to find its new rows, and is read whole."""
-        last_id = self.table.last_id(spark)
-        if last_id is None:
-            return _hashed(self.table.read(spark))
-        steps = partition_numbers(spark, self.folder, "up_to")
-        if not steps or steps[-1] < last_id:
-            added = _hashed(self.table.read(spark, steps[-1] if steps else None))
-            if len(steps) % _STEPS_PER_SNAPSHOT == 0:
-                added = added.unionByName(self._read(spark, steps))
-            in_ranges = added.distinct().orderBy("url_hash")
-            publish_once(spark, f"{self.folder}/up_to={last_id}", in_ranges.write.parquet)
-            steps.append(last_id)
-        return self._read(spark, steps)
-
-    def _read(self, spark: SparkSession, steps: list[int]) -> DataFrame:
-        snapshot = max(len(steps) - 1, 0) // _STEPS_PER_SNAPSHOT * _STEPS_PER_SNAPSHOT
-        folders = (f"{self.folder}/up_to={step}" for step in steps[snapshot:])
-        return spark.read.schema(_SCHEMA).parquet(*folders)
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    urls = rows.where("request_url IS NOT NULL")
-    return urls.selectExpr("request_url", "xxhash64(request_url) AS url_hash")
+    def first_sightings(self, cards: DataFrame, order: Sequence[str]) -> DataFrame:
+        """A stream, in update mode, of each unknown URL's first card in ``order``.
+
+        Its batches are for ``store_new``. Cards of one URL are reduced before they are shuffled.
+        """
+        spark = cards.sparkSession
+        make_folder(spark, f"{self.folder}/feed")
+        last_batch = max(partition_numbers(spark, f"{self.folder}/covered", "batch"), default=-1)
+        self._feed(spark, self._noted(spark, f"covered/batch={last_batch}"))
+
+        feed = spark.readStream.schema(_FEED).parquet(f"{self.folder}/feed")
+        card = F.struct(*order, *cards.drop("request_url", *order).columns).alias("card")
+        # The time is that of the batch, and a replayed batch gets the same.
+        mentions = union_all([cards.select("request_url", card), feed]).withColumn(
+            "batch_time", F.current_timestamp()
+        )
+        urls = mentions.groupBy("request_url").agg(
+            F.min("card").alias("card"),
+            F.expr("min(batch_time) = max(batch_time) AND every(card IS NOT NULL) AS is_new"),
+            F.max("up_to").alias("up_to"),
+        )
+        return urls.where("is_new OR up_to IS NOT NULL")
+
+    def store_new(
+        self, batch: DataFrame, batch_id: int, append: Callable[[DataFrame], None]
+    ) -> None:
+        """Have ``append`` store one row for each card of a batch whose URL the table lacks.
+
+        Only the rows that the state does not cover are read: those that another load has stored
+        since, or an earlier attempt at this batch. A table without ids is read whole every time.
+        """
+        spark, urls = batch.sparkSession, checkpoint(batch)
+        fed_up_to, added = urls.agg(F.max("up_to"), F.count_if("is_new")).first()
+        covered = _greatest(self._noted(spark, f"covered/batch={batch_id - 1}"), fed_up_to)
+        new = urls.where("is_new").select("request_url", "card.*")
+        if added and (covered is None or self.table.last_id(spark) > covered):
+            new = checkpoint(exclude_known(new, self.table.read(spark, covered), ["request_url"]))
+            added = new.count()
+        if added:
+            append(new)
+
+        if covered is not None:
+            if self.table.last_id(spark) == covered + added:
+                covered += added
+            make_folder(spark, f"{self.folder}/covered/batch={batch_id}/up_to={covered}")
+            self._feed(spark, covered)
+
+    def _feed(self, spark: SparkSession, covered: int | None) -> None:
+        """Feed the URLs of the rows that are neither ``covered`` nor fed. Repeats do no harm."""
+        after, last = _greatest(covered, self._noted(spark, "fed")), self.table.last_id(spark)
+        if last is None or (after is not None and after >= last):
+            return
+        urls = self.table.read(spark, after).select("request_url").dropna()
+        feeding = union_all([urls, spark.sql(f"SELECT {last:d}L AS up_to")])
+        feeding.write.parquet(f"{self.folder}/feed", mode="append")
+        make_folder(spark, f"{self.folder}/fed/up_to={last}")
+
+    def _noted(self, spark: SparkSession, note: str) -> int | None:
+        return _greatest(*partition_numbers(spark, f"{self.folder}/{note}", "up_to"))
+
+
+def _greatest(*ids: int | None) -> int | None:
+    return max((each for each in ids if each is not None), default=None)

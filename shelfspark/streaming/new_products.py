@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.hot_groups import join_by_unique_key
-from shelfspark.operators.keyed import dedup_first_seen, exclude_known
 from shelfspark.operators.shape import to_load_rows
 from shelfspark.plans.layouts import MARKET_PAGE
 from shelfspark.plans.listings import label_marketplace_cards
@@ -15,7 +16,6 @@ from shelfspark.plans.pages import items_on, parse_responses
 from shelfspark.schemas import RESPONSE_ORDER
 from shelfspark.sources.product_table import ProductTable
 from shelfspark.sources.tables import read_table
-from shelfspark.storage import checkpoint
 from shelfspark.streaming.arrivals import start
 from shelfspark.streaming.known_urls import KnownUrls
 
@@ -29,38 +29,25 @@ def ingest_incremental(
     checkpoint_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run ``load_new_products`` on each batch of a stream of responses.
-
-    ``crawls`` and ``keyword_rules`` are read from ``data_dir`` anew for every batch. The table
-    itself is the memory of what was seen: it never expires, and a replayed batch adds nothing. An
-    index of its URLs is kept in ``checkpoint_dir``, so that each stored row is read only once.
-    """
-    known = KnownUrls(table, f"{checkpoint_dir}/known_urls")
-
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        crawls = read_table(batch.sparkSession, data_dir, "crawls")
-        rules = read_table(batch.sparkSession, data_dir, "keyword_rules")
-        load_new_products(batch, crawls, rules, known)
+    """Append each product URL that ``table`` lacks, as its batch of responses first fetched it.
 
-    return start(responses.writeStream.foreachBatch(load), checkpoint_dir, every)
-
-
-def load_new_products(
-    responses: DataFrame, crawls: DataFrame, rules: DataFrame, known: KnownUrls
-) -> None:
-    """Append each product URL on the result pages that the table lacks, as it was first fetched.
-
-    Every response counts, linked or not, because the rest of its chain may not have landed yet.
+    Every result page counts, linked or not, because the rest of its chain may not have landed yet.
+    ``crawls`` and ``keyword_rules`` are read from ``data_dir`` anew for every batch. The stream
+    never forgets a URL, knows those that other loads store, and adds nothing when it is replayed.
     """
     parsed = parse_responses(responses, [MARKET_PAGE])
     cards = items_on(parsed, MARKET_PAGE, "crawl_id", "site", *RESPONSE_ORDER)
-    products = checkpoint(dedup_first_seen(cards, ["request_url"], _SIGHTING_ORDER))
-    new = checkpoint(exclude_known(products, known.among(products), ["request_url"]))
-    if new.isEmpty():
-        return
+    known = KnownUrls(table, f"{checkpoint_dir}/known_urls")
+    load = partial(known.store_new, append=partial(_append_products, data_dir, table))
+    writer = known.first_sightings(cards, _SIGHTING_ORDER).writeStream.outputMode("update")
+    return start(responses.sparkSession, writer.foreachBatch(load), checkpoint_dir, every)
+
 
+def _append_products(data_dir: str, table: ProductTable, cards: DataFrame) -> None:
+    crawls = read_table(cards.sparkSession, data_dir, "crawls")
+    rules = read_table(cards.sparkSession, data_dir, "keyword_rules")
     # A crawl that is not registered yet has no company, and so no shop tag to remove.
-    with_company = join_by_unique_key(new, crawls["crawl_id", "company"], ["crawl_id"], "left")
+    with_company = join_by_unique_key(cards, crawls["crawl_id", "company"], ["crawl_id"], "left")
     listings = label_marketplace_cards(with_company.fillna("", ["company"]), rules)
     rows = to_load_rows(listings, F.col("site"), new=None, keep=_SIGHTING_ORDER)
-    known.table.append(rows, _SIGHTING_ORDER)
+    table.append(rows, _SIGHTING_ORDER)

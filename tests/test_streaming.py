@@ -1,7 +1,10 @@
+import os
+from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfspark.sources.product_table import ParquetTable
 from shelfspark.sources.tables import read_table
@@ -10,6 +13,7 @@ from shelfspark.streaming.arrivals import stream_responses
 from shelfspark.streaming.new_products import ingest_incremental
 from tests.compare import assert_rows
 from tests.sites import NO_RESULTS, Tables, at, market_card, market_page, write_table
+from tests.test_sources import load_rows
 
 
 @pytest.fixture
@@ -17,6 +21,8 @@ def arrive(tmp_path):
     def write(*responses):
         number = len(list(tmp_path.glob("arrivals/*")))
         write_table(f"{tmp_path}/arrivals/{number}.parquet", "responses", responses)
+        # The stream takes files in the order of their times, which may otherwise tie.
+        os.utime(f"{tmp_path}/arrivals/{number}.parquet", (10**9 + number,) * 2)
 
     return write
 
@@ -29,6 +35,18 @@ def stopping_after(function):
     return stopping
 
 
+@contextmanager
+def spoil(files):
+    """Damage files on purpose for a while, so that reading one would fail."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"spoiled")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def test_fetch_health_counts_each_response_once_across_stops(spark, tmp_path, arrive, monkeypatch):
     def run():
         stream = stream_responses(spark, f"{tmp_path}/arrivals", files_per_batch=1)
@@ -102,3 +120,58 @@ def test_ingest_appends_each_product_once(spark, tmp_path, arrive, monkeypatch):
         run()
     assert_rows(run(), [*stored, (3, "u3", "紅茶", "飲品", None)])
     assert len(list(tmp_path.glob("products/batch=*"))) == 2
+
+
+@pytest.fixture
+def show(spark, tmp_path, arrive):
+    """Lands one page of product URLs for each batch, and runs the stream into ``products``."""
+    tables = Tables()
+    crawl, data_dir = tables.crawl("marketplace"), tables.write(tmp_path / "input")
+
+    def run(*batches):
+        for urls in batches:
+            body = market_page(*(market_card(url, "streamed") for url in urls))
+            arrive(crawl.land("market_page", "/category/all", body))
+        stream = stream_responses(spark, f"{tmp_path}/arrivals", files_per_batch=1)
+        table = ParquetTable(f"{tmp_path}/products")
+        query = ingest_incremental(stream, data_dir, table, f"{tmp_path}/state")
+        query.awaitTermination()
+        return query
+
+    return run
+
+
+@pytest.mark.parametrize("history", [10_000, 100_000])
+def test_a_batch_reads_only_itself_whatever_the_history(spark, tmp_path, show, history):
+    stored = spark.range(1, history + 1).selectExpr("id", "'u' || id AS request_url")
+    stored.write.parquet(f"{tmp_path}/products")
+    show(["u1", "first"])
+
+    with spoil([*tmp_path.glob("products/**/*.parquet"), *tmp_path.glob("state/**/*.parquet")]):
+        query = show(["first", *(f"u{number}" for number in range(-2499, 2500))])
+
+    (progress,) = query.recentProgress
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1, 5000)
+    added = ParquetTable(f"{tmp_path}/products").read(spark, after_id=history + 1)
+    assert_rows(added.select("request_url"), [(f"u{-number}",) for number in range(2500)])
+
+
+def test_rows_of_other_loads_are_known_at_once_and_for_good(spark, tmp_path, show, monkeypatch):
+    table, append = ParquetTable(f"{tmp_path}/products"), ParquetTable.append
+
+    def load_elsewhere(url):
+        append(table, load_rows(spark, "loaded").withColumn("request_url", F.lit(url)), ["new"])
+
+    def append_then_load_elsewhere(*arguments):
+        monkeypatch.undo()
+        append(*arguments)
+        load_elsewhere("while running")
+
+    monkeypatch.setattr(ParquetTable, "append", append_then_load_elsewhere)
+    show(["a"], ["while running", "b"])
+    load_elsewhere("while stopped")
+    with spoil(tmp_path.glob("products/batch=[123]/*/*.parquet")):
+        show(["a", "b", "while running", "while stopped", "c"])
+
+    urls = ["a", "while running", "b", "while stopped", "c"]
+    assert_rows(table.read(spark)["id", "request_url"], enumerate(urls, 1))
