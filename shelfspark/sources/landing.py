@@ -2,35 +2,35 @@
 
 The folder holds::
 
-    lines/    JSON lines with the columns of ``responses``; ``content_bytes`` replaces ``content``
-    files/    ``<response_id>.bin`` for each response that has ``content_bytes``
+    lines/    JSON lines or Parquet with the columns of ``responses``, and ``content_bytes``
+    files/    ``<response_id>.bin`` for each response that has ``content_bytes`` but no ``content``
 
-Both may have sub-folders. Lines may repeat and come in any order.
+Both may have sub-folders. Lines may repeat and come in any order. A file of lines is read once, so
+the fetcher must complete it under a name that begins with ``_`` or ``.``, or elsewhere.
 """
 
 from __future__ import annotations
 
+from typing import Literal, get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.json_text import from_json_strictly
-from shelfspark.operators.bloom import mark_members
 from shelfspark.operators.extract import lacks_any
-from shelfspark.operators.hot_groups import join_by_unique_key
 from shelfspark.operators.keyed import keep_latest
-from shelfspark.operators.shape import union_all
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER, RESPONSES
-from shelfspark.storage import exists, scratch_table
+from shelfspark.sources.response_table import ResponseTable
+from shelfspark.storage import exists
+
+LineFormat = Literal["json", "parquet"]
 
-LINE_SCHEMA = StructType(
-    [
-        *(field for field in RESPONSES if field.name != "content"),
-        StructField("content_bytes", LongType()),
-    ]
-)
-_FILE_KEY = ["response_id", "content_bytes"]
+LINE_SCHEMA = StructType([*RESPONSES]).add("content_bytes", "long")
+
+# The most landed lines in one merge, and so the most work that a stop can undo.
+BYTES_PER_MERGE = 2**40
 
 
 def newest_responses(responses: DataFrame) -> DataFrame:
@@ -43,83 +43,68 @@ def count_attempts(responses: DataFrame) -> DataFrame:
     return responses.groupBy(*REQUEST_KEY).agg(F.expr("count(DISTINCT response_id) AS attempts"))
 
 
-def scan_responses(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
-    """Write the tables ``newest`` and ``quarantine`` into ``output_dir`` and return the first.
+def scan_responses(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    format: LineFormat = "json",
+    bytes_per_merge: int = BYTES_PER_MERGE,
+) -> DataFrame:
+    """Merge the lines that no earlier scan has read into the ``ResponseTable`` in ``output_dir``.
 
-    ``newest`` has the columns of ``responses`` and ``attempts``. A line that is unreadable, or
-    lacks its request key, id or fetch time, goes to the quarantine instead. A response whose file
-    is absent or incomplete is reported there too but stays, without content, so that an older
-    response does not pass for the newest.
+    A line that is unreadable, or lacks its request key, id or fetch time, goes to the quarantine
+    instead. A response whose file is absent or incomplete is reported there too but stays, without
+    content, so that an older response does not pass for the newest.
 
-    A first pass stores only each line's request and id. In the second, the only line of a request
-    goes straight to the table; bodies are shuffled just for requests that have several lines.
+    Returns:
+        The whole table, which is the same however the lines were spread over scans.
     """
-    raw = spark.read.text(f"{landing_dir}/lines", recursiveFileLookup=True).selectExpr(
-        "value", "_metadata.file_path AS source_file", "xxhash64(value) AS line_hash"
-    )
-    index = scratch_table(_parse_lines(raw).drop("body"), "line-index")
-    files = _read_files(spark, f"{landing_dir}/files")
-    readable = index.where("reason IS NULL")
-
-    marked = mark_members(raw, _needing_a_shuffle(readable), "line_hash", "may_repeat")
-    alone, others = (
-        _parse_lines(marked.where(side)).where("reason IS NULL").select(*LINE_SCHEMA.names)
-        for side in ("NOT may_repeat", "may_repeat")
-    )
-    winners = newest_responses(others).join(count_attempts(readable), REQUEST_KEY)
-    with_file = winners.where("content_bytes > 0").join(files, _FILE_KEY, "left")
-    # Spark lists no empty files, so empty content is known from its line alone.
-    without_file = union_all([alone, winners.where("(content_bytes > 0) IS NOT TRUE")]).selectExpr(
-        "*", "if(content_bytes = 0, X'', null) AS content"
-    )
-    newest = union_all([with_file, without_file])
-    newest = newest.selectExpr(*RESPONSES.names, "coalesce(attempts, 1) AS attempts")
-    newest.write.parquet(f"{output_dir}/newest")
-
-    lost_files = (
-        readable.where("content_bytes > 0")
-        .dropDuplicates(["response_id"])
-        .join(files, _FILE_KEY, "left_anti")
-        .withColumn("reason", F.lit("no_content_file"))
-    )
-    quarantine = union_all([index.where("reason IS NOT NULL"), lost_files])
-    quarantine.select("reason", "response_id", "source_file", "line").write.parquet(
-        f"{output_dir}/quarantine"
-    )
-    return spark.read.schema(newest.schema).parquet(f"{output_dir}/newest")
-
-
-def _needing_a_shuffle(readable: DataFrame) -> DataFrame:
-    """The lines of the requests that have several lines or a file."""
-    requests = readable.groupBy(*REQUEST_KEY).agg(
-        F.expr("count(*) > 1 OR max(content_bytes) > 0 AS is_contested")
-    )
-    return join_by_unique_key(readable, requests.where("is_contested"), REQUEST_KEY, "left_semi")
 
-
-def _parse_lines(raw: DataFrame) -> DataFrame:
-    """Parsed lines. Those that cannot be used have a ``reason`` and keep their text."""
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        files = _read_files(lines.sparkSession, f"{landing_dir}/files")
+        ResponseTable(lines.sparkSession, output_dir).merge(lines, files, batch_id + 1)
+
+    lines = _new_lines(spark, f"{landing_dir}/lines", format, bytes_per_merge)
+    writer = lines.writeStream.foreachBatch(merge).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{output_dir}/_checkpoint").awaitTermination()
+    return ResponseTable(spark, output_dir).read()
+
+
+def _new_lines(spark: SparkSession, folder: str, format: LineFormat, max_bytes: int) -> DataFrame:
+    """A stream of parsed lines. Those that cannot be used have a ``reason`` and keep their text."""
+    if format not in get_args(LineFormat):
+        raise ValueError(f"format must be one of {get_args(LineFormat)}, not {format!r}")
+    # By default Spark passes over a file that is a week older than one that it has read.
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.options(**options)
+    if format == "json":
+        raw = reader.text(folder).where("trim(value) != ''")
+        parsed, text = from_json_strictly(F.col("value"), LINE_SCHEMA.simpleString()), "value"
+    else:
+        raw = reader.schema(LINE_SCHEMA.toNullable()).parquet(folder)
+        parsed, text = F.struct(*LINE_SCHEMA.names), "to_json(parsed)"
     reason = f"""
         CASE WHEN parsed IS NULL THEN 'unreadable'
              WHEN {lacks_any('parsed', REQUEST_KEY)} THEN 'no_request_key'
-             WHEN {lacks_any('parsed', RESPONSE_ORDER)} THEN 'no_id_or_time' END AS reason
+             WHEN {lacks_any('parsed', RESPONSE_ORDER)} THEN 'no_id_or_time' END
     """
-    parsed = from_json_strictly(F.col("value"), LINE_SCHEMA.simpleString())
     return (
-        raw.where("trim(value) != ''")
+        raw.selectExpr("*", "_metadata.file_path AS source_file")
         .withColumn("parsed", computed_once(parsed))
-        .selectExpr("parsed.*", "source_file", "line_hash", "value", reason)
-        .selectExpr("* EXCEPT (value)", "if(reason IS NULL, null, value) AS line")
+        .withColumn("reason", F.expr(reason))
+        .selectExpr("parsed.*", "reason", "source_file", f"nvl2(reason, {text}, null) AS line")
+        # Spark lists no empty files, so empty content is known from its line alone.
+        .withColumn("content", F.expr("coalesce(content, if(content_bytes = 0, X'', null))"))
+        .withColumn("awaited_bytes", F.expr("if(content IS NULL, content_bytes, null)"))
+        .drop("content_bytes")
     )
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    if exists(spark, folder):
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    else:
-        files = spark.createDataFrame([], "path STRING, length BIGINT, content BINARY")
-    return files.selectExpr(
+    folders = [folder] if exists(spark, folder) else []
+    return spark.read.load(folders, "binaryFile", recursiveFileLookup=True).selectExpr(
         "try_cast(regexp_extract(path, '/(-?[0-9]+)[.]bin$') AS BIGINT) AS response_id",
-        "length AS content_bytes",
+        "length AS awaited_bytes",
+        "modificationTime",
         "content",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark import storage
 from shelfspark.operators.shape import to_load_rows
 from shelfspark.schemas import KEYWORD_RULES, LOAD_ROW
-from shelfspark.sources import landing, rule_files
+from shelfspark.sources import response_table, rule_files
 from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.files import write_files
 from shelfspark.sources.landing import scan_responses
@@ -76,11 +76,11 @@ def test_scan_responses_moves_only_the_bodies_of_repeated_requests(spark, tmp_pa
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines/1.json").write_text("\n".join(json.dumps(p, default=str) for p in pages))
 
-    def shuffle(responses, newest=landing.newest_responses):
+    def shuffle(responses, *keys, newest=response_table.keep_latest):
         moved.extend(row.body for row in responses.collect())
-        return newest(responses)
+        return newest(responses, *keys)
 
-    monkeypatch.setattr(landing, "newest_responses", shuffle)
+    monkeypatch.setattr(response_table, "keep_latest", shuffle)
     assert scan_responses(spark, str(tmp_path), f"{tmp_path}/out").count() == 99
     assert moved == ["body 98", "body 99"]
 
@@ -93,6 +93,7 @@ def test_csv_has_a_byte_order_mark_and_standard_quoting(spark, tmp_path):
     assert file.read_bytes().startswith("\ufeff產品,spec\n".encode())
     with file.open(encoding="utf-8-sig", newline="") as lines:
         assert list(csv.reader(lines))[1:] == [list(rows[0]), ["", ""]]
+    assert_rows(read_csv(spark, f"{tmp_path}/export", df.schema, keep_empty=True), rows)
 
 
 def test_many_site_folders_are_listed_by_a_task_per_core(spark, tmp_path):
