@@ -1,14 +1,20 @@
-"""Retailers' flyers: from the landing page over the sharing service's viewer to the file."""
+"""Retailers' flyers: from the landing page over the sharing service's viewer to the file.
+
+An archive is a folder with manifests in Parquet and, under ``_files``, each distinct file once,
+named by its SHA-256. The name that the remote site chose is only a column of the manifest.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.urls import rewrite_share_link
+from shelfspark.operators.bloom import mark_members
 from shelfspark.plans import layouts
 from shelfspark.plans.pages import ask_for, crawls_of, fields_at
-from shelfspark.sources.files import write_files
+from shelfspark.sources.files import copy_from_store, store_by_content
+from shelfspark.storage import checkpoint
 
 _LINK_COLUMNS = ["crawl_id", "viewer_url", "file_id", "download_url"]
 
@@ -21,19 +27,24 @@ def flyer_links(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     return landings.withColumn("links", links).selectExpr("crawl_id", "links.*")
 
 
-def collect_flyers(crawls: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per flyer crawl: its links, ``file_name``, ``size_bytes``, ``sha256``, ``content``.
+def collect_flyers(
+    crawls: DataFrame, pages: DataFrame, responses: DataFrame, archive: str
+) -> DataFrame:
+    """Put each flyer crawl's file into ``archive``, and return the manifest for the caller to add.
 
-    Name and file are looked up independently, and whatever did not land is null. The bytes join
-    last, straight from the responses, so they are shuffled only once.
+    It has the crawl's links, ``file_name``, ``size_bytes`` and ``sha256``. Name and file are looked
+    up independently, and whatever did not land is null. The tasks that read the responses store the
+    files, picked by a Bloom filter that may let in one that no manifest needs.
     """
     viewer, file = layouts.FLYER_VIEWER, layouts.FLYER_FILE
     named = fields_at(ask_for(flyer_links(crawls, pages), viewer), pages, viewer)
-    manifest = fields_at(ask_for(named, file), pages, file, "response_id")
-    response = ["crawl_id", "response_id"]
-    contents = responses.where(F.col("kind") == file.name).select(*response, "content")
-    flyers = manifest.join(contents.dropDuplicates(response).hint("merge"), response, "left")
-    return flyers.select(*_LINK_COLUMNS, "file_name", "size_bytes", "sha256", "content")
+    manifest = checkpoint(fields_at(ask_for(named, file), pages, file, "response_id"))
+    one_each = manifest.groupBy("sha256").agg(F.xxhash64(F.min("response_id")).alias("response"))
+    landed = responses.where(F.col("kind") == file.name)
+    hashed = landed.select(F.xxhash64("response_id").alias("response"), "content")
+    wanted = mark_members(hashed, one_each, "response", "is_wanted").where("is_wanted")
+    store_by_content(wanted, f"{archive}/_files", F.col("content"))
+    return manifest.select(*_LINK_COLUMNS, "file_name", "size_bytes", "sha256")
 
 
 def incomplete_flyers(manifest: DataFrame) -> DataFrame:
@@ -46,19 +57,21 @@ def incomplete_flyers(manifest: DataFrame) -> DataFrame:
     return manifest.selectExpr(*_LINK_COLUMNS, reason).where("reason IS NOT NULL")
 
 
-def archive_flyers(flyers: DataFrame, output_dir: str) -> DataFrame:
-    """Write the tables ``archive`` and ``incomplete`` into ``output_dir``; return the manifest.
+def archive_flyers(
+    crawls: DataFrame, pages: DataFrame, responses: DataFrame, output_dir: str
+) -> DataFrame:
+    """Write the ``archive`` and the table ``incomplete`` into ``output_dir``; return the manifest.
 
-    The archive keeps each file's bytes beside its manifest row, so they are committed together and
-    the name that the remote site chose stays data.
+    The files are stored first, so a manifest never names one that is not there.
     """
-    flyers.write.parquet(f"{output_dir}/archive")
-    archive = flyers.sparkSession.read.schema(flyers.schema).parquet(f"{output_dir}/archive")
-    manifest = archive.drop("content")
+    manifest = collect_flyers(crawls, pages, responses, f"{output_dir}/archive")
+    manifest.write.parquet(f"{output_dir}/archive/manifest")
     incomplete_flyers(manifest).write.parquet(f"{output_dir}/incomplete")
     return manifest
 
 
-def unpack_flyers(archive: DataFrame, folder: str) -> int:
+def unpack_flyers(spark: SparkSession, archive: str, folder: str) -> int:
     """Write the archived flyers to ``folder`` as ``<crawl_id>.pdf``; return how many."""
-    return write_files(archive, folder, F.expr("crawl_id || '.pdf'"), F.col("content"))
+    manifest = spark.read.parquet(archive, recursiveFileLookup=True)
+    name = F.expr("crawl_id || '.pdf'")
+    return copy_from_store(manifest, f"{archive}/_files", F.col("sha256"), folder, name)

@@ -136,8 +136,8 @@ def flyer_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive each retailer's flyer, report the incomplete ones, and return the manifest."""
     pages = _stored_pages(spark, data_dir, layouts.FLYER.kinds)
     responses = read_table(spark, data_dir, "responses")
-    collected = flyers.collect_flyers(_crawls(spark, data_dir), pages, responses)
-    return flyers.archive_flyers(collected, output_dir or scratch_folder(spark, "flyers"))
+    folder = output_dir or scratch_folder(spark, "flyers")
+    return flyers.archive_flyers(_crawls(spark, data_dir), pages, responses, folder)
 
 
 def _crawls(spark: SparkSession, data_dir: str) -> DataFrame:

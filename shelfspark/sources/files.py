@@ -1,9 +1,13 @@
-"""Writing a binary column as separate files, for which Spark has a reader but no writer."""
+"""Binary values as separate files, for which Spark has a reader but no writer.
+
+The executors write them, each in the task that holds the value, so no bytes are shuffled.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,24 +20,93 @@ _PLAIN_PATH = re.compile(r"(?:[\w=-]+/)*[\w=-]+(?:\.\w+)?", re.ASCII)
 
 
 def write_files(df: DataFrame, folder: str, name: Column, content: Column) -> int:
-    """Write each non-null ``content`` to ``folder/name`` from the executors; return how many.
+    """Write each non-null ``content`` to ``folder/name``; return how many.
 
     Names must be unique and consist of plain path pieces, so none can point out of the folder. A
     task that is run again writes the same bytes to the same names.
     """
-    uri = full_uri(df.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+    def write(target: _Folder, path: str, data: bytes) -> bool:
+        target.write(path, data)
+        return True
+
+    return _count_done(df, [folder], name, content, write)
+
+
+def store_by_content(df: DataFrame, store: str, content: Column) -> int:
+    """Keep each non-null ``content`` in ``store`` under its SHA-256; return how many were new.
+
+    Equal contents are one file, whichever task or run brings them. A file gets its name only when
+    it is complete, so tasks may fail, be repeated, or store the same content at once.
+    """
+
+    def keep(target: _Folder, digest: str, data: bytes) -> bool:
+        if target.size_of(_address(digest)) == len(data):
+            return False
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        target.write(draft, data)
+        target.move(draft, _address(digest))
+        return True
+
+    return _count_done(df, [store], F.sha2(content, 256), content, keep)
+
+
+def copy_from_store(df: DataFrame, store: str, digest: Column, folder: str, name: Column) -> int:
+    """``write_files`` for the contents that ``store`` holds under each non-null ``digest``."""
+
+    def copy(source: _Folder, target: _Folder, path: str, wanted: str) -> bool:
+        target.write(path, source.read(_address(wanted)))
+        return True
+
+    return _count_done(df, [store, folder], name, digest, copy)
+
+
+class _Folder:
+    """A folder as a task sees it."""
+
+    def __init__(self, uri: str) -> None:
+        self._file_system, self._root = FileSystem.from_uri(uri)
+
+    def size_of(self, path: str) -> int | None:
+        return self._file_system.get_file_info(self._inside(path)).size
+
+    def read(self, path: str) -> bytes:
+        with self._file_system.open_input_stream(self._inside(path), compression=None) as file:
+            return file.read()
+
+    def write(self, path: str, data: bytes) -> None:
+        with self._file_system.open_output_stream(self._made(path), compression=None) as file:
+            file.write(data)
+
+    def move(self, source: str, target: str) -> None:
+        self._file_system.move(self._inside(source), self._made(target))
+
+    def _made(self, path: str) -> str:
+        self._file_system.create_dir(self._inside(path).rpartition("/")[0])
+        return self._inside(path)
+
+    def _inside(self, path: str | None) -> str:
+        if not _PLAIN_PATH.fullmatch(path or ""):
+            raise ValueError(f"not a plain file name: {path!r}")
+        return f"{self._root}/{path}"
+
+
+def _address(digest: str) -> str:
+    """Two levels of folders keep each one small."""
+    return f"{digest[:2]}/{digest[2:4]}/{digest}"
+
+
+def _count_done(
+    df: DataFrame, folders: list[str], name: Column, value: Column, act: Callable[..., bool]
+) -> int:
+    """Call ``act`` with the folders, a name and its non-null value; count where it is true."""
+    uris = [full_uri(df.sparkSession, folder) for folder in folders]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = list(map(_Folder, uris))
         for batch in batches:
-            for path, data in zip(batch["name"].to_pylist(), batch["content"]):
-                if not _PLAIN_PATH.fullmatch(path or ""):
-                    raise ValueError(f"not a plain file name: {path!r}")
-                target = f"{root}/{path}"
-                file_system.create_dir(target.rpartition("/")[0])
-                with file_system.open_output_stream(target, compression=None) as file:
-                    file.write(data.as_buffer())
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    files = df.select(name.alias("name"), content.alias("content")).where("content IS NOT NULL")
-    return files.mapInArrow(write, "files BIGINT").agg(F.sum("files")).first()[0] or 0
+            done = (act(*opened, key.as_py(), own.as_py()) for key, own in zip(*batch.columns))
+            yield pa.record_batch({"done": [sum(done)]})
+
+    named = df.select(name.alias("name"), value.alias("value")).where("value IS NOT NULL")
+    return named.mapInArrow(run, "done BIGINT").agg(F.sum("done")).first()[0] or 0

@@ -1,6 +1,7 @@
 """What the jobs write besides the rows that they return."""
 
 import csv
+import re
 import shutil
 from collections import Counter
 from hashlib import sha256
@@ -14,6 +15,7 @@ from tests import odd_tables
 from tests.brute_force import crawl_results, rule_results
 from tests.brute_force.tables import grouped
 from tests.compare import assert_rows, rows_of
+from tests.sites import Tables, flyer_landing
 
 
 def csv_rows(folder, header):
@@ -30,7 +32,7 @@ def as_csv(*values):
 
 
 def data_files(folder):
-    return {file: file.stat().st_mtime_ns for file in folder.glob("*/batch=*/part-*")}
+    return {file: file.stat().st_mtime_ns for file in folder.glob("*/batch=*/**/part-*")}
 
 
 def test_load_rules_quarantines_without_leaking_settings(spark, odd_dir, tmp_path):
@@ -72,7 +74,7 @@ def test_frontier_is_written_for_the_fetcher(spark, odd_dir, tmp_path):
 
 def test_flyers_are_archived_unchanged_and_never_under_their_remote_name(spark, odd_dir, tmp_path):
     manifest = jobs.flyer_manifest(spark, odd_dir, str(tmp_path))
-    assert flyers.unpack_flyers(spark.read.parquet(f"{tmp_path}/archive"), f"{tmp_path}/型 錄") == 4
+    assert flyers.unpack_flyers(spark, f"{tmp_path}/archive", f"{tmp_path}/型 錄") == 4
     files = [(int(f.stem), sha256(f.read_bytes()).hexdigest()) for f in tmp_path.rglob("*.pdf")]
     assert_rows(manifest.select("crawl_id", "sha256").dropna(), files)
     assert_rows(
@@ -81,6 +83,27 @@ def test_flyers_are_archived_unchanged_and_never_under_their_remote_name(spark,
     )
 
 
+def test_equal_flyers_are_stored_once_and_never_shuffled(spark, tmp_path, monkeypatch, capsys):
+    tables, contents = Tables(), [b"weekly", b"weekly", b"monthly"]
+    for content in contents:
+        crawl, url = tables.crawl("flyer"), "https://files.example/uc?id=7&export=download"
+        crawl.land("flyer_landing", "/edm", flyer_landing("https://files.example/d/7/preview"))
+        crawl.land("flyer_file", url, content=b"superseded")
+        crawl.land("flyer_file", url, content=content, minute=1)
+
+    def store_twice(df, *arguments, store=flyers.store_by_content):
+        df.explain("formatted")
+        assert [store(df, *arguments), store(df, *arguments)] == [2, 0]
+
+    monkeypatch.setattr(flyers, "store_by_content", store_twice)
+    jobs.flyer_manifest(spark, tables.write(tmp_path / "in"), str(tmp_path))
+
+    stored = {file.name: file.read_bytes() for file in tmp_path.glob("archive/_files/*/*/*")}
+    assert stored == {sha256(content).hexdigest(): content for content in contents}
+    shuffled = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and "content" not in "".join(shuffled)
+
+
 def test_run_all_sources_resumes_and_writes_nothing_twice(spark, odd_dir, tmp_path, monkeypatch):
     def run(*layouts):
         return jobs.run_all_sources(spark, odd_dir, str(tmp_path), layouts or None)
@@ -117,12 +140,13 @@ def test_run_all_sources_resumes_and_writes_nothing_twice(spark, odd_dir, tmp_pa
     expected += crawl_results.listings_from_marketplace(odd_dir)
     for site, rows in grouped(sorted(expected), lambda row: row[4]).items():
         in_site_order = [as_csv(*row[5:13], row[0]) for row in rows]
-        assert csv_rows(tmp_path / f"listings/batch=2/site={site}", header) == in_site_order
+        (folder,) = tmp_path.glob(f"listings/batch=2/*/site={site}")
+        assert csv_rows(folder, header) == in_site_order
     assert len(csv_rows(tmp_path / "listings", header)) == len(expected)
 
     products = spark.read.parquet(f"{tmp_path}/products").select("id", *LOAD_ROW.names)
     assert_rows(products, crawl_results.load_promo_listings(odd_dir))
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").drop("batch")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").drop("batch", "crawls_from")
     assert_rows(quarantine, crawl_results.quarantined(odd_dir))
     learned = spark.read.parquet(f"{tmp_path}/learned_rules").orderBy("priority")
     assert [rule.keyword for rule in learned.collect()] == ["Acme", "Bolt", "Ac", "Q", "Deep"]
