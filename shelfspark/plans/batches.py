@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache, partial
 from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,19 +34,15 @@ from shelfspark.schemas import (
 from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.landing import newest_responses
 from shelfspark.sources.product_table import ParquetTable
-from shelfspark.storage import (
-    checkpoint,
-    exists,
-    list_names,
-    publish_once,
-    replace_once,
-    replacement_began,
-)
+from shelfspark.storage import checkpoint, exists, list_names, publish_once, replace_parts
 
 logger = logging.getLogger(__name__)
 
 CLAIMS, RULES, PAGES, SEEN = "claimed_crawls", "rules_used", "pages", "responses_seen"
-LEARNED, RUN_LOG = "learned_rules", "run_log"
+PRODUCTS, LEARNED, RUN_LOG = "products", "learned_rules", "run_log"
+
+# Rows lie in a sub-folder for each range of crawl ids, which is named after the range's first.
+RANGE = "crawls_from"
 
 _EXPORTS = {"catalogs": (CATALOG, CATALOG_HEADERS), "listings": (LISTING, LISTING_HEADERS)}
 
@@ -64,20 +60,31 @@ class Batch:
 
     def folder(self, output: str) -> str:
         """Where one of the batch's outputs lies."""
-        return f"{self.output_dir}/{output}/batch={self.number}"
+        load = self.products().loads(self.spark).find(self.number) if output == PRODUCTS else None
+        return load.path() if load else f"{self.output_dir}/{output}/batch={self.number}"
 
     def has(self, output: str) -> bool:
         """Whether an output is complete."""
+        if output == PRODUCTS:
+            return self.products().loads(self.spark).find(self.number) is not None
         return exists(self.spark, self.folder(output))
 
+    def products(self) -> ParquetTable:
+        """The product table, in which each batch is a load."""
+        return ParquetTable(f"{self.output_dir}/{PRODUCTS}", ("crawl_id",), (RANGE,))
+
     def publish(self, output: str, write: Callable[[str], None]) -> None:
         """Write an output, unless it is there."""
         if publish_once(self.spark, self.folder(output), write):
             logger.info("wrote %s", self.folder(output))
 
+    def publish_rows(self, output: str, rows: DataFrame, crawl_range: Column) -> None:
+        """Write an output as Parquet in ranges of crawls, unless it is there."""
+        self.publish(output, rows.withColumn(RANGE, crawl_range).write.partitionBy(RANGE).parquet)
+
     def crawls(self) -> DataFrame:
-        """The crawls that the batch has claimed."""
-        return self.spark.read.schema(CRAWLS).parquet(self.folder(CLAIMS))
+        """The crawls that the batch has claimed, each with its ``RANGE``."""
+        return self.spark.read.schema(_with_range(CRAWLS)).parquet(self.folder(CLAIMS))
 
 
 @dataclass(frozen=True)
@@ -85,6 +92,7 @@ class _Shared:
     """What several outputs are made from."""
 
     crawls: DataFrame
+    crawl_range: Column
     seeds: DataFrame
     responses: DataFrame
     pages: DataFrame
@@ -106,27 +114,41 @@ class _Output:
 
 
 def finish(
-    batch: Batch, categories: DataFrame, responses: DataFrame, replaced: Sequence[Batch] = ()
+    batch: Batch, categories: DataFrame, responses: DataFrame, replaced: Mapping[Batch, list[int]]
 ) -> None:
-    """Write what ``batch`` still lacks, take its crawls out of ``replaced``, and log it."""
+    """Write what ``batch`` still lacks, take its crawls out of the ranges ``replaced``, log it."""
     crawls = batch.crawls()
     extent = crawls.selectExpr(
-        "count(*) AS crawls",
+        f"sort_array(collect_set({RANGE})) AS starts",
         "min(crawl_id) AS first_id",
         "max(crawl_id) AS last_id",
         *(f"bool_or(layout = '{layout.name}') AS {layout.name}" for layout in LAYOUTS),
     ).first()
+    crawl_range = range_of_crawl(extent.starts)
     in_range = responses.where(F.col("crawl_id").between(extent.first_id, extent.last_id))
     responses, ids = responses_of(crawls, in_range), broadcast_if_small(crawls.select("crawl_id"))
-    batch.publish(SEEN, page_ids(in_range.join(ids, "crawl_id", "left_semi")).write.parquet)
+    batch.publish_rows(SEEN, page_ids(in_range.join(ids, "crawl_id", "left_semi")), crawl_range)
     outputs = [each for each in _OUTPUTS if any(extent[layout.name] for layout in each.layouts)]
     if unwritten := [output for output in outputs if not batch.has(output.name)]:
-        _write_outputs(batch, unwritten, seed_requests(crawls, categories), responses)
-    names = [*(output.name for output in outputs), SEEN, RUN_LOG]
-    withdrawals = [partial(_withdraw, old, name, ids, batch) for old in replaced for name in names]
+        _write_outputs(batch, unwritten, crawl_range, seed_requests(crawls, categories), responses)
+    withdrawals = [
+        partial(_withdraw, old, name, starts, ids, batch)
+        for old, starts in replaced.items()
+        for name in (*(output.name for output in outputs), SEEN, RUN_LOG)
+    ]
     _side_by_side(batch.spark, withdrawals)
     log = _run_log(batch, crawls, [output for output in outputs if output.sink])
-    batch.publish(RUN_LOG, log.write.parquet)
+    batch.publish_rows(RUN_LOG, log, crawl_range)
+
+
+def range_of_crawl(starts: Sequence[int]) -> Column:
+    """The last of the ascending ``starts`` that is not above ``crawl_id``, found by bisection."""
+    crawl_id, middle = F.col("crawl_id"), len(starts) // 2
+    if middle == 0:
+        # Spark drops a constant from a sort, and may then sort anew to write the sub-folders.
+        return F.least(crawl_id, F.lit(starts[0]))
+    below = F.when(crawl_id < starts[middle], range_of_crawl(starts[:middle]))
+    return below.otherwise(range_of_crawl(starts[middle:]))
 
 
 def page_ids(responses: DataFrame) -> DataFrame:
@@ -135,14 +157,18 @@ def page_ids(responses: DataFrame) -> DataFrame:
 
 
 def _write_outputs(
-    batch: Batch, outputs: Sequence[_Output], seeds: DataFrame, responses: DataFrame
+    batch: Batch,
+    outputs: Sequence[_Output],
+    crawl_range: Column,
+    seeds: DataFrame,
+    responses: DataFrame,
 ) -> None:
-    crawls, pages = batch.crawls(), _parsed_pages(batch, outputs, responses)
+    crawls, pages = batch.crawls().drop(RANGE), _parsed_pages(batch, outputs, responses)
     rules = batch.spark.read.schema(KEYWORD_RULES).parquet(batch.folder(RULES))
     brands = _on_demand(lambda: brand_directory(crawls, pages))
     chains = _on_demand(lambda: follow_pages(seeds, pages))
-    grid_listings = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
-    shared = _Shared(crawls, seeds, responses, pages, rules, brands, chains, grid_listings)
+    grid = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
+    shared = _Shared(crawls, crawl_range, seeds, responses, pages, rules, brands, chains, grid)
     _side_by_side(batch.spark, [partial(each.write, batch, each.name, shared) for each in outputs])
 
 
@@ -158,23 +184,27 @@ def _parsed_pages(batch: Batch, outputs: Sequence[_Output], responses: DataFrame
     return batch.spark.read.schema(pages.schema).parquet(folder)
 
 
-def _withdraw(old: Batch, output: str, redone: DataFrame, successor: Batch) -> None:
-    """Replace one output of an earlier batch by a copy without the ``redone`` crawls."""
+def _withdraw(
+    old: Batch, output: str, starts: Sequence[int], redone: DataFrame, successor: Batch
+) -> None:
+    """Replace some ranges of an earlier batch's output by copies without the ``redone`` crawls."""
+    spark, folder = old.spark, old.folder(output)
 
-    def copy_the_rest(target: str) -> None:
+    def copy_the_rest(parts: list[str], target: str) -> None:
         if output in _EXPORTS:
             columns, headers = _EXPORTS[output]
-            rows = _export_reader(columns)(old.spark, old.folder(output))
+            rows = read_csv(spark, folder, _export_schema(columns), parts, keep_empty=True)
             placed = rows.withColumn("place", F.monotonically_increasing_id())
-            rest = placed.join(redone, "crawl_id", "anti").sortWithinPartitions("site", "place")
-            write_csv(rest.select(*rows.columns), target, headers, partition_by="site")
+            rest = placed.join(redone, "crawl_id", "left_anti")
+            in_order = rest.sortWithinPartitions(RANGE, "site", "place").select(*rows.columns)
+            write_csv(in_order, target, headers, partition_by=[RANGE, "site"])
         else:
-            rows = old.spark.read.parquet(old.folder(output))
-            rows.join(redone, "crawl_id", "left_anti").select(*rows.columns).write.parquet(target)
+            rows = spark.read.option("basePath", folder).parquet(*parts)
+            rest = rows.join(redone, "crawl_id", "left_anti").select(*rows.columns)
+            rest.write.partitionBy(RANGE).parquet(target)
 
-    change = f"by-batch-{successor.number}"
-    if old.has(output) or replacement_began(old.spark, old.folder(output), change):
-        replace_once(old.spark, old.folder(output), change, copy_the_rest)
+    ranges = [f"{RANGE}={start}" for start in starts]
+    replace_parts(spark, folder, ranges, f"by-batch-{successor.number}", copy_the_rest)
 
 
 def _side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
@@ -222,44 +252,53 @@ def _write_listings(batch: Batch, name: str, shared: _Shared) -> None:
 
 
 def _export(batch: Batch, name: str, rows: DataFrame, order: list[str], shared: _Shared) -> None:
-    """A folder per site, each file in ``order``. A large site is spread over many tasks."""
+    """A folder per range and site, each file in ``order``. A large site spreads over tasks."""
     columns, headers = _EXPORTS[name]
     if "site" not in rows.columns:
         rows = rows.join(broadcast_if_small(shared.crawls.select("crawl_id", "site")), "crawl_id")
-    tasks = int(batch.spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks, folders = int(batch.spark.conf.get("spark.sql.shuffle.partitions")), [RANGE, "site"]
     export = (
-        rows.repartition(tasks, "site", F.expr(f"{order[1]} DIV {_ENTRIES_PER_FILE}"))
-        .sortWithinPartitions("site", *order)
-        .select(*columns.names, "crawl_id", "site")
+        rows.withColumn(RANGE, shared.crawl_range)
+        .repartition(tasks, *folders, F.expr(f"{order[1]} DIV {_ENTRIES_PER_FILE}"))
+        .sortWithinPartitions(*folders, *order)
+        .select(*columns.names, "crawl_id", *folders)
     )
-    batch.publish(name, lambda folder: write_csv(export, folder, headers, partition_by="site"))
+    batch.publish(name, lambda folder: write_csv(export, folder, headers, partition_by=folders))
 
 
-def _write_products(batch: Batch, name: str, shared: _Shared) -> None:
+def _write_products(batch: Batch, _name: str, shared: _Shared) -> None:
     promos = listings.listings_from_promos(shared.seeds, shared.pages, shared.rules)
-    table = ParquetTable(f"{batch.output_dir}/{name}", lineage=("crawl_id",))
-    table.append(listings.rows_to_load(promos), listings.LISTING_ORDER, batch.number)
+    rows = listings.rows_to_load(promos).withColumn(RANGE, shared.crawl_range)
+    batch.products().append(rows, listings.LISTING_ORDER, batch.number)
 
 
 def _write_flyers(batch: Batch, name: str, shared: _Shared) -> None:
-    archive = flyers.collect_flyers(shared.crawls, shared.pages, shared.responses)
-    batch.publish(name, archive.write.parquet)
+    archive = f"{batch.output_dir}/{name}"
+    manifest = flyers.collect_flyers(shared.crawls, shared.pages, shared.responses, archive)
+    batch.publish_rows(name, manifest, shared.crawl_range)
 
 
 def _write_learned_rules(batch: Batch, name: str, shared: _Shared) -> None:
     learned = listings.rules_learned_by_crawls(shared.grid_listings(), shared.rules)
-    batch.publish(name, learned.write.parquet)
+    batch.publish_rows(name, learned, shared.crawl_range)
 
 
 def _write_quarantine(batch: Batch, name: str, shared: _Shared) -> None:
     chains, brands = shared.chains(), shared.brands()
     needed = frontier.needed_requests(shared.crawls, shared.seeds, chains, brands, shared.pages)
-    batch.publish(name, frontier.crawl_problems(needed, shared.pages).write.parquet)
+    batch.publish_rows(name, frontier.crawl_problems(needed, shared.pages), shared.crawl_range)
+
+
+def _with_range(columns: StructType) -> StructType:
+    return StructType([*columns]).add(RANGE, "long")
+
+
+def _export_schema(columns: StructType) -> StructType:
+    return _with_range(StructType([*columns, CRAWLS["crawl_id"]])).add(CRAWLS["site"])
 
 
 def _export_reader(columns: StructType) -> Callable[[SparkSession, str], DataFrame]:
-    schema = StructType([*columns, CRAWLS["crawl_id"], CRAWLS["site"]])
-    return lambda spark, folder: read_csv(spark, folder, schema)
+    return lambda spark, folder: read_csv(spark, folder, _export_schema(columns))
 
 
 def _read_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +313,7 @@ def _read_flyer_files(spark: SparkSession, folder: str) -> DataFrame:
 _OUTPUTS = [
     _Output("catalogs", catalogs.CATALOG_LAYOUTS, _write_catalogs, "csv", _export_reader(CATALOG)),
     _Output("listings", [GRID, MARKETPLACE], _write_listings, "csv", _export_reader(LISTING)),
-    _Output("products", [PROMOS], _write_products, "table", _read_products),
+    _Output(PRODUCTS, [PROMOS], _write_products, "table", _read_products),
     _Output("flyers", [FLYER], _write_flyers, "file", _read_flyer_files),
     _Output(LEARNED, [GRID], _write_learned_rules),
     _Output("quarantine", LAYOUTS, _write_quarantine),

@@ -10,7 +10,7 @@ sub-folder ``batch=N`` in each of these::
     catalogs         CSV       the four manufacturer layouts, in a folder per site
     listings         CSV       grid and marketplace crawls, in a folder per site
     products         Parquet   the product table, from promotion crawls
-    flyers           Parquet   the flyer archive with its manifest
+    flyers           Parquet   the manifest of the flyer archive; all batches share its files
     learned_rules    Parquet   the brand rules that grid crawls learned
     quarantine       Parquet   missing, broken and failed pages, and bad items
     run_log          Parquet   for each crawl, the rows found in its sink afterwards
@@ -19,22 +19,34 @@ Each sub-folder appears whole or not at all, the run log's last. A restart skips
 are in the run log and, of an unfinished batch, the outputs that are there.
 
 A crawl is processed with what has landed by then. If its pages are refetched, a redo claims it
-again. Its rows then move to the new batch: the earlier batch's outputs are replaced by copies
-without them, and the old copies are set aside under ``_replaced``, which readers skip.
+again, and its rows move to the new batch. Below ``batch=N``, rows lie in a folder ``crawls_from=K``
+for each range of crawl ids, so only that crawl's range is replaced, by a copy without them. The old
+copy is set aside under ``_replaced``, which readers skip.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.plans.batches import CLAIMS, LEARNED, RULES, RUN_LOG, SEEN, Batch, finish, page_ids
+from shelfspark.plans.batches import (
+    CLAIMS,
+    LEARNED,
+    RANGE,
+    RULES,
+    RUN_LOG,
+    SEEN,
+    Batch,
+    finish,
+    page_ids,
+    range_of_crawl,
+)
 from shelfspark.plans.dictionaries import rules_to_adopt, with_adopted
 from shelfspark.schemas import CRAWLS
 from shelfspark.sources.tables import check_tables, read_table
@@ -46,7 +58,14 @@ RUN_LOG_SCHEMA = "crawl_id BIGINT, site STRING, layout STRING, sink STRING, rows
 # The most work that a stop can undo.
 CRAWLS_PER_BATCH = 5_000_000
 
-_REDO_CLAIM = "crawl_id BIGINT, refetched BIGINT, rows_before BIGINT, earlier_batch INT"
+# The crawls whose rows are copied when one of them is redone.
+CRAWLS_PER_RANGE = 10_000
+
+LEARNED_SCHEMA = "crawl_id BIGINT, priority BIGINT, keyword STRING"
+_REDO_CLAIM = """
+    crawl_id BIGINT, refetched BIGINT, rows_before BIGINT, earlier_batch INT, earlier_range BIGINT
+"""
+_BATCH_AND_RANGE = "=([0-9]+)/[^/]+=(-?[0-9]+)/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -57,8 +76,9 @@ class Run:
         input_dir: the folder with ``INPUT_TABLES``, which are checked against their schemas.
         output_dir: the folder described above. Only one run may use it at a time.
         rules: a rule table to use instead of ``keyword_rules``.
-        adopt: whether each batch also uses the brand rules that earlier batches have learned.
+        adopt: whether to use the brand rules that earlier runs have learned as well.
         responses: the responses to use instead of the table's.
+        crawls_per_range: about how many crawls share a folder in each output.
     """
 
     spark: SparkSession
@@ -67,6 +87,7 @@ class Run:
     rules: DataFrame | None = None
     adopt: bool = False
     responses: DataFrame | None = None
+    crawls_per_range: int = CRAWLS_PER_RANGE
 
     def process_new_crawls(
         self, layouts: Sequence[str] | None = None, crawls_per_batch: int = CRAWLS_PER_BATCH
@@ -80,8 +101,9 @@ class Run:
         self._resume()
         claimed = self._read(CLAIMS, CRAWLS)
         new = self._table("crawls").where(is_wanted).join(claimed, "crawl_id", "left_anti")
-        for part in _by_id_ranges(new, crawls_per_batch):
-            self._process(part)
+        # All are claimed before the first learns anything, so that all get the same rules.
+        for batch in [self._claim(part) for part in _by_id_ranges(new, crawls_per_batch)]:
+            self._finish(batch)
         return self._read(RUN_LOG, RUN_LOG_SCHEMA).where(is_wanted)
 
     def redo_refetched_crawls(self) -> DataFrame:
@@ -101,12 +123,13 @@ class Run:
         logged = self._read(RUN_LOG, RUN_LOG_SCHEMA).selectExpr(
             "crawl_id",
             "rows_written AS rows_before",
-            "int(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]+$')) AS earlier_batch",
+            f"int(regexp_extract(_metadata.file_path, '{_BATCH_AND_RANGE}', 1)) earlier_batch",
+            f"bigint(regexp_extract(_metadata.file_path, '{_BATCH_AND_RANGE}', 2)) earlier_range",
         )
         changed = self._table("crawls").join(refetched, "crawl_id")
         again = checkpoint(changed.join(logged, "crawl_id"))
         if not again.isEmpty():
-            finished.append(self._process(again))
+            finished.append(self._finish(self._claim(again)))
 
         redone = self._read(CLAIMS, _REDO_CLAIM, finished).where("refetched IS NOT NULL")
         totals = redone.groupBy("crawl_id").agg(
@@ -123,20 +146,27 @@ class Run:
         )
 
     def _resume(self) -> list[Batch]:
-        """Finish the stopped batches; the last first, as it may be replacing an earlier log."""
+        """Finish the stopped batches, in order."""
         check_tables(self.spark, self.input_dir, INPUT_TABLES)
-        return [self._finish(each) for each in reversed(self._batches()) if not each.has(RUN_LOG)]
+        stopped = [self._fix_rules(each) for each in self._batches() if not each.has(RUN_LOG)]
+        return [self._finish(batch) for batch in stopped]
 
-    def _process(self, crawls: DataFrame) -> Batch:
+    def _claim(self, crawls: DataFrame) -> Batch:
         number = max((batch.number for batch in self._batches()), default=0) + 1
         batch = Batch(self.spark, self.output_dir, number)
-        batch.publish(CLAIMS, crawls.write.parquet)
-        return self._finish(batch)
+        crawl_range = range_of_crawl(_first_ids(crawls, self.crawls_per_range))
+        batch.publish(CLAIMS, crawls.withColumn(RANGE, crawl_range).write.parquet)
+        return self._fix_rules(batch)
 
-    def _finish(self, batch: Batch) -> Batch:
+    def _fix_rules(self, batch: Batch) -> Batch:
         batch.publish(RULES, lambda folder: self._rules_in_force().write.parquet(folder))
-        earlier = self._read(CLAIMS, _REDO_CLAIM, [batch]).agg(F.collect_set("earlier_batch"))
-        replaced = [Batch(self.spark, self.output_dir, number) for number in earlier.first()[0]]
+        return batch
+
+    def _finish(self, batch: Batch) -> Batch:
+        origins = self._read(CLAIMS, _REDO_CLAIM, [batch])["earlier_batch", "earlier_range"]
+        replaced = defaultdict(list)
+        for number, start in origins.dropna().distinct().collect():
+            replaced[Batch(self.spark, self.output_dir, number)].append(start)
         finish(batch, self._table("crawl_categories"), self._responses(), replaced)
         return batch
 
@@ -144,7 +174,7 @@ class Run:
         rules = self._table("keyword_rules") if self.rules is None else self.rules
         if not self.adopt:
             return rules
-        learned = self._read(LEARNED, "crawl_id BIGINT, priority BIGINT, keyword STRING")
+        learned = self._read(LEARNED, LEARNED_SCHEMA)
         return with_adopted(rules, rules_to_adopt(rules, learned, self._table("crawls")))
 
     def _batches(self) -> list[Batch]:
@@ -156,7 +186,7 @@ class Run:
     ) -> DataFrame:
         batches = self._batches() if batches is None else batches
         folders = (batch.folder(output) for batch in batches if batch.has(output))
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _responses(self) -> DataFrame:
         return self._table("responses") if self.responses is None else self.responses
@@ -167,10 +197,16 @@ class Run:
 
 def _by_id_ranges(crawls: DataFrame, size: int) -> list[DataFrame]:
     """Parts of about ``size`` crawls. A range of ids lets a batch skip other batches' responses."""
-    parts = ceil(crawls.count() / size)
-    if parts < 2:
-        return [crawls] * parts
-    shares = [part / parts for part in range(1, parts + 1)]
-    first, ends = crawls.agg(F.min("crawl_id"), F.percentile_approx("crawl_id", shares)).first()
-    ranges = pairwise([first - 1, *sorted(set(ends))])
-    return [crawls.where(F.col("crawl_id").between(low + 1, high)) for low, high in ranges]
+    starts = _first_ids(crawls, size)
+    ends = [start - 1 for start in starts[1:]] + [2**63 - 1]
+    return [crawls.where(F.col("crawl_id").between(*bounds)) for bounds in zip(starts, ends)]
+
+
+def _first_ids(crawls: DataFrame, size: int) -> list[int]:
+    """The ascending ids with which ranges of about ``size`` crawls begin."""
+    count, first = crawls.agg(F.count("*"), F.min("crawl_id")).first()
+    if count <= size:
+        return [first] if count else []
+    parts = ceil(count / size)
+    shares = [(part * count // parts + 0.5) / count for part in range(1, parts)]
+    return sorted({first, *crawls.agg(F.percentile_approx("crawl_id", shares)).first()[0]})

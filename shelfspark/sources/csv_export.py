@@ -37,7 +37,7 @@ def write_csv(
     headers: Mapping[str, str] | None = None,
     bom: bool = True,
     overwrite: bool = False,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Write ``df`` as a folder of CSV files, each with the header. Sort it first to fix the order.
 
@@ -47,7 +47,7 @@ def write_csv(
         headers: the header for each column that should not go by its own name.
         overwrite: replace an earlier export, which is set aside as ``replace_once`` does it. A
             folder that holds anything else is refused.
-        partition_by: a column, not the first, that names a sub-folder instead of being written.
+        partition_by: columns, not the first, that name sub-folders instead of being written.
     """
     if overwrite:
         present = list_names(df.sparkSession, folder)
@@ -55,7 +55,7 @@ def write_csv(
             raise FileExistsError(f"{folder} is not a CSV export: it holds {foreign[0]}")
     first, *others = ((headers or {}).get(name, name) for name in df.columns)
     titled = df.toDF(_BYTE_ORDER_MARK + first if bom else first, *others)
-    writer = titled.write.options(**_DIALECT).partitionBy([partition_by] if partition_by else [])
+    writer = titled.write.options(**_DIALECT).partitionBy(list(partition_by))
     if overwrite and exists(df.sparkSession, folder):
         replace_once(df.sparkSession, folder, uuid.uuid4().hex, writer.csv)
     else:
@@ -93,9 +93,22 @@ def write_csv_per_group(
     lines.write.options(**options).partitionBy(*keys).csv(folder, mode="append")
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read an export back by column position. Spark reads an empty text as null."""
+def read_csv(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    parts: Sequence[str] | None = None,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """Read an export back by column position, or only the sub-folders at the paths ``parts``.
+
+    An empty text is read as null, as Spark does it, unless ``keep_empty`` tells the two apart.
+    """
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", basePath=folder)
+    if keep_empty:
+        # An empty field is null whatever this option says; ``""`` only if it equals the option.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
     # Left to itself, Spark starts a task per sub-folder just to list it, and every site has one.
     task_per_core = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
     with _LISTING_TURN, settings_applied(spark, task_per_core):
-        return spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(folder)
+        return reader.csv(folder if parts is None else list(parts))

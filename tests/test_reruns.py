@@ -44,7 +44,7 @@ def test_a_stopped_redo_replaces_each_refetched_crawl_once(spark, tables, tmp_pa
     run = Run(spark, tables.write(tmp_path / "after"), str(out))
 
     def stop_between_renames(session, source, target, rename=storage._rename):
-        if target.endswith("run_log/batch=1"):
+        if target.endswith(f"run_log/batch=1/crawls_from={refetched.id}"):
             raise RuntimeError("stopped")
         rename(session, source, target)
 
@@ -63,12 +63,37 @@ def test_a_stopped_redo_replaces_each_refetched_crawl_once(spark, tables, tmp_pa
     assert_rows(spark.read.parquet(f"{out}/learned_rules").select("keyword"), zip(["New", "Bolt"]))
 
 
-def test_later_batches_can_use_what_earlier_ones_learned(spark, tables, tmp_path):
+def test_a_redo_rewrites_only_its_range_and_alters_no_other_line(spark, tables, tmp_path):
+    cards = [(' "茶",\n\\', "Acme", "", None), ("茶", "Acme", None, "")]
+    redone, *_ = [grid_crawl(tables, site, *cards) for site in ("007", "007", "007", "B")]
+    out, whole = tmp_path / "out", tmp_path / "whole"
+    Run(spark, tables.write(tmp_path / "before"), str(out), crawls_per_range=2).process_new_crawls()
+    before = {file: file.stat().st_ino for file in out.glob("*/batch=1/crawls_from=*/**/part-*")}
+
+    redone.land("grid_page", "/zh/tea", grid_page(grid_card("新茶", "New")), minute=5)
+    Run(spark, tables.write(tmp_path / "after"), str(out)).redo_refetched_crawls()
+    Run(spark, f"{tmp_path}/after", str(whole)).process_new_crawls()
+
+    kept = {file for file in before if file.exists() and file.stat().st_ino == before[file]}
+    assert kept and kept == {f for f in before if f"crawls_from={redone.id}" not in f.parts}
+
+    def lines(folder):
+        files = folder.glob("listings/batch=*/crawls_from=*/site=*/*.csv")
+        return sorted((f.parent.name, n) for f in files for n in f.read_bytes().splitlines()[1:])
+
+    assert lines(out) == lines(whole) and any(b',"",' in line for _, line in lines(out))
+
+
+def test_adopted_rules_are_fixed_for_a_run_however_it_is_batched(spark, tables, tmp_path):
+    def run(name):
+        adopting = Run(spark, tables.write(tmp_path / name), f"{tmp_path}/out", adopt=True)
+        return adopting.process_new_crawls(crawls_per_batch=1)["crawl_id", "rows_written"]
+
     teacher = grid_crawl(tables, "A", ("Acme 茶", None), ("綠茶", "Acme"))
-    pupil = grid_crawl(tables, "B", ("Acme 茶", None))
-    run = Run(spark, tables.write(tmp_path / "in"), f"{tmp_path}/out", adopt=True)
-    log = run.process_new_crawls(crawls_per_batch=1)
-    assert_rows(log["crawl_id", "rows_written"], [(teacher.id, 1), (pupil.id, 1)])
+    in_the_same_run = grid_crawl(tables, "B", ("Acme 茶", None))
+    run("first")
+    in_the_next_run = grid_crawl(tables, "B", ("Acme 茶", None))
+    assert_rows(run("next"), [(teacher.id, 1), (in_the_same_run.id, 0), (in_the_next_run.id, 1)])
 
 
 def test_an_export_replaces_only_its_own_source(spark, tables, tmp_path):
