@@ -8,13 +8,15 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.plans import dictionaries, flyers, listings, run_all
+from shelfspark.plans import dictionaries, flyers, listings, run_all, site_settings
 from shelfspark.plans.layouts import GRID, LAYOUTS, MARKETPLACE, PROMOS
 from shelfspark.queries import all_queries, jobs
+from shelfspark.queries.inputs import read_grid_cards
 from shelfspark.session import build_session
 from shelfspark.sources import landing, rule_files
 from shelfspark.sources.csv_export import write_csv
@@ -34,11 +36,13 @@ _LISTING_JOBS = {
 _PATHS = {
     "input": "folder of the input tables",
     "output": "folder to write to",
-    "landing": "the fetcher's folder of JSON lines and files",
+    "landing": "the fetcher's folder of lines and files",
     "arrivals": "folder in which Parquet files of responses arrive",
     "checkpoint": "folder in which the stream keeps its progress",
     "archive": "folder of a flyer archive",
     "settings": "a JSON settings file",
+    "before": "folder with a file SITE.json per site, as it was before the edits",
+    "after": "folder with those files as they are after the edits",
     "rules": "folder of the versions of a rule table",
     "learned": "the folder learned_rules in the output of a run",
 }
@@ -84,8 +88,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Read a landing folder into a table of the newest responses."""
-    landing.scan_responses(spark, args.landing, args.output)
+    """Merge what is new in a landing folder into the table of the newest responses."""
+    landing.scan_responses(spark, args.landing, args.output, args.format)
+
+
+def _run_settings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run each site's grid crawls from its saved settings file; show the labels that changed."""
+    files = read_table(spark, args.input, "rule_files")
+    site_settings.run_from_settings(files, read_grid_cards(spark, args.input), args.output)
+    cards = site_settings.compare_last_runs(spark, args.output).drop(*listings.LISTING_ORDER)
+    old, new = cards.columns[:3], cards.columns[3:]
+    changed = cards.where(F.array(*old) != F.array(*new))
+    changed.groupBy(*old, *new).count().orderBy(F.desc("count"), *old, *new).show()
+
+
+def _merge_settings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the edits made to copies of the sites' settings files into the saved ones."""
+    copies = (rule_files.read_settings_files(spark, path) for path in (args.before, args.after))
+    site_settings.merge_edits(*copies, args.output)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,7 +128,8 @@ def _import_rules(spark: SparkSession, args: argparse.Namespace) -> None:
 def _adopt_rules(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the brand rules that runs have learned to a rule table, as its next version."""
     rules = rule_files.load_saved_rules(spark, args.rules)
-    learned, crawls = spark.read.parquet(args.learned), read_table(spark, args.input, "crawls")
+    learned = spark.read.schema(run_all.LEARNED_SCHEMA).parquet(args.learned)
+    crawls = read_table(spark, args.input, "crawls")
     extended = dictionaries.with_adopted(rules, dictionaries.rules_to_adopt(rules, learned, crawls))
     print("saved version", rule_files.save_rules(extended, args.rules))
 
@@ -121,7 +142,7 @@ def _export_rules(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unpack_flyers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the flyers in an archive as PDF files."""
-    print(flyers.unpack_flyers(spark.read.parquet(args.archive), args.output), "files written")
+    print(flyers.unpack_flyers(spark, args.archive, args.output), "files written")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,7 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help=_PATHS["output"])
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
 
-    command("scan", _scan, "landing", "output")
+    scan = command("scan", _scan, "landing", "output")
+    scan.add_argument("--format", choices=get_args(landing.LineFormat), default="json")
+    command("run-settings", _run_settings, "input", "output")
+    command("merge-settings", _merge_settings, "before", "after", "output")
     command("import-rules", _import_rules, "settings", "rules")
     command("adopt-rules", _adopt_rules, "input", "learned", "rules")
     command("export-rules", _export_rules, "rules", "output")

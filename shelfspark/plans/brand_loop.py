@@ -5,23 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.hot_groups import join_by_unique_key
-from shelfspark.operators.keyed import keep_latest
-from shelfspark.operators.keywords import first_match_in_scope, ruleset
-from shelfspark.operators.learning import resolve_and_learn_brands
-from shelfspark.operators.shape import normalize_missing, union_all
+from shelfspark.operators.shape import union_all
 from shelfspark.plans import dictionaries, listings
-from shelfspark.plans.layouts import GRID_PAGE, MARKET_PAGE, NO_BRAND_TEXT, PROMO_PAGE
+from shelfspark.plans.layouts import GRID_PAGE, MARKET_PAGE, PROMO_PAGE
 from shelfspark.plans.paging import follow_pages
-from shelfspark.schemas import BRAND_RULES, CATEGORY_RULES, KEYWORD_RULES
 from shelfspark.sources import rule_files
-from shelfspark.sources.csv_export import write_csv
 from shelfspark.storage import checkpoint
 
 RETAILER_KINDS = [GRID_PAGE, PROMO_PAGE, MARKET_PAGE]
 
-_SITE_ORDER = ["started_at", *listings.LISTING_ORDER]
-
 
 def adopt_and_rerun(
     crawls: DataFrame, seeds: DataFrame, pages: DataFrame, rules: DataFrame, folder: str
@@ -36,11 +28,11 @@ def adopt_and_rerun(
     first_run = listings.listings_from_grid(chains, pages, rules)
     learned = checkpoint(listings.rules_learned_by_crawls(first_run, rules))
     adopted = checkpoint(dictionaries.rules_to_adopt(rules, learned, crawls))
-    rule_files.save_rules(dictionaries.with_adopted(rules, adopted), folder)
+    version = rule_files.save_rules(dictionaries.with_adopted(rules, adopted), folder)
 
     # An older rule may give the same brand. The manufacturer decides nothing, so it can carry the
     # keyword of the rule that matched.
-    saved = rule_files.load_saved_rules(rules.sparkSession, folder)
+    saved = rule_files.load_saved_rules(rules.sparkSession, folder, version)
     traced = saved.withColumn("manufacturer", F.col("keyword"))
     jobs = {
         "grid_rows": listings.listings_from_grid(chains, pages, traced),
@@ -51,66 +43,3 @@ def adopt_and_rerun(
     uses = union_all(branded).groupBy("keyword").agg(*(F.count(job).alias(job) for job in jobs))
     counted = adopted.join(uses, "keyword", "left").fillna(0, list(jobs))
     return counted.select("rule_no", "keyword", "crawl_id", *jobs)
-
-
-def update_settings_files(
-    files: DataFrame, crawls: DataFrame, seeds: DataFrame, pages: DataFrame, output_dir: str
-) -> DataFrame:
-    """Run each site's grid crawls with its newest valid settings, and save what they learn there.
-
-    A site's crawls run in the order in which they started, and keep what the earlier ones learned.
-    Only the files in ``settings`` hold connection settings; no intermediate table does.
-
-    Returns:
-        The rules of the saved files by ``site``; ``learned_in`` is the crawl that taught one.
-    """
-    parsed = checkpoint(rule_files.parse_rule_files(files))
-    write_csv(dictionaries.invalid_files(parsed), f"{output_dir}/invalid_files", overwrite=True)
-    valid = parsed.where("problem IS NULL")
-    current = checkpoint(keep_latest(valid, ["site"], ["saved_at", "file_id"]))
-    learned = checkpoint(_learn_per_site(crawls, seeds, pages, _rules_by_site(current)))
-
-    rule = f"""struct(place, '{BRAND_RULES}' AS ruleset, keyword, keyword AS value,
-                      keyword AS manufacturer)"""
-    additions = learned.groupBy("site").agg(F.expr(f"sort_array(collect_list({rule})) AS added"))
-    updated = (
-        files.join(current, "file_id", "left_semi")
-        .join(additions, "site", "left")
-        .select("site", rule_files.with_rules(F.col("content"), F.col("added")).alias("content"))
-    )
-    folder = rule_files.write_settings_files(updated, f"{output_dir}/settings")
-
-    written = rule_files.read_written_settings(files.sparkSession, folder)
-    saved = rule_files.parse_rule_files(written)
-    teachers = learned.selectExpr(
-        "site", f"'{BRAND_RULES}' AS ruleset", "keyword", "place.crawl_id AS learned_in"
-    )
-    traced = _rules_by_site(saved).join(teachers, ["site", "ruleset", "keyword"], "left")
-    return traced.select("site", *KEYWORD_RULES.names, "learned_in")
-
-
-def _rules_by_site(parsed_files: DataFrame) -> DataFrame:
-    return parsed_files.selectExpr("site", "inline(entries)").where("value IS NOT NULL")
-
-
-def _learn_per_site(
-    crawls: DataFrame, seeds: DataFrame, pages: DataFrame, rules: DataFrame
-) -> DataFrame:
-    """Each ``site``'s learned keywords, with the ``place`` of the card that taught each."""
-    chains = follow_pages(seeds, pages).where("outcome = 'read'")
-    cards = listings.cards_at(chains, pages, GRID_PAGE)
-    cards = checkpoint(cards.select(*listings.LISTING_ORDER, "site", "title", "site_brand"))
-    cards = join_by_unique_key(cards, crawls.select("crawl_id", "started_at"), ["crawl_id"])
-
-    categories, brands = ruleset(rules, CATEGORY_RULES), ruleset(rules, BRAND_RULES)
-    classified = first_match_in_scope(cards, ["title"], categories, "label", ["site"])
-    stated = normalize_missing(classified, {"site_brand": NO_BRAND_TEXT})
-    tracked = checkpoint(stated.where("label.value != '' AND site_brand != ''").drop("label"))
-    matched = first_match_in_scope(tracked, ["site_brand", "title"], brands, "known", ["site"])
-    unknown = matched.where("known IS NULL").drop("known")
-    resolved = resolve_and_learn_brands(
-        unknown, "title", "site_brand", brands.limit(0), ["site"], _SITE_ORDER
-    )
-    return resolved.where("teaches_rule").select(
-        "site", F.col("brand").alias("keyword"), F.struct(*_SITE_ORDER).alias("place")
-    )

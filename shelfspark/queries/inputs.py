@@ -9,6 +9,8 @@ from shelfspark.operators.keywords import ruleset
 from shelfspark.operators.learning import learn_brand_rules
 from shelfspark.plans.layouts import GRID, Layout
 from shelfspark.plans.listings import tracked_grid_cards
+from shelfspark.plans.pages import seed_requests, store_pages
+from shelfspark.plans.site_settings import grid_cards
 from shelfspark.schemas import BRAND_RULES
 from shelfspark.sources.tables import read_table
 
@@ -25,6 +27,14 @@ def read_cards(
     return cards.select("card_id", *columns).distinct()
 
 
+def read_grid_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards on the pages that the grid crawls reach."""
+    crawls = read_table(spark, data_dir, "crawls")
+    seeds = seed_requests(crawls, read_table(spark, data_dir, "crawl_categories"))
+    pages = store_pages(read_table(spark, data_dir, "responses"), GRID.kinds)
+    return grid_cards(crawls, seeds, pages)
+
+
 def read_ruleset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the rule sets now in force."""
     return ruleset(read_table(spark, data_dir, "keyword_rules"), name)
