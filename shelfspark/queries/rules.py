@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.plans import brand_loop, dictionaries, rule_audit
-from shelfspark.plans.layouts import GRID
+from shelfspark.plans import brand_loop, catalog_rules, dictionaries, rule_audit, site_settings
 from shelfspark.plans.pages import store_pages
 from shelfspark.queries.crawling import seed_requests
-from shelfspark.queries.inputs import read_cards, rules_learned_from_cards
+from shelfspark.queries.inputs import read_cards, read_grid_cards, rules_learned_from_cards
 from shelfspark.sources import rule_files
 from shelfspark.sources.tables import read_table
 from shelfspark.storage import checkpoint, scratch_folder
@@ -54,8 +53,8 @@ def save_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None
     proposed = rules_learned_from_cards(spark, data_dir).withColumnRenamed("priority", "learned_no")
     adopted = dictionaries.adoptable_rules(rules, proposed, ["site", "learned_no"])
     folder = output_dir or scratch_folder(spark, "rule-versions")
-    rule_files.save_rules(dictionaries.with_adopted(rules, adopted), folder)
-    return rule_files.load_saved_rules(spark, folder)
+    version = rule_files.save_rules(dictionaries.with_adopted(rules, adopted), folder)
+    return rule_files.load_saved_rules(spark, folder, version)
 
 
 def adopt_learned_rules(
@@ -77,18 +76,73 @@ def update_settings_files(
 ) -> DataFrame:
     """Save the brands that each site's grid crawls learn into its own settings file.
 
-    Writes ``settings`` and ``invalid_files``, and returns the rules that the saved files hold.
+    Writes ``settings``, ``labels`` and ``invalid_files``, and returns the saved files' rules.
+    Another run into the same folder starts from those files, with any edits made to them.
     """
-    pages = store_pages(read_table(spark, data_dir, "responses"), GRID.kinds)
-    return brand_loop.update_settings_files(
-        read_table(spark, data_dir, "rule_files"),
-        read_table(spark, data_dir, "crawls"),
-        seed_requests(spark, data_dir),
-        pages,
-        output_dir or scratch_folder(spark, "settings"),
+    folder = output_dir or scratch_folder(spark, "settings")
+    files = read_table(spark, data_dir, "rule_files")
+    site_settings.run_from_settings(files, read_grid_cards(spark, data_dir), folder)
+    return site_settings.saved_rules(spark, folder)
+
+
+def brand_rules_from_catalogs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the dictionary with the catalogs' unknown brands and their true makers added.
+
+    Returns every brand in the companies' newest exports: whether it is known, ambiguous or added,
+    and for an added one the retailer cards that gain a manufacturer from it.
+    """
+    return catalog_rules.extend_brand_rules(
+        read_table(spark, data_dir, "catalog_entries"),
+        read_table(spark, data_dir, "keyword_rules"),
+        store_pages(read_table(spark, data_dir, "responses"), brand_loop.RETAILER_KINDS),
+        output_dir or scratch_folder(spark, "rule-versions"),
     )
 
 
+SUGGESTED_KEYWORDS_SQL = r"""
+    WITH in_force AS (
+        FROM keyword_rules WHERE ruleset = 'product2category'
+    ), examples AS (
+        SELECT *, NOT EXISTS (FROM in_force WHERE contains(name, keyword)) AS is_open
+        FROM (SELECT DISTINCT coalesce(brand, '') AS brand, product AS name, category
+              FROM catalog_entries WHERE product <> '' AND category IN (SELECT value FROM in_force))
+    ), pieces AS (
+        SELECT DISTINCT examples.*, substr(name, start, size) AS keyword
+        FROM examples, range(2, 5) AS sizes(size),
+             unnest(range(1, length(name) - size + 2)) AS starts(start)
+        WHERE NOT regexp_matches(keyword, '[0-9０-９\t-\r\x85\pZ]')
+    ), counted AS (
+        SELECT keyword, mode(category) AS category, count(*) AS examples,
+               list_max(map_values(histogram(category)))::BIGINT AS agreeing,
+               count(DISTINCT brand) FILTER (is_open) AS brands,
+               row_number() OVER (
+                   ORDER BY count(*) FILTER (is_open) DESC, length(keyword) DESC, keyword) AS place
+        FROM pieces GROUP BY keyword
+    ), choices AS (
+        SELECT min(place) AS place FROM pieces JOIN counted USING (keyword)
+        WHERE is_open AND brands >= 3 AND 10 * agreeing >= 9 * examples
+        GROUP BY brand, name, pieces.category
+    )
+    SELECT row_number() OVER (ORDER BY place) AS rule_no,
+           keyword, category, examples, agreeing, gained
+    FROM counted JOIN (SELECT place, count(*) AS gained FROM choices GROUP BY place) USING (place)
+"""
+
+
+def suggest_category_keywords(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """New category keywords mined from the catalogs, also saved as a rule table for review."""
+    rules = read_table(spark, data_dir, "keyword_rules")
+    entries = read_table(spark, data_dir, "catalog_entries")
+    suggestions = checkpoint(catalog_rules.suggest_category_keywords(entries, rules))
+    folder = output_dir or scratch_folder(spark, "suggestions")
+    catalog_rules.save_for_review(suggestions, rules, f"{folder}/suggested_rules")
+    return suggestions
+
+
 RULE_COVERAGE_SQL = """
     WITH hits AS (
         SELECT ruleset, priority,

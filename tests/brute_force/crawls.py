@@ -128,6 +128,7 @@ class Replay:
     def _run_grid(self):
         cards = list(self._cards_along_chains("grid_page", "/zh/", "{}?{}".format))
         self.stated = [(card[0], "" if card[2] == "null" else card[2]) for _, _, card in cards]
+        self.places = [place[:3] for place, _, _ in cards]
         tracked = [each for each in cards if self._label("product2category", each[2][0])]
         brands = labels.brands_with_learning(
             rules(self.data_dir, "product2brand2manufacturer"),

@@ -1,7 +1,7 @@
 """The rows of the queries about rules. Each public function is named after its query."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 from tests.brute_force import crawls, labels
@@ -112,16 +112,68 @@ def adopt_learned_rules(data_dir):
     return [(n, *rule, *(job[n] for job in uses)) for n, rule in enumerate(adopted, 1)]
 
 
+def _run_site(sets, site_crawls):
+    """The listed cards' labels and each new brand's crawl. The brands are added to ``sets``."""
+    own = grouped(_rules_of(sets), lambda rule: rule[0])
+    categories, brands = ([rule[2:] for rule in own[name]] for name in ("product2category", BRANDS))
+    tracked = [
+        ((crawl.crawl_id, *place), category, stated)
+        for crawl in site_crawls
+        for place, stated in zip(crawl.places, crawl.stated)
+        if (category := labels.label(categories, stated[0]))
+    ]
+    outcomes = labels.brands_with_learning(brands, [stated for *_, stated in tracked])
+    listed, teachers = {}, {}
+    for (place, category, _), (brand, maker, teaches) in zip(tracked, outcomes):
+        if brand:
+            listed[place] = category, brand, maker
+        if teaches:
+            sets.setdefault(BRANDS, {})[brand] = {brand: brand}
+            teachers[BRANDS, brand] = place[0]
+    return listed, teachers
+
+
 def update_settings_files(data_dir):
     grids = grouped(_crawls_in_order(data_dir, "grid"), lambda crawl: crawl.site)
     for site, sets in {file.site: sets for file, sets in _valid_files(data_dir)}.items():
-        teachers = {}
-        for crawl in grids[site]:
-            own = grouped(_rules_of(sets), lambda rule: rule[0])
-            categories, brands = ([r[2:] for r in own[n]] for n in ("product2category", BRANDS))
-            tracked = [each for each in crawl.stated if labels.label(categories, each[0])]
-            for brand, _, teaches in labels.brands_with_learning(brands, tracked):
-                if teaches:
-                    sets.setdefault(BRANDS, {})[brand] = {brand: brand}
-                    teachers[BRANDS, brand] = crawl.crawl_id
+        _, teachers = _run_site(sets, grids[site])
         yield from ((site, *rule, teachers.get((rule[0], rule[2]))) for rule in _rules_of(sets))
+
+
+def rerun_edited_settings(data_dir):
+    grids, dropped = grouped(_crawls_in_order(data_dir, "grid"), lambda c: c.site), (None,) * 3
+    for site, versions in grouped(_valid_files(data_dir), lambda each: each[0].site).items():
+        sets, newest = versions[0][1], versions[-1][1]
+        old, new = ({(r[0], r[2]): r[3:] for r in _rules_of(each)} for each in (sets, newest))
+        first, _ = _run_site(sets, grids[site])
+        for name, keyword in [*old.keys() - new.keys(), *new]:
+            if (name, keyword) not in new:
+                del sets[name][keyword]
+            elif old.get((name, keyword)) != new[name, keyword]:
+                sets.setdefault(name, {})[keyword] = newest[name][keyword]
+        second, _ = _run_site(sets, grids[site])
+        yield from ((*p, *first.get(p, dropped), *second.get(p, dropped)) for p in first | second)
+
+
+def brand_rules_from_catalogs(data_dir):
+    makers, in_force = defaultdict(set), rules(data_dir, BRANDS)
+    for entries in grouped(table(data_dir, "catalog_entries"), lambda e: e.company).values():
+        newest = max(entry.exported_at for entry in entries)
+        for entry in entries:
+            if entry.brand and entry.exported_at == newest:
+                makers[entry.brand].add(entry.company)
+    added = []
+    for brand, companies in makers.items():
+        if rule := labels.first_rule(in_force, brand):
+            yield brand, len(companies), "known", rule[1], None, None
+        elif len(companies) > 1:
+            yield brand, len(companies), "ambiguous", None, None, None
+        else:
+            added.append(brand)
+    added.sort(key=lambda brand: (-len(brand), brand))
+    extended = in_force + [(brand, number, None) for number, brand in enumerate(added, 1)]
+    title_at = {"grid_page": 0, "promo_page": 0, "market_page": 1}
+    pages = (page for page in crawls.landed_pages(data_dir).values() if page.kind in title_at)
+    titles = (card[title_at[page.kind]] for page in pages for _, card in page.good)
+    uses = Counter(labels.label(extended, title) for title in titles)
+    yield from ((b, 1, "added", *makers[b], n, uses[n]) for n, b in enumerate(added, 1))

@@ -33,6 +33,7 @@ STATED_IN_SQL = {
     rules.list_keywords: rules.KEYWORDS_IN_FORCE_SQL,
     rules.relabel_stored_products: rules.STALE_LABELS_SQL,
     rules.rule_coverage: rules.RULE_COVERAGE_SQL,
+    rules.suggest_category_keywords: rules.SUGGESTED_KEYWORDS_SQL,
     stored.append_table: stored.APPENDED_PROMO_CARDS_SQL,
     stored.catalog_changes: stored.CATALOG_CHANGES_SQL,
     stored.classify_two_level: stored.CATALOG_CATEGORIES_SQL,
