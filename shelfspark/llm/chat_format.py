@@ -59,7 +59,7 @@ def format_chats(
     A conversation's records are sorted by the number in ``order``, nulls first, and ties by their
     roles and texts; repeated records all stay. Pass None if each record is a whole conversation.
     Records with a null ``conversation`` form one of their own. Those without turns, or of no known
-    layout, are left out; ``canonical_turns`` shows which they are. Other columns are ignored.
+    layout, are left out; ``unrecognised_records`` returns the latter. Other columns are ignored.
 
     The loss spans cover what the assistant says, without markers, in characters (``start``,
     ``end``) and in UTF-8 bytes. A conversation is one value and must fit a task. Where one may

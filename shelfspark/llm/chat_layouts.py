@@ -7,7 +7,7 @@ layout takes one declaration, and all the work is done by Spark expressions on s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from hashlib import md5
 from itertools import chain, combinations
 from typing import NamedTuple
@@ -24,6 +24,11 @@ class Said(NamedTuple):
 
     role: str
     paths: tuple[str, ...]
+    is_optional: bool = False
+
+    def is_given(self, filled: Collection[str]) -> bool:
+        """Whether a record with these paths has what the part requires: its first field."""
+        return self.is_optional or self.paths[0] in filled
 
     def turns(self, known: set[str]) -> Column:
         """No turn if all the fields are null."""
@@ -44,6 +49,10 @@ class Spoken(NamedTuple):
         """The fields that are read."""
         return self.role, self.text
 
+    def is_given(self, filled: Collection[str]) -> bool:
+        """Whether a record with these paths has what the part requires: either field."""
+        return self.role in filled or self.text in filled
+
     def turns(self, known: set[str]) -> Column:
         """Roles that ``role_names`` does not translate stay as they are."""
 
@@ -68,8 +77,12 @@ class Layout(NamedTuple):
         """The fields that are read. ``a.b`` lies in a struct, ``a[].b`` in an array of structs."""
         return {path for part in self.parts for path in part.paths}
 
+    def is_given(self, filled: Collection[str]) -> bool:
+        """Whether a record with these paths has all that the layout requires."""
+        return all(part.is_given(filled) for part in self.parts)
 
-_SYSTEM = Said("system", ("system",))
+
+_SYSTEM = Said("system", ("system",), is_optional=True)
 _SPEAKERS = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"))
 
 
@@ -95,23 +108,31 @@ LAYOUTS = (
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add each record's ``fingerprint``, the name of its ``layout`` and its ``turns``.
 
-    A record gets the first layout that reads all the fields it fills; fields that no layout reads
-    play no part. If there is none, ``layout`` and ``turns`` are null. A record that fills nothing
-    is recognised only if the table can hold just one layout. Null roles and texts become ''.
-    Rows are independent, so repeated rows and empty tables need no rule.
+    Of the layouts whose required fields a record fills, it gets the one that reads most of its
+    fields, the first on a tie; its other fields play no part. Without one, it gets the first that
+    reads all its fields. If there is none either, ``layout`` and ``turns`` are null. A record that
+    fills nothing is recognised only if the table can hold just one layout. Null roles and texts
+    become ''. Rows are independent, so repeated rows and empty tables need no rule.
     """
-    known = set(_leaf_paths(records.schema)) & set().union(*(each.paths for each in layouts))
-    filled = F.concat_ws(",", *(F.when(_fills(path), path) for path in sorted(known)))
-    possible = [layout for layout in layouts if layout.paths & known]
-    name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for layout in reversed(possible):
-        variants = _subsets(layout.paths & known, smallest=int(len(possible) > 1))
-        selected = F.col("fingerprint").isin([fingerprint(paths) for paths in variants])
+    present = set(_leaf_paths(records.schema))
+    possible = [layout for layout in layouts if layout.is_given(present)]
+    possible = possible or [layout for layout in layouts if layout.paths & present]
+    known = present & set().union(*(layout.paths for layout in possible))
+    turns = F.lit(None).cast(TURNS)
+    for layout in possible:
         parts = (part.turns(known) for part in layout.parts if known.intersection(part.paths))
-        name = F.when(selected, layout.name).otherwise(name)
-        turns = F.when(selected, F.flatten(F.array_compact(F.array(*parts)))).otherwise(turns)
-    marked = records.withColumn("fingerprint", F.md5(filled))
-    return marked.withColumns({"layout": name, "turns": turns})
+        own = F.flatten(F.array_compact(F.array(*parts)))
+        turns = F.when(F.col("layout") == layout.name, own).otherwise(turns)
+    return (
+        records.withColumn("fingerprint", _fingerprint_over(known))
+        .withColumn("layout", _chosen_layout(possible, known))
+        .withColumn("turns", turns)
+    )
+
+
+def unrecognised_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The quarantine: each record of no known layout, with its ``fingerprint`` to group it by."""
+    return canonical_turns(records, layouts).where("layout IS NULL").drop("layout", "turns")
 
 
 def fingerprint(paths: Iterable[str]) -> str:
@@ -119,6 +140,26 @@ def fingerprint(paths: Iterable[str]) -> str:
     return md5(",".join(sorted(paths)).encode(), usedforsecurity=False).hexdigest()
 
 
+def _chosen_layout(layouts: Sequence[Layout], known: set[str]) -> Column:
+    fewest = int(len(layouts) > 1)
+    variants = {layout: list(_subsets(layout.paths & known, fewest)) for layout in layouts}
+    whole = [(each, paths) for each in layouts for paths in variants[each] if each.is_given(paths)]
+    by_own_fields = (
+        F.when(_fingerprint_over(layout.paths & known) == fingerprint(paths), layout.name)
+        for layout, paths in sorted(whole, key=lambda variant: -len(variant[1]))
+    )
+    by_all_fields = (
+        F.when(F.col("fingerprint").isin(*map(fingerprint, variants[layout])), layout.name)
+        for layout in layouts
+    )
+    return F.coalesce(*by_own_fields, *by_all_fields, F.lit(None).cast("string"))
+
+
+def _fingerprint_over(paths: set[str]) -> Column:
+    """The ``fingerprint`` of those of ``paths`` that a record fills."""
+    return F.md5(F.concat_ws(",", *(F.when(_fills(path), path) for path in sorted(paths))))
+
+
 def _leaf_paths(data_type: DataType, path: str = "") -> Iterator[str]:
     if isinstance(data_type, StructType):
         for field in data_type:

@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from shelfspark.llm.chat_format import CONTROL_STRINGS, escape, format_chats, read_turns
-from shelfspark.llm.chat_layouts import canonical_turns
+from shelfspark.llm.chat_layouts import canonical_turns, unrecognised_records
 from shelfspark.llm.queries import chat_digests, read
 from tests.brute_force.tables import grouped
 from tests.compare import assert_rows
@@ -77,6 +77,9 @@ def test_mixed_layouts_are_told_apart_by_their_fields(spark, tmp_path):
         ({"messages": [{"role": r, "content": t} for r, t in exchange]}, "messages", exchange),
         ({"system": "S", "conversations": shared}, "conversations", [("system", "S"), *exchange]),
         ({"question": {"text": "Q"}, "answer": {"text": "A"}}, "question_answer", exchange),
+        ({"prompt": "Q", "conversations": shared}, "conversations", exchange),
+        ({"prompt": "Q", "response": "A", "context": "C"}, "prompt_response", exchange),
+        ({"prompt": "Q", "messages": [{"role": "user", "content": "Q"}]}, "messages", exchange[:1]),
         ({"prompt": "Q", "output": "A"}, None, None),
         ({"note": "x"}, None, None),
     ]
@@ -86,4 +89,12 @@ def test_mixed_layouts_are_told_apart_by_their_fields(spark, tmp_path):
     found = canonical_turns(records).orderBy("n").collect()
     assert [(row.layout, row.turns) for row in found] == [case[1:] for case in cases]
     assert len({row.fingerprint for row in found}) == len(cases)
-    assert format_chats(records, "n", order=None).count() == 7
+    assert format_chats(records, "n", order=None).count() == 10
+    assert_rows(unrecognised_records(records).select("n"), [(10,), (11,)])
+
+
+def test_columns_of_other_layouts_lose_no_conversation(spark):
+    rows = [(1, 0, "user", "Q"), (1, 1, "assistant", None), (2, 0, None, None)]
+    extra = dict.fromkeys(["context", "system", "input", "prompt"], F.lit("filled"))
+    turns = spark.createDataFrame(rows, COLUMNS).withColumns(extra)
+    assert_rows(chat_digests(turns).drop("formatted_chars"), digests(rows))
