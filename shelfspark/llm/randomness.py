@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from math import erfc, exp, lgamma, log, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -12,6 +13,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 ALPHABETS = {
     "hex": digits + "abcdef",
     "hex_upper": digits + "ABCDEF",
+    "letters": ascii_lowercase,
+    "letters_upper": ascii_uppercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "base36_upper": digits + ascii_uppercase,
@@ -20,19 +23,47 @@ ALPHABETS = {
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 
+# In fewer letters than this the tests cannot tell a key from a long word.
+MIN_LETTERS = 32
+
+# The eight most and the eight least common letters of western European languages.
+_COMMON_LETTERS, _RARE_LETTERS = "aeinorst", "jkqvwxyz"
+
 
 def infer_encoding(token: str) -> str | None:
     """The smallest alphabet that holds the token."""
-    return next((name for name, alphabet in ALPHABETS.items() if not token.strip(alphabet)), None)
+    fitting = (name for name, alphabet in ALPHABETS.items() if not token.strip(alphabet))
+    is_long = len(token) >= MIN_LETTERS
+    return next((name for name in fitting if is_long or not ALPHABETS[name].isalpha()), None)
+
+
+def readings(token: str, min_length: int) -> Iterator[str]:
+    """What may be the random part of a token: all of it, what follows a label, or its groups.
+
+    Groups are joined only if they hold a digit; without one they are the words of a name.
+    """
+    yield token
+    if len(groups := re.split("[-_]", token)) > 1:
+        joined = "".join(groups)
+        parts = groups if joined.isalpha() else [*groups, joined]
+        yield from (part for part in parts if len(part) >= min_length)
+
+
+def most_random_reading(token: str, min_length: int) -> tuple[str, float]:
+    """The encoding and the p-value of the reading with the highest. To clear it clears them all."""
+    encoded = ((part, infer_encoding(part)) for part in readings(token, min_length))
+    p_value, encoding = max((randomness(part, name), name) for part, name in encoded)
+    return encoding, p_value
 
 
 def randomness(token: str, encoding: str) -> float:
     """A p-value for "the token is random": small if any one test objects (Šidák's rule)."""
     alphabet = ALPHABETS[encoding]
     values = [alphabet.index(character) for character in token]
+    classes = _frequency_classes if alphabet.isalpha() else _classes
     p_values = (
         uniformity(token, alphabet),
-        uniformity(_classes(token), _classes(alphabet)),
+        uniformity(classes(token), classes(alphabet)),
         runs(values, len(alphabet)),
         serial_correlation(values),
     )
@@ -83,5 +114,9 @@ def _classes(characters: str) -> list[int]:
     return [character.isupper() + 2 * character.islower() for character in characters]
 
 
+def _frequency_classes(letters: str) -> list[int]:
+    return [(letter in _COMMON_LETTERS) - (letter in _RARE_LETTERS) for letter in letters.lower()]
+
+
 def _two_sided(z_score: float) -> float:
     return erfc(abs(z_score) / sqrt(2))

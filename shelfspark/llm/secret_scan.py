@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.frames import store, whole_text, with_fields
-from shelfspark.llm.randomness import infer_encoding, randomness
+from shelfspark.llm.randomness import infer_encoding, most_random_reading
 
 # Kind of secret, pattern and least length. The last group of a pattern is the secret itself.
 PATTERNS = (
@@ -59,6 +59,7 @@ def find_secrets(
     the kind 'random', with its ``encoding`` and ``p_value``, whether or not a pattern finds it too.
 
     A null or empty text has no findings. Ids play no part, and repeated rows are all counted.
+    Texts are read whole, ``secrets`` replaces a column of that name, and an empty table stays so.
     """
 
     @F.arrow_udf(_SECRETS)
@@ -101,8 +102,9 @@ def _scan(texts: pa.Array, min_length: int) -> pa.Array:
             if end - start >= shortest:
                 findings[row].append((kind, start, end, None, None))
     for row, run in _matches(texts, f"[A-Za-z0-9+/_-]{{{min_length},}}"):
-        for token, encoding in _tokens(run, min_length):
-            findings[row].append((RANDOM, *token.span(), encoding, randomness(token[0], encoding)))
+        for token in _tokens(run, min_length):
+            judged = most_random_reading(token[0], min_length)
+            findings[row].append((RANDOM, *token.span(), *judged))
     by_start = [sorted(own, key=lambda found: found[1]) for own in findings]
     return pa.array(by_start, pa.list_(_SECRET))
 
@@ -115,13 +117,12 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _tokens(run: re.Match, min_length: int) -> Iterator[tuple[re.Match, str]]:
-    """A run with its encoding or, if it mixes alphabets as a path does, its long parts."""
-    if encoding := infer_encoding(run[0]):
-        yield run, encoding
+def _tokens(run: re.Match, min_length: int) -> Iterator[re.Match]:
+    """A run or, if it mixes alphabets as a path does, its long parts."""
+    if infer_encoding(run[0]):
+        yield run
     else:
-        for part in re.compile(f"[^+/]{{{min_length},}}").finditer(run.string, *run.span()):
-            yield part, infer_encoding(part[0])
+        yield from re.compile(f"[^+/]{{{min_length},}}").finditer(run.string, *run.span())
 
 
 def _stratum(found: Column) -> Column:

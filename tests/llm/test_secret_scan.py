@@ -1,12 +1,16 @@
 """All credentials here are made up for the tests."""
 
 import random
+import re
+import uuid
+from math import ceil, floor, log2, log10
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import randomness
 from shelfspark.llm.secret_scan import find_secrets, redact
+from tests.brute_force.tables import grouped
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 
@@ -41,6 +45,38 @@ def test_random_tokens_are_found_and_long_words_are_cleared(spark):
     assert sum(flagged[len(keys) :]) <= 0.02 * len(names)
 
 
+def test_labelled_grouped_and_letter_keys_are_found_as_by_the_plain_procedure(spark):
+    draw = random.Random(6)
+    shapes = [
+        lambda: f"key_{drawn(draw, 'base36', 32)}",
+        lambda: str(uuid.UUID(int=draw.getrandbits(128), version=4)),
+        lambda: drawn(draw, "letters", 32),
+        lambda: "-".join(drawn(draw, "base36_upper", 5) for _ in range(5)),
+    ]
+    words = "get set user name account settings handler request default list".split()
+    names = [joiner.join(draw.sample(words, 7)) for joiner in ["", "_", "-"] * 50]
+    tokens = [shape() for shape in shapes for _ in range(200)] + names + [*map(str.upper, names)]
+    texts = [f"é {token}, again: {token}" for token in tokens]
+
+    found = in_order(find_secrets(documents(spark, texts)), "secrets")
+
+    flagged = [bool(own) for (own,) in found]
+    assert min(sum(flagged[start : start + 200]) for start in range(0, 800, 200)) >= 190
+    assert sum(flagged[800:]) <= 6
+    suspects = [
+        (number, *token.span(), *randomness.most_random_reading(token[0], 20))
+        for number, text in enumerate(texts)
+        for token in re.finditer(r"[\w-]{20,}", text)
+    ]
+    expected = set()
+    for own in grouped(suspects, lambda s: (s[3], floor(2 * log2(s[2] - s[1])))).values():
+        rounded = [10 ** (ceil(20 * log10(max(suspect[4], 1e-15))) / 20) for suspect in own]
+        cleared = (p for rank, p in enumerate(sorted(rounded), 1) if p <= 0.02 * rank / len(own))
+        limit = max(cleared, default=0)
+        expected |= {suspect for suspect, p_value in zip(own, rounded) if p_value > limit}
+    assert {(n, *each[1:]) for n, (own,) in enumerate(found) for each in own} == expected
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base64"])
 def test_p_values_of_random_tokens_are_about_uniform(encoding):
     draw = random.Random(4)
