@@ -2,7 +2,8 @@
 
 One zstandard dictionary is built from good text and one from bad. A text's *saving* is how much
 smaller it gets with the first than with the second, per byte. A logistic curve, fitted on other
-labelled texts than the dictionaries were, turns the saving into a probability.
+labelled texts than the dictionaries were, turns the saving into a probability. Both classes weigh
+the same in that fit, so the score does not depend on how many of each happen to be labelled.
 """
 
 from __future__ import annotations
@@ -69,7 +70,8 @@ def fit_compression_model(
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """Add each text's ``saving`` and its ``score``, the probability that it is good.
 
-    Only the text counts. A null or empty one saves nothing and is scored accordingly.
+    Only the text counts. A null or empty one saves nothing and is scored accordingly. Texts are
+    read whole, the new columns replace any of the same name, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -134,14 +136,15 @@ def _calibrate(savings: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     good, bad = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     inputs, weights = np.column_stack([np.ones(len(savings)), savings]), np.zeros(2)
+    shares = len(labels) / np.where(labels == 1, good, bad)
 
     def loss(trial: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, inputs @ trial) - targets * (inputs @ trial))
+        return shares @ (np.logaddexp(0, inputs @ trial) - targets * (inputs @ trial))
 
     for _ in range(100):
         chances = _logistic(inputs @ weights)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances))
+        curvature = inputs.T * (shares * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (shares * (targets - chances)))
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step

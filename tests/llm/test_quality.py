@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from math import exp
 
 import pytest
+import zstandard
 
 from shelfspark.llm import text_signals
 from shelfspark.llm.compression_quality import fit_compression_model, score_quality
@@ -57,6 +59,38 @@ def test_junk_goes_and_prose_stays(spark, junk_texts):
     assert in_order(judged, "kept") == [(True,)] * 150 + [(False,)] * (junk_texts + 2)
 
 
+def test_verdicts_follow_from_the_votes_of_all_documents(spark):
+    texts = [prose(n, 60 + n) for n in range(60)] + [junk(n, 40 + n) for n in range(20)]
+    texts += [prose(n, 80).upper() for n in range(5)] + [prose(n, 50) + " 1" * n for n in range(60)]
+    rows = judge_quality(documents(spark, texts))[0].collect()
+    model = fit_label_model(Counter(tuple(row.votes) for row in rows), len(rows[0].votes))
+    for row in rows:
+        good, bad = model.good_share, 1 - model.good_share
+        for vote, (on_good, on_bad) in zip(row.votes, model.accuracies):
+            if vote != ABSTAIN and on_good + on_bad > 1:
+                good *= on_good if vote == GOOD else 1 - on_good
+                bad *= on_bad if vote == BAD else 1 - on_bad
+        assert row.p_good == pytest.approx(good / (good + bad))
+        assert row.kept == (good >= bad and not row.base_failed)
+
+
+def test_scores_equal_compressing_each_text_plainly(spark):
+    texts = [junk(n, 700) if n % 8 == 0 else prose(n, 700) for n in range(80)] + ODD_TEXTS
+    docs = documents(spark, texts)
+    model = fit_compression_model(docs, labels(spark, [(n, int(n % 8 > 0)) for n in range(80)]))
+
+    def size(data, dictionary):
+        known = zstandard.ZstdCompressionDict(dictionary)
+        compress = zstandard.ZstdCompressor(dict_data=known, write_dict_id=False).compress
+        return sum(len(compress(data[at : at + 2048])) for at in range(0, len(data), 2048))
+
+    for text, (score,) in zip(texts, in_order(score_quality(docs, model), "score"), strict=True):
+        data = (text or "").encode()
+        saving = (size(data, model.bad) - size(data, model.good)) / max(len(data), 1)
+        assert score == pytest.approx(1 / (1 + exp(-model.intercept - model.slope * saving)))
+    assert fit_compression_model(docs.limit(0), labels(spark, [(1, 1)])) == (b"", b"", 0, 0)
+
+
 def test_compression_tells_unseen_texts_apart_by_all_their_bytes(spark):
     texts = [junk(n, 300) if n % 3 == 0 else prose(n, 300) for n in range(300)]
     docs = documents(spark, [*texts, prose(1, 2000) + junk(2, 50_000), prose(3, 50_000)])
