@@ -46,7 +46,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, line_words: int =
 
     ``text`` becomes what is left. ``n_lines``, ``n_removed_lines`` and ``removed_runs``, spans of
     line numbers, are added. A null or empty text is one blank line and stays as it is. A repeated
-    row is not an earlier occurrence of itself.
+    row is not an earlier occurrence of itself. Texts are read whole, the new columns replace any
+    of the same name, and an empty table gives no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -67,11 +68,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, line_words: int =
 
 
 def _parts(line: Column, line_words: int, most: int) -> Column:
-    """The trimmed line's hash, once for each line that it counts as; none if it is blank."""
+    """A hash of the trimmed line for each line that it counts as; none if it is blank.
+
+    Each has a seed of its own, so that no run rests on one 64-bit hash, even if it is one line.
+    """
     text = F.btrim(line, F.lit(_PADDING))
     spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     count = F.least(F.floor(spaces / line_words).cast("int") + 1, F.lit(most))
-    return F.array_repeat(F.xxhash64(text), F.when(text != "", count).otherwise(0))
+    hashes = F.array(*(F.xxhash64(F.lit(seed), text) for seed in range(most)))
+    return F.slice(hashes, 1, F.when(text != "", count).otherwise(0))
 
 
 def _fingerprints(docs: DataFrame, parts: Callable[[Column], Column], size: int) -> DataFrame:
@@ -102,10 +107,7 @@ def _fingerprints(docs: DataFrame, parts: Callable[[Column], Column], size: int)
         )
         return F.when(F.size(hashes) >= size, selected)
 
-    def numbered(line: Column) -> Column:
-        return F.transform(parts(line), lambda part, number: F.xxhash64(part, number))
-
-    hashes = F.flatten(F.transform(F.split(whole_text(), "\n"), numbered))
+    hashes = F.flatten(F.transform(F.split(whole_text(), "\n"), lambda line: parts(line)))
     selected = docs.select(*document_key(), using(hashes, select).alias("selected"))
     return selected.select(*KEY, F.inline_outer("selected")).where("line IS NOT NULL")
 
