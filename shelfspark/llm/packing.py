@@ -7,6 +7,7 @@ with a fixed number of open sequences.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
 
@@ -104,39 +105,39 @@ def pack_pieces(
     pieces: DataFrame,
     n_documents: int,
     capacity: int = 2048,
-    open_bins: int = 8192,
+    open_bins: int = 64,
     stream_documents: int = 16384,
+    lookahead: int = 256,
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``; other columns are carried along.
-    ``n_documents`` only sets the number of streams, each of about ``stream_documents``. A stream
-    offers its longest pieces first, and ties in document order, so a repeated task packs alike.
+    ``n_documents`` only sets the number of streams, each of about ``stream_documents``. A stream's
+    pieces arrive in document order, so a repeated task packs alike. It holds ``open_bins``
+    sequences and the next ``lookahead`` pieces, which it places longest first; with 1, each piece
+    is placed as it arrives.
     """
-    if open_bins < 1:
-        raise ValueError("open_bins must be at least 1")
+    if min(open_bins, lookahead) < 1:
+        raise ValueError("open_bins and lookahead must be at least 1")
     pieces = pieces.drop("sequence_id", "offset")
     streams, stream = max(1, ceil(n_documents / stream_documents)), spare_name(pieces)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = bins = None
-        for batch in batches:
-            sequences, offsets = [], []
-            for own, length in zip(batch[stream].to_pylist(), batch["length"].to_pylist()):
-                if own != current:
-                    current, bins = own, OpenBins(capacity, open_bins)
-                number, offset = bins.place(length)
-                sequences.append(number * streams + own)
-                offsets.append(offset)
+        bins = defaultdict(lambda: OpenBins(capacity, open_bins))
+        for batch in _in_batches_of(lookahead, batches):
+            own, lengths = batch[stream].to_numpy(), batch["length"].to_numpy()
+            places = np.zeros((2, len(batch)), np.int64)
+            for row in np.argsort(-lengths, kind="stable"):
+                places[:, row] = bins[own[row]].place(int(lengths[row]))
             placed = batch.drop_columns(stream)
-            placed = placed.append_column("sequence_id", pa.array(sequences, pa.int64()))
-            yield placed.append_column("offset", pa.array(offsets, pa.int64()))
+            placed = placed.append_column("sequence_id", pa.array(places[0] * streams + own))
+            yield placed.append_column("offset", pa.array(places[1]))
 
     added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     return (
         pieces.withColumn(stream, F.pmod(F.hash("doc_id", "piece", "length"), F.lit(streams)))
         .repartitionById(streams, stream)
-        .sortWithinPartitions(stream, F.desc("length"), "doc_id", "piece")
+        .sortWithinPartitions(stream, "doc_id", "piece", "length")
         .mapInArrow(pack, StructType([*pieces.schema, *added]))
     )
 
@@ -155,3 +156,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("pieces.length").alias("lengths"),
         )
     )
+
+
+def _in_batches_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        while len(batch) >= (wanted := size - sum(map(len, waiting))):
+            yield pa.concat_batches([*waiting, batch[:wanted]])
+            waiting, batch = [], batch[wanted:]
+        if len(batch):
+            waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations, groupby, pairwise
+from itertools import batched, combinations, groupby, pairwise
 
 _ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 _SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -98,6 +98,22 @@ def near_duplicates(rows, size, percent):
     return [(i, len(sets[i]), min(groups[i]), i == min(groups[i])) for i in sets]
 
 
+def best_fit_offsets(lengths, capacity=2048, open_bins=64, lookahead=256):
+    """Each piece's offset in its sequence, and how many sequences were closed with room left."""
+    offsets, spaces, closed = [None] * len(lengths), [], 0
+    for waiting in batched(enumerate(lengths), lookahead):
+        for number, size in sorted(waiting, key=lambda piece: -piece[1]):
+            free = min((space for space in spaces if space >= size), default=capacity)
+            if free < capacity:
+                spaces.remove(free)
+            elif len(spaces) == open_bins and size < capacity:
+                spaces.remove(min(spaces))
+                closed += 1
+            spaces += [free - size] * (free > size)
+            offsets[number] = capacity - free
+    return offsets, closed
+
+
 def quality_counts(text):
     """Words, their characters, symbols, repeated lines and words in repeated runs of three."""
     text = text or ""

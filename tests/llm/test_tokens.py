@@ -14,7 +14,8 @@ from shelfspark.llm import tokenizing
 from shelfspark.llm.arrays import Texts
 from shelfspark.llm.packing import OpenBins, assemble_sequences, cut_pieces, pack_pieces
 from shelfspark.llm.token_counts import count_tokens, join_fields
-from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
+from tests.llm import plain
+from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, setting
 
 
 @pytest.mark.parametrize("file", [tokenizing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
@@ -48,6 +49,15 @@ def test_open_bins_follow_the_rule_of_best_fit():
         used[number] += size
 
 
+@pytest.mark.parametrize("lookahead", [1, 10])
+def test_pieces_are_placed_as_they_arrive_however_they_are_batched(spark, lookahead):
+    pieces = spark.range(300).selectExpr("id AS doc_id", "0 AS piece", "1 + id * id % 47 AS length")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        packed = pack_pieces(pieces, 300, capacity=50, open_bins=3, lookahead=lookahead)
+        lengths, offsets = zip(*in_order(packed, "length", "offset"))
+    assert list(offsets) == plain.best_fit_offsets(lengths, 50, 3, lookahead)[0]
+
+
 def test_sequences_give_every_document_back(spark, tokenizer):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(0, 20_000)]
     texts += [prose(n, n % 25) for n in range(300)]
