@@ -74,6 +74,7 @@ def find_contamination(
 
     The benchmark is searched in blocks of ``block_bytes``, with one pass over the corpus each.
     A null or empty text has no words and is clean; ids and repeated rows play no part.
+    Texts are read whole, the new columns replace any of the same name, and an empty table stays so.
     """
     found = docs.withColumns(
         {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("ARRAY<STRING>")}

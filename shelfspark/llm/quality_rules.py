@@ -130,6 +130,7 @@ def judge_quality(
     The columns are those in ``carry``, the ``text_signals``, ``votes`` (one per rule),
     ``p_good``, ``base_failed`` and ``kept``: not failed, and good with ``min_probability``.
     A null or empty text has no words and fails. Ids play no part; repeated rows are all counted.
+    Texts are read whole, the new columns replace any of the same name, and an empty table stays so.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be 1 to {MAX_RULES} rules")

@@ -72,6 +72,7 @@ def remove_repeated_substrings(
 
     Null, empty and short texts lose nothing. A repeated row is not an earlier occurrence of
     itself. ``max_bucket_segments`` bounds the memory of a task and does not change the result.
+    Texts are read whole, the new columns replace any of the same name, and an empty table stays so.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -74,6 +74,7 @@ def count_tokens(
     ``name``, ``start``, ``end``, ``n_tokens`` and ``n_crossing``, the tokens that it got by the
     rule. The sections' tokens and the unassigned ones always add up to ``n_tokens``, which is 0
     for a null or empty text. Ids and repeated rows play no part.
+    Texts are read whole, the new columns replace any of the same name, and an empty table stays so.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}")

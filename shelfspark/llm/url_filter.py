@@ -23,7 +23,7 @@ _RULE_OVERHEAD_BYTES = 64
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A few rules, each an ``action``, a ``host`` and a ``path``, as a table for ``filter_urls``."""
+    """A few rules, each ``action``, ``host`` and ``path``, as a table for ``filter_urls``."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
     typed = listed.cast("ARRAY<STRUCT<action: STRING, host: STRING, path: STRING>>")
     return spark.range(1, numPartitions=1).select(F.inline(typed))

@@ -61,6 +61,14 @@ def test_a_stage_keeps_clean_rows_with_all_their_columns(spark, sample_dir, docs
     assert stage(spark, docs.limit(0), sample_dir).collect() == []
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, sample_dir, tokenizer):
+    text = "\n".join(prose(seed, 100) for seed in range(300))
+    docs = table(spark, [(1, text)])
+    for name, stage in corpus_pipeline.STAGES:
+        docs = frames.store(stage(spark, docs, sample_dir), name)
+    assert_rows(docs.agg(F.sum("length")), [(len(tokenizer.encode(text).ids) + 1,)])
+
+
 def test_every_row_is_packed(spark, sample_dir, docs):
     packed = corpus_pipeline.pack_sequences(spark, docs, sample_dir)
     assert_rows(packed.select("doc_id"), [row[:1] for row in ROWS])
