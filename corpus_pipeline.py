@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return documents with the columns that they were given.
+tables. All but the last return documents with the columns that they were given. Every stage reads
+texts whole, however long they are, and gives an empty table for an empty one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -24,7 +25,11 @@ from shelfspark.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality rules judge good. Null, empty and very short texts go."""
+    """Keep what the quality rules judge good. Null, empty and very short texts go.
+
+    Rows are judged by their whole text alone, so repeated rows stay or go together, and ids may be
+    null. An empty table stays empty.
+    """
     judged, _ = judge_quality(_set_aside(docs))
     return _restore(judged.where("kept"), docs)
 
@@ -33,7 +38,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Delete runs of lines that were seen before, and set ``n_chars`` to the length that is left.
 
     A document of which this leaves only white space goes. One that loses nothing stays, even if
-    its text is null or empty.
+    its text is null or empty. Rows equal in id and text get the same result; of different texts
+    under one id, a hash decides which is earlier. Texts are read whole; an empty table stays empty.
     """
     cleaned = remove_repeated_lines(_set_aside(docs))
     kept = _restore(cleaned.where(r"n_removed_lines = 0 OR text RLIKE r'\S'"), docs)
@@ -45,19 +51,27 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of texts that share 80 % of their five-word shingles.
 
-    Texts without words are in no group and stay. Of rows equal in id and text, one stays.
+    Texts without words are in no group and stay. Of rows equal in id and text, one stays. A null
+    id comes first. Texts are compared whole, and an empty table stays empty.
     """
     return _restore(keep_first_of_groups(_set_aside(docs)), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Texts without words stay."""
+    """Drop the documents that hold a passage of the benchmark. Texts without words stay.
+
+    Texts are searched whole, so repeated rows stay or go together. An empty table stays empty.
+    """
     found = find_contamination(_set_aside(docs), read(spark, sf_dir, "benchmark"))
     return _restore(found.where("NOT contaminated"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces, with their tokens and their places in sequences of 2,048."""
+    """Every row's pieces, with their tokens and their places in sequences of 2,048.
+
+    A null or empty text is the end token alone, and a very long one is cut. Rows with a null or
+    repeated id are all packed, ties in the order of their lengths. An empty table gives no pieces.
+    """
     packed = pack_pieces(cut_pieces(docs), docs.count())
     return packed.withColumn("ids_crc32", F.crc32("token_ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids"
