@@ -84,7 +84,7 @@ def on_all_cores(scan: DataFrame, max_bytes: int = _MAX_SPREAD_BYTES) -> DataFra
     cores, n_files = scan.sparkSession.sparkContext.defaultParallelism, len(scan.inputFiles())
     if not 0 < 2 * n_files <= cores:
         return scan
-    largest = scan.agg(F.max("_metadata.file_size")).first()[0] or 0
+    largest = scan.agg(F.max(scan.metadataColumn("_metadata").file_size)).first()[0] or 0
     return scan.repartition(cores) if n_files * largest <= max_bytes else scan
 
 
@@ -111,15 +111,19 @@ def salted_join(
 
     The rows of the most frequent keys are dealt over several tasks by their ``spread_by`` columns,
     and only those keys' rows of ``table`` are copied. The broadcast list of such keys has a fixed
-    greatest length, so a key that is not on it holds at most that fraction of the rows.
+    greatest length, so a key that is not on it holds at most that fraction of the rows. It always
+    has one entry, for the null key, so that Spark keeps the same plan at every size.
 
     ``rows`` is read twice and should be a stored table.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    null_key = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias(on))
     frequent = F.broadcast(
-        rows.groupBy(F.xxhash64(on).alias("_key"))
+        rows.select(on)
+        .union(null_key)
+        .groupBy(F.xxhash64(on).alias("_key"))
         .count()
-        .where(F.col("count") > _ROWS_PER_SALT)
+        .where(f"count > {_ROWS_PER_SALT} OR _key = xxhash64(null)")
         .orderBy(F.desc("count"), "_key")
         .limit(_MAX_SALTED_KEYS)
         .selectExpr("_key", f"least(count div {_ROWS_PER_SALT} + 1, {4 * tasks}) AS _salts")

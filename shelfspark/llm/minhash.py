@@ -15,6 +15,8 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import Texts, Words, records, row_slices, run_starts
 
@@ -59,6 +61,10 @@ class Similarity:
         shared = len(left & right)
         return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
 
+    def largest_partner(self, size: Column, overlap: Column) -> Column:
+        """The largest set that can link with one of ``size`` if they share ``overlap`` at most."""
+        return F.floor(overlap * (100 + self.percent) / self.percent) - size
+
     def hashed_shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's set, as sorted 64-bit hashes."""
         for rows in row_slices(texts, _SHINGLE_BYTES):

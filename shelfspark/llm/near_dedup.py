@@ -5,10 +5,8 @@
 3. In the tables that pair halves of the same number, each bucket's members are compared with one
    *pivot*, the member with the most shared halves. The confirmed links give components. In all
    tables, a component then stands for its members, and a bucket with only one is settled.
-4. Components that share a bucket may still be linked. Their members are regrouped by their
-   rarest shingles, of which linked sets must share one (prefix filtering; Xiao et al., 2008).
-   That separates texts which merely share a passage. What remains is compared with further
-   pivots, only across components, until every bucket is settled.
+4. Components that share a bucket may still be linked. Chains of such buckets give *families*, in
+   which ``tiles`` judges every remaining pair that shares a table key.
 
 No bucket is capped or gathered in one task, and a group of n copies takes about n comparisons.
 """
@@ -17,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,19 +25,13 @@ from shelfspark.llm.frames import (
     NULL_ID,
     document_key,
     salted_join,
-    share,
     spare_name,
     store,
     unbounded,
     whole_text,
 )
 from shelfspark.llm.minhash import SIGNATURE, Similarity
-
-# The shingles that are ranked by frequency. Any ranking gives the same links, a good one sooner.
-_RANKED_SHINGLES = 200_000
-
-# Pivots per bucket in the first and in later passes of step 4.
-_FIRST_PIVOTS, _MOST_PIVOTS = 16, 512
+from shelfspark.llm.tiles import links_within_families
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -48,7 +39,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     The first document of each component is kept, and gives the component its id, even a null one.
     A text without words, or a null one, has an empty set, is linked with nothing and is kept.
-    Different texts under one id are different documents. Other columns are left behind.
+    Different texts under one id are different documents. Other columns are left behind. Texts are
+    read whole however long they are, and an empty table gives no rows.
     """
     signed = store(_sign(docs, similarity), "signatures")
     nodes = store(_nodes(signed), "nodes")
@@ -99,48 +91,58 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     """Each linked ``node`` that is not the ``root`` of its component."""
     candidates = store(_shared_halves(nodes, similarity), "candidates")
     texts = store(_texts_of(candidates, docs), "candidate-texts")
-    members = _table_buckets(candidates, similarity, diagonal=True)
-    central = F.max(F.struct("shared", "node", "size", "room")).alias("pivot")
-    pairs = salted_join(members, members.groupBy("bucket").agg(central), "bucket", ["node"])
-    roots = connected_components(_confirm(pairs, texts, similarity))
+    judged = _judge(_pairs_with_pivots(candidates, similarity), texts, similarity)
+    roots = connected_components(judged.where("linked").select("a", "b"))
 
-    doubtful = store(texts.join(_in_doubt(candidates, roots, similarity), "node"), "doubtful-texts")
-    if doubtful.isEmpty():
+    placed = _with_components(candidates, roots)
+    families = connected_components(store(_meetings(placed, similarity), "meetings"))
+    if families.isEmpty():
         return roots
-    members, limit = _prefix_buckets(doubtful, similarity), _FIRST_PIVOTS
-    while True:
-        placed = _with_components(members.select("bucket", "node", "size", "room"), roots)
-        members = store(_unsettled(placed, "node"), "open-buckets")
-        if members.isEmpty():
-            return roots
-        pivots = store(_pivots(members, limit), "pivots")
-        pairs = salted_join(members, pivots, "bucket", ["node"])
-        links = _confirm(pairs.where("component <> pivot.component"), texts, similarity)
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots))
-        last = pivots.where(F.col("rank") == limit).selectExpr("bucket", "pivot.node AS last")
-        if last.isEmpty():
-            return roots
-        members = salted_join(members, last, "bucket", ["node"])
-        members = members.where("component = largest OR node > last")
-        limit = min(4 * limit, _MOST_PIVOTS)
+    families = families.union(families.select("root", "root").distinct())
+    refused = judged.where("NOT linked").groupBy("a").agg(F.collect_list("b"))
+    members = salted_join(
+        placed.select("node", "size", "halves", "component"),
+        families.toDF("component", "family"),
+        "component",
+        ["node"],
+    ).join(refused.toDF("node", "refused"), "node", "left")
+    links = links_within_families(store(members, "members"), texts, similarity)
+    return connected_components(links.union(roots))
 
 
 def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share a half in both collections, with those halves as ``left``, ``right``."""
-    halves = nodes.select("node", F.posexplode("halves").alias("number", "half"))
-    repeated = halves.groupBy("half").count().where("count > 1").select("half")
-    is_left = F.col("number") < similarity.collection_size
-    half = F.struct((F.col("number") % similarity.collection_size).alias("number"), "half")
-    return (
-        salted_join(halves, repeated, "half", ["node"])
+    """The nodes that share a half in both collections, with those halves as ``left``, ``right``.
+
+    It is the halves that only one node has that are traced back, as bits of a mask per node. An
+    aggregate finds those with their node, so a common half is never joined to anything.
+    """
+    size = similarity.collection_size
+    words = (
+        f"bit_or(if(number DIV 64 = {word}, shiftleft(1L, number % 64), 0))"
+        for word in range(-(-2 * size // 64))
+    )
+    masks = (
+        nodes.select("node", F.posexplode("halves").alias("number", "half"))
+        .groupBy("half", "number")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
         .groupBy("node")
-        .agg(
-            F.collect_list(F.when(is_left, half)).alias("left"),
-            F.collect_list(F.when(~is_left, half)).alias("right"),
-        )
+        .agg(F.expr(f"array({', '.join(words)}) AS alone"))
+    )
+
+    def shared(first: int) -> Column:
+        def numbered(half: Column, number: Column) -> Column:
+            word = F.coalesce(F.col("alone")[F.shiftright(first + number, 6)], F.lit(0))
+            is_shared = F.getbit(word, (first + number) % 64) == 0
+            return F.when(is_shared, F.struct(number.alias("number"), half.alias("half")))
+
+        return F.array_compact(F.transform(F.slice("halves", first + 1, size), numbered))
+
+    return (
+        nodes.join(unbounded(masks), "node", "left")
+        .withColumns({"left": shared(0), "right": shared(size)})
+        .select("node", "size", "halves", "left", "right", *KEY)
         .where("size(left) > 0 AND size(right) > 0")
-        .join(nodes.select("node", "size", *KEY), "node")
     )
 
 
@@ -161,113 +163,26 @@ def _table_buckets(
 
     shared = (F.size("left") + F.size("right")).alias("shared")
     buckets = F.explode(F.flatten(F.transform("left", keys))).alias("bucket")
-    room = _room(F.col("size"), similarity)
-    return candidates.select("*", room, shared, buckets).drop("left", "right", *KEY)
-
-
-def _in_doubt(candidates: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of the components that meet another component in any table."""
-    placed = _with_components(candidates, roots)
-    parts = (
-        _table_buckets(placed, similarity)
-        .groupBy("bucket", "component")
-        .agg(F.min("size").alias("size"), F.max("room").alias("room"))
-    )
-    meeting = _unsettled(store(parts, "buckets"), "component").select("component").distinct()
-    return salted_join(placed, meeting, "component", ["node"]).select("node")
-
-
-def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-    return store(rooted.drop("root"), "components")
-
-
-def _room(overlap: Column, similarity: Similarity) -> Column:
-    """The largest set to which a node can be linked if they share ``overlap`` shingles at most."""
-    both_sizes = F.floor(overlap * (100 + similarity.percent) / similarity.percent)
-    return (both_sizes - F.col("size")).alias("room")
-
+    room = similarity.largest_partner(F.col("size"), F.col("size")).alias("room")
+    return candidates.select("*", room, shared, buckets).drop("halves", "left", "right", *KEY)
 
-def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A bucket for each shingle that can be the rarest that a node shares with a linked node."""
-    ranking = share(texts.sparkSession, _common_shingles(texts, similarity))
 
-    @F.arrow_udf("size BIGINT, prefix ARRAY<BIGINT>")
-    def prefixes(column: pa.Array) -> pa.Array:
-        (common, counts), sizes, rarest = ranking.value, [], []
-        for shingles in similarity.hashed_shingles(column):
-            at = np.searchsorted(common, shingles).clip(max=len(common) - 1)
-            order = np.argsort(counts[at] * (common[at] == shingles), kind="stable")
-            unshared = len(shingles) * (100 - similarity.percent) // 100
-            sizes.append(len(shingles))
-            rarest.append(shingles[order[: unshared + 1]].view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(rarest)], ["size", "prefix"])
-
-    return (
-        texts.select("node", prefixes("text").alias("set"))
-        .select("node", "set.size", F.posexplode_outer("set.prefix").alias("rarer", "bucket"))
-        .select("node", "size", _room(F.col("size") - F.col("rarer"), similarity), "bucket")
-    )
-
-
-def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the most frequent shingles in order, and their counts; never empty."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles = np.concatenate([*similarity.hashed_shingles(batch["text"])])
-            yield pa.record_batch([*np.unique_counts(shingles.view(np.int64))], ["shingle", "n"])
-
-    top = (
-        texts.select("text")
-        .mapInArrow(count, "shingle BIGINT, n BIGINT")
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .orderBy(F.desc("n"), "shingle")
-        .limit(_RANKED_SHINGLES)
-        .toArrow()
-    )
-    shingles = np.append(top["shingle"].to_numpy(), 0).view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], np.append(top["n"].to_numpy(), 0)[order]
-
-
-def _unsettled(members: DataFrame, member: str) -> DataFrame:
-    """The members that may still link two components, with their bucket's ``largest`` component."""
-    mixed = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("room").alias("room"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("n", "component")).component.alias("largest"),
-            F.min("size").alias("least_size"),
-            F.max("room").alias("most_room"),
-            (F.count("*") > 1).alias("mixed"),
-        )
-        .where("mixed")
-    )
-    return (
-        salted_join(members, mixed, "bucket", [member])
-        .where("size <= most_room AND room >= least_size")
-        .select(*members.columns, "largest")
-    )
-
-
-def _pivots(members: DataFrame, limit: int) -> DataFrame:
-    """Each bucket's first nodes outside its largest component. Spark picks them map-side first."""
+def _pairs_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node ``a`` once with the pivot ``b`` of each of its diagonal buckets."""
+    members = _table_buckets(candidates, similarity, diagonal=True)
+    central = F.max(F.struct("shared", "node", "size", "room")).alias("pivot")
     return (
-        members.where("component <> largest")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
-        .where(F.col("rank") <= limit)
-        .select("bucket", "rank", F.struct("node", "size", "room", "component").alias("pivot"))
+        salted_join(members, members.groupBy("bucket").agg(central), "bucket", ["node"])
+        .where("node <> pivot.node AND size <= pivot.room AND pivot.size <= room")
+        .selectExpr("node AS a", "pivot.node AS b")
+        .distinct()
     )
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a node ``a`` and a pivot ``b`` whose full sets are linked."""
+def _judge(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether the full sets of each node ``a`` and pivot ``b`` are ``linked``."""
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = pivot = None
         for batch in batches:
             verdicts = []
@@ -275,10 +190,36 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
                 if node != current:
                     current, pivot = node, similarity.shingles(other.as_py())
                 verdicts.append(similarity.links(similarity.shingles(own.as_py()), pivot))
-            yield batch.select(["a", "b"]).filter(verdicts)
+            yield batch.select(["a", "b"]).append_column("linked", pa.array(verdicts, pa.bool_()))
+
+    a_texts, b_texts = (unbounded(texts.selectExpr(f"node {n}", f"text {n}_text")) for n in "ab")
+    one_text = store(pairs.join(a_texts, "a"), "pairs")
+    both_texts = salted_join(one_text, b_texts, "b", ["a"])
+    return store(both_texts.mapInArrow(judge, "a BIGINT, b BIGINT, linked BOOLEAN"), "judged")
+
+
+def _meetings(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all components which share a bucket in any table."""
+    parts = store(
+        _table_buckets(placed, similarity)
+        .groupBy("bucket", "component")
+        .agg(F.min("size").alias("size"), F.max("room").alias("room")),
+        "buckets",
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.min("component").alias("first"),
+        F.min("size").alias("least_size"),
+        F.max("room").alias("most_room"),
+        (F.count("*") > 1).alias("mixed"),
+    )
+    return (
+        salted_join(parts, buckets.where("mixed"), "bucket", ["component"])
+        .where("component <> first AND size <= most_room AND room >= least_size")
+        .selectExpr("component AS a", "first AS b")
+        .distinct()
+    )
+
 
-    possible = pairs.where("node <> pivot.node AND size <= pivot.room AND pivot.size <= room")
-    distinct = store(possible.selectExpr("node AS a", "pivot.node AS b").distinct(), "pairs")
-    one_text = store(distinct.join(texts.selectExpr("node AS a", "text AS a_text"), "a"), "pairs")
-    both_texts = salted_join(one_text, texts.selectExpr("node AS b", "text AS b_text"), "b", ["a"])
-    return store(both_texts.mapInArrow(linked, "a BIGINT, b BIGINT"), "links")
+def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    return store(rooted.drop("root"), "components")
