@@ -1,4 +1,7 @@
-"""Strict reading of JSON text with built-in functions."""
+"""Strict reading of JSON text with built-in functions.
+
+The expressions are large, so they are written as SQL, which Spark builds in one step.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.evaluation import using
+from shelfspark.functions.text import sql_text
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
-}
+_NO_LIMIT = 2**31 - 1
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unreadable',
+    'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxNestingDepth', '{_NO_LIMIT}')
+"""
 
 # Any string, with its content as the group unless it is a key far longer than any that is read.
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
@@ -32,19 +35,13 @@ _LEVELS_AROUND_A_FIELD = 3
 
 
 def from_json_strictly(text: Column, data_type: str) -> Column:
-    """Like ``from_json``, but for any size, and null unless all of ``text`` fits the type.
-
-    No option lifts Spark's limit on the length of a key, so a text that may have failed on that is
-    read once more with such keys emptied.
-    """
-    shortened = F.regexp_replace(text, _STRING_OR_LONG_KEY, '"$1"')
-    again = F.when(F.octet_length(text) > _LONGEST_READABLE_KEY, _read_whole(shortened, data_type))
-    return F.coalesce(_read_whole(text, data_type), again)
+    """Like ``from_json``, but for any size, and null unless all of ``text`` fits the type."""
+    return _of_text(text, _read_strictly("text", data_type))
 
 
 def json_member(text: Column, member: str, data_type: str = "STRING") -> Column:
     """One member of a JSON object; null if the text is invalid or has no such member."""
-    return from_json_strictly(text, f"STRUCT<`{member}`: {data_type}>")[member]
+    return _of_text(text, _read_member("text", member, data_type))
 
 
 def json_records(text: Column, member: str, fields: Mapping[str, str]) -> Column:
@@ -55,65 +52,74 @@ def json_records(text: Column, member: str, fields: Mapping[str, str]) -> Column
     """
     theirs = f"STRUCT<{', '.join(f'`{key}` STRING' for key in fields.values())}>"
     ours = f"STRUCT<{', '.join(f'`{name}` STRING' for name in fields)}>"
-    shallow = F.when(from_json_strictly(text, "STRUCT< >").isNotNull(), _quote_deep_fields(text))
-    elements = using(shallow, lambda valid: json_member(valid, member, "ARRAY<STRING>"))
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, theirs, _OPTIONS))
-    records = F.coalesce(json_member(text, member, f"ARRAY<{theirs}>"), one_by_one)
-    return records.cast(f"ARRAY<{ours}>")
+    at_once = _read_member("text", member, f"ARRAY<{theirs}>")
+    is_valid = f"{_read_strictly('text', 'STRUCT< >')} IS NOT NULL"
+    shallow = f"if({is_valid}, {_quote_deep_fields('text')}, null)"
+    elements = _let("shallow", shallow, _read_member("shallow", member, "ARRAY<STRING>"))
+    one_by_one = f"transform({elements}, each -> from_json(each, {sql_text(theirs)}, {_OPTIONS}))"
+    return _of_text(text, f"coalesce({at_once}, {one_by_one})").cast(f"ARRAY<{ours}>")
 
 
-def _quote_deep_fields(text: Column) -> Column:
-    """Valid JSON in which each very deep field of a record has become a string of its own text.
+def _read_member(text: str, member: str, data_type: str) -> str:
+    return f"{_read_strictly(text, f'STRUCT<`{member}`: {data_type}>')}.`{member}`"
 
-    The text is cut where its brackets show such a field to begin and end, so the field itself is
-    neither parsed nor written out again.
-    """
 
-    def state(*fields: Column) -> Column:
-        return F.struct(*map(Column.alias, fields, ["at", "depth", "opened", "deepest", "cuts"]))
+def _read_strictly(text: str, data_type: str) -> str:
+    """No option lifts Spark's limit on the length of a key, so a retry empties long ones."""
+    shortened = f"""regexp_replace({text}, r'{_STRING_OR_LONG_KEY}', '"$1"')"""
+    again = _let("shortened", shortened, _read_whole("shortened", data_type))
+    may_have_long_key = f"octet_length({text}) > {_LONGEST_READABLE_KEY}"
+    return f"coalesce({_read_whole(text, data_type)}, if({may_have_long_key}, {again}, null))"
 
-    def step(before: Column, piece: Column) -> Column:
-        change = piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
-        at, depth = before.at + 1, before.depth + change
-        inside = depth > _LEVELS_AROUND_A_FIELD
-        ends_deep_field = ~inside & (before.deepest > _MOST_LEVELS_AS_TEXT)
-        more_cuts = F.concat(before.cuts, F.array(before.opened, at))
-        return state(
-            at,
-            depth,
-            F.when(inside, before.opened).otherwise(at),
-            F.when(inside, F.greatest(before.deepest, depth)).otherwise(0),
-            F.when(ends_deep_field, more_cuts).otherwise(before.cuts),
-        )
 
-    def rebuilt(pieces: Column) -> Column:
-        def finish(last: Column) -> Column:
-            def part(first: Column, number: Column) -> Column:
-                end = F.coalesce(F.get(last.cuts, number + 1), last.at)
-                raw = F.array_join(F.slice(pieces, first, end - first), "")
-                quoted = F.btrim(F.to_json(F.array(raw)), F.lit("[]"))
-                return F.when(number % 2 == 1, quoted).otherwise(raw)
+def _read_whole(text: str, data_type: str) -> str:
+    """``from_json`` ignores what follows a value, so ``text`` is read as one of just two members.
 
-            return F.array_join(F.transform(last.cuts, part), "")
+    Their key is the hash of the text, which the text cannot supply itself.
+    """
+    key = f"string(xxhash64({text}))"
+    enclosed = f"""concat('{{"all":{{"', {key}, '":', {text}, ',"', {key}, '":null}}}}')"""
+    schema = sql_text(f"all MAP<STRING, {data_type}>, unreadable STRING")
+    # The key is handed in, as Spark may overlook a UDF whose input has a lambda that is not closed.
+    read = f"struct(from_json({enclosed}, {schema}, {_OPTIONS}) AS parsed, {key} AS key)"
+    is_whole = "map_keys(read.parsed.all) = array(read.key, read.key)"
+    value = f"if(read.parsed.unreadable IS NULL AND {is_whole}, map_values(read.parsed.all), null)"
+    return _let("read", read, f"{value}[0]")
 
-        return F.aggregate(pieces, state(*map(F.lit, [1, 0, 1, 0, [1]])), step, finish)
 
-    return using(F.regexp_extract_all(text, F.lit(_STRETCH_OR_BRACKET), 0), rebuilt)
+def _quote_deep_fields(text: str) -> str:
+    """Valid JSON in which each very deep field of a record has become a string of its own text.
 
+    The text is cut where its brackets show such a field to begin and end, so the field itself is
+    neither parsed nor written out again.
+    """
+    depth = "seen.depth + int(piece IN ('[', '{')) - int(piece IN (']', '}'))"
+    inside = f"{depth} > {_LEVELS_AROUND_A_FIELD}"
+    cuts = f"""
+        aggregate(
+            pieces,
+            struct(1 AS next, 0 AS depth, 1 AS opened, 0 AS deepest, array(1) AS cuts),
+            (seen, piece) -> struct(
+                seen.next + 1 AS next,
+                {depth} AS depth,
+                if({inside}, seen.opened, seen.next + 1) AS opened,
+                if({inside}, greatest(seen.deepest, seen.depth), 0) AS deepest,
+                if({inside} OR seen.deepest <= {_MOST_LEVELS_AS_TEXT},
+                   seen.cuts, seen.cuts || array(seen.opened, seen.next + 1)) AS cuts),
+            seen -> seen.cuts)
+    """
+    part = "array_join(slice(pieces, cut, coalesce(get(cuts, n + 1), size(pieces) + 1) - cut), '')"
+    written = f"if(n % 2 = 1, btrim(to_json(array({part})), '[]'), {part})"
+    rebuilt = _let("cuts", cuts, f"array_join(transform(cuts, (cut, n) -> {written}), '')")
+    return _let("pieces", f"regexp_extract_all({text}, r'{_STRETCH_OR_BRACKET}', 0)", rebuilt)
 
-def _read_whole(text: Column, data_type: str) -> Column:
-    """``from_json`` ignores what follows a value, so ``text`` is read as one of just two members.
 
-    Their key is the hash of the text, which the text cannot supply itself.
-    """
-    key = F.xxhash64(text).cast("string")
-    enclosed = F.concat(
-        F.lit('{"all":{"'), key, F.lit('":'), text, F.lit(',"'), key, F.lit('":null}}')
-    )
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``value`` computed once, under ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    def whole(parsed: Column) -> Column:
-        is_whole = parsed.unreadable.isNull() & (F.map_keys(parsed["all"]) == F.array(key, key))
-        return F.when(is_whole, F.map_values(parsed["all"])[0])
 
-    schema = f"all MAP<STRING, {data_type}>, unreadable STRING"
-    return using(F.from_json(enclosed, schema, _OPTIONS), whole)
+def _of_text(text: Column, body: str) -> Column:
+    """``body`` with the column under the name ``text``; null for null."""
+    function = F.expr(f"text -> if(text IS NULL, null, {body})")
+    return F.call_function("transform", F.array(text), function)[0]
