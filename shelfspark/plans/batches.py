@@ -19,7 +19,7 @@ from shelfspark.operators.shape import union_all
 from shelfspark.plans import catalogs, flyers, frontier, listings
 from shelfspark.plans.brands import brand_directory
 from shelfspark.plans.layouts import FLYER, GRID, LAYOUTS, MARKETPLACE, PROMOS, Layout
-from shelfspark.plans.pages import read_pages, responses_of, seed_requests
+from shelfspark.plans.pages import page_buckets, read_pages, responses_of, seed_requests
 from shelfspark.plans.paging import follow_pages
 from shelfspark.schemas import (
     CATALOG,
@@ -31,6 +31,7 @@ from shelfspark.schemas import (
     REQUEST_KEY,
     RESPONSE_ORDER,
 )
+from shelfspark.sources.buckets import bucket_count
 from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.landing import newest_responses
 from shelfspark.sources.product_table import ParquetTable
@@ -173,15 +174,19 @@ def _write_outputs(
 
 
 def _parsed_pages(batch: Batch, outputs: Sequence[_Output], responses: DataFrame) -> DataFrame:
-    """The pages of the layouts that ``outputs`` need, parsed unless an earlier attempt did so."""
+    """The pages of the layouts that ``outputs`` need, parsed unless an earlier attempt did so.
+
+    A folder of pages is named after its number of buckets and its layouts.
+    """
     layouts = [each for each in LAYOUTS if any(each in output.layouts for output in outputs)]
     needed = {layout.name for layout in layouts}
-    stored = list_names(batch.spark, batch.folder(PAGES))
-    name = next((name for name in stored if needed <= {*name.split("-")}), "-".join(sorted(needed)))
+    stored = (name.split("-") for name in list_names(batch.spark, batch.folder(PAGES)))
+    new = [str(bucket_count(responses)), *sorted(needed)]
+    name = next((name for name in stored if needed.issubset(name)), new)
+    buckets, folder = page_buckets(int(name[0])), f"{batch.folder(PAGES)}/{'-'.join(name)}"
     pages = read_pages(responses, [kind for layout in layouts for kind in layout.kinds])
-    folder = f"{batch.folder(PAGES)}/{name}"
-    publish_once(batch.spark, folder, pages.write.partitionBy("kind").parquet)
-    return batch.spark.read.schema(pages.schema).parquet(folder)
+    publish_once(batch.spark, folder, partial(buckets.write, pages))
+    return buckets.read(batch.spark, folder, pages.schema)
 
 
 def _withdraw(

@@ -10,7 +10,7 @@ from shelfspark.plans import layouts
 from shelfspark.plans.brands import DIRECTORY_KINDS
 from shelfspark.plans.catalogs import spec_requests
 from shelfspark.plans.flyers import flyer_links
-from shelfspark.plans.pages import ask_for, attach_responses, crawls_of
+from shelfspark.plans.pages import REQUEST, ask_for, attach_responses, crawls_of
 from shelfspark.schemas import REQUEST_KEY
 from shelfspark.sources.landing import count_attempts
 from shelfspark.storage import checkpoint
@@ -71,7 +71,7 @@ def crawl_problems(needed: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _judged(needed: DataFrame, pages: DataFrame) -> DataFrame:
-    states = pages.selectExpr(*REQUEST_KEY, "response_id", "http_status", "state", "bad_items")
+    states = pages.selectExpr(REQUEST, "response_id", "http_status", "state", "bad_items")
     reason = """
         CASE WHEN state IS NULL THEN 'missing' WHEN state = 'broken' THEN state
              WHEN http_status IS DISTINCT FROM 200 THEN 'failed' END AS reason

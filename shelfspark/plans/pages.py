@@ -2,7 +2,8 @@
 
 Bodies are nearly all of the data. They are parsed in the tasks that read them, in one pass for all
 kinds, and only the extracted fields are shuffled to pick each request's newest response. Parsing
-the few superseded responses as well costs far less than moving the bodies would.
+the few superseded responses as well costs far less than moving the bodies would. Stored pages
+keep that shuffle's buckets, so a join with requests moves only the requests.
 """
 
 from __future__ import annotations
@@ -15,12 +16,17 @@ from pyspark.sql import functions as F
 from shelfspark.functions.urls import fill_template
 from shelfspark.operators.bloom import mark_members
 from shelfspark.operators.extract import explode_items, lacks_any, shows_marker
-from shelfspark.operators.hot_groups import join_by_unique_key
+from shelfspark.operators.hot_groups import group_key, join_by_unique_key
+from shelfspark.operators.keyed import keep_latest
 from shelfspark.plans.layouts import LAYOUTS, Layout
 from shelfspark.plans.page_kinds import PageKind
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER
-from shelfspark.sources.landing import newest_responses
-from shelfspark.storage import scratch_table
+from shelfspark.sources.buckets import Bucketing, bucket_count
+from shelfspark.storage import scratch_folder
+
+# A request as one column. Spark uses buckets only for a join on just their key, and would take a
+# constant, such as an empty form, out of a key of several columns.
+REQUEST = "request_key"
 
 _PAGE_COLUMNS = [*REQUEST_KEY, *RESPONSE_ORDER, "site", "http_status"]
 
@@ -74,13 +80,23 @@ def responses_of(crawls: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def read_pages(responses: DataFrame, kinds: Sequence[PageKind]) -> DataFrame:
-    """``parse_responses``, reduced to each request's newest response."""
-    return newest_responses(parse_responses(responses, kinds))
+    """``parse_responses``, reduced to each request's newest response, with its ``REQUEST``."""
+    keyed = parse_responses(responses, kinds).withColumn(REQUEST, group_key(REQUEST_KEY))
+    return keep_latest(keyed, [REQUEST], RESPONSE_ORDER)
+
+
+def page_buckets(count: int) -> Bucketing:
+    """How the result of ``read_pages`` is stored."""
+    return Bucketing(REQUEST, count, "kind")
 
 
 def store_pages(responses: DataFrame, kinds: Sequence[PageKind]) -> DataFrame:
     """``read_pages`` for a job that uses the pages more than once, so nothing is parsed twice."""
-    return scratch_table(read_pages(responses, kinds), "pages", "kind" if len(kinds) > 1 else None)
+    spark, pages = responses.sparkSession, read_pages(responses, kinds)
+    buckets = page_buckets(bucket_count(responses))
+    folder = f"{scratch_folder(spark, 'pages')}/table"
+    buckets.write(pages, folder)
+    return buckets.read(spark, folder, pages.schema)
 
 
 def pages_of(pages: DataFrame, kind: PageKind, *columns: str) -> DataFrame:
@@ -130,17 +146,20 @@ def seed_requests(crawls: DataFrame, categories: DataFrame) -> DataFrame:
 def attach_responses(requests: DataFrame, pages: DataFrame, how: str = "left") -> DataFrame:
     """Pair each request with its crawl's page; the page's columns are null if it is missing."""
     # Spark underestimates arrays of items many times over, and might try to broadcast them.
-    return requests.join(pages.hint("merge"), REQUEST_KEY, how)
+    if REQUEST not in pages.columns:
+        return requests.join(pages.hint("merge"), REQUEST_KEY, how)
+    keyed = requests.withColumn(REQUEST, group_key(REQUEST_KEY))
+    return keyed.join(pages.drop(*REQUEST_KEY).hint("merge"), REQUEST, how).drop(REQUEST)
 
 
 def fields_at(requests: DataFrame, pages: DataFrame, kind: PageKind, *columns: str) -> DataFrame:
     """Add the fields and the given ``columns`` of each request's page. All requests are kept."""
-    return attach_responses(requests, pages_of(pages, kind, *REQUEST_KEY, *columns))
+    return attach_responses(requests, pages_of(pages, kind, REQUEST, *columns))
 
 
 def items_at(requests: DataFrame, pages: DataFrame, kind: PageKind) -> DataFrame:
     """One row per request of ``kind`` and good item on its page, with the request's columns."""
     of_kind = f"kind = '{kind.name}'"
-    with_items = pages.where(of_kind).selectExpr(*REQUEST_KEY, f"{kind.name}.items")
+    with_items = pages.where(of_kind).selectExpr(REQUEST, f"{kind.name}.items")
     opened = attach_responses(requests.where(of_kind), with_items, "inner")
     return explode_items(opened, "items", kind.required)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -185,6 +186,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of a DataFrame's ``inputFiles``."""
+    file_system, path = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -200,6 +207,11 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system and from the root, resolved the way Spark resolves it."""
+    return _locate(spark, location)[1].toString()
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI, resolved the way Spark resolves it."""
     return _locate(spark, location)[1].toUri().toASCIIString()

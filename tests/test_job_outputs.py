@@ -127,7 +127,8 @@ def test_run_all_sources_resumes_and_writes_nothing_twice(spark, odd_dir, tmp_pa
     assert parsed and set(tmp_path.glob("pages/**/*.parquet")) == parsed
     finished = data_files(tmp_path)
     assert before_restart.items() < finished.items()
-    assert {file.parts[-3] for file in finished.keys() - before_restart} == {"flyers", "run_log"}
+    added = {file.relative_to(tmp_path).parts[0] for file in finished.keys() - before_restart}
+    assert added == {"flyers", "run_log"}
     assert_rows(run(), full_log)
     assert data_files(tmp_path) == finished
 

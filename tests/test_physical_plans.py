@@ -1,13 +1,17 @@
 """Properties of the plans that decide whether a job scales."""
 
 import re
+from itertools import dropwhile, takewhile
 
 import pytest
 
 from shelfspark.plans.layouts import COLLECTIONS, LAYOUTS, PROMOS
 from shelfspark.plans.pages import read_pages
 from shelfspark.queries import cards, extraction, jobs
+from shelfspark.sources import buckets
 from shelfspark.sources.tables import read_table
+from tests.brute_force import crawl_results
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -47,6 +51,24 @@ def test_stored_pages_are_read_by_kind_and_never_broadcast(spark, sample_dir, st
     assert not steps_of(catalog, "Broadcast")
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.union_catalogs, jobs.listings_from_promos, jobs.listings_from_marketplace]
+)
+def test_only_requests_move_to_their_pages(spark, sample_dir, capsys, monkeypatch, job):
+    monkeypatch.setattr(buckets, "_LEAST_BYTES_PER_BUCKET", 1)
+    rows = job(spark, sample_dir)
+    rows.explain()
+    plan, joins = capsys.readouterr().out.splitlines(), 0
+    for number, line in enumerate(plan):
+        if (indent := line.find("SortMergeJoin [request_key")) >= 0:
+            below = dropwhile(lambda step: not step[indent:].startswith("+-"), plan[number + 1 :])
+            page_side = list(takewhile(lambda step: "FileScan" not in step, below))
+            assert page_side and not any("Exchange" in step for step in page_side)
+            joins += 1
+    assert joins and spark.sql("SHOW TABLES").isEmpty()
+    assert_rows(rows, getattr(crawl_results, job.__name__)(sample_dir))
+
+
 def test_extraction_shuffles_nothing(spark, sample_dir, steps_of):
     records = extraction.extract_records(spark, sample_dir).where("error IS NULL AND heading > ''")
     assert not steps_of(records, "Exchange")
