@@ -48,12 +48,12 @@ class CommitLog:
     label: str
     tables: tuple[str, ...] = ("",)
 
-    def history(self) -> Iterator[Commit]:
-        """The commits, newest first, each read when it is reached.
+    def history(self, start: int | None = None) -> Iterator[Commit]:
+        """The commits from the newest, or the position ``start``, back; each read when reached.
 
         Numbered folders that Spark wrote and finished without this log count as the oldest.
         """
-        for position in range(self._length(), 0, -1):
+        for position in range(self._length() if start is None else start, 0, -1):
             if marker := read_text(self.spark, self._marker(position)):
                 yield Commit(self.root, position, **json.loads(marker))
         for number in reversed(partition_numbers(self.spark, self.root, self.label)):

@@ -22,7 +22,7 @@ from shelfspark.functions.json_text import from_json_strictly
 from shelfspark.operators.extract import lacks_any
 from shelfspark.operators.keyed import keep_latest
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER, RESPONSES
-from shelfspark.sources.response_table import ResponseTable
+from shelfspark.sources.response_table import COMMITS_PER_COMPACTION, ResponseTable
 from shelfspark.storage import exists
 
 LineFormat = Literal["json", "parquet"]
@@ -49,12 +49,15 @@ def scan_responses(
     output_dir: str,
     format: LineFormat = "json",
     bytes_per_merge: int = BYTES_PER_MERGE,
+    commits_per_compaction: int = COMMITS_PER_COMPACTION,
 ) -> DataFrame:
     """Merge the lines that no earlier scan has read into the ``ResponseTable`` in ``output_dir``.
 
     A line that is unreadable, or lacks its request key, id or fetch time, goes to the quarantine
     instead. A response whose file is absent or incomplete is reported there too but stays, without
-    content, so that an older response does not pass for the newest.
+    content, so that an older response does not pass for the newest. The first scan after the file
+    has landed attaches it, even if no line is new. Small commits are compacted once there are
+    ``commits_per_compaction`` of them.
 
     Returns:
         The whole table, which is the same however the lines were spread over scans.
@@ -67,7 +70,11 @@ def scan_responses(
     lines = _new_lines(spark, f"{landing_dir}/lines", format, bytes_per_merge)
     writer = lines.writeStream.foreachBatch(merge).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/_checkpoint").awaitTermination()
-    return ResponseTable(spark, output_dir).read()
+    table = ResponseTable(spark, output_dir)
+    if table.may_await_files():
+        table.attach_files(_read_files(spark, f"{landing_dir}/files"))
+    table.compact(commits_per_compaction)
+    return table.read()
 
 
 def _new_lines(spark: SparkSession, folder: str, format: LineFormat, max_bytes: int) -> DataFrame:

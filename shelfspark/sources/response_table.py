@@ -8,12 +8,16 @@ Every merge is one commit, with a folder in each of these::
 
 A merge reads only the commits whose range of crawls it touches, and replaces only the files that
 hold one of its requests. Those stay on disk, and the commit's marker lists them as replaced.
+
+Frequent scans make many small commits. A compaction copies the newest of these into one, whose
+marker names the commit that it ``follows``. Readers jump there, and open nothing in between.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +28,21 @@ from shelfspark.operators.keyed import keep_latest
 from shelfspark.operators.shape import union_all
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER, RESPONSES
 from shelfspark.sources.commits import Commit, CommitLog
-from shelfspark.storage import temporary_table
+from shelfspark.storage import list_names, temporary_table
 
 # ``awaited_bytes`` is the size of a file that a response should have and does not have yet.
 _NEWEST = StructType([*RESPONSES]).add("awaited_bytes", "long").add("attempts", "long")
 _SEEN = StructType([RESPONSES[name] for name in (*REQUEST_KEY, "response_id")])
 _QUARANTINE = "reason STRING, response_id BIGINT, source_file STRING, line STRING"
+_SCHEMAS = {"newest": _NEWEST, "seen": _SEEN, "quarantine": _QUARANTINE}
 _FILE_KEY = ["response_id", "awaited_bytes"]
 
+# A commit of this many rows is never copied, which bounds the work of a compaction.
+LARGE_COMMIT_ROWS = 1_000_000
+
+# Fewer small commits than this are not worth a compaction.
+COMMITS_PER_COMPACTION = 32
+
 
 @dataclass(frozen=True)
 class ResponseTable:
@@ -42,12 +53,12 @@ class ResponseTable:
 
     def read(self) -> DataFrame:
         """The columns of ``responses`` and ``attempts``, the request's distinct response ids."""
-        history = list(self._log().history())
+        history = self._history()
         return self._current(history, history).select(*RESPONSES.names, "attempts")
 
     def quarantine(self) -> DataFrame:
         """What each merge reported: ``reason``, ``response_id``, ``source_file`` and ``line``."""
-        return self._read("quarantine", _QUARANTINE, self._log().history())
+        return self._read("quarantine", _QUARANTINE, self._history())
 
     def merge(self, lines: DataFrame, files: DataFrame, number: int | None = None) -> None:
         """Bring in some lines, wholly or not at all, and under a given ``number`` only once.
@@ -57,18 +68,68 @@ class ResponseTable:
                 with a ``reason`` are only reported. They are computed once.
             files: ``response_id``, ``awaited_bytes``, ``modificationTime`` and ``content`` of all
                 landed files. One that lands after its line is attached by the next merge.
+            number: rises from one delivery to the next. One that has been reached is skipped.
         """
 
         def write(commit: Commit) -> dict:
+            history = self._history()
             with temporary_table(lines, "landed-lines") as stored:
-                return self._merge(stored, files, commit)
+                replaced = self._merge(stored, files, history, commit)
+            delivery = number or _last_delivery(next(iter(history), None))
+            return {**self._extent(commit), "replaced": replaced, "delivery": delivery}
+
+        if number is None or number > _last_delivery(self._log().latest()):
+            self._log().commit(write)
+
+    def may_await_files(self) -> bool:
+        """Whether a response was stored without its file, as far as the markers alone tell."""
+        return bool(_waiting(self._history()))
+
+    def attach_files(self, files: DataFrame) -> None:
+        """Merge only the ``files`` that landed after their lines. If none did, commit nothing."""
+        if not self._completed(self._history(), files).isEmpty():
+            no_rows = (self._read(table, _SCHEMAS[table], []) for table in ("newest", "quarantine"))
+            self.merge(union_all(no_rows), files)
+
+    def compact(
+        self, min_commits: int = COMMITS_PER_COMPACTION, large_rows: int = LARGE_COMMIT_ROWS
+    ) -> bool:
+        """Copy the commits since the last large one into one, and tell whether there were enough.
+
+        Rows, attempts and quarantine stay the same. Replaced files are left out, small ones are
+        packed together as they are read, and nothing is shuffled or deleted.
+        """
 
-        self._log().commit(write, number)
+        def small_ones(history: list[Commit]) -> list[Commit]:
+            return list(takewhile(lambda c: c.facts.get("rows", large_rows) < large_rows, history))
 
-    def _merge(self, lines: DataFrame, files: DataFrame, commit: Commit) -> dict:
+        def write(commit: Commit) -> dict:
+            history = self._history()
+            folded = small_ones(history)
+            older = history[len(folded) :]
+            self._current(history, folded).drop("file").write.parquet(commit.path("newest"))
+            for table in ("seen", "quarantine"):
+                self._read(table, _SCHEMAS[table], folded).write.parquet(commit.path(table))
+            own = {name for each in folded for name in list_names(self.spark, each.path("newest"))}
+            return {
+                **self._extent(commit),
+                "replaced": sorted(_replaced_by(folded) - own),
+                "delivery": _last_delivery(history[0]),
+                "follows": older[0].position if older else 0,
+            }
+
+        is_due = len(small_ones(self._history())) >= max(min_commits, 2)
+        if is_due:
+            self._log().commit(write)
+        return is_due
+
+    def _merge(
+        self, lines: DataFrame, files: DataFrame, history: list[Commit], commit: Commit
+    ) -> list[str]:
+        """Fill the commit's folders, and return the names of the files that it replaces."""
         rows = arrived = lines.where("reason IS NULL").select(*RESPONSES.names, "awaited_bytes")
         new_ids, wanted_files, replaced = arrived.select(*_SEEN.names).distinct(), files, []
-        if history := list(self._log().history()):
+        if history:
             related = _sharing_crawls(history, arrived)
             new_ids = new_ids.join(self._read("seen", _SEEN, related), _SEEN.names, "left_anti")
             replaced, carried = self._outdated_files(history, related, arrived, files)
@@ -79,21 +140,28 @@ class ResponseTable:
         newest = _newest(rows, self._read("seen", _SEEN, [commit]), wanted_files)
         newest.write.parquet(commit.path("newest"))
         _problems(lines, files).write.parquet(commit.path("quarantine"))
+        return replaced
+
+    def _extent(self, commit: Commit) -> dict:
         extent = self._read("newest", _NEWEST, [commit]).selectExpr(
+            "count(*) AS rows",
             "min(crawl_id) AS first_crawl",
             "max(crawl_id) AS last_crawl",
             "count(awaited_bytes) AS awaited_files",
         )
-        return {**extent.first().asDict(), "replaced": replaced}
+        return extent.first().asDict()
+
+    def _completed(self, history: list[Commit], files: DataFrame) -> DataFrame:
+        """The stored rows whose awaited file is among ``files``."""
+        return self._current(history, _waiting(history)).join(files, _FILE_KEY, "left_semi")
 
     def _outdated_files(
         self, history: list[Commit], related: list[Commit], arrived: DataFrame, files: DataFrame
     ) -> tuple[list[str], DataFrame]:
         """The names and the rows of the files in which a request has a new line or a late file."""
-        waiting = [commit for commit in history if commit.facts["awaited_files"]]
+        waiting, completed = _waiting(history), self._completed(history, files)
         requests = arrived.select(*REQUEST_KEY).distinct()
         answered = self._current(history, related).join(requests, REQUEST_KEY, "left_semi")
-        completed = self._current(history, waiting).join(files, _FILE_KEY, "left_semi")
         outdated = answered.select("file").union(completed.select("file")).distinct()
         names = sorted(row.file for row in outdated.collect())
         rows = self._current(history, {each.position: each for each in related + waiting}.values())
@@ -102,14 +170,35 @@ class ResponseTable:
     def _current(self, history: Sequence[Commit], commits: Iterable[Commit]) -> DataFrame:
         """The rows that ``commits`` still hold, each with its ``file``. Others are not opened."""
         rows = self._read("newest", _NEWEST, commits).selectExpr("*", "_metadata.file_name AS file")
-        replaced = (name for commit in history for name in commit.facts["replaced"])
-        return rows.where(f"NOT {_is_one_of(replaced)}")
+        return rows.where(f"NOT {_is_one_of(sorted(_replaced_by(history)))}")
+
+    def _history(self) -> list[Commit]:
+        """The commits that no compaction has taken the place of, newest first."""
+        history, remaining = [], self._log().history()
+        while commit := next(remaining, None):
+            history.append(commit)
+            if "follows" in commit.facts:
+                remaining = self._log().history(commit.facts["follows"])
+        return history
 
     def _read(self, table: str, schema: StructType | str, commits: Iterable[Commit]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(commit.path(table) for commit in commits))
 
     def _log(self) -> CommitLog:
-        return CommitLog(self.spark, self.folder, "scan", ("newest", "seen", "quarantine"))
+        return CommitLog(self.spark, self.folder, "scan", tuple(_SCHEMAS))
+
+
+def _last_delivery(latest: Commit | None) -> int:
+    """A commit that notes no delivery is numbered after its own."""
+    return latest.facts.get("delivery", latest.number) if latest else 0
+
+
+def _waiting(history: Iterable[Commit]) -> list[Commit]:
+    return [commit for commit in history if commit.facts["awaited_files"]]
+
+
+def _replaced_by(commits: Iterable[Commit]) -> set[str]:
+    return {name for commit in commits for name in commit.facts["replaced"]}
 
 
 def _newest(rows: DataFrame, new_ids: DataFrame, files: DataFrame) -> DataFrame:

@@ -96,3 +96,51 @@ def test_landed_parquet_is_merged_once_across_a_stop(spark, tmp_path, land, scan
     assert_rows(quarantine["reason", "response_id"], [("no_request_key", keyless["response_id"])])
     with pytest.raises(ValueError, match="format"):
         scan(format="csv")
+
+
+def test_a_late_file_needs_no_new_line_and_takes_no_delivery_s_turn(tmp_path, land, scan):
+    crawl = Tables().crawl("flyer")
+    land(flyer := crawl.land("file", "/flyer", content_bytes=3))
+    scan()
+    scan()
+    assert len(list(tmp_path.glob("out/_commits/*"))) == 1
+
+    (tmp_path / "files").mkdir()
+    (tmp_path / f"files/{flyer['response_id']}.bin").write_bytes(b"pdf")
+    assert_rows(scan()["content", "attempts"], [(b"pdf", 1)])
+    land(crawl.land("page", "/other"))
+    assert_rows(scan()["kind", "content"], [("file", b"pdf"), ("page", None)])
+
+
+def test_a_compacted_table_goes_on_without_its_earlier_commits(spark, tmp_path, land, scan):
+    crawl = Tables().crawl("promos")
+    responses = [crawl.land("k", f"/{n % 2}", str(n), minute=n) for n in range(4)]
+    land(*responses[:2], keyless := crawl.land(None, "/b"))
+    land(*responses[1:3])
+    scan(bytes_per_merge=1, commits_per_compaction=2)
+
+    markers = tmp_path.glob("out/_commits/[12].json")
+    with spoil([*markers, *tmp_path.glob("out/*/scan=[12]/*/*.parquet")]):
+        land(responses[0], responses[3])
+        assert_rows(scan(), newest_of(responses))
+        reported = ResponseTable(spark, f"{tmp_path}/out").quarantine().select("response_id")
+        assert_rows(reported, [(keyless["response_id"],)])
+
+
+def test_a_compaction_leaves_large_commits_shut_and_replaced_rows_out(spark, tmp_path, land, scan):
+    tables, table = Tables(), ResponseTable(spark, f"{tmp_path}/out")
+    crawl, other = tables.crawl("promos"), tables.crawl("promos")
+    # Repeated requests get files of their own, so the retry replaces only a small part.
+    large = [crawl.land("k", f"/{n % 20}", str(n)) for n in range(21)]
+    small = [crawl.land("k", "/0", "retry", minute=1), other.land("k", "/0", "other")]
+    land(*large)
+    scan()
+    for response in small:
+        land(response)
+    scan(bytes_per_merge=1)
+
+    assert not table.compact(min_commits=3, large_rows=20)
+    with spoil(list(tmp_path.glob("out/*/scan=1/*/*.parquet"))):
+        assert table.compact(min_commits=2, large_rows=20)
+    assert not table.compact(min_commits=2, large_rows=20)
+    assert_rows(table.read(), newest_of(large + small))
