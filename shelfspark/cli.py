@@ -62,6 +62,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = rule_files.load_saved_rules(spark, args.rules) if args.rules else None
     run = run_all.Run(spark, args.input, args.output, rules, args.adopt)
     log = run.process_new_crawls(args.layouts, args.crawls_per_batch)
+    if args.export:
+        print("exports are in", run.export_sources())
     totals = [F.count("*").alias("crawls"), F.sum("rows_written").alias("rows_written")]
     log.groupBy("layout", "sink").agg(*totals).orderBy("layout").show()
 
@@ -69,7 +71,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _redo(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process again the crawls whose pages were refetched, and replace their rows in the sinks."""
     rules = rule_files.load_saved_rules(spark, args.rules) if args.rules else None
-    report = run_all.Run(spark, args.input, args.output, rules, args.adopt).redo_refetched_crawls()
+    run = run_all.Run(spark, args.input, args.output, rules, args.adopt)
+    report = run.redo_refetched_crawls()
+    if args.export:
+        print("exports are in", run.export_sources())
     totals = (F.sum(name).alias(name) for name in ("refetched", "rows_before", "rows_after"))
     report.where("redone").groupBy("sink").agg(F.count("*").alias("crawls"), *totals).show()
 
@@ -183,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     for running in (run, command("redo", _redo, "input", "output")):
         running.add_argument("--rules", help="use the latest version here, not keyword_rules")
         running.add_argument("--adopt", action="store_true", help="add what earlier runs learned")
+        running.add_argument("--export", action="store_true", help="keep one sorted CSV per source")
 
     query = command("query", _query, "input")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

@@ -87,6 +87,10 @@ class Batch:
         """The crawls that the batch has claimed, each with its ``RANGE``."""
         return self.spark.read.schema(_with_range(CRAWLS)).parquet(self.folder(CLAIMS))
 
+    def rules(self) -> DataFrame:
+        """The rules that the batch began with."""
+        return self.spark.read.schema(KEYWORD_RULES).parquet(self.folder(RULES))
+
 
 @dataclass(frozen=True)
 class _Shared:
@@ -164,8 +168,9 @@ def _write_outputs(
     seeds: DataFrame,
     responses: DataFrame,
 ) -> None:
-    crawls, pages = batch.crawls().drop(RANGE), _parsed_pages(batch, outputs, responses)
-    rules = batch.spark.read.schema(KEYWORD_RULES).parquet(batch.folder(RULES))
+    layouts = [each for each in LAYOUTS if any(each in output.layouts for output in outputs)]
+    crawls, rules = batch.crawls().drop(RANGE), batch.rules()
+    pages = parsed_pages(batch, layouts, responses)
     brands = _on_demand(lambda: brand_directory(crawls, pages))
     chains = _on_demand(lambda: follow_pages(seeds, pages))
     grid = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
@@ -173,12 +178,11 @@ def _write_outputs(
     _side_by_side(batch.spark, [partial(each.write, batch, each.name, shared) for each in outputs])
 
 
-def _parsed_pages(batch: Batch, outputs: Sequence[_Output], responses: DataFrame) -> DataFrame:
-    """The pages of the layouts that ``outputs`` need, parsed unless an earlier attempt did so.
+def parsed_pages(batch: Batch, layouts: Sequence[Layout], responses: DataFrame) -> DataFrame:
+    """The batch's pages of at least ``layouts``, parsed from ``responses`` unless they are stored.
 
     A folder of pages is named after its number of buckets and its layouts.
     """
-    layouts = [each for each in LAYOUTS if any(each in output.layouts for output in outputs)]
     needed = {layout.name for layout in layouts}
     stored = (name.split("-") for name in list_names(batch.spark, batch.folder(PAGES)))
     new = [str(bucket_count(responses)), *sorted(needed)]

@@ -27,7 +27,14 @@ from shelfspark.storage import checkpoint, list_names, publish_once, swap_in
 
 _SOURCE = ["layout", "site"]
 _LISTING_LAYOUTS = [GRID, MARKETPLACE]
-_LAYOUTS = [*catalogs.CATALOG_LAYOUTS, *_LISTING_LAYOUTS]
+EXPORTED_LAYOUTS = [*catalogs.CATALOG_LAYOUTS, *_LISTING_LAYOUTS]
+
+ROWS_PER_FILE = 1_000_000
+
+
+def newest_per_source(crawls: DataFrame) -> DataFrame:
+    """The crawl that began last of each source that has an export."""
+    return keep_latest(crawls.where(_is_of(EXPORTED_LAYOUTS)), _SOURCE, ["started_at", "crawl_id"])
 
 
 def export_newest_crawls(
@@ -36,18 +43,28 @@ def export_newest_crawls(
     responses: DataFrame,
     rules: DataFrame,
     folder: str,
-    rows_per_file: int = 1_000_000,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Export every source of ``crawls``, even one without rows, and leave other exports alone.
 
     An export that is replaced is set aside under ``_replaced``, which readers skip.
     """
-    spark = crawls.sparkSession
-    newest = keep_latest(crawls.where(_is_of(_LAYOUTS)), _SOURCE, ["started_at", "crawl_id"])
-    newest = checkpoint(newest)
-    kinds = [kind for layout in _LAYOUTS for kind in layout.kinds]
+    newest = checkpoint(newest_per_source(crawls))
+    kinds = [kind for layout in EXPORTED_LAYOUTS for kind in layout.kinds]
     pages = store_pages(responses_of(newest, responses), kinds)
-    seeds = seed_requests(newest, categories)
+    export_parsed_crawls(newest, categories, pages, rules, folder, rows_per_file)
+
+
+def export_parsed_crawls(
+    newest: DataFrame,
+    categories: DataFrame,
+    pages: DataFrame,
+    rules: DataFrame,
+    folder: str,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """``export_newest_crawls`` for one crawl per source, whose ``pages`` are parsed and stored."""
+    spark, seeds = newest.sparkSession, seed_requests(newest, categories)
     chains = checkpoint(follow_pages(seeds, pages))
     catalog = catalogs.combined_catalog(brand_directory(newest, pages), seeds, pages, rules)
     jobs = (listings.listings_from_grid, listings.listings_from_marketplace)
@@ -66,7 +83,7 @@ def export_newest_crawls(
     if not publish_once(spark, folder, write):
         change = f"{folder}/_replaced/{uuid.uuid4().hex}"
         publish_once(spark, f"{change}/new", write)
-        for layout in _LAYOUTS:
+        for layout in EXPORTED_LAYOUTS:
             for site in list_names(spark, f"{change}/new/layout={layout.name}"):
                 name = f"layout={layout.name}/{site}"
                 swap_in(spark, f"{change}/new/{name}", f"{folder}/{name}", f"{change}/old/{name}")

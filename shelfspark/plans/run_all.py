@@ -22,6 +22,9 @@ A crawl is processed with what has landed by then. If its pages are refetched, a
 again, and its rows move to the new batch. Below ``batch=N``, rows lie in a folder ``crawls_from=K``
 for each range of crawl ids, so only that crawl's range is replaced, by a copy without them. The old
 copy is set aside under ``_replaced``, which readers skip.
+
+``export_sources`` keeps the folder ``exports`` beside these, as the module of that name describes
+it, and notes in ``exported_crawls`` what it took from each batch.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfspark.plans import exports
 from shelfspark.plans.batches import (
     CLAIMS,
     LEARNED,
@@ -45,6 +49,7 @@ from shelfspark.plans.batches import (
     Batch,
     finish,
     page_ids,
+    parsed_pages,
     range_of_crawl,
 )
 from shelfspark.plans.dictionaries import rules_to_adopt, with_adopted
@@ -65,6 +70,7 @@ LEARNED_SCHEMA = "crawl_id BIGINT, priority BIGINT, keyword STRING"
 _REDO_CLAIM = """
     crawl_id BIGINT, refetched BIGINT, rows_before BIGINT, earlier_batch INT, earlier_range BIGINT
 """
+_EXPORTED = "exported_crawls"
 _BATCH_AND_RANGE = "=([0-9]+)/[^/]+=(-?[0-9]+)/[^/]+$"
 
 
@@ -145,6 +151,28 @@ class Run:
             "rows_written AS rows_after",
         )
 
+    def export_sources(self) -> str:
+        """Bring each source's sorted CSV export up to its newest claimed crawl; return the folder.
+
+        An export is made from the pages and rules that the crawl's batch stored, so no body is read
+        again and its rows are those in the sinks. Only sources with a newer or redone crawl are
+        written. A stopped batch is finished first, and a stopped export is made again.
+        """
+        self._resume()
+        folder = f"{self.output_dir}/exports"
+        if not (due := [batch for batch in self._batches() if not batch.has(_EXPORTED)]):
+            return folder
+        newest = checkpoint(exports.newest_per_source(self._read(CLAIMS, CRAWLS)))
+        categories = self._table("crawl_categories")
+        for batch in due:
+            logged = self._read(RUN_LOG, RUN_LOG_SCHEMA, [batch])
+            own = checkpoint(newest.join(logged, "crawl_id", "left_semi"))
+            if not own.isEmpty():
+                pages = parsed_pages(batch, exports.EXPORTED_LAYOUTS, self._responses())
+                exports.export_parsed_crawls(own, categories, pages, batch.rules(), folder)
+            batch.publish(_EXPORTED, own.write.parquet)
+        return folder
+
     def _resume(self) -> list[Batch]:
         """Finish the stopped batches, in order."""
         check_tables(self.spark, self.input_dir, INPUT_TABLES)

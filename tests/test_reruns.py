@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from shelfspark import storage
+from shelfspark import cli, storage
 from shelfspark.plans import batches, exports
 from shelfspark.plans.run_all import INPUT_TABLES, Run
 from shelfspark.queries import rules
@@ -13,6 +13,7 @@ from shelfspark.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
 from tests.sites import Tables, at, grid_card, grid_page, promo_card
 from tests.test_job_outputs import csv_rows
+from tests.test_streaming import spoil
 
 LISTING_HEADER = "CATEGORY,MANUFACTURER,BRAND,PRODUCT_NAME,SPEC,PRICE,PROMO,REQUEST_URL"
 
@@ -114,6 +115,39 @@ def test_an_export_replaces_only_its_own_source(spark, tables, tmp_path):
     assert list(empty.glob("*.csv")) and csv_rows(empty, LISTING_HEADER) == []
 
 
+def test_a_run_exports_from_its_stored_pages_and_only_what_changed(spark, tables, tmp_path):
+    refetched = grid_crawl(tables, "A", ("紅茶", "Acme"), ("奶茶", "Acme"), started=5)
+    grid_crawl(tables, "B", ("綠茶", "Bolt"), started=5)
+    maker = tables.crawl("collections", "Maker")
+    maker.category("tea")
+    url = "/collections/tea/search_products.json?page=1&per=1000"
+    maker.land("collection", url, {"products": [{"title": "茶包"}]})
+    run = Run(spark, tables.write(tmp_path / "before"), f"{tmp_path}/out")
+    run.process_new_crawls()
+
+    def files(site):
+        return set(tmp_path.glob(f"out/exports/layout=*/site={site}/*.csv"))
+
+    def records():
+        return exports.read_exports(spark, folder)["site", "line_no", "name"]
+
+    bodies = read_table(spark, tables.write(tmp_path / "copy"), "responses")
+    with spoil([tmp_path / "copy/responses.parquet"]):
+        folder = Run(spark, run.input_dir, run.output_dir, responses=bodies).export_sources()
+    unchanged, before = [("B", 1, "綠茶"), ("Maker", 1, "茶包")], files("[BM]*")
+    assert_rows(records(), [("A", 1, "紅茶"), ("A", 2, "奶茶"), *unchanged])
+
+    refetched.land("grid_page", "/zh/tea", grid_page(grid_card("新茶", "New")), minute=5)
+    after = tables.write(tmp_path / "after")
+    cli.main(["redo", "--input", after, "--output", run.output_dir, "--export"], spark)
+    assert_rows(records(), [("A", 1, "新茶"), *unchanged])
+    assert files("[BM]*") == before
+
+    current = files("*")
+    Run(spark, after, run.output_dir).export_sources()
+    assert files("*") == current
+
+
 def test_learned_brands_go_back_into_the_settings_file(spark, tables, tmp_path):
     brands = {"Bolt": {}, "X": {"x": "1", "y": "2"}}
     # The password is made up for the test.
