@@ -3,17 +3,21 @@
 ``build_index`` cuts the corpus into shards where it is read, so no text is shuffled, and neither a
 common term nor a common length makes a shard larger. ``search`` joins the queries' terms to the
 index, finds each shard's best documents as ``stratified_index`` describes, and merges those.
+
+A corpus that grows need not be read again: ``merge_indexes`` joins the index of its new documents
+to the one that ``save_index`` kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import asdict
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,6 +25,7 @@ from shelfspark.llm.arrays import row_slices, run_starts
 from shelfspark.llm.frames import NULL_ID, ascii_lower, document_key, store, whole_text
 from shelfspark.llm.stratified_index import TERM, Postings, Scoring, Shard
 from shelfspark.operators.hot_groups import broadcast_if_small
+from shelfspark.operators.shape import union_all
 
 _RUN = pa.struct({"stratum": pa.int32(), "tf": pa.int32(), "size": pa.int32()})
 _OF_TERM = {
@@ -35,7 +40,7 @@ _HIT = pa.schema({"query": pa.int64(), "id": pa.int64(), "score": pa.int64()})
 
 
 class SearchIndex(NamedTuple):
-    """An index that can be searched many times. To keep it, write its two tables as Parquet.
+    """An index that can be searched many times, and kept with ``save_index``.
 
     Attributes:
         shards: per ``shard``, its documents' ``doc_ids`` and its strata's ``normalisers``.
@@ -64,15 +69,50 @@ def build_index(
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch["text"], shard_bytes):
-                yield from _index_shard(batch[rows], scoring, *totals)
+                postings, shard = Postings.of(batch["text"][rows]), batch["n"][rows.start]
+                yield from _entries(shard, batch["id"][rows], postings, scoring, *totals)
 
     texts = docs.select(identifier, text.alias("text"), F.monotonically_increasing_id().alias("n"))
-    entries = store(texts.mapInArrow(index, from_arrow_schema(_ENTRY)), "search-index")
-    return SearchIndex(
-        entries.where("term IS NULL").select("shard", *_OF_SHARD),
-        entries.where("term IS NOT NULL").select("shard", *_OF_TERM),
-        scoring,
-    )
+    return _stored(texts.mapInArrow(index, from_arrow_schema(_ENTRY)), scoring)
+
+
+def merge_indexes(first: SearchIndex, *others: SearchIndex) -> SearchIndex:
+    """The index of all their documents, which ranks as if it had been built from all the texts.
+
+    A normaliser depends on the whole corpus's mean length, so each shard is stratified anew, from
+    its postings alone and by the scoring of ``first``. Shards keep their documents, and so their
+    bounded size. A document in several indexes counts in each, and an empty index adds nothing.
+    """
+    indexes, scoring = list(enumerate([first, *others])), first.scoring
+    postings = union_all(index.postings.withColumn("source", F.lit(n)) for n, index in indexes)
+    shards = union_all(index.shards.withColumn("source", F.lit(n)) for n, index in indexes)
+    shards = store(shards.withColumn("number", F.monotonically_increasing_id()), "shards")
+    n_documents = shards.agg(F.sum(F.size("doc_ids"))).first()[0]
+    n_terms = postings.select(F.inline("runs")).selectExpr("sum(bigint(tf) * size)").first()[0]
+
+    def stratify(rows: pa.Table, own: pa.Table) -> pa.Table:
+        shard, ids = own["number"][0], own["doc_ids"][0].values
+        entries = _entries(shard, ids, Postings.of_rows(rows), scoring, n_documents, n_terms)
+        return pa.Table.from_batches(entries, _ENTRY)
+
+    by_shard = postings.groupBy("source", "shard").cogroup(shards.groupBy("source", "shard"))
+    return _stored(by_shard.applyInArrow(stratify, from_arrow_schema(_ENTRY)), scoring)
+
+
+def save_index(index: SearchIndex, folder: str) -> None:
+    """Write a new folder. The scoring comes last, so an unfinished one cannot be loaded."""
+    index.shards.write.parquet(f"{folder}/shards")
+    index.postings.write.parquet(f"{folder}/postings")
+    settings = (F.lit(value).alias(name) for name, value in asdict(index.scoring).items())
+    one_row = index.shards.sparkSession.range(1, numPartitions=1)
+    one_row.select(*settings).write.parquet(f"{folder}/scoring")
+
+
+def load_index(spark: SparkSession, folder: str) -> SearchIndex:
+    """What ``save_index`` wrote, with the scoring that its strata were made for."""
+    scoring = Scoring(**spark.read.parquet(f"{folder}/scoring").first().asDict())
+    shards, postings = (spark.read.parquet(f"{folder}/{name}") for name in ("shards", "postings"))
+    return SearchIndex(shards, postings, scoring)
 
 
 def search(
@@ -112,22 +152,35 @@ def search(
     )
 
 
-def _index_shard(
-    docs: pa.RecordBatch, scoring: Scoring, n_documents: int, n_terms: int
+def _stored(entries: DataFrame, scoring: Scoring) -> SearchIndex:
+    entries = store(entries, "search-index")
+    return SearchIndex(
+        entries.where("term IS NULL").select("shard", *_OF_SHARD),
+        entries.where("term IS NOT NULL").select("shard", *_OF_TERM),
+        scoring,
+    )
+
+
+def _entries(
+    shard: pa.Scalar,
+    ids: pa.Array,
+    postings: Postings,
+    scoring: Scoring,
+    n_documents: int,
+    n_terms: int,
 ) -> Iterator[pa.RecordBatch]:
-    """The shard's own entry and those of its terms. It is named after its first row's number."""
-    postings = Postings.of(docs["text"])
-    lengths = np.bincount(postings.documents, postings.frequencies, len(docs)).astype(np.int64)
+    """The shard's own entry and those of its terms."""
+    lengths = np.bincount(postings.documents, postings.frequencies, len(ids)).astype(np.int64)
     if not (has_terms := lengths > 0).any():
         return
     renumbered = np.int32(np.cumsum(has_terms) - 1)[postings.documents]
     own = [scoring.normaliser(n, n_documents, n_terms) for n in lengths[has_terms].tolist()]
     normalisers, strata = np.unique(own, return_inverse=True)
-    of_shard = {"doc_ids": [docs["id"].to_numpy()[has_terms]], "normalisers": [normalisers]}
+    of_shard = {"doc_ids": [ids.to_numpy()[has_terms]], "normalisers": [normalisers]}
     of_terms = postings._replace(documents=renumbered).stratified(strata)
     for columns, rows in ((of_shard, 1), (of_terms, len(postings.vocabulary))):
         absent = {field.name: pa.nulls(rows, field.type) for field in _ENTRY}
-        yield pa.record_batch({**absent, **columns, "shard": pa.repeat(docs["n"][0], rows)}, _ENTRY)
+        yield pa.record_batch({**absent, **columns, "shard": pa.repeat(shard, rows)}, _ENTRY)
 
 
 def _weighted_terms(index: SearchIndex, items: DataFrame, blocks: int) -> DataFrame:

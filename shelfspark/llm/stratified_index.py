@@ -72,6 +72,14 @@ class Postings(NamedTuple):
         terms, documents, frequencies = np.concatenate(parts, axis=1)
         return cls(merged.dictionary, merged.indices.to_numpy()[terms], documents, frequencies)
 
+    @classmethod
+    def of_rows(cls, rows: pa.Table) -> Postings:
+        """The postings in the rows that ``stratified`` made, whatever their strata were."""
+        terms, runs, lists = (rows[name].combine_chunks() for name in ("term", "runs", "documents"))
+        _, frequencies, sizes = map(np.asarray, runs.flatten().flatten())
+        holders, documents = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        return cls(terms, holders, documents, np.repeat(frequencies, sizes))
+
     def stratified(self, strata: np.ndarray) -> dict[str, pa.Array]:
         """Columns with a row per term: ``term``, ``df``, its ``runs`` and their ``documents``."""
         lists = self.terms.astype(np.int64) * (strata.max() + 1) + strata[self.documents]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import queries
-from shelfspark.llm.lexical_search import SearchIndex, build_index, search
+from shelfspark.llm.lexical_search import build_index, load_index, merge_indexes, save_index, search
 from shelfspark.llm.stratified_index import Postings, Scoring, Shard
 from tests.compare import assert_rows
 from tests.llm import plain
@@ -74,13 +74,23 @@ def test_ranks_equal_scoring_every_document(spark, rows, shard_bytes, block_quer
 
 def test_a_saved_index_is_searched_with_its_own_scoring(spark, rows, tmp_path):
     built = build_index(table(spark, rows), Scoring(k1_tenths=12, b_percent=100))
-    for name in ("shards", "postings"):
-        getattr(built, name).write.parquet(f"{tmp_path}/{name}")
-    saved = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("shards", "postings"))
-    found = search(SearchIndex(*saved, built.scoring), items_table(spark, ITEMS), k=3)
+    save_index(built, f"{tmp_path}/index")
+    found = search(load_index(spark, f"{tmp_path}/index"), items_table(spark, ITEMS), k=3)
     assert_rows(found, score_every_document(rows, ITEMS, k=3, k1=12, b=100))
 
 
+def test_merged_indexes_rank_like_one_of_all_their_texts(spark, rows):
+    parts = [rows[:60], [], rows[50:]]
+    merged = merge_indexes(*(build_index(table(spark, part), shard_bytes=9000) for part in parts))
+    found = search(merged, items_table(spark, ITEMS))
+    assert_rows(found, score_every_document(sum(parts, []), ITEMS))
+
+
+def test_empty_indexes_merge_into_an_empty_one(spark):
+    empty = build_index(table(spark, [(1, None)]))
+    assert merge_indexes(empty, empty).shards.isEmpty()
+
+
 @pytest.mark.parametrize(
     ("texts", "items"), [([], ITEMS), ([None, "", "?!"], ITEMS), (["ka lo"], [])]
 )
