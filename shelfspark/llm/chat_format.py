@@ -64,9 +64,10 @@ def format_chats(
     The loss spans cover what the assistant says, without markers, in characters (``start``,
     ``end``) and in UTF-8 bytes. A conversation is one value and must fit a task. Where one may
     not, ``part_records`` cuts all into parts of so many ``order`` numbers, rendered apart.
+    Null and negative numbers are in part 0, so the parts in turn hold the records in their order.
     """
     place = F.col(order) if order else F.lit(0)
-    part = F.coalesce(F.floor(place / part_records), F.lit(0)) if part_records else F.lit(0)
+    part = F.greatest(F.floor(place / part_records), F.lit(0)) if part_records else F.lit(0)
     role, text = F.col("said.role"), escape(F.col("said.text"))
     rendered = (
         canonical_turns(records, layouts)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.evaluation import computed_once
-from shelfspark.llm.chat_format import format_chats, loss_texts, read_turns
+from shelfspark.llm.chat_format import BEGIN, format_chats, loss_texts, read_turns
 from shelfspark.llm.compression_quality import fit_compression_model, score_quality
 from shelfspark.llm.decontamination import find_contamination
 from shelfspark.llm.frames import on_all_cores
@@ -26,6 +26,7 @@ from shelfspark.llm.substring_dedup import remove_repeated_substrings
 from shelfspark.llm.token_alignment import align_tokens, score_links
 from shelfspark.llm.token_counts import count_tokens, line_sections
 from shelfspark.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from shelfspark.operators.hot_groups import split_hot_groups
 from shelfspark.sources.tables import table_path
 
 # The URL rules of the report: action, host and start of the path.
@@ -124,23 +125,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Per conversation, digests of its turns and of its loss mask, read back from its rendering."""
-    formatted = F.col("formatted")
-    spelled = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    trained = F.concat_ws("", loss_texts(formatted, F.col("loss_spans")))
-    return (
-        format_chats(conversations)
-        .withColumn("turns", computed_once(read_turns(formatted)))
-        .withColumn("trained", computed_once(trained))
-        .select(
-            "conv_id",
-            _count("turns").alias("n_turns"),
-            _sha256(F.concat_ws("", spelled)).alias("turns_sha256"),
-            F.length("trained").cast("long").alias("loss_chars"),
-            _sha256(F.col("trained")).alias("loss_sha256"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-        )
+def chat_digests(conversations: DataFrame, part_records: int = 512) -> DataFrame:
+    """Per conversation, digests of its turns and of its loss mask, read back from its rendering.
+
+    One of over ``part_records`` rows is sorted, rendered and read back in parts, by many tasks. As
+    SHA-256 cannot be split, the two texts to digest are then put together in one.
+    """
+
+    def in_order(text: str) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct("part", text)))
+        return F.concat_ws("", parts[text]).alias(text)
+
+    ordinary, long = split_hot_groups(conversations, ["conv_id"], part_records)
+    chats = _read_back(format_chats(ordinary)).drop("part")
+    if long is not None:
+        parts = _read_back(format_chats(long, part_records=part_records)).groupBy("conv_id")
+        sums = (F.sum(name).alias(name) for name in ("n_turns", "turn_chars"))
+        chats = chats.unionByName(parts.agg(in_order("spelled"), in_order("trained"), *sums))
+    return chats.select(
+        "conv_id",
+        "n_turns",
+        _sha256(F.col("spelled")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256(F.col("trained")).alias("loss_sha256"),
+        (len(BEGIN) + F.col("turn_chars")).alias("formatted_chars"),
     )
 
 
@@ -221,6 +229,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "alias_class", "alias_rule")
 
 
+def _read_back(chats: DataFrame) -> DataFrame:
+    """Each rendering's turns, ``spelled`` as lines of role and text, and its ``trained`` text."""
+    formatted = F.col("formatted")
+    spelled = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    trained = F.concat_ws("", loss_texts(formatted, F.col("loss_spans")))
+    return (
+        chats.withColumn("turns", computed_once(read_turns(formatted)))
+        .withColumn("trained", computed_once(trained))
+        .select(
+            "conv_id",
+            "part",
+            "trained",
+            F.concat_ws("", spelled).alias("spelled"),
+            _count("turns").alias("n_turns"),
+            (F.length(formatted) - len(BEGIN)).cast("long").alias("turn_chars"),
+        )
+    )
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
 

@@ -10,7 +10,7 @@ from shelfspark.llm.chat_format import CONTROL_STRINGS, escape, format_chats, re
 from shelfspark.llm.chat_layouts import canonical_turns, unrecognised_records
 from shelfspark.llm.queries import chat_digests, read
 from tests.brute_force.tables import grouped
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import stored_rows
 
 COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -66,6 +66,20 @@ def test_a_huge_conversation_is_rendered_in_parts(spark):
     assert_rows(sizes, [(0, 100), (1, 100), (2, 50)])
 
 
+def test_digests_are_the_same_however_long_conversations_are_cut(spark):
+    numbers = [None, None, *range(-25, 60), 7, 7]
+    rows = [
+        (conv_id, number, ("user", "assistant", None)[place % 3], f"é</s>{place}" * (place % 4))
+        for conv_id in (1, None)
+        for place, number in enumerate(numbers)
+    ]
+    rows += [rows[40], (2, 0, "assistant", "short")]
+    turns = spark.createDataFrame(rows, COLUMNS).coalesce(2)
+    in_parts = rows_of(chat_digests(turns, part_records=10))
+    assert {row[:-1] for row in in_parts} == set(digests(rows))
+    assert_rows(chat_digests(turns), in_parts)
+
+
 def test_mixed_layouts_are_told_apart_by_their_fields(spark, tmp_path):
     exchange = [("user", "Q"), ("assistant", "A")]
     shared = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
