@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfspark.llm.arrays import row_slices, run_starts
+from shelfspark.llm.arrays import Texts, row_slices, run_starts
 from shelfspark.llm.frames import NULL_ID, ascii_lower, document_key, store, whole_text
-from shelfspark.llm.stratified_index import TERM, Postings, Scoring, Shard
+from shelfspark.llm.stratified_index import TERM, Postings, Scoring, Shard, count_terms
 from shelfspark.operators.hot_groups import broadcast_if_small
 from shelfspark.operators.shape import union_all
 
@@ -38,6 +38,8 @@ _OF_SHARD = {"doc_ids": pa.list_(pa.int64()), "normalisers": pa.list_(pa.int64()
 _ENTRY = pa.schema({"shard": pa.int64(), **_OF_TERM, **_OF_SHARD})
 _HIT = pa.schema({"query": pa.int64(), "id": pa.int64(), "score": pa.int64()})
 
+_COUNT_BYTES = 4 * 2**20
+
 
 class SearchIndex(NamedTuple):
     """An index that can be searched many times, and kept with ``save_index``.
@@ -63,8 +65,7 @@ def build_index(
     index. Other columns are ignored. A shard holds at most ``shard_bytes`` and one more text.
     """
     text, (identifier, _) = F.make_valid_utf8(whole_text()), document_key()
-    lengths = docs.select(F.regexp_count(text, F.lit(TERM)).alias("n"))
-    totals = tuple(lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first())
+    totals = _corpus_totals(docs)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,6 +153,19 @@ def search(
     )
 
 
+def _corpus_totals(docs: DataFrame) -> tuple[int, int]:
+    """The number of documents with terms, and that of all their terms."""
+
+    @F.arrow_udf("BIGINT")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in row_slices(texts, _COUNT_BYTES):
+                yield pa.array(count_terms(Texts.of(texts[rows])))
+
+    lengths = docs.select(count(whole_text().cast("binary")).alias("n"))
+    return tuple(lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first())
+
+
 def _stored(entries: DataFrame, scoring: Scoring) -> SearchIndex:
     entries = store(entries, "search-index")
     return SearchIndex(

@@ -27,6 +27,7 @@ from shelfspark.llm.arrays import (
 # A term is a run of ASCII letters, digits and characters beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_IS_IN_TERM = ~np.isin(np.arange(256), list(_SEPARATORS))
 
 _SPLIT_BYTES = 2**21
 _FIRST_VISITS = 8
@@ -49,6 +50,14 @@ class Scoring:
         return 10**9 * frequencies // (1000 * frequencies + self.k1_tenths * normalisers)
 
 
+def count_terms(texts: Texts) -> np.ndarray:
+    """Each text's number of terms, repeats included, from the bytes at which one begins."""
+    inside = _IS_IN_TERM[texts.data]
+    continues = np.insert(inside, 0, False)
+    continues[texts.offsets] = False
+    return np.diff(np.searchsorted(np.flatnonzero(inside & ~continues[:-1]), texts.offsets))
+
+
 class Postings(NamedTuple):
     """Text ``documents[i]`` holds the term ``vocabulary[terms[i]]`` ``frequencies[i]`` times."""
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import queries
+from shelfspark.llm.arrays import Texts
 from shelfspark.llm.lexical_search import build_index, load_index, merge_indexes, save_index, search
-from shelfspark.llm.stratified_index import Postings, Scoring, Shard
+from shelfspark.llm.stratified_index import TERM, Postings, Scoring, Shard, count_terms
 from tests.compare import assert_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose, table
@@ -104,6 +105,15 @@ def test_a_term_that_every_document_holds_weighs_nothing(spark):
     assert search(index, items_table(spark, [("q", "same")])).collect() == []
 
 
+def test_terms_are_counted_as_the_pattern_finds_them(spark):
+    # The last three are corrupted on purpose: they are not valid UTF-8.
+    texts = [(text or "").encode() for text in [*ODD_TEXTS, "ab", "cd", "", "e_f "]]
+    texts += [b"a\xe8 b", b"\xff", b"\xf0\x9f,x\xc3"]
+    found = F.regexp_count(F.make_valid_utf8(F.col("raw").cast("string")), F.lit(TERM))
+    counted = spark.createDataFrame(list(enumerate(texts)), "n INT, raw BINARY").select("n", found)
+    assert_rows(counted, enumerate(count_terms(Texts.of(pa.array([b"cut off", *texts])[1:]))))
+
+
 def test_postings_lie_by_stratum_and_falling_frequency():
     postings = Postings.of(pa.array(["a b", "a a", "A", "b a"])).stratified(np.array([1, 1, 0, 1]))
     first = pa.table(postings).to_pylist()[0]
