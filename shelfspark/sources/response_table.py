@@ -73,9 +73,12 @@ class ResponseTable:
 
         def write(commit: Commit) -> dict:
             history = self._history()
-            with temporary_table(lines, "landed-lines") as stored:
+            reached = _last_delivery(next(iter(history), None))
+            delivery = max(number or 0, reached)
+            # Another writer may have merged the same delivery since this one began.
+            due = lines if number is None or number > reached else lines.limit(0)
+            with temporary_table(due, "landed-lines") as stored:
                 replaced = self._merge(stored, files, history, commit)
-            delivery = number or _last_delivery(next(iter(history), None))
             return {**self._extent(commit), "replaced": replaced, "delivery": delivery}
 
         if number is None or number > _last_delivery(self._log().latest()):

@@ -7,6 +7,7 @@ from operator import itemgetter
 import pytest
 
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER, RESPONSES
+from shelfspark.sources import commits
 from shelfspark.sources.landing import scan_responses
 from shelfspark.sources.response_table import ResponseTable
 from tests.brute_force.tables import grouped
@@ -144,3 +145,20 @@ def test_a_compaction_leaves_large_commits_shut_and_replaced_rows_out(spark, tmp
         assert table.compact(min_commits=2, large_rows=20)
     assert not table.compact(min_commits=2, large_rows=20)
     assert_rows(table.read(), newest_of(large + small))
+
+
+def test_a_delivery_that_two_writers_merge_counts_once(spark, tmp_path, land, scan, monkeypatch):
+    def contested(*delivery, merge=ResponseTable.merge, create=commits.create_exclusively):
+        def overtaken(*marker):
+            monkeypatch.setattr(commits, "create_exclusively", create)
+            merge(*delivery)
+            return create(*marker)
+
+        monkeypatch.setattr(commits, "create_exclusively", overtaken)
+        merge(*delivery)
+
+    crawl = Tables().crawl("promos")
+    land(response := crawl.land("k", "/a", "body"), crawl.land(None, "/b"))
+    monkeypatch.setattr(ResponseTable, "merge", contested)
+    assert_rows(scan(), newest_of([response]))
+    assert ResponseTable(spark, f"{tmp_path}/out").quarantine().count() == 1
