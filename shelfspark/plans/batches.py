@@ -35,7 +35,14 @@ from shelfspark.sources.buckets import bucket_count
 from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.landing import newest_responses
 from shelfspark.sources.product_table import ParquetTable
-from shelfspark.storage import checkpoint, exists, list_names, publish_once, replace_parts
+from shelfspark.storage import (
+    checkpoint,
+    finish_moves,
+    is_published,
+    list_names,
+    publish_once,
+    replace_parts,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +75,7 @@ class Batch:
         """Whether an output is complete."""
         if output == PRODUCTS:
             return self.products().loads(self.spark).find(self.number) is not None
-        return exists(self.spark, self.folder(output))
+        return is_published(self.spark, self.folder(output))
 
     def products(self) -> ParquetTable:
         """The product table, in which each batch is a load."""
@@ -183,6 +190,7 @@ def parsed_pages(batch: Batch, layouts: Sequence[Layout], responses: DataFrame)
 
     A folder of pages is named after its number of buckets and its layouts.
     """
+    finish_moves(batch.spark, batch.folder(PAGES))
     needed = {layout.name for layout in layouts}
     stored = (name.split("-") for name in list_names(batch.spark, batch.folder(PAGES)))
     new = [str(bucket_count(responses)), *sorted(needed)]

@@ -16,7 +16,8 @@ sub-folder ``batch=N`` in each of these::
     run_log          Parquet   for each crawl, the rows found in its sink afterwards
 
 Each sub-folder appears whole or not at all, the run log's last. A restart skips the batches that
-are in the run log and, of an unfinished batch, the outputs that are there.
+are in the run log and, of an unfinished batch, the outputs that are there. On an object store, where
+a folder appears file by file, it first completes one that was stopped halfway.
 
 A crawl is processed with what has landed by then. If its pages are refetched, a redo claims it
 again, and its rows move to the new batch. Below ``batch=N``, rows lie in a folder ``crawls_from=K``
@@ -55,7 +56,7 @@ from shelfspark.plans.batches import (
 from shelfspark.plans.dictionaries import rules_to_adopt, with_adopted
 from shelfspark.schemas import CRAWLS
 from shelfspark.sources.tables import check_tables, read_table
-from shelfspark.storage import checkpoint, partition_numbers
+from shelfspark.storage import checkpoint, finish_moves, partition_numbers
 
 INPUT_TABLES = ["crawls", "crawl_categories", "responses", "keyword_rules"]
 RUN_LOG_SCHEMA = "crawl_id BIGINT, site STRING, layout STRING, sink STRING, rows_written BIGINT"
@@ -176,6 +177,7 @@ class Run:
     def _resume(self) -> list[Batch]:
         """Finish the stopped batches, in order."""
         check_tables(self.spark, self.input_dir, INPUT_TABLES)
+        finish_moves(self.spark, f"{self.output_dir}/{CLAIMS}")
         stopped = [self._fix_rules(each) for each in self._batches() if not each.has(RUN_LOG)]
         return [self._finish(batch) for batch in stopped]
 

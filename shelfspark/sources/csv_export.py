@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.operators.ordered import number_rows
 from shelfspark.session import settings_applied
-from shelfspark.storage import exists, list_names, replace_once
+from shelfspark.storage import is_published, list_names, replace_once
 
 _BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {
@@ -56,7 +56,7 @@ def write_csv(
     first, *others = ((headers or {}).get(name, name) for name in df.columns)
     titled = df.toDF(_BYTE_ORDER_MARK + first if bom else first, *others)
     writer = titled.write.options(**_DIALECT).partitionBy(list(partition_by))
-    if overwrite and exists(df.sparkSession, folder):
+    if overwrite and is_published(df.sparkSession, folder):
         replace_once(df.sparkSession, folder, uuid.uuid4().hex, writer.csv)
     else:
         writer.csv(folder)

@@ -20,7 +20,7 @@ from shelfspark.functions.json_values import as_text, parse, render
 from shelfspark.schemas import BRAND_RULES, KEYWORD_RULES, RULESETS
 from shelfspark.sources.commits import CommitLog
 from shelfspark.sources.files import write_files
-from shelfspark.storage import make_folder, partition_numbers, publish_once
+from shelfspark.storage import finish_moves, make_folder, partition_numbers, publish_once
 
 _PARSED = (
     StructType().add("problem", StringType()).add("entries", ArrayType(KEYWORD_RULES.toNullable()))
@@ -115,6 +115,7 @@ def write_settings_files(files: DataFrame, folder: str) -> str:
     They form the next version in ``folder``, so a file that someone has edited is never lost.
     """
     spark = files.sparkSession
+    finish_moves(spark, folder)
     version = max(partition_numbers(spark, folder, "version"), default=0) + 1
     # Any site makes a plain name: its odd characters are spelled as in a URL, with = for %.
     spelled = "replace(replace(replace(url_encode(site), '.', '%2E'), '*', '%2A'), '+', '%20')"

@@ -1,23 +1,31 @@
 """Shared storage: intermediate results that outlive an executor, and all-or-nothing outputs.
 
 Paths go through Hadoop's file system layer, so they may be anything Spark can write to.
+
+An object store renames a folder file by file. There, a hidden note beside the target names the
+source for as long as a move lasts. ``list_names`` leaves such a target out, and if the writer is
+stopped, the next one finishes the move from the note.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Has an object store refuse a file that another writer has created since Hadoop looked for it.
 _CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
 
+# The file systems that rename a folder in one step, and how a note's name begins on all others.
+_ATOMIC_SCHEMES, _MOVING = {"file", "hdfs"}, ".moving-"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -113,23 +121,37 @@ def read_text(spark: SparkSession, location: str) -> str:
 def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Create ``folder`` with ``write`` unless it exists, and tell whether it was created.
 
-    ``write`` fills a hidden sibling that is renamed when complete, so a folder that exists is a
-    finished one and a repeated call writes nothing twice. A failed attempt is removed; readers skip
-    one that a crash left. This needs a single writer and a file system that renames atomically.
+    ``write`` fills a hidden sibling that is renamed when complete, so a repeated call writes
+    nothing twice. A failed attempt is removed; readers skip one that a crash left. This needs a
+    single writer.
     """
-    file_system, final = _locate(spark, folder)
-    if file_system.exists(final):
+    if is_published(spark, folder):
         return False
+    file_system, final = _locate(spark, folder)
     attempt = f"{final.getParent().toString()}/_attempt-{uuid.uuid4().hex}"
     try:
         write(attempt)
-        _rename(spark, attempt, folder)
     except Exception:
         file_system.delete(_locate(spark, attempt)[1], True)
         raise
+    _rename(spark, attempt, folder)
     return True
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """``exists`` for the writer of ``folder``, which first finishes a stopped move to it."""
+    file_system, path = _locate(spark, folder)
+    if note := _note_of_move(path):
+        _finish_move(spark, note, folder)
+    return file_system.exists(path)
+
+
+def finish_moves(spark: SparkSession, parent: str) -> None:
+    """Finish all stopped moves to folders directly in ``parent``. Only their writer may do so."""
+    for name in _half_moved(_statuses(spark, parent)):
+        _finish_move(spark, f"{parent}/{_MOVING}{name}", f"{parent}/{name}")
+
+
 def replace_once(
     spark: SparkSession, folder: str, change: str, write: Callable[[str], None]
 ) -> None:
@@ -139,10 +161,12 @@ def replace_once(
     A repeated call with the same ``change`` only finishes what a stopped one began.
     """
     new, old = (_aside(spark, folder, f"{change}/{age}") for age in ("new", "old"))
-    if not exists(spark, old):
+    if not is_published(spark, old):
         publish_once(spark, new, write)
+    if is_published(spark, folder) and exists(spark, new):
+        _rename(spark, folder, old)
     if exists(spark, new):
-        swap_in(spark, new, folder, old)
+        _rename(spark, new, folder)
 
 
 def replace_parts(
@@ -158,10 +182,11 @@ def replace_parts(
     successors under the same names. A part that gets none is only set aside.
     """
     new, old = (f"{folder}/_replaced/{change}/{age}" for age in ("new", "old"))
-    if present := [f"{folder}/{part}" for part in parts if exists(spark, f"{folder}/{part}")]:
+    set_aside = {part for part in parts if is_published(spark, f"{old}/{part}")}
+    if present := [f"{folder}/{part}" for part in parts if is_published(spark, f"{folder}/{part}")]:
         publish_once(spark, new, lambda target: write(present, target))
     for part in parts:
-        if f"{folder}/{part}" in present and not exists(spark, f"{old}/{part}"):
+        if f"{folder}/{part}" in present and part not in set_aside:
             _rename(spark, f"{folder}/{part}", f"{old}/{part}")
         if exists(spark, f"{new}/{part}"):
             _rename(spark, f"{new}/{part}", f"{folder}/{part}")
@@ -169,7 +194,7 @@ def replace_parts(
 
 def swap_in(spark: SparkSession, new: str, folder: str, aside: str) -> None:
     """Rename ``new`` to ``folder``, after renaming what is there, if anything, to ``aside``."""
-    if exists(spark, folder):
+    if is_published(spark, folder):
         _rename(spark, folder, aside)
     _rename(spark, new, folder)
 
@@ -193,11 +218,10 @@ def file_size(spark: SparkSession, uri: str) -> int:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    """The names directly inside ``folder``, but for half-moved ones; none if it does not exist."""
+    statuses = _statuses(spark, folder)
+    whole = statuses.keys() - _half_moved(statuses)
+    return sorted(name for name in whole if not name.startswith(_MOVING))
 
 
 def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
@@ -235,7 +259,61 @@ def _link_exclusively(file: Path, text: str) -> bool:
     return True
 
 
+def _statuses(spark: SparkSession, folder: str) -> dict[str, JavaObject]:
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return {}
+    return {status.getPath().getName(): status for status in file_system.listStatus(path)}
+
+
+def _half_moved(statuses: Mapping[str, JavaObject]) -> set[str]:
+    notes = (name for name in statuses if name.startswith(_MOVING) and statuses[name].getLen())
+    return {note.removeprefix(_MOVING) for note in notes}
+
+
+def _note_of_move(target: JavaObject) -> str | None:
+    if target.toUri().getScheme() in _ATOMIC_SCHEMES:
+        return None
+    return f"{target.getParent().toString()}/{_MOVING}{target.getName()}"
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, target)
+    if note := _note_of_move(path):
+        _write_text(spark, note, full_path(spark, source))
+    _move(spark, source, target)
+    if note:
+        file_system.delete(_locate(spark, note)[1], False)
+
+
+def _finish_move(spark: SparkSession, note: str, target: str) -> None:
+    """Another run made the note and the source, so one is emptied and the other set aside."""
+    if not exists(spark, note) or not (source := read_text(spark, note)):
+        return
+    if exists(spark, source):
+        _move_missing(spark, source, target)
+    if exists(spark, source):
+        _move(spark, source, _aside(spark, source, uuid.uuid4().hex))
+    _write_text(spark, note, "")
+
+
+def _move_missing(spark: SparkSession, source: str, target: str) -> None:
+    """A file arrives whole or not at all, so one that is in both places needs nothing more."""
+    arrived = _statuses(spark, target)
+    for name, status in _statuses(spark, source).items():
+        if name not in arrived:
+            _move(spark, f"{source}/{name}", f"{target}/{name}")
+        elif status.isDirectory():
+            _move_missing(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def _write_text(spark: SparkSession, location: str, text: str) -> None:
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _locate(spark, target)
     file_system.mkdirs(path.getParent())
     if not file_system.rename(_locate(spark, source)[1], path):
