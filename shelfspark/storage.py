@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,8 @@ _CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
 # The file systems that rename a folder in one step, and how a note's name begins on all others.
 _ATOMIC_SCHEMES, _MOVING = {"file", "hdfs"}, ".moving-"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -61,23 +64,30 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def scratch_table(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into Parquet. Suits wide rows of which each reader needs a part."""
     spark = df.sparkSession
-    table = f"{scratch_folder(spark, purpose)}/table"
-    df.write.parquet(table, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(table)
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(f"{folder}/table", partitionBy=partition_by)
+    table = spark.read.schema(df.schema).parquet(f"{folder}/table")
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``scratch_table`` that nothing reads any more. Others are left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
 def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """A ``scratch_table`` that is removed at the end of the block, for jobs that make many."""
-    spark = df.sparkSession
-    folder = scratch_folder(spark, purpose)
+    table = scratch_table(df, purpose)
     try:
-        df.write.parquet(f"{folder}/table")
-        yield spark.read.schema(df.schema).parquet(f"{folder}/table")
+        yield table
     finally:
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        release(table)
 
 
 class Attempt:

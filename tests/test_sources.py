@@ -254,3 +254,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = storage.scratch_table(spark.range(3), "test").inputFiles()
     shared = storage.shared_folder(spark).removeprefix("file:")
     assert files and all(f"{shared}/" in file for file in files)
+
+
+def test_only_a_scratch_table_itself_is_released(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    scratch = storage.scratch_table(given, "test")
+    storage.release(given, scratch.select("id"))
+    assert given.count() == scratch.count() == 2
+    storage.release(scratch, scratch)
+    assert not any(storage.exists(spark, file) for file in scratch.inputFiles())
