@@ -22,6 +22,7 @@ from shelfspark.llm.packing import cut_pieces, pack_pieces
 from shelfspark.llm.quality_rules import judge_quality
 from shelfspark.llm.queries import read, read_documents
 from shelfspark.session import build_session
+from shelfspark.storage import release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,10 +89,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet, read again, and released once the next one is written.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        earlier, docs = docs, store(stage(spark, docs, sf_dir), name)
+        release(earlier)
     return docs
 
 
