@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.frames import salted_join, store
+from shelfspark.storage import release
 
 
 def equivalence_classes(links: DataFrame) -> DataFrame:
@@ -19,26 +20,35 @@ def equivalence_classes(links: DataFrame) -> DataFrame:
     In each round every node merges into the first of itself and its neighbours in a hashed order,
     which shrinks the graph by a constant factor. A hub's neighbours are reduced before the shuffle
     and dealt over tasks in the joins. An order serves two rounds, in which any star collapses.
+    A table is released once the next is written, so at most two copies of the edges are stored.
     """
     both_ways = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
-    edges = store(links.where("a <> b").selectExpr(both_ways).distinct(), "edges")
-    labels = edges.selectExpr("a AS node", "a AS label").where(F.lit(False))
+    edges = stored = store(links.where("a <> b").selectExpr(both_ways).distinct(), "edges")
     rounds = []
     while not edges.isEmpty():
         rounds.append(store(_first_neighbours(edges, seed=len(rounds) // 2), "merges"))
         for _ in "ab":
             # Renames one end and turns the edge round, so that twice renames both.
             renamed = salted_join(edges, rounds[-1].toDF("a", "label"), "a", ["b"])
-            edges = store(renamed.selectExpr("b AS a", "label AS b").distinct(), "edges")
+            turned = renamed.selectExpr("b AS a", "label AS b").distinct()
+            edges = stored = _in_place_of([stored], turned, "edges")
         edges = edges.where("a <> b")
 
     # Backwards, so that each round's table is joined only to a smaller one.
+    labels = rounds.pop() if rounds else edges.toDF("node", "label")
     for merges in reversed(rounds):
         onward = salted_join(merges, labels.toDF("label", "last"), "label", ["node"], "left")
-        labels = store(onward.selectExpr("node", "coalesce(last, label) AS label"), "labels")
+        relabelled = onward.selectExpr("node", "coalesce(last, label) AS label")
+        labels = _in_place_of([merges, labels], relabelled, "labels")
     return labels
 
 
+def _in_place_of(sources: list[DataFrame], df: DataFrame, purpose: str) -> DataFrame:
+    table = store(df, purpose)
+    release(*sources)
+    return table
+
+
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))

@@ -30,6 +30,7 @@ from shelfspark.llm.frames import (
     with_findings,
 )
 from shelfspark.llm.spans import collect_merged, covered, gaps, or_no_spans, span
+from shelfspark.storage import release
 
 _PADDING = " \t\r"
 
@@ -64,7 +65,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, line_words: int =
         .groupBy(*KEY)
         .agg(collect_merged(F.col("start"), F.col("start") + min_lines).alias("runs"))
     )
-    return with_findings(docs, store(runs, "line-runs"), lambda found: _delete(found.runs, parts))
+    findings = store(runs, "line-runs")
+    release(fingerprints, windows)
+    return with_findings(docs, findings, lambda found: _delete(found.runs, parts))
 
 
 def _parts(line: Column, line_words: int, most: int) -> Column:

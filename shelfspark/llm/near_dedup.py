@@ -32,6 +32,7 @@ from shelfspark.llm.frames import (
 )
 from shelfspark.llm.minhash import SIGNATURE, Similarity
 from shelfspark.llm.tiles import links_within_families
+from shelfspark.storage import release
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -44,7 +45,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     signed = store(_sign(docs, similarity), "signatures")
     nodes = store(_nodes(signed), "nodes")
-    roots = _link(docs, nodes, similarity)
+    candidates = store(_shared_halves(nodes, similarity), "candidates")
+    texts = store(_texts_of(candidates, docs), "candidate-texts")
+    roots = _link(candidates, texts, similarity)
+    release(candidates, texts)
 
     rooted = _with_components(nodes.select("node", "set_hash", *KEY), roots)
     leaders = rooted.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader"))
@@ -87,15 +91,13 @@ def _nodes(signed: DataFrame) -> DataFrame:
     )
 
 
-def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked ``node`` that is not the ``root`` of its component."""
-    candidates = store(_shared_halves(nodes, similarity), "candidates")
-    texts = store(_texts_of(candidates, docs), "candidate-texts")
     judged = _judge(_pairs_with_pivots(candidates, similarity), texts, similarity)
     roots = connected_components(judged.where("linked").select("a", "b"))
 
     placed = _with_components(candidates, roots)
-    families = connected_components(store(_meetings(placed, similarity), "meetings"))
+    families = connected_components(_meetings(placed, similarity))
     if families.isEmpty():
         return roots
     families = families.union(families.select("root", "root").distinct())
@@ -195,7 +197,9 @@ def _judge(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     a_texts, b_texts = (unbounded(texts.selectExpr(f"node {n}", f"text {n}_text")) for n in "ab")
     one_text = store(pairs.join(a_texts, "a"), "pairs")
     both_texts = salted_join(one_text, b_texts, "b", ["a"])
-    return store(both_texts.mapInArrow(judge, "a BIGINT, b BIGINT, linked BOOLEAN"), "judged")
+    judged = store(both_texts.mapInArrow(judge, "a BIGINT, b BIGINT, linked BOOLEAN"), "judged")
+    release(one_text)
+    return judged
 
 
 def _meetings(placed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -212,12 +216,14 @@ def _meetings(placed: DataFrame, similarity: Similarity) -> DataFrame:
         F.max("room").alias("most_room"),
         (F.count("*") > 1).alias("mixed"),
     )
-    return (
+    pairs = (
         salted_join(parts, buckets.where("mixed"), "bucket", ["component"])
         .where("component <> first AND size <= most_room AND room >= least_size")
         .selectExpr("component AS a", "first AS b")
-        .distinct()
     )
+    meetings = store(pairs.distinct(), "meetings")
+    release(parts)
+    return meetings
 
 
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:

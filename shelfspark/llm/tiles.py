@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.arrays import offsets_of, ranges, records
 from shelfspark.llm.frames import salted_join, share, store, unbounded
 from shelfspark.llm.minhash import Similarity
+from shelfspark.storage import release
 
 # A block holds about so many shingles. Short texts count as longer, which bounds its pairs too.
 BLOCK_SHINGLES = 2**18
@@ -50,8 +51,10 @@ def links_within_families(
     sized = store(salted_join(narrow, large, "family", ["node"], "left"), "families")
     seats = sized.where("largest IS NULL").selectExpr("xxhash64(family) tile", "node", "0 side")
     if not (crowded := sized.where("largest IS NOT NULL")).isEmpty():
-        blocks = _blocks(store(crowded.join(unbounded(texts), "node"), "crowded"), similarity)
+        with_texts = store(crowded.join(unbounded(texts), "node"), "crowded")
+        blocks = _blocks(with_texts, similarity)
         seats = seats.unionByName(store(_seats(blocks, similarity), "seats"))
+        release(with_texts)
 
     def search(tile: pa.Table) -> pa.Table:
         links = np.array(list(_links_in_tile(tile, similarity)), np.int64).reshape(-1, 2)

@@ -6,7 +6,7 @@ from tests.llm.corpora import stored_rows
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenizer, monkeypatch):
-    results = {}
+    results, released = {}, []
 
     def remember(df, name):
         return results.setdefault(name, store(df, name))
@@ -15,7 +15,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
         return dict(sorted(rows_of(results[name].select("doc_id", "text"))))
 
     monkeypatch.setattr(corpus_pipeline, "store", remember)
+    monkeypatch.setattr(corpus_pipeline, "release", released.append)
     packed = corpus_pipeline.run(spark, sample_dir)
+    assert [*released[1:], packed] == list(results.values())
     good, lean, unique, clean = (texts(name) for name, _ in corpus_pipeline.STAGES[:-1])
     assert 1000 > len(good) > len(lean) > len(unique) > len(clean) > 600
 

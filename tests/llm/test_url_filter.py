@@ -7,6 +7,7 @@ from urllib.parse import urljoin
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark import storage
 from shelfspark.llm import frames, queries
 from shelfspark.llm.contraction import equivalence_classes
 from shelfspark.llm.url_filter import filter_urls, rule_table
@@ -114,6 +115,16 @@ def test_chains_cycles_and_a_hub_become_classes(spark):
     assert all(label in own for label, own in classes)
 
 
+def test_no_round_leaves_its_tables_behind(spark):
+    def scratch():
+        return set(storage.list_names(spark, storage.shared_folder(spark)))
+
+    before = scratch()
+    found = equivalence_classes(spark.range(12).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(scratch() - before) == 2
+    assert_rows(found.groupBy("label").count().select("count"), [(13,)])
+
+
 def test_links_are_resolved_as_by_the_standard_library(spark):
     bases = ["http://a.org/b/c/d?q=1#f", "http://a.org", "http://a.org/b/?x=/y"]
     links = "g ./g g/ /g //o.org/g ?y #s . .. ../g ../../../g g/./h/../i .g http://o.org/x".split()
