@@ -25,13 +25,13 @@ from shelfspark.llm.frames import (
     NULL_ID,
     document_key,
     salted_join,
-    spare_name,
     store,
     unbounded,
     whole_text,
 )
 from shelfspark.llm.minhash import SIGNATURE, Similarity
 from shelfspark.llm.tiles import links_within_families
+from shelfspark.operators.bloom import mark_members
 from shelfspark.storage import release
 
 
@@ -64,13 +64,22 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def keep_first_of_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, and only one of those equal in id and text."""
-    dropped = find_near_duplicates(docs, similarity).where("NOT kept")
-    key, (identifier, _) = spare_name(docs), document_key()
-    keys = store(dropped.select(F.struct(identifier, "digest").alias(key)), "near-duplicates")
-    kept = docs.withColumn(key, F.struct(*document_key())).join(keys, key, "left_anti")
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
-    return kept.withColumn(key, copy).where(F.col(key) == 1).drop(key)
+    """The rows that ``find_near_duplicates`` keeps, and only one of those equal in id and text.
+
+    Rows that a Bloom filter shows to be neither dropped nor repeated stay where they lie.
+    """
+    (identifier, _), key_hash = document_key(), F.xxhash64(*KEY)
+    verdicts = find_near_duplicates(docs, similarity).groupBy(identifier, "digest", "kept").count()
+    surplus = store(verdicts.where("NOT kept OR count > 1").withColumn("hash", key_hash), "surplus")
+    rows = docs.select(F.struct("*").alias("row"), *document_key()).withColumn("hash", key_hash)
+    marked = mark_members(rows, surplus, "hash", "may_go")
+    checked = (
+        marked.where("may_go")
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*KEY).orderBy(F.lit(0))))
+        .where("copy = 1")
+        .join(unbounded(surplus.where("NOT kept")), KEY, "left_anti")
+    )
+    return marked.where("NOT may_go").select("row.*").union(checked.select("row.*"))
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
