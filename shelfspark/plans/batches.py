@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache, partial
 from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +29,7 @@ from shelfspark.schemas import (
     REQUEST_KEY,
     RESPONSE_ORDER,
 )
+from shelfspark.session import side_by_side
 from shelfspark.sources.buckets import bucket_count
 from shelfspark.sources.csv_export import read_csv, write_csv
 from shelfspark.sources.landing import newest_responses
@@ -148,7 +147,7 @@ def finish(
         for old, starts in replaced.items()
         for name in (*(output.name for output in outputs), SEEN, RUN_LOG)
     ]
-    _side_by_side(batch.spark, withdrawals)
+    side_by_side(batch.spark, withdrawals)
     log = _run_log(batch, crawls, [output for output in outputs if output.sink])
     batch.publish_rows(RUN_LOG, log, crawl_range)
 
@@ -182,7 +181,7 @@ def _write_outputs(
     chains = _on_demand(lambda: follow_pages(seeds, pages))
     grid = _on_demand(lambda: listings.listings_from_grid(chains(), pages, rules))
     shared = _Shared(crawls, crawl_range, seeds, responses, pages, rules, brands, chains, grid)
-    _side_by_side(batch.spark, [partial(each.write, batch, each.name, shared) for each in outputs])
+    side_by_side(batch.spark, [partial(each.write, batch, each.name, shared) for each in outputs])
 
 
 def parsed_pages(batch: Batch, layouts: Sequence[Layout], responses: DataFrame) -> DataFrame:
@@ -224,13 +223,6 @@ def _withdraw(
     replace_parts(spark, folder, ranges, f"by-batch-{successor.number}", copy_the_rest)
 
 
-def _side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
-    """Run independent steps at once, so that a small job does not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=len(_OUTPUTS)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            running.result()
-
-
 def _on_demand(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     """A checkpoint that is made when the first thread asks for it, and never if none does."""
     lock = Lock()

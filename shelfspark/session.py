@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that Spark only accepts before it starts.
@@ -59,3 +61,10 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]], most: int = 6) -> None:
+    """Run independent steps, ``most`` at once, so that small jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=most) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()

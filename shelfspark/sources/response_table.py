@@ -27,6 +27,7 @@ from shelfspark.operators.bloom import mark_members
 from shelfspark.operators.keyed import keep_latest
 from shelfspark.operators.shape import union_all
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER, RESPONSES
+from shelfspark.session import side_by_side
 from shelfspark.sources.commits import Commit, CommitLog
 from shelfspark.storage import list_names, temporary_table
 
@@ -139,10 +140,15 @@ class ResponseTable:
             rows = union_all([arrived, carried])
             wanted_files = _from_first_wanted_on(files, rows)
 
-        new_ids.write.parquet(commit.path("seen"))
-        newest = _newest(rows, self._read("seen", _SEEN, [commit]), wanted_files)
-        newest.write.parquet(commit.path("newest"))
-        _problems(lines, files).write.parquet(commit.path("quarantine"))
+        def write_responses() -> None:
+            new_ids.write.parquet(commit.path("seen"))
+            newest = _newest(rows, self._read("seen", _SEEN, [commit]), wanted_files)
+            newest.write.parquet(commit.path("newest"))
+
+        def write_problems() -> None:
+            _problems(lines, files).write.parquet(commit.path("quarantine"))
+
+        side_by_side(self.spark, [write_responses, write_problems])
         return replaced
 
     def _extent(self, commit: Commit) -> dict:
