@@ -126,10 +126,11 @@ def quality_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def pattern_secrets(text):
+def pattern_secrets(text, whole_matches=False):
     """Kind, start and end of each secret that a pattern finds."""
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(_ASSIGNED, lower(text)) if len(m[2]) > 7]
+    assigned = [m for m in re.finditer(_ASSIGNED, lower(text)) if len(m[2]) > 7]
+    found = [("assign", *m.span(0 if whole_matches else 2)) for m in assigned]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(found, key=lambda each: each[1])

@@ -3,12 +3,13 @@
 import random
 import re
 import uuid
+from hashlib import sha256
 from math import ceil, floor, log2, log10
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.llm import randomness
+from shelfspark.llm import queries, randomness
 from shelfspark.llm.secret_scan import find_secrets, redact
 from tests.brute_force.tables import grouped
 from tests.llm import plain
@@ -97,3 +98,10 @@ def test_overlapping_findings_are_redacted_once(spark):
     docs = documents(spark, [f"é token={'ab12' * 8}xyz, AKIA{'Q' * 16}.", "clean", None])
     hidden = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
     assert in_order(hidden, "text") == [("é token=[SECRET], [SECRET].",), ("clean",), (None,)]
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f'é Token = "{"ab12" * 8}" password=short'
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert row[1:5] == (1, 0, 1, sha256(b"assign:2:43,hex:11:43").hexdigest())
