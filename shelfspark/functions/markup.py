@@ -23,11 +23,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from shelfspark.functions.elements import ABSENT, Elements, Tag
+from shelfspark.functions.portions import in_portions
 
 Path = Tag | Sequence[Tag]
 
-# Pages are parsed in portions of about this size, which bounds the working memory.
-_PORTION_BYTES = 2**23
+# Pages are parsed in portions of about this size, as the working memory is many times that.
+_PORTION_BYTES = 2**20
 
 
 class Field(ABC):
@@ -103,21 +104,21 @@ def from_html(html: Column, fields: Mapping[str, Field], require: Sequence[Path]
     struct_type = _struct_type(fields)
     arrow_type = to_arrow_type(struct_type)
 
-    def read_portion(pages: Sequence[bytes]) -> pa.Array:
+    def read_pages(pages: Sequence[bytes]) -> pa.Array:
         elements = Elements(pages)
         complete = np.ones(len(pages), bool)
         for path in require:
             complete &= elements.find(elements.roots, _steps(path)) != ABSENT
         return _with_nulls(_read_fields(elements, elements.roots[complete], fields), complete)
 
-    def read_html(batch: pa.Array) -> pa.Array:
-        pages = np.array(_repair_encoding(batch.drop_null()))
+    def read_portion(portion: pa.Array) -> pa.Array:
+        pages = np.array(_repair_encoding(portion.drop_null()))
         if len(pages) == 0:
-            return pa.nulls(len(batch), arrow_type)
-        portion_numbers = np.cumsum([len(page) for page in pages]) // _PORTION_BYTES
-        portions = np.split(pages, np.flatnonzero(np.diff(portion_numbers)) + 1)
-        parsed = pa.concat_arrays([read_portion(portion) for portion in portions])
-        return _with_nulls(parsed, np.array(batch.is_valid())).cast(arrow_type)
+            return pa.nulls(len(portion), arrow_type)
+        return _with_nulls(read_pages(pages), np.array(portion.is_valid())).cast(arrow_type)
+
+    def read_html(batch: pa.Array) -> pa.Array:
+        return in_portions(read_portion, batch, _PORTION_BYTES)
 
     return F.arrow_udf(read_html, struct_type)(html.cast("binary"))
 

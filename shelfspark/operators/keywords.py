@@ -38,6 +38,9 @@ _MAX_KEYWORD_CHARACTERS = 1_000_000
 MAX_AUTOMATON_BYTES = 8 * 2**20
 _RULE_OVERHEAD_BYTES = 32
 
+# Python holds the rows that meet one copy of the rules all at once. Only many rules are worth more.
+_ROWS_PER_COPY = 20_000
+
 _MATCH_FIELDS = ["keyword", "value", "manufacturer"]
 _MATCH_TYPE = "STRUCT<keyword: STRING, value: STRING, manufacturer: STRING>"
 
@@ -147,8 +150,9 @@ def first_rule_in_scope(
     """Add the first matching row of ``rules`` as a struct; ``priority`` may be of any ordered type.
 
     A scope's rows meet its rules in a task, which builds the automaton, so no rule passes through
-    the driver. A scope of over ``max_task_rows`` rows is dealt over tasks that each get a copy of
-    the rules. Rules beyond ``max_automaton_bytes`` are split, and the rows meet one part per pass.
+    the driver. A large scope is dealt into groups of about ``max_task_rows`` rows at most, which
+    each get a copy of the rules. Rules beyond ``max_automaton_bytes`` are split, and the rows meet
+    one part per pass.
     """
     fields = ["priority", *rules.drop("priority", *scope).columns]
     of_scope = group_key(scope).alias("_own")
@@ -161,7 +165,8 @@ def first_rule_in_scope(
 
     rule_type = distinct.schema["rule"].dataType.toNullable()
     rows = checkpoint(df.select("*", of_scope, F.lit(None).cast(rule_type).alias("_best")))
-    tasks = F.ceil(F.count("*") / max_task_rows).alias("_tasks")
+    group_rows = min(max_task_rows, max(_ROWS_PER_COPY, largest // _RULE_OVERHEAD_BYTES))
+    tasks = F.ceil(F.count("*") / group_rows).alias("_tasks")
     crowded = broadcast_if_small(rows.groupBy("_own").agg(tasks).where("_tasks > 1"))
     for part in range(parts):
         some = distinct.where(F.pmod(F.xxhash64("keyword"), F.lit(parts)) == part)

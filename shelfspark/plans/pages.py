@@ -21,6 +21,7 @@ from shelfspark.operators.keyed import keep_latest
 from shelfspark.plans.layouts import LAYOUTS, Layout
 from shelfspark.plans.page_kinds import PageKind
 from shelfspark.schemas import REQUEST_KEY, RESPONSE_ORDER
+from shelfspark.session import SMALL_BATCHES, defaults_applied
 from shelfspark.sources.buckets import Bucketing, bucket_count
 from shelfspark.storage import scratch_folder
 
@@ -95,7 +96,8 @@ def store_pages(responses: DataFrame, kinds: Sequence[PageKind]) -> DataFrame:
     spark, pages = responses.sparkSession, read_pages(responses, kinds)
     buckets = page_buckets(bucket_count(responses))
     folder = f"{scratch_folder(spark, 'pages')}/table"
-    buckets.write(pages, folder)
+    with defaults_applied(spark, SMALL_BATCHES):
+        buckets.write(pages, folder)
     return buckets.read(spark, folder, pages.schema)
 
 

@@ -27,6 +27,7 @@ from shelfspark.plans.layouts import GRID_PAGE, NO_BRAND_TEXT
 from shelfspark.plans.listings import LISTING_ORDER, cards_at
 from shelfspark.plans.paging import follow_pages
 from shelfspark.schemas import BRAND_RULES, CATEGORY_RULES, KEYWORD_RULES
+from shelfspark.session import SMALL_BATCHES, SMALL_FILES, defaults_applied
 from shelfspark.sources import rule_files
 from shelfspark.sources.commits import CommitLog
 from shelfspark.sources.csv_export import write_csv
@@ -54,7 +55,7 @@ def run_from_settings(files: DataFrame, cards: DataFrame, output_dir: str) -> No
     spark = files.sparkSession
     saved = rule_files.read_saved_settings(spark, f"{output_dir}/settings")
     offered = union_all([files, saved]).withColumn("is_saved", F.isnotnull("bytes"))
-    parsed = checkpoint(rule_files.parse_rule_files(offered.drop("bytes")))
+    parsed = _parsed(offered)
     write_csv(invalid_files(parsed), f"{output_dir}/invalid_files", overwrite=True)
     usable = parsed.where("is_saved OR problem IS NULL")
     current = checkpoint(keep_latest(usable, ["site"], ["is_saved", "saved_at", "file_id"]))
@@ -64,7 +65,9 @@ def run_from_settings(files: DataFrame, cards: DataFrame, output_dir: str) -> No
     rule = f"""struct(struct({', '.join(_SITE_ORDER)}) AS place, '{BRAND_RULES}' AS ruleset,
                       brand AS keyword, brand AS value, manufacturer)"""
     teachers = spark.read.schema(labels.schema).parquet(run.path()).where("teaches_rule")
-    learned = teachers.groupBy("site").agg(F.expr(f"sort_array(collect_list({rule})) AS added"))
+    in_order = F.expr(f"sort_array(collect_list({rule}))")
+    added = F.transform(in_order, lambda each: each.dropFields("place"))
+    learned = teachers.groupBy("site").agg(added.alias("added"))
 
     chosen = current.selectExpr("struct(site, file_id) AS file", "problem")
     contents = offered.withColumn("file", F.struct("site", "file_id")).join(chosen, "file")
@@ -93,7 +96,7 @@ def saved_rules(spark: SparkSession, output_dir: str) -> DataFrame:
     teachers = _last_runs(spark, output_dir)[0].where("teaches_rule").selectExpr(
         "site", f"'{BRAND_RULES}' AS ruleset", "brand AS keyword", "crawl_id AS learned_in"
     )
-    rules = _rules_by_site(rule_files.parse_rule_files(saved))
+    rules = _rules_by_site(_parsed(saved))
     traced = rules.join(teachers, ["site", "ruleset", "keyword"], "left")
     return traced.select("site", *KEYWORD_RULES.names, "learned_in")
 
@@ -121,6 +124,12 @@ def _label(cards: DataFrame, rules: DataFrame) -> DataFrame:
     return listed.select("site", *_SITE_ORDER, "title", *_LABELS, "teaches_rule")
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    """A checkpoint of the files' rules, without the ``bytes`` that hold connection settings."""
+    with defaults_applied(files.sparkSession, SMALL_BATCHES | SMALL_FILES):
+        return checkpoint(rule_files.parse_rule_files(files.drop("bytes")))
+
+
 def _rules_by_site(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.selectExpr("site", "inline(entries)").where("value IS NOT NULL")
 
@@ -132,7 +141,8 @@ def _if_valid(column: str) -> Column:
 def _save(files: DataFrame, content: Column, output_dir: str) -> None:
     """Save each site's new ``content`` or, where that is null, its ``bytes`` once more."""
     contents = files.select("site", F.coalesce(content, "bytes").alias("content"))
-    rule_files.write_settings_files(contents, f"{output_dir}/settings")
+    with defaults_applied(files.sparkSession, SMALL_BATCHES | SMALL_FILES):
+        rule_files.write_settings_files(contents, f"{output_dir}/settings")
 
 
 def _runs(spark: SparkSession, output_dir: str) -> CommitLog:

@@ -14,6 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.evaluation import computed_once
 from shelfspark.storage import full_uri
 
 _PLAIN_PATH = re.compile(r"(?:[\w=-]+/)*[\w=-]+(?:\.\w+)?", re.ASCII)
@@ -30,7 +31,7 @@ def write_files(df: DataFrame, folder: str, name: Column, content: Column) -> in
         target.write(path, data)
         return True
 
-    return _count_done(df, [folder], name, content, write)
+    return _count_done(df, [folder], name, computed_once(content), write)
 
 
 def store_by_content(df: DataFrame, store: str, content: Column) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.json_values import as_text, parse, render
+from shelfspark.functions.portions import in_portions
 from shelfspark.schemas import BRAND_RULES, KEYWORD_RULES, RULESETS
 from shelfspark.sources.commits import CommitLog
 from shelfspark.sources.files import write_files
@@ -28,6 +29,9 @@ _PARSED = (
 _FILE_PREFIX = "settings-"
 _CONTENT_AS_TEXT = "trim(LEADING '\ufeff' FROM try_validate_utf8(string(content))) AS content"
 
+# Files are parsed in portions of about this size: as Python objects, rules take ten times as much.
+_PORTION_BYTES = 2**18
+
 
 def read_settings_files(spark: SparkSession, path: str) -> DataFrame:
     """Files on disk as rows of ``rule_files``; the site is the file's name without extension."""
@@ -47,9 +51,12 @@ def parse_rule_files(files: DataFrame) -> DataFrame:
     The problem is ``no_content``, ``not_json`` or ``wrong_shape``.
     """
 
+    def read_portion(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_read_file, contents.to_pylist()), to_arrow_type(_PARSED))
+
     @F.arrow_udf(_PARSED)
     def read_rules(contents: pa.Array) -> pa.Array:
-        return pa.array(map(_read_file, contents.to_pylist()), to_arrow_type(_PARSED))
+        return in_portions(read_portion, contents, _PORTION_BYTES)
 
     parsed = files.withColumn("content", read_rules(F.make_valid_utf8("content")))
     return parsed.withColumn("content", computed_once(F.col("content"))).selectExpr(
@@ -77,7 +84,7 @@ def with_rules(content: Column, rules: Column) -> Column:
 
     @F.arrow_udf("BINARY")
     def extend(contents: pa.Array, additions: pa.Array) -> pa.Array:
-        return pa.array(map(extended, contents.to_pylist(), additions.to_pylist()), pa.binary())
+        return pa.array(map(extended, _one_by_one(contents), _one_by_one(additions)), pa.binary())
 
     return extend(F.make_valid_utf8(content), rules)
 
@@ -177,6 +184,10 @@ def load_saved_rules(spark: SparkSession, folder: str, version: int | None = Non
     return spark.read.schema(KEYWORD_RULES).parquet(found.path())
 
 
+def _one_by_one(values: pa.Array) -> Iterator[object]:
+    return (value.as_py() for value in values)
+
+
 def _read_file(text: str | None) -> tuple[str | None, list[tuple] | None]:
     if text is None:
         return "no_content", None
