@@ -29,9 +29,9 @@ from shelfspark.schemas import (
     REQUEST_KEY,
     RESPONSE_ORDER,
 )
-from shelfspark.session import side_by_side
+from shelfspark.session import SMALL_BATCHES, SMALL_FILES, defaults_applied, side_by_side
 from shelfspark.sources.buckets import bucket_count
-from shelfspark.sources.csv_export import read_csv, write_csv
+from shelfspark.sources.csv_export import read_csv, write_csv_in_folders
 from shelfspark.sources.landing import newest_responses
 from shelfspark.sources.product_table import ParquetTable
 from shelfspark.storage import (
@@ -147,9 +147,10 @@ def finish(
         for old, starts in replaced.items()
         for name in (*(output.name for output in outputs), SEEN, RUN_LOG)
     ]
-    side_by_side(batch.spark, withdrawals)
-    log = _run_log(batch, crawls, [output for output in outputs if output.sink])
-    batch.publish_rows(RUN_LOG, log, crawl_range)
+    with defaults_applied(batch.spark, SMALL_FILES):
+        side_by_side(batch.spark, withdrawals)
+        log = _run_log(batch, crawls, [output for output in outputs if output.sink])
+        batch.publish_rows(RUN_LOG, log, crawl_range)
 
 
 def range_of_crawl(starts: Sequence[int]) -> Column:
@@ -196,7 +197,8 @@ def parsed_pages(batch: Batch, layouts: Sequence[Layout], responses: DataFrame)
     name = next((name for name in stored if needed.issubset(name)), new)
     buckets, folder = page_buckets(int(name[0])), f"{batch.folder(PAGES)}/{'-'.join(name)}"
     pages = read_pages(responses, [kind for layout in layouts for kind in layout.kinds])
-    publish_once(batch.spark, folder, partial(buckets.write, pages))
+    with defaults_applied(batch.spark, SMALL_BATCHES):
+        publish_once(batch.spark, folder, partial(buckets.write, pages))
     return buckets.read(batch.spark, folder, pages.schema)
 
 
@@ -213,7 +215,7 @@ def _withdraw(
             placed = rows.withColumn("place", F.monotonically_increasing_id())
             rest = placed.join(redone, "crawl_id", "left_anti")
             in_order = rest.sortWithinPartitions(RANGE, "site", "place").select(*rows.columns)
-            write_csv(in_order, target, headers, partition_by=[RANGE, "site"])
+            write_csv_in_folders(in_order, target, headers, [RANGE, "site"])
         else:
             rows = spark.read.option("basePath", folder).parquet(*parts)
             rest = rows.join(redone, "crawl_id", "left_anti").select(*rows.columns)
@@ -272,7 +274,7 @@ def _export(batch: Batch, name: str, rows: DataFrame, order: list[str], shared:
         .sortWithinPartitions(*folders, *order)
         .select(*columns.names, "crawl_id", *folders)
     )
-    batch.publish(name, lambda folder: write_csv(export, folder, headers, partition_by=folders))
+    batch.publish(name, lambda folder: write_csv_in_folders(export, folder, headers, folders))
 
 
 def _write_products(batch: Batch, _name: str, shared: _Shared) -> None:

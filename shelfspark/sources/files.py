@@ -1,23 +1,29 @@
-"""Binary values as separate files, for which Spark has a reader but no writer.
+"""Binary values as separate files, for which Spark has no writer, and very many small text files.
 
 The executors write them, each in the task that holds the value, so no bytes are shuffled.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.evaluation import computed_once
-from shelfspark.storage import full_uri
+from shelfspark.storage import full_path, full_uri
 
 _PLAIN_PATH = re.compile(r"(?:[\w=-]+/)*[\w=-]+(?:\.\w+)?", re.ASCII)
+_ESCAPED_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def write_files(df: DataFrame, folder: str, name: Column, content: Column) -> int:
@@ -34,6 +40,40 @@ def write_files(df: DataFrame, folder: str, name: Column, content: Column) -> in
     return _count_done(df, [folder], name, computed_once(content), write)
 
 
+def write_lines(
+    df: DataFrame, folder: str, keys: Sequence[str], header: str, line: Column, extension: str
+) -> int:
+    """Write each row's ``line`` into a mounted ``folder``; return the number of files.
+
+    Sub-folders are named after ``keys`` as ``partitionBy`` does it, and every file begins with
+    ``header``. Each partition must be sorted by ``keys``, so that a task that is run again makes
+    the same files. A file gets its name only when it is complete.
+    """
+    spark = df.sparkSession
+    root = full_path(spark, folder).removeprefix("file:")
+    # Spark finds a folder only if its name is spelled in the JVM's own encoding.
+    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, number = TaskContext.get().partitionId(), 0
+        rows = (row for batch in batches for row in zip(*map(np.array, batch.columns)))
+        for number, (values, own) in enumerate(groupby(rows, lambda row: row[1:]), 1):
+            name = "/".join([root, *map(_folder_name, keys, values)])
+            parent = Path(os.fsdecode(name.encode(encoding, "replace")))
+            parent.mkdir(parents=True, exist_ok=True)
+            draft = parent / f".{uuid.uuid4().hex}"
+            with draft.open("wb") as file:
+                file.write(f"{header}\n".encode())
+                file.writelines(row[0] for row in own)
+            draft.replace(parent / f"part-{task:05d}-{number:05d}.{extension}")
+        yield pa.record_batch({"files": [number]})
+
+    texts = (F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys)
+    lines = df.select(F.concat(line, F.lit("\n")).cast("binary"), *map(F.make_valid_utf8, texts))
+    written = lines.toDF("_line", *keys).mapInArrow(run, "files BIGINT")
+    return written.agg(F.sum("files")).first()[0] or 0
+
+
 def store_by_content(df: DataFrame, store: str, content: Column) -> int:
     """Keep each non-null ``content`` in ``store`` under its SHA-256; return how many were new.
 
@@ -92,6 +132,11 @@ class _Folder:
         return f"{self._root}/{path}"
 
 
+def _folder_name(key: str, value: str) -> str:
+    escaped = _ESCAPED_IN_FOLDER_NAME.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{key}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+
 def _address(digest: str) -> str:
     """Two levels of folders keep each one small."""
     return f"{digest[:2]}/{digest[2:4]}/{digest}"
