@@ -7,9 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.queries import jobs
 from shelfspark.sources import rule_files
+from tests.sites import Tables, promo_card
 
 MB = 2**20
+FILLER = "<p>Some words between the cards.</p>" * 5000
 SETTINGS = json.dumps({"product2category": {f"tea {number}": "drinks" for number in range(100)}})
 
 
@@ -48,3 +51,19 @@ def test_settings_files_are_parsed_a_few_at_a_time(spark, peaks):
     assert parsed.agg(F.sum(F.size("entries"))).first()[0] == 150_000
     _, allocated = peaks()
     assert allocated < 8 * MB
+
+
+def long_promo_pages(folder):
+    tables = Tables()
+    tables.rules("product2category", ("茶", "飲品"))
+    for _ in range(80):
+        crawl = tables.crawl("promos")
+        crawl.category("deals")
+        crawl.land("promo_page", "/deals", FILLER + promo_card("綠茶"))
+    return tables.write(folder)
+
+
+def test_promotion_pages_are_parsed_a_few_at_a_time(spark, tmp_path, peaks):
+    assert jobs.listings_from_promos(spark, long_promo_pages(tmp_path / "in")).count() == 80
+    given, allocated = peaks()
+    assert given < 5 * MB and allocated < 16 * MB
