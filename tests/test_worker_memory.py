@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.queries import jobs
 from shelfspark.sources import rule_files
-from tests.sites import Tables, promo_card
+from tests.sites import Tables, grid_card, grid_page, promo_card
 
 MB = 2**20
 FILLER = "<p>Some words between the cards.</p>" * 5000
@@ -67,3 +67,15 @@ def test_promotion_pages_are_parsed_a_few_at_a_time(spark, tmp_path, peaks):
     assert jobs.listings_from_promos(spark, long_promo_pages(tmp_path / "in")).count() == 80
     given, allocated = peaks()
     assert given < 5 * MB and allocated < 16 * MB
+
+
+def test_an_export_parses_a_few_pages_at_a_time(spark, tmp_path, peaks):
+    tables = Tables()
+    tables.rules("product2category", ("茶", "飲品"))
+    crawl = tables.crawl("grid")
+    for number in range(80):
+        crawl.category(f"tea{number}")
+        crawl.land("grid_page", f"/zh/tea{number}", FILLER + grid_page(grid_card("綠茶", "Acme")))
+    assert jobs.export_per_source(spark, tables.write(tmp_path / "in")).count() == 80
+    given, allocated = peaks()
+    assert given < 5 * MB and allocated < 16 * MB
