@@ -79,3 +79,10 @@ def test_an_export_parses_a_few_pages_at_a_time(spark, tmp_path, peaks):
     assert jobs.export_per_source(spark, tables.write(tmp_path / "in")).count() == 80
     given, allocated = peaks()
     assert given < 5 * MB and allocated < 16 * MB
+
+
+def test_a_load_parses_a_few_pages_at_a_time(spark, tmp_path, peaks):
+    assert jobs.load_promo_listings(spark, long_promo_pages(tmp_path / "in")).count() == 80
+    given, allocated = peaks()
+    assert given < 5 * MB and allocated < 16 * MB
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
