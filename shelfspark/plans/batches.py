@@ -87,7 +87,9 @@ class Batch:
 
     def publish_rows(self, output: str, rows: DataFrame, crawl_range: Column) -> None:
         """Write an output as Parquet in ranges of crawls, unless it is there."""
-        self.publish(output, rows.withColumn(RANGE, crawl_range).write.partitionBy(RANGE).parquet)
+        # Left where they are, the rows would make a file for every task in every range.
+        by_range = rows.withColumn(RANGE, crawl_range).hint("rebalance", RANGE)
+        self.publish(output, by_range.write.partitionBy(RANGE).parquet)
 
     def crawls(self) -> DataFrame:
         """The crawls that the batch has claimed, each with its ``RANGE``."""

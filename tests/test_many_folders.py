@@ -1,5 +1,6 @@
 """Sinks with a folder per site or per range of crawls."""
 
+from shelfspark.plans.batches import Batch, range_of_crawl
 from shelfspark.plans.run_all import Run
 from shelfspark.sources import csv_export
 from tests.sites import Tables, grid_card, grid_page
@@ -31,3 +32,10 @@ def test_a_redo_leaves_one_file_in_a_site_folder(spark, tmp_path):
     Run(spark, tables.write(tmp_path / "after"), f"{tmp_path}/out").redo_refetched_crawls()
     files = tmp_path.glob("out/listings/batch=*/crawls_from=*/site=*/*")
     assert sorted(file.parent.name for file in files) == ["site=A", "site=A", "site=B"]
+
+
+def test_files_do_not_multiply_tasks_by_ranges(spark, tmp_path):
+    rows = spark.range(0, 600, 1, 6).selectExpr("id % 40 AS crawl_id")
+    Batch(spark, str(tmp_path), 1).publish_rows("log", rows, range_of_crawl([0, 10, 20, 30]))
+    assert len(list(tmp_path.glob("log/batch=1/*/*.parquet"))) == 4
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 600
