@@ -111,7 +111,7 @@ def with_changes(content: Column, before: Column, after: Column) -> Column:
 
     @F.arrow_udf("BINARY")
     def change(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(changed, *(column.to_pylist() for column in columns)), pa.binary())
+        return pa.array(map(changed, *map(_one_by_one, columns)), pa.binary())
 
     return change(*map(F.make_valid_utf8, (content, before, after)))
 

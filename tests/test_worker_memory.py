@@ -86,3 +86,11 @@ def test_a_load_parses_a_few_pages_at_a_time(spark, tmp_path, peaks):
     given, allocated = peaks()
     assert given < 5 * MB and allocated < 16 * MB
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_edits_are_merged_file_by_file(spark, peaks):
+    padded = F.lit(json.dumps({"product2category": {"tea": "drinks"}}) + " " * 20_000)
+    merged = spark.range(0, 200, 1, 1).select(rule_files.with_changes(padded, padded, padded))
+    assert all(b'"tea": "drinks"' in content for (content,) in merged.collect())
+    _, allocated = peaks()
+    assert allocated < 2 * MB
