@@ -34,6 +34,9 @@ MAX_BROADCAST_RULES = 100_000
 _MAX_RULE_BYTES = 500
 _MAX_KEYWORD_CHARACTERS = 1_000_000
 
+# So many rules are fetched on trust. A longer rule set is first measured where it lies.
+_UNMEASURED_RULES = 2_000
+
 # The text of the rules from which a task builds one automaton, and what a rule counts besides.
 MAX_AUTOMATON_BYTES = 8 * 2**20
 _RULE_OVERHEAD_BYTES = 32
@@ -229,7 +232,14 @@ def _rules_in_order(rules: DataFrame, max_rules: int) -> list[Row] | None:
     """The whole rule set by priority, or None if it is too large to hold in memory."""
     is_short = f"octet_length(concat_ws('', keyword, value, manufacturer)) <= {_MAX_RULE_BYTES}"
     bounded = f"if({is_short}, struct(priority, keyword, value, manufacturer), null)"
-    found = [row[0] for row in rules.selectExpr(bounded).take(max_rules + 1)]
+    fetched = rules.selectExpr(bounded).take(_UNMEASURED_RULES + 1)
+    if len(fetched) > _UNMEASURED_RULES:
+        fits = f"""count(*) <= {max_rules} AND every({is_short})
+                   AND sum(length(keyword)) <= {_MAX_KEYWORD_CHARACTERS}"""
+        if not rules.selectExpr(fits).first()[0]:
+            return None
+        fetched = rules.selectExpr(bounded).collect()
+    found = [row[0] for row in fetched]
     if len(found) > max_rules or None in found:
         return None
     if sum(len(rule.keyword) for rule in found) > _MAX_KEYWORD_CHARACTERS:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -101,7 +102,9 @@ def ordered_groups(
     sliced = ordinary.selectExpr("*", f"{_UNCUT} AS _slice")
     if hot is not None:
         # Slices go to tasks by hash. Several small ones per task even out better than one.
-        slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # The driver gets a sample of 300 rows for each, so there are no more than the rows need.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = 4 * min(tasks, ceil(hot.count() / max(max_rows, 1)))
         ranged = hot.repartitionByRange(slices, "_group", "_order")
         # Spark picks the cuts anew for every job. The checkpoint makes all readers see the same.
         sliced = sliced.unionByName(checkpoint(ranged.withColumn("_slice", F.spark_partition_id())))

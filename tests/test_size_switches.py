@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import hot_groups
 from shelfspark.operators.bloom import MAX_WORDS, mark_members
+from shelfspark.operators.keywords import first_match
+from shelfspark.operators.ordered import ordered_groups
 from shelfspark.sources.product_table import ParquetTable
 from tests.compare import assert_rows
 from tests.test_sources import load_rows
@@ -47,3 +49,29 @@ def test_appends_and_reads_of_new_rows_open_no_older_load(spark, tmp_path):
         # Spoiled on purpose, so that reading this load again would fail.
         for file in tmp_path.glob(f"products/batch={count}/*/*.parquet"):
             file.write_bytes(b"not Parquet")
+
+
+def test_a_group_is_cut_into_no_more_slices_than_its_rows_need(spark):
+    groups = ordered_groups(spark.range(1500), [], ["id"], max_rows=1000)
+    assert 1 < groups._sliced.select("_slice").distinct().count() <= 8
+    numbered = groups.with_running_total("number", F.lit(1)).rows()
+    assert_rows(numbered, [(n, n + 1) for n in range(1500)])
+
+
+@pytest.mark.parametrize(("max_rules", "most_fetched"), [(4000, 2001), (5000, 5000)])
+def test_only_rules_that_get_broadcast_are_fetched(spark, monkeypatch, max_rules, most_fetched):
+    rules = spark.range(5000).selectExpr(
+        "id AS priority", "'<' || id || '>' AS keyword", "string(id) AS value", "'' AS manufacturer"
+    )
+    fetched, collect = [], type(rules).collect
+
+    def counted(df):
+        rows = collect(df)
+        fetched.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(rules), "collect", counted)
+    names = spark.range(1).selectExpr("'tea <4999>' AS name")
+    matched = first_match(names, ["name"], rules, "rule", max_broadcast_rules=max_rules)
+    assert_rows(matched.select("rule.value"), [("4999",)])
+    assert max(fetched) == most_fetched
