@@ -57,10 +57,10 @@ def ruleset(rules: DataFrame, name: str) -> DataFrame:
 
 
 def classify_by_keyword(
-    df: DataFrame, text: str, rules: DataFrame, output: str = "category"
+    df: DataFrame, text: str, rules: DataFrame, output: str = "category", share_worker: bool = False
 ) -> DataFrame:
     """Add the label of the first rule that matches ``text``, or '' if none does."""
-    matched = first_match(df, [text], rules, "_rule")
+    matched = first_match(df, [text], rules, "_rule", share_worker=share_worker)
     return matched.withColumn(output, F.expr("coalesce(_rule.value, '')")).drop("_rule")
 
 
@@ -79,9 +79,12 @@ def classify_two_level(
     return classify_by_keyword(lower, "subcategory" if chained else text, category_rules)
 
 
-def resolve_brand(df: DataFrame, name: str, rules: DataFrame) -> DataFrame:
+def resolve_brand(
+    df: DataFrame, name: str, rules: DataFrame, share_worker: bool = False
+) -> DataFrame:
     """Add ``brand`` and ``manufacturer`` of the first rule that matches ``name``, or two ''."""
-    return with_brand(first_match(df, [name], rules, "_rule"), name, "_rule", F.lit(""))
+    matched = first_match(df, [name], rules, "_rule", share_worker=share_worker)
+    return with_brand(matched, name, "_rule", F.lit(""))
 
 
 def resolve_brand_with_hint(df: DataFrame, name: str, hint: str, rules: DataFrame) -> DataFrame:
@@ -115,21 +118,25 @@ def first_match(
     output: str,
     max_inline_rules: int = MAX_INLINE_RULES,
     max_broadcast_rules: int = MAX_BROADCAST_RULES,
+    share_worker: bool = False,
 ) -> DataFrame:
     """Add the first rule that matches any of ``texts``: keyword, value and manufacturer.
 
     The struct is null if no rule matches. The size of the rule set picks the method, never the
     result: a CASE expression for a few rules, a broadcast Aho-Corasick automaton, whose cost does
     not depend on their number, for many, and automata built in the tasks for more than that.
+
+    Each broadcast automaton takes a Python worker of its own in every task. With ``share_worker``,
+    consecutive ones run in the same worker. End such a run with ``columns_computed_once``, or a
+    filter on its results will match the texts a second time.
     """
     ordered = _rules_in_order(rules, max_broadcast_rules)
     if ordered is None:
         return first_match_in_scope(df, texts, rules, output, scope=())
     if len(ordered) <= max_inline_rules:
-        match = _match_by_case(texts, ordered)
-    else:
-        match = _match_by_automaton(df.sparkSession, texts, ordered)
-    return df.withColumn(output, computed_once(match))
+        return df.withColumn(output, computed_once(_match_by_case(texts, ordered)))
+    match = _match_by_automaton(df.sparkSession, texts, ordered)
+    return df.withColumn(output, match if share_worker else computed_once(match))
 
 
 def first_match_in_scope(

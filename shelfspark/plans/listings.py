@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.evaluation import columns_computed_once
 from shelfspark.functions.text import extract_quantity, first_int, remove_marker, split_name_spec
 from shelfspark.functions.urls import fill_template
 from shelfspark.operators.keyed import dedup_first_seen
@@ -98,11 +99,9 @@ def label_promo_cards(cards: DataFrame, rules: DataFrame) -> DataFrame:
 
     Brands are looked up for categorised cards only, and are null on the others.
     """
-    classified = classify_by_keyword(cards, "title", ruleset(rules, CATEGORY_RULES))
-    branded = resolve_brand(classified, "title", ruleset(rules, BRAND_RULES))
     parts = split_name_spec(F.col("title"))
     return _listing(
-        branded,
+        _with_category_and_brand(cards, "title", rules),
         brand=F.expr("if(category = '', null, brand)"),
         manufacturer=F.expr("if(category = '', null, manufacturer)"),
         product_name=parts["name"],
@@ -123,6 +122,12 @@ def label_marketplace_cards(cards: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _with_category_and_brand(cards: DataFrame, name: str, rules: DataFrame) -> DataFrame:
+    classified = classify_by_keyword(cards, name, ruleset(rules, CATEGORY_RULES), share_worker=True)
+    branded = resolve_brand(classified, name, ruleset(rules, BRAND_RULES), share_worker=True)
+    return columns_computed_once(branded, "category", "brand", "manufacturer")
+
+
 def _listing(cards: DataFrame, **columns: object) -> DataFrame:
     others = [name for name in cards.columns if name not in LISTING.names]
     return conform_schema(cards, LISTING, columns, keep=others)

@@ -1,12 +1,16 @@
 """What a Python worker holds at once does not follow the size of its partition."""
 
 import json
+import os
 import tracemalloc
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from shelfspark.operators.keywords import MAX_INLINE_RULES
 from shelfspark.queries import jobs
 from shelfspark.sources import rule_files
 from tests.sites import Tables, grid_card, grid_page, promo_card
@@ -94,3 +98,50 @@ def test_edits_are_merged_file_by_file(spark, peaks):
     assert all(b'"tea": "drinks"' in content for (content,) in merged.collect())
     _, allocated = peaks()
     assert allocated < 2 * MB
+
+
+@pytest.fixture
+def workers_per_task(monkeypatch, tmp_path):
+    """The most Python workers in which any one task called Arrow functions."""
+    log, arrow_udf = tmp_path / "workers", F.arrow_udf
+
+    def watched(function, result_type=None):
+        if result_type is None:
+            return lambda decorated: watched(decorated, function)
+
+        def call(*columns: pa.Array) -> pa.Array:
+            with log.open("a") as file:
+                file.write(f"{TaskContext.get().taskAttemptId()} {os.getpid()}\n")
+            return function(*columns)
+
+        return arrow_udf(call, result_type)
+
+    def read():
+        tasks = Counter(line.split()[0] for line in set(log.read_text().splitlines()))
+        return max(tasks.values())
+
+    monkeypatch.setattr(F, "arrow_udf", watched)
+    return read
+
+
+def tables_with_long_rule_sets():
+    tables = Tables()
+    unused = [(f"unused {number}", "other") for number in range(MAX_INLINE_RULES)]
+    tables.rules("product2category", ("茶", "飲品"), *unused)
+    tables.rules("product2brand2manufacturer", ("綠", "Green", "Acme"), *unused)
+    return tables
+
+
+def promotions_with_long_rule_sets(folder):
+    tables = tables_with_long_rule_sets()
+    crawl = tables.crawl("promos")
+    crawl.category("deals")
+    crawl.land("promo_page", "/deals", "".join(map(promo_card, ["綠茶", "紅茶", "綠豆"])))
+    return tables.write(folder)
+
+
+def test_promotions_are_labelled_in_one_worker_per_task(spark, tmp_path, workers_per_task):
+    listed = jobs.listings_from_promos(spark, promotions_with_long_rule_sets(tmp_path / "in"))
+    labels = listed.select("item_no", "category", "brand", "manufacturer").collect()
+    assert sorted(labels) == [(1, "飲品", "Green", "Acme"), (2, "飲品", "", ""), (3, "", None, None)]
+    assert workers_per_task() == 1
