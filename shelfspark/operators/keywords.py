@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfspark.functions.evaluation import computed_once
+from shelfspark.functions.evaluation import columns_computed_once, computed_once
 from shelfspark.functions.text import sql_text
 from shelfspark.operators.hot_groups import MAX_TASK_ROWS, broadcast_if_small, group_key
 from shelfspark.storage import checkpoint
@@ -75,8 +75,10 @@ def classify_two_level(
 
     Both are matched on ``text``, unless ``chained`` asks to match the category on the subcategory.
     """
-    lower = classify_by_keyword(df, text, subcategory_rules, "subcategory")
-    return classify_by_keyword(lower, "subcategory" if chained else text, category_rules)
+    lower = classify_by_keyword(df, text, subcategory_rules, "subcategory", share_worker=True)
+    subject = "subcategory" if chained else text
+    both = classify_by_keyword(lower, subject, category_rules, share_worker=True)
+    return columns_computed_once(both, "subcategory", "category")
 
 
 def resolve_brand(

@@ -11,7 +11,7 @@ over many tasks, in passes that each settle many rules at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import cycle
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from shelfspark.functions.evaluation import columns_computed_once
 from shelfspark.operators.hot_groups import MAX_TASK_ROWS, group_key, split_hot_groups
 from shelfspark.operators.keywords import (
     first_match,
@@ -46,6 +47,7 @@ def resolve_and_learn_brands(
     order: Sequence[str],
     max_task_rows: int = MAX_TASK_ROWS,
     rules_per_scope: bool = False,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``brand``, ``manufacturer`` and ``teaches_rule``, learning rules along the way.
 
@@ -55,6 +57,8 @@ def resolve_and_learn_brands(
         scope: the columns within which learned rules apply, such as the crawl; may be empty.
         order: the columns that put a scope's rows in order; unique within it.
         rules_per_scope: whether ``rules`` has the ``scope`` columns, and each starts from its own.
+        keep: picks the rows to go on with; the others teach nothing. Unlike a filter on ``df``, it
+            lets ``rules`` share a Python worker with the match that it depends on.
     """
     helpers = {
         "_scope": group_key(scope),
@@ -62,8 +66,13 @@ def resolve_and_learn_brands(
         "_name": F.expr(f"coalesce(`{name}`, '')"),
         "_brand": F.expr(f"coalesce(`{hint}`, '')"),
     }
-    match = partial(first_match_in_scope, scope=scope) if rules_per_scope else first_match
-    rows = checkpoint(match(df, [hint, name], rules, "_rule").withColumns(helpers))
+    if rules_per_scope:
+        matched = first_match_in_scope(df, [hint, name], rules, "_rule", scope)
+    else:
+        matched = first_match(df, [hint, name], rules, "_rule", share_worker=True)
+    if keep:
+        matched = keep(columns_computed_once(matched, *matched.columns))
+    rows = checkpoint(matched.withColumns(helpers))
     is_open = "_rule IS NULL AND _name != ''"
 
     ordinary, hot = split_hot_groups(rows.where(is_open), ["_scope"], max_task_rows)

@@ -78,8 +78,7 @@ def cards_at(requests: DataFrame, pages: DataFrame, kind: PageKind) -> DataFrame
 
 def tracked_grid_cards(cards: DataFrame, rules: DataFrame) -> DataFrame:
     """The grid cards that have a category, with the site's placeholder for no brand removed."""
-    classified = classify_by_keyword(cards, "title", ruleset(rules, CATEGORY_RULES))
-    return normalize_missing(keep_classified(classified), {"site_brand": layouts.NO_BRAND_TEXT})
+    return keep_classified(_classified_grid_cards(cards, rules, share_worker=False))
 
 
 def label_grid_cards(
@@ -89,8 +88,11 @@ def label_grid_cards(
 
     Brands that no rule knows are learned within ``scope``, along ``order``.
     """
-    tracked, brand_rules = tracked_grid_cards(cards, rules), ruleset(rules, BRAND_RULES)
-    branded = resolve_and_learn_brands(tracked, "title", "site_brand", brand_rules, scope, order)
+    classified = _classified_grid_cards(cards, rules, share_worker=True)
+    brand_rules = ruleset(rules, BRAND_RULES)
+    branded = resolve_and_learn_brands(
+        classified, "title", "site_brand", brand_rules, scope, order, keep=keep_classified
+    )
     return _listing(keep_classified(branded, require_brand=True), product_name=F.col("title"))
 
 
@@ -114,14 +116,19 @@ def label_marketplace_cards(cards: DataFrame, rules: DataFrame) -> DataFrame:
     """Take the shop's tag out of the title and read everything else from what is left."""
     name = remove_marker(F.col("title"), fill_template(layouts.SHOP_TAG), trim=True)
     named = cards.withColumn("product_name", name)
-    classified = classify_by_keyword(named, "product_name", ruleset(rules, CATEGORY_RULES))
     return _listing(
-        resolve_brand(classified, "product_name", ruleset(rules, BRAND_RULES)),
+        _with_category_and_brand(named, "product_name", rules),
         spec=extract_quantity(F.col("product_name")),
         promo=F.expr("coalesce(promo, '')"),
     )
 
 
+def _classified_grid_cards(cards: DataFrame, rules: DataFrame, share_worker: bool) -> DataFrame:
+    stated = normalize_missing(cards, {"site_brand": layouts.NO_BRAND_TEXT})
+    category_rules = ruleset(rules, CATEGORY_RULES)
+    return classify_by_keyword(stated, "title", category_rules, share_worker=share_worker)
+
+
 def _with_category_and_brand(cards: DataFrame, name: str, rules: DataFrame) -> DataFrame:
     classified = classify_by_keyword(cards, name, ruleset(rules, CATEGORY_RULES), share_worker=True)
     branded = resolve_brand(classified, name, ruleset(rules, BRAND_RULES), share_worker=True)

@@ -10,10 +10,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from shelfspark.operators.keywords import MAX_INLINE_RULES
+from shelfspark.operators.keywords import MAX_INLINE_RULES, classify_two_level, ruleset
 from shelfspark.queries import jobs
 from shelfspark.sources import rule_files
-from tests.sites import Tables, grid_card, grid_page, promo_card
+from shelfspark.sources.tables import read_table
+from tests.sites import Tables, grid_card, grid_page, market_card, market_page, promo_card
 
 MB = 2**20
 FILLER = "<p>Some words between the cards.</p>" * 5000
@@ -145,3 +146,30 @@ def test_promotions_are_labelled_in_one_worker_per_task(spark, tmp_path, workers
     labels = listed.select("item_no", "category", "brand", "manufacturer").collect()
     assert sorted(labels) == [(1, "飲品", "Green", "Acme"), (2, "飲品", "", ""), (3, "", None, None)]
     assert workers_per_task() == 1
+
+
+def test_an_export_is_labelled_in_one_worker_per_task(spark, tmp_path, workers_per_task):
+    tables = tables_with_long_rule_sets()
+    grid, market = tables.crawl("grid"), tables.crawl("marketplace")
+    grid.category("tea")
+    # The first card has no category, so the last must not learn its brand.
+    cards = grid_card("紅豆", "紅"), grid_card("綠茶", "null"), grid_card("紅茶", "Red")
+    grid.land("grid_page", "/zh/tea", grid_page(*cards))
+    market.category("tea")
+    market.land("market_page", "/category/tea", market_page(market_card("u", "綠豆")))
+    exported = jobs.export_per_source(spark, tables.write(tmp_path / "in"))
+    assert sorted(exported.select("layout", "line_no", "category", "brand").collect()) == [
+        ("grid", 1, "飲品", "Green"),
+        ("grid", 2, "飲品", "Red"),
+        ("marketplace", 1, None, "Green"),
+    ]
+    assert workers_per_task() == 1
+
+
+def test_two_levels_are_matched_in_one_worker_per_task(spark, tmp_path, workers_per_task):
+    rules = read_table(spark, tables_with_long_rule_sets().write(tmp_path / "in"), "keyword_rules")
+    lower, upper = ruleset(rules, "product2brand2manufacturer"), ruleset(rules, "product2category")
+    names = spark.createDataFrame([("綠茶",), ("綠豆",), (None,)], "name STRING")
+    classified = classify_two_level(names, "name", lower, upper).where("category != ''")
+    assert classified.collect() == [("綠茶", "Green", "飲品")]
+    assert workers_per_task() == 1
