@@ -173,3 +173,9 @@ def test_two_levels_are_matched_in_one_worker_per_task(spark, tmp_path, workers_
     classified = classify_two_level(names, "name", lower, upper).where("category != ''")
     assert classified.collect() == [("綠茶", "Green", "飲品")]
     assert workers_per_task() == 1
+
+
+def test_a_load_is_labelled_in_one_worker_per_task(spark, tmp_path, workers_per_task):
+    loaded = jobs.load_promo_listings(spark, promotions_with_long_rule_sets(tmp_path / "in"))
+    assert sorted(loaded.select("id", "product_name").collect()) == [(1, "綠茶"), (2, "紅茶")]
+    assert workers_per_task() == 1
