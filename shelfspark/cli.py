@@ -17,7 +17,7 @@ from shelfspark.plans import dictionaries, flyers, listings, run_all, site_setti
 from shelfspark.plans.layouts import GRID, LAYOUTS, MARKETPLACE, PROMOS
 from shelfspark.queries import all_queries, jobs
 from shelfspark.queries.inputs import read_grid_cards
-from shelfspark.session import build_session
+from shelfspark.session import SMALL_BATCHES, build_session, defaults_applied
 from shelfspark.sources import landing, rule_files
 from shelfspark.sources.csv_export import write_csv
 from shelfspark.sources.product_table import JdbcTable, ParquetTable, ProductTable
@@ -116,7 +116,8 @@ def _merge_settings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one layout's listings in tracked categories to the product table."""
     rows = listings.rows_to_load(_LISTING_JOBS[args.layout](spark, args.input))
-    _product_table(args).append(rows, listings.LISTING_ORDER, args.batch)
+    with defaults_applied(spark, SMALL_BATCHES):
+        _product_table(args).append(rows, listings.LISTING_ORDER, args.batch)
 
 
 def _import_rules(spark: SparkSession, args: argparse.Namespace) -> None:

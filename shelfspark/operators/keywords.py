@@ -9,6 +9,7 @@ is. ``rules`` is always one rule set, with ``priority``, ``keyword``, ``value``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 from math import ceil
 
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfspark.functions.evaluation import columns_computed_once, computed_once
+from shelfspark.functions.portions import in_portions
 from shelfspark.functions.text import sql_text
 from shelfspark.operators.hot_groups import MAX_TASK_ROWS, broadcast_if_small, group_key
 from shelfspark.storage import checkpoint
@@ -44,6 +46,9 @@ _RULE_OVERHEAD_BYTES = 32
 # Python holds the rows that meet one copy of the rules all at once. Only many rules are worth more.
 _ROWS_PER_COPY = 20_000
 
+# Texts are searched in portions of about this size, as all hits in one are held at once.
+_PORTION_BYTES = 2**18
+
 _MATCH_FIELDS = ["keyword", "value", "manufacturer"]
 _MATCH_TYPE = "STRUCT<keyword: STRING, value: STRING, manufacturer: STRING>"
 
@@ -299,17 +304,21 @@ def _build_matcher(keywords: Sequence[str]) -> _Matcher:
 
 def _first_ranks(matcher: _Matcher, columns: Sequence[pa.Array]) -> pa.Array:
     """For each row, the rank of the first keyword in any of its texts; null without one."""
+    search = partial(_search, matcher)
+    ranks = (in_portions(search, column.fill_null(""), _PORTION_BYTES) for column in columns)
+    return pc.min_element_wise(*ranks)
+
+
+def _search(matcher: _Matcher, texts: pa.Array) -> pa.Array:
+    """The rank of each text's first keyword; null without one."""
     automaton, lengths, catch_all = matcher
-    best = np.full(len(columns[0]), len(lengths))
-    for column in columns:
-        # One search over the batch's texts in a row; a hit must not span two of them.
-        values = column.fill_null("")
-        sizes = pc.utf8_length(values).to_numpy()
-        ends = np.cumsum(sizes)
-        hits = automaton.iter("".join(np.array(values))) if len(automaton) else ()
-        last, rank = np.fromiter(chain.from_iterable(hits), int).reshape(-1, 2).T
-        row = np.searchsorted(ends, last, "right")
-        is_inside = last + 1 - lengths[rank] >= (ends - sizes)[row]
-        np.minimum.at(best, row[is_inside], rank[is_inside])
-        np.minimum.at(best, sizes > 0, catch_all)
+    # One search over the texts in a row; a hit must not span two of them.
+    sizes = pc.utf8_length(texts).to_numpy()
+    ends = np.cumsum(sizes)
+    hits = automaton.iter("".join(np.array(texts))) if len(automaton) else ()
+    last, rank = np.fromiter(chain.from_iterable(hits), int).reshape(-1, 2).T
+    row = np.searchsorted(ends, last, "right")
+    is_inside = last + 1 - lengths[rank] >= (ends - sizes)[row]
+    best = np.where(sizes > 0, catch_all, len(lengths))
+    np.minimum.at(best, row[is_inside], rank[is_inside])
     return pa.array(best, mask=best == len(lengths))

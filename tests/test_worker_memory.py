@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from shelfspark.operators.keywords import MAX_INLINE_RULES, classify_two_level, ruleset
+from shelfspark.operators.keywords import MAX_INLINE_RULES, classify_two_level, first_match, ruleset
 from shelfspark.queries import jobs
 from shelfspark.sources import rule_files
 from shelfspark.sources.tables import read_table
@@ -179,3 +179,35 @@ def test_a_load_is_labelled_in_one_worker_per_task(spark, tmp_path, workers_per_
     loaded = jobs.load_promo_listings(spark, promotions_with_long_rule_sets(tmp_path / "in"))
     assert sorted(loaded.select("id", "product_name").collect()) == [(1, "綠茶"), (2, "紅茶")]
     assert workers_per_task() == 1
+
+
+def test_long_texts_are_searched_a_few_at_a_time(spark, peaks):
+    rules = spark.sql(
+        "VALUES (1, '豆綠', 'across', ''), (2, '紅', 'red', ''), (3, '茶', 'tea', '')"
+    ).toDF("priority", "keyword", "value", "manufacturer")
+    texts = spark.range(0, 1500, 1, 1).selectExpr(
+        "id",
+        "if(id % 3 = 0, null, '綠' || repeat('茶', 600 + id % 7) || '豆') AS name",
+        "if(id % 5 = 0, repeat('紅', 900), '') AS hint",
+    )
+    matched = first_match(texts, ["name", "hint"], rules, "rule", max_inline_rules=0)
+    assert dict(matched.select("id", "rule.value").collect()) == {
+        number: "red" if number % 5 == 0 else "tea" if number % 3 else None
+        for number in range(1500)
+    }
+    _, allocated = peaks()
+    assert allocated < 8 * MB
+
+
+def test_a_load_labels_a_few_long_titles_at_a_time(spark, tmp_path, peaks):
+    tables, title = tables_with_long_rule_sets(), "綠茶" + "大容量家庭號" * 170
+    crawl = tables.crawl("promos")
+    # Categories that share a page are labelled in one task.
+    for _ in range(100):
+        crawl.category("deals")
+    crawl.land("promo_page", "/deals", promo_card(title) * 30)
+    loaded = jobs.load_promo_listings(spark, tables.write(tmp_path / "in"))
+    counted = loaded.groupBy("product_name", "category", "brand").count()
+    assert counted.collect() == [(title, "飲品", "Green", 3000)]
+    given, allocated = peaks()
+    assert given < 5 * MB and allocated < 8 * MB
